@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.cards import details, duplicates, posting_dates
+from hirelake.cards.free_form_dates import free_form_dates
 from hirelake.sources.inputs import read_input
 
 
@@ -20,6 +21,11 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_dates.export_dates(_cards(spark, data_dir))
 
 
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A best-effort posting date for sites whose language and wording aren't known in advance."""
+    return free_form_dates(_cards(spark, data_dir))
+
+
 def distinct_daily_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day's cards without the repeats that come from searching for several terms."""
     return duplicates.distinct_cards(_cards(spark, data_dir))

@@ -1,5 +1,7 @@
 """Streams that keep the warehouse's tables up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,16 @@ def stream_page_load(
             cards = absent_from(on_days_of(raw.read(), cards, "date_of_download"), cards, VACANCY_RUN)
         append_once(raw, with_download_month(by_name(cards)), batch_id)
 
+    def load_rejects(pages: DataFrame, batch_id: int) -> None:
+        rejected = rejects(pages)
+        if quarantine.exists():
+            rejected = absent_from(quarantine.read(), rejected, ["page_id", "position"])
+        append_once(quarantine, rejected.withColumn("quarantined_on", F.current_date()), batch_id)
+
     def handle(pages: DataFrame, batch_id: int) -> None:
         with cached(pages):
-            rejected = rejects(pages).withColumn("quarantined_on", F.current_date())
-            run_together(
-                spark,
-                lambda: load_cards(pages, batch_id),
-                lambda: append_once(quarantine, rejected, batch_id),
-            )
+            steps = (partial(step, pages, batch_id) for step in (load_cards, load_rejects))
+            run_together(spark, *steps)
 
     listings = stream_input(spark, data_dir, "captures").where("kind = 'listing'")
     follow(parse_pages(listings), handle, f"{raw.path}/_checkpoint", every_seconds)

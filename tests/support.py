@@ -74,6 +74,11 @@ def as_dicts(rows):
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def pick(row, *names):
+    """Some of the entries of a dict."""
+    return {name: row[name] for name in names}
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((key, _comparable(value[key])) for key in sorted(value))
