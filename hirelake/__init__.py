@@ -1 +1 @@
-"""A job-vacancy warehouse on Spark: captured career-site pages in, versioned tables and marts out."""
+"""A job-vacancy warehouse on Spark: captured pages in, versioned tables and marts out."""

@@ -50,7 +50,6 @@ def fetch_queue(cards: DataFrame, details: DataFrame, stale_after_days: int = 7)
     )
     return (
         newest_snapshot(cards)
-        .distinct()
         .join(fetches, VACANCY, "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import squeeze
 from hirelake.functions.urls import canonical_link
 from hirelake.operators.itemsets import merged_baskets, pair_counts
 from hirelake.operators.latest import latest
+from hirelake.operators.sizing import broadcast_if_small
 from hirelake.pages.layouts import CARD_FIELDS
+from hirelake.session import checkpointed
 from hirelake.vacancy import ARRIVAL_ORDER, SEEN_ORDER, VACANCY
 
 
@@ -53,6 +56,38 @@ def link_variants(cards: DataFrame) -> DataFrame:
     )
 
 
+def parallel_postings(cards: DataFrame) -> DataFrame:
+    """The vacancies whose last cards agree in name, company and location, on whichever site.
+
+    Case and spacing don't matter. Each gets the number of such ``postings``, and as the main one
+    that which was seen first.
+    """
+    job = ["name", "company", "location"]
+    postings = checkpointed(
+        linked_cards(cards, *job, *SEEN_ORDER)
+        .fillna("")
+        .groupBy(*VACANCY)
+        .agg(
+            F.max_by(F.struct(*job), F.struct(*SEEN_ORDER)).alias("card"),
+            F.min("seen_at").alias("first_seen_at"),
+        )
+        .withColumns({name: squeeze(F.lower(f"card.{name}")) for name in job})
+        .where("name != '' AND company != ''")
+        .drop("card")
+    )
+    repeated = (
+        postings.groupBy(*job)
+        .agg(
+            F.expr("min(struct(first_seen_at, source, link)) AS main"),
+            F.expr("count(*) AS postings"),
+        )
+        .where("postings > 1")
+    )
+    return postings.join(broadcast_if_small(repeated), job).selectExpr(
+        *VACANCY, "main.source AS main_source", "main.link AS main_link", "postings"
+    )
+
+
 def term_overlap(cards: DataFrame) -> DataFrame:
     """For the terms of a site that found common links: how many, and their Jaccard index.
 

@@ -41,6 +41,11 @@ def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.link_variants(_cards(spark, data_dir))
 
 
+def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that advertise the same job, so that seekers can be shown it only once."""
+    return duplicates.parallel_postings(_cards(spark, data_dir))
+
+
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the results of two search terms are; a term that adds nothing can be dropped."""
     return duplicates.term_overlap(_cards(spark, data_dir))

@@ -17,6 +17,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal, built in one call however many parts it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_map(mapping: Mapping[str, object], value_type: str) -> Column:
     """A map literal. Spark searches it from the front, so common keys should come first."""
-    return F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>")
+    return constant(mapping, f"map<string, {value_type}>")

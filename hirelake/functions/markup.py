@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirelake.functions.expressions import constant_map, let
-from hirelake.functions.text import SPACE, drop_semicolons
+from hirelake.functions.text import SPACE, drop_semicolons, squeeze_lines
 
 # Group 1 is set for tags that break a line. Group 2 takes a tail in which no tag is ever
 # closed, so that it is scanned once and not once for each '<' in it.
@@ -68,8 +68,7 @@ def decode_entities(text: Column) -> Column:
 def clean_lines(text: Column) -> Column:
     """The distinct non-empty lines of a description, without markup, ';' and odd white space."""
     plain = drop_semicolons(let(strip_tags(text), decode_entities))
-    spaced = F.regexp_replace(plain, rf"[{SPACE}&&[^\n]]+", " ")
-    lines = F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
+    lines = F.transform(F.split(squeeze_lines(plain), "\n"), lambda line: F.trim(line))
     return F.array_distinct(F.array_remove(lines, ""))
 
 

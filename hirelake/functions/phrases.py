@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from hirelake.functions.expressions import let
 from hirelake.functions.text import null_if_empty
 
+# Monthly salaries in roubles outside of this range are taken for typing errors.
+LOWEST_SALARY, HIGHEST_SALARY = 10_000, 5_000_000
+
 _PAY_LABEL = "(?iu)^(?:зарплата|оклад|доход):"
 _AMOUNT = r"(\d(?: ?\d){0,11})"
 # Groups: 1 and 2 'from A to B' or 'from A'; 3 and 4 'A-B'; 5 'up to B'; 6 a lone amount;
@@ -17,6 +20,11 @@ _PAY = (
 _YEARS = r"(?iu)(?<!\d)(?<!\d[.,])(\d{1,2})(?:\+|[-–](\d{1,2}))? (?:года?|лет)(?![\p{L}\p{Nd}])"
 
 
+def usable_salary(amount: Column) -> Column:
+    """The amount if it can be a monthly salary, else null."""
+    return F.when(amount.between(LOWEST_SALARY, HIGHEST_SALARY), amount).cast("int")
+
+
 def pay_range(lines: Column) -> Column:
     """``salary_from`` and ``salary_to`` in roubles, from the first line that is labelled as pay.
 

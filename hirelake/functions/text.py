@@ -15,9 +15,19 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(SPACE_CHARACTERS))
 
 
+def _single_spaced(text: Column | str, space: str) -> Column:
+    # Lone plain spaces, by far the most, are not matched and so need no replacing.
+    return F.regexp_replace(text, f"{space}(?:{space}++|(?<! ))", " ")
+
+
 def squeeze(text: Column | str) -> Column:
     """The text with each run of white space as one space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
+    return F.trim(_single_spaced(text, SPACE))
+
+
+def squeeze_lines(text: Column | str) -> Column:
+    """The text with each run of white space within a line as one space."""
+    return _single_spaced(text, rf"[{SPACE}&&[^\n]]")
 
 
 def has_content(text: Column | str) -> Column:
@@ -47,4 +57,4 @@ def stripped_pieces(text: Column | str, separator: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of the text in lower case, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.array_remove(F.split(F.lower(text), f"[^{WORD_CHARACTER}]+"), "")

@@ -29,9 +29,9 @@ def newest_days(cards: DataFrame) -> DataFrame:
     return broadcast_if_small(linked_cards(cards).groupBy("source").agg(F.expr("max(day) AS day")))
 
 
-def newest_snapshot(cards: DataFrame, *columns: str) -> DataFrame:
-    """The linked cards of each site's last snapshot day."""
-    return linked_cards(cards, *columns).join(newest_days(cards), ["source", "day"], "left_semi")
+def newest_snapshot(cards: DataFrame) -> DataFrame:
+    """Each vacancy that its site showed on its last snapshot ``day``."""
+    return linked_cards(cards).join(newest_days(cards), ["source", "day"], "left_semi").distinct()
 
 
 def last_changes(cards: DataFrame) -> DataFrame:
@@ -135,9 +135,8 @@ def replayed_log(cards: DataFrame) -> DataFrame:
 
 def confirmed_closures(cards: DataFrame) -> DataFrame:
     """Each time that a vacancy was missing from a complete snapshot, and when it came back."""
-    later_days = (
-        Window.partitionBy("source").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = Window.partitionBy("source").orderBy(F.desc("day"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
     next_complete = F.expr("min(IF(state = 'ok', day, NULL))").over(later_days)
     checks = snapshot_health(cards).select("source", "day", next_complete.alias("date_closed"))
     return (

@@ -20,8 +20,8 @@ AUDIT_RULES = {
     "not_cancelled": "net > 0 AND best_later_net > 0",
     "split_months": "first_month != last_month",
     "version_gap": "version > 1 AND has_predecessor IS NULL",
-    "closed_without_date": "closed_without_date",
-    "closed_before_created": "closed_before_created",
+    "closed_without_date": "has_undated_closing",
+    "closed_before_created": "has_early_closing",
 }
 
 
@@ -66,7 +66,8 @@ def month_end_rows(log: DataFrame, columns: list[str]) -> DataFrame:
     Each version is summed up month by month and repeated for the months in which it stays live,
     so the log is read once and not once per month.
     """
-    dated = log.selectExpr(*VERSION, "sign", "row_id", *columns, "trunc(inserted_at, 'MM') AS month")
+    month = F.trunc("inserted_at", "MM").alias("month")
+    dated = log.select(*VERSION, "sign", "row_id", *columns, month)
     last_month = dated.agg(F.max("month")).scalar()
     months = Window.partitionBy(*VERSION).orderBy("month")
     so_far = version_totals(dated, "month").select(
@@ -108,13 +109,14 @@ def field_changes(log: DataFrame) -> DataFrame:
 
 def audit(log: DataFrame) -> DataFrame:
     """One row for each version and each of the ``AUDIT_RULES`` that it breaks."""
+    undated_closing = "status = 'closed' AND date_closed IS NULL"
     versions = log.groupBy(*VERSION).agg(
         F.expr("sum(sign) AS net"),
         F.expr("count(*) AS row_count"),
         F.expr("trunc(min(date_of_download), 'MM') AS first_month"),
         F.expr("trunc(max(date_of_download), 'MM') AS last_month"),
-        F.expr("any(sign = 1 AND status = 'closed' AND date_closed IS NULL) AS closed_without_date"),
-        F.expr("any(sign = 1 AND date_closed < date_created) AS closed_before_created"),
+        F.expr(f"any(sign = 1 AND {undated_closing}) AS has_undated_closing"),
+        F.expr("any(sign = 1 AND date_closed < date_created) AS has_early_closing"),
     )
     successors = versions.selectExpr(
         *VACANCY, "try_add(version, 1) AS version", "true AS has_predecessor"

@@ -16,6 +16,11 @@ from hirelake.sources.journal import Folder
 MAX_LABELS = 1000
 
 
+def with_fallback(examples: DataFrame, label: object) -> DataFrame:
+    """Add one wordless example, so that a model which has seen no others answers ``label``."""
+    return examples.union(examples.sparkSession.sql("SELECT array(''), ?", args=[label]))
+
+
 @dataclass(frozen=True)
 class WordClassifier:
     """Naive Bayes from an array of ``words`` to a ``label``. It is fitted by one aggregation."""

@@ -13,7 +13,8 @@ def _held_out(predictions: DataFrame, annotations: DataFrame, target: str) -> Da
 def accuracy(predictions: DataFrame, annotations: DataFrame, target: str) -> dict:
     """The share of the test fold for which the one label is right."""
     pairs = _held_out(predictions, annotations, target)
-    return pairs.selectExpr("count(*) AS rows", "avg(int(predicted = actual)) AS accuracy").first().asDict()
+    scores = pairs.selectExpr("count(*) AS rows", "avg(int(predicted = actual)) AS accuracy")
+    return scores.first().asDict()
 
 
 def f1_score(predictions: DataFrame, annotations: DataFrame, target: str) -> dict:
@@ -35,5 +36,7 @@ def f1_score(predictions: DataFrame, annotations: DataFrame, target: str) -> dic
 
 def absolute_error(estimates: DataFrame) -> dict:
     """The mean distance between ``estimate`` and ``salary``, over the rows that have a salary."""
-    errors = estimates.selectExpr("count(salary) AS rows", "avg(abs(estimate - salary)) AS mean_error")
+    errors = estimates.selectExpr(
+        "count(salary) AS rows", "avg(abs(estimate - salary)) AS mean_error"
+    )
     return errors.first().asDict()

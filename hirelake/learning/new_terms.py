@@ -35,17 +35,21 @@ def _usage(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     tokens = F.regexp_extract_all(
         F.lower(without_markup("description")), F.lit(rf"{WORD_CHARACTER}+|[\n(),:/«]"), 0
     )
-    uses = """
-        inline(array_distinct(transform(tokens, (word, index) -> named_struct(
-            'context', concat_ws(' ', get(tokens, index - 2), get(tokens, index - 1)),
-            'word', word
-        ))))"""
+    phrases = """
+        explode(array_distinct(transform(
+            tokens, (word, n) -> concat_ws(' ', get(tokens, n - 2), get(tokens, n - 1), word)
+        ))) AS phrase"""
     known = lexicon.of_kind("stack").select(F.explode(words("keyword")).alias("word")).distinct()
     return (
         texts.select(tokens.alias("tokens"))
-        .selectExpr(uses)
-        .groupBy("context", "word")
+        .selectExpr(phrases)
+        .groupBy("phrase")
         .agg(F.expr("count(*) AS uses"))
+        .selectExpr(
+            "regexp_extract(phrase, '^(.*) ', 1) AS context",
+            "substring_index(phrase, ' ', -1) AS word",
+            "uses",
+        )
         .where(r"word RLIKE '\\p{L}'")
         .join(broadcast_if_small(known.withColumn("known", F.lit(True))), "word", "left")
     )
@@ -84,7 +88,6 @@ def proposals(
         candidates.join(broadcast_if_small(keywords.where("length(keyword) > 1")), "sound", "left")
         .groupBy("word", "uses", "score")
         .agg(F.min_by("label", closeness).alias("technology"))
-        .selectExpr(
-            "word", "IF(technology IS NULL, 'new', 'spelling') AS proposal", "technology", "uses", "score"
-        )
+        .withColumn("proposal", F.expr("IF(technology IS NULL, 'new', 'spelling')"))
+        .select("word", "proposal", "technology", "uses", "score")
     )

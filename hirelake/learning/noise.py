@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.learning.classifier import WordClassifier
+from hirelake.learning.classifier import WordClassifier, with_fallback
 from hirelake.learning.features import word_set
 
 
@@ -19,7 +19,7 @@ def train(labelled: DataFrame) -> WordClassifier:
     examples = _lines(labelled, "noise_lines").selectExpr(
         "words", "coalesce(array_contains(noise_lines, number), false) AS label"
     )
-    return WordClassifier.train(examples, "multinomial", smoothing=0.1)
+    return WordClassifier.train(with_fallback(examples, False), "multinomial", smoothing=0.1)
 
 
 def remove_noise(model: WordClassifier, texts: DataFrame) -> DataFrame:
@@ -29,15 +29,9 @@ def remove_noise(model: WordClassifier, texts: DataFrame) -> DataFrame:
         .groupBy("fetch_id")
         .agg(F.expr("sort_array(collect_list(IF(label, number, NULL))) AS noise_lines"))
     )
+    content = "transform(array_except(sequence(0, size(lines) - 1), noise_lines), n -> lines[n])"
     return (
         texts.selectExpr("fetch_id", r"split(description, '\n') AS lines")
         .join(noise, "fetch_id")
-        .selectExpr(
-            "fetch_id",
-            "noise_lines",
-            r"""array_join(
-                    transform(array_except(sequence(0, size(lines) - 1), noise_lines), n -> lines[n]),
-                    '\n'
-                ) AS description""",
-        )
+        .selectExpr("fetch_id", "noise_lines", rf"array_join({content}, '\n') AS description")
     )

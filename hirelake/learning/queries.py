@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.cards.details import latest_details
+from hirelake.functions.phrases import usable_salary
 from hirelake.functions.text import has_content
 from hirelake.history.versions import current_rows
 from hirelake.learning import evaluation, new_terms, noise
 from hirelake.learning.classifier import WordClassifier
 from hirelake.learning.features import word_set
-from hirelake.learning.salary import SalaryModel, with_usable_salary
+from hirelake.learning.salary import SalaryModel, with_evidence
 from hirelake.learning.tagger import StackTagger
 from hirelake.learning.topics import with_topics
 from hirelake.operators.sizing import spread
-from hirelake.session import work_folder
+from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input, read_lexicon
 from hirelake.sources.journal import Journal
 from hirelake.sources.table import Table
@@ -60,6 +61,12 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "detail_texts")).where(has_content("description"))
 
 
+def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text per vacancy, so that one that is fetched often weighs no more than others."""
+    details = read_input(spark, data_dir, "detail_texts").drop("name", "tags")
+    return spread(latest_details(details.where(has_content("description")))).drop("fetched_at")
+
+
 def _training_rows(texts: DataFrame, annotations: DataFrame, target: str) -> DataFrame:
     labels = annotations.where(f"fold = 'train' AND {target} IS NOT NULL")
     return texts.join(labels, "fetch_id").select("description", target)
@@ -68,7 +75,8 @@ def _training_rows(texts: DataFrame, annotations: DataFrame, target: str) -> Dat
 def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, target: str) -> DataFrame:
     texts, annotations = _texts(spark, data_dir), read_input(spark, data_dir, "annotations")
     words = word_set("description").alias("words")
-    examples = _training_rows(texts, annotations, target).select(words, F.col(target).alias("label"))
+    label = F.col(target).alias("label")
+    examples = _training_rows(texts, annotations, target).select(words, label)
 
     def predict(model: WordClassifier) -> DataFrame:
         return model.predict(texts.select("fetch_id", words)).withColumnRenamed("label", target)
@@ -117,26 +125,27 @@ def learn_salary(
     since: date = SALARIES_HELD_OUT_FROM,
 ) -> DataFrame:
     """A salary estimate for every vacancy. Salaries posted from ``since`` on are held out."""
-    vacancies = with_usable_salary(current_rows(read_input(spark, data_dir, "raw_vacancies")))
-    vacancies = vacancies.withColumn("held_out", F.col("date_created") >= since)
-
-    def predict(model: SalaryModel) -> DataFrame:
-        return model.predict(vacancies).select(*VACANCY, "salary", "estimate", "held_out")
+    vacancies = spread(current_rows(read_input(spark, data_dir, "raw_vacancies"))).withColumns(
+        {"salary": usable_salary(F.col("salary")), "held_out": F.col("date_created") >= since}
+    )
+    evidence = checkpointed(
+        with_evidence(vacancies).select(*VACANCY, "salary", "held_out", "anchor", "features")
+    )
 
     def score(estimates: DataFrame) -> dict:
         return evaluation.absolute_error(estimates.where("held_out"))
 
-    model = SalaryModel.train(vacancies.where("salary IS NOT NULL AND NOT held_out"))
+    model = SalaryModel.train(evidence.where("salary IS NOT NULL AND NOT held_out"))
+    predict = partial(SalaryModel.predict, evidence=evidence)
     return _publish(spark, output_dir, "salary", model, predict, score).drop("held_out")
 
 
 def discover_directions(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:
     """Sort the vacancies into topics; keywords that no direction rule covers suggest a new one."""
-    texts = latest_details(_texts(spark, data_dir).drop("name", "tags"))
-    return with_topics(texts.select(*VACANCY, "fetch_id", "description"), topics)
+    texts = _latest_texts(spark, data_dir).select(*VACANCY, "fetch_id", "description")
+    return with_topics(texts, topics)
 
 
 def discover_new_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for the dictionary: unknown technologies, and new spellings of known ones."""
-    texts = latest_details(_texts(spark, data_dir).drop("name", "tags"))
-    return new_terms.proposals(texts, read_lexicon(spark, data_dir))
+    return new_terms.proposals(_latest_texts(spark, data_dir), read_lexicon(spark, data_dir))

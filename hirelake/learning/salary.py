@@ -1,7 +1,6 @@
 """Estimating what a vacancy pays."""
 
 from dataclasses import dataclass
-from math import log
 from typing import Self
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -10,12 +9,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.expressions import computed_once
 from hirelake.functions.markup import clean_lines
-from hirelake.functions.phrases import pay_range
+from hirelake.functions.phrases import HIGHEST_SALARY, LOWEST_SALARY, pay_range, usable_salary
 from hirelake.learning.features import tagged, with_features, word_set
-from hirelake.session import checkpointed
 
-# Monthly salaries in roubles outside of this range are taken for typing errors.
-LOWEST_SALARY, HIGHEST_SALARY = 10_000, 5_000_000
 _TYPICAL_SALARY = (LOWEST_SALARY * HIGHEST_SALARY) ** 0.5
 
 # How often each field's words count. A word that counts more often is shrunk less.
@@ -25,14 +21,8 @@ _PRIOR_EXAMPLES = 15
 _FEATURES = 1024
 
 
-def with_usable_salary(vacancies: DataFrame) -> DataFrame:
-    """The vacancies with null in place of a salary that cannot be true."""
-    usable = F.col("salary").between(LOWEST_SALARY, HIGHEST_SALARY)
-    return vacancies.withColumn("salary", F.when(usable, F.col("salary")))
-
-
-def _with_evidence(vacancies: DataFrame) -> DataFrame:
-    """Add a first guess, ``anchor``, and the ``words`` from which its correction is learned.
+def with_evidence(vacancies: DataFrame) -> DataFrame:
+    """Add a first guess, ``anchor``, and the ``features`` that correct it.
 
     Pay that the description states is such strong evidence that only its form is kept.
     """
@@ -48,16 +38,13 @@ def _with_evidence(vacancies: DataFrame) -> DataFrame:
                  ELSE 'pay:range' END,
             20
         )"""
-    amount = F.coalesce("pay.salary_from", "pay.salary_to")
-    is_stated = amount.between(LOWEST_SALARY, HIGHEST_SALARY)
-    return vacancies.withColumn(
-        "pay", computed_once(pay_range(clean_lines(F.col("description"))))
-    ).withColumns(
-        {
-            "anchor": F.log(F.when(is_stated, amount).otherwise(_TYPICAL_SALARY)),
-            "words": F.when(is_stated, F.expr(pay_form)).otherwise(F.concat(*text_words)),
-        }
+    stated = usable_salary(F.coalesce("pay.salary_from", "pay.salary_to"))
+    described = (
+        vacancies.withColumn("pay", computed_once(pay_range(clean_lines(F.col("description")))))
+        .withColumn("anchor", F.log(F.coalesce(stated, F.lit(_TYPICAL_SALARY))))
+        .withColumn("words", F.nvl2(stated, F.expr(pay_form), F.concat(*text_words)))
     )
+    return with_features(described, _FEATURES).drop("pay", "words")
 
 
 @dataclass(frozen=True)
@@ -67,17 +54,18 @@ class SalaryModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def train(cls, vacancies: DataFrame) -> Self:
-        """Fit to vacancies that have a usable ``salary``."""
-        examples = checkpointed(
-            _with_evidence(vacancies).selectExpr("words", "ln(salary) - anchor AS label")
-        )
+    def train(cls, evidence: DataFrame) -> Self:
+        """Fit to rows of ``with_evidence`` that have a ``salary``; none leave the anchors alone."""
+        # Binary fractions add up exactly, so the fit doesn't depend on the order of the rows.
+        label = "round((ln(salary) - anchor) * 4096) / 4096 AS label"
+        examples = evidence.selectExpr("features", label)
         size = examples.count()
         if not size:
-            raise ValueError("there are no salaries to learn from")
+            blank = evidence.sparkSession.sql("SELECT array('') AS words, 0D AS label")
+            examples, size = with_features(blank, _FEATURES), 1
         penalty = _PRIOR_EXAMPLES / size
         learner = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-        return cls(learner.fit(with_features(examples, _FEATURES)))
+        return cls(learner.fit(examples))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -88,10 +76,9 @@ class SalaryModel:
         """Read a saved model."""
         return cls(LinearRegressionModel.load(path))
 
-    def predict(self, vacancies: DataFrame) -> DataFrame:
-        """Add the ``estimate``, which lies in the range of usable salaries."""
-        rows = with_features(_with_evidence(vacancies), self.regression.numFeatures)
-        bounded = f"least(greatest(anchor + prediction, {log(LOWEST_SALARY)}), {log(HIGHEST_SALARY)})"
-        return self.regression.transform(rows).selectExpr(
-            *vacancies.columns, f"exp({bounded}) AS estimate"
-        )
+    def predict(self, evidence: DataFrame) -> DataFrame:
+        """Replace the evidence by an ``estimate``, which lies in the range of usable salaries."""
+        corrected = F.exp(F.col("anchor") + F.col("prediction"))
+        estimate = F.least(F.greatest(corrected, F.lit(LOWEST_SALARY)), F.lit(HIGHEST_SALARY))
+        scored = self.regression.transform(evidence).withColumn("estimate", estimate)
+        return scored.drop("anchor", "features", "prediction")

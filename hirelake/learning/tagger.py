@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.learning.classifier import WordClassifier
-from hirelake.learning.features import tagged, without_markup, word_set
-from hirelake.functions.text import SPACE
+from hirelake.functions.expressions import computed_once
+from hirelake.functions.text import squeeze_lines, words
+from hirelake.learning.classifier import WordClassifier, with_fallback
+from hirelake.learning.features import tagged, without_markup
 from hirelake.operators.lexicon import Lexicon
 from hirelake.session import checkpointed
 
@@ -18,44 +19,43 @@ MIN_SHARE_PER_SPELLING = 0.5
 
 @dataclass(frozen=True)
 class StackTagger:
-    """A dictionary extended by learned ``spellings``, and a ``judge`` of its single matches.
+    """A dictionary extended by learned ``spellings``, and a ``verifier`` of its single matches.
 
-    The spellings add slang, typos and technologies that only the labels know. The judge drops
-    matches that the rest of their line gives away, such as the 'R' of 'R&D'.
+    The spellings add slang, typos and technologies that only the labels know. The verifier
+    drops matches that the rest of their line gives away, such as the 'R' of 'R&D'.
     """
 
     spellings: DataFrame
-    judge: WordClassifier
+    verifier: WordClassifier
 
     @classmethod
     def train(cls, labelled: DataFrame, lexicon: Lexicon) -> Self:
         """Learn from rows of ``description`` and ``stack``."""
-        texts = checkpointed(labelled.selectExpr("description", "array_compact(stack) AS stack"))
+        texts = checkpointed(_plain(labelled, F.array_compact("stack").alias("stack")))
         names = texts.selectExpr("explode(stack) AS label").selectExpr("lower(label)", "label")
         given = lexicon.of_kind("stack").select("keyword", "label").union(names).distinct()
         spellings = checkpointed(given.union(_slang(texts, given)).distinct())
         examples = _mentions(texts, spellings, "stack").selectExpr(
             "words", "array_contains(stack, technology) AS label"
         )
-        # With this one example, a judge that has seen no others believes every match.
-        examples = examples.union(texts.sparkSession.sql("SELECT array(''), true"))
-        return cls(spellings, WordClassifier.train(examples, "multinomial", smoothing=0.5))
+        verifier = WordClassifier.train(with_fallback(examples, True), "multinomial", smoothing=0.5)
+        return cls(spellings, verifier)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.spellings.write.parquet(f"{path}/spellings")
-        self.judge.save(f"{path}/judge")
+        self.verifier.save(f"{path}/verifier")
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a saved model."""
         spellings = SparkSession.active().read.schema("keyword string, label string")
-        return cls(spellings.parquet(f"{path}/spellings"), WordClassifier.load(f"{path}/judge"))
+        return cls(spellings.parquet(f"{path}/spellings"), WordClassifier.load(f"{path}/verifier"))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """The sorted ``stack`` of each ``fetch_id``."""
         stacks = (
-            self.judge.predict(_mentions(texts, self.spellings, "fetch_id"))
+            self.verifier.predict(_mentions(_plain(texts, "fetch_id"), self.spellings, "fetch_id"))
             .groupBy("fetch_id")
             .agg(F.expr("sort_array(collect_set(IF(label, technology, NULL))) AS stack"))
         )
@@ -70,42 +70,45 @@ def _as_lexicon(spellings: DataFrame) -> Lexicon:
     return Lexicon(spellings.selectExpr("*", "0L AS entry_id", "'stack' AS kind", "1 AS priority"))
 
 
-def _plain_text():
-    return F.regexp_replace(without_markup("description"), rf"[{SPACE}&&[^\n]]+", " ")
+def _plain(texts: DataFrame, column: Column | str) -> DataFrame:
+    return texts.select(column, squeeze_lines(without_markup("description")).alias("text"))
 
 
 def _slang(texts: DataFrame, given: DataFrame) -> DataFrame:
     """The words whose texts mostly carry one label that no given spelling accounts for."""
     # Every text also gets a null label, whose count is the number of texts with the word.
+    unexplained = "array_append(array_except(stack, matches.label), NULL)"
     counts = (
         _as_lexicon(given)
-        .with_matches(texts, "matches", "stack", _plain_text())
-        .withColumn("words", word_set("description"))
-        .selectExpr("words", "explode(array_append(array_except(stack, matches.label), NULL)) AS label")
+        .with_matches(texts, "matches", "stack", "text")
+        .select(F.expr(unexplained).alias("labels"), F.array_distinct(words("text")).alias("words"))
+        .selectExpr("words", "explode_outer(labels) AS label")
         .selectExpr("label", "explode_outer(words) AS keyword")
         .groupBy("keyword", "label")
         .count()
     )
+    enough = F.greatest(F.lit(MIN_TEXTS_PER_SPELLING), F.col("texts") * MIN_SHARE_PER_SPELLING)
     return (
         counts.groupBy("keyword")
         .agg(
             F.expr("max(count) AS texts"),
             F.expr("max(struct(count, label)) FILTER (WHERE label IS NOT NULL) AS best"),
         )
-        .where(f"best.count >= greatest({MIN_TEXTS_PER_SPELLING}, texts * {MIN_SHARE_PER_SPELLING})")
+        .where(F.col("best.count") >= enough)
         .select("keyword", "best.label")
     )
 
 
 def _mentions(texts: DataFrame, spellings: DataFrame, column: str) -> DataFrame:
     """Each match of a spelling in a line: its ``technology``, and ``words`` that describe it."""
-    lines = texts.select(column, F.explode(F.split(_plain_text(), "\n")).alias("line"))
+    lines = texts.select(column, F.explode(F.split("text", "\n")).alias("line"))
     around = F.concat("around", tagged(F.col("around"), F.col("keyword")))
     return (
         _as_lexicon(spellings)
         .with_matches(lines, "matches", "stack", "line")
-        .selectExpr(column, "line", "inline_outer(matches)")
-        .where("label IS NOT NULL")
-        .withColumn("around", word_set("line"))
+        .select(column, "line", computed_once(F.col("matches")).alias("matches"))
+        .where("size(matches) > 0")
+        .withColumn("around", F.array_distinct(words("line")))
+        .selectExpr(column, "around", "inline(matches)")
         .select(column, F.col("label").alias("technology"), around.alias("words"))
     )

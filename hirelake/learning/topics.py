@@ -18,12 +18,13 @@ _RAREST_SHARE, _COMMONEST_SHARE = 0.005, 0.12
 
 def _vocabulary(texts: DataFrame, size: int) -> DataFrame:
     """The ``index`` and ``rarity`` of each ``word`` that can mark a topic."""
+    fewest, most = max(3, _RAREST_SHARE * size), max(6, _COMMONEST_SHARE * size)
     return (
         texts.select(F.explode(word_set("description")).alias("word"))
         .where(r"word RLIKE '\\p{L}'")
         .groupBy("word")
         .count()
-        .where(F.col("count").between(max(3, _RAREST_SHARE * size), max(6, _COMMONEST_SHARE * size)))
+        .where(F.col("count").between(fewest, most))
         .orderBy(F.desc("count"), "word")
         .limit(VOCABULARY_SIZE)
         .selectExpr("sort_array(collect_list(struct(word, count))) AS entries")
@@ -58,7 +59,7 @@ def _vectors(weights: DataFrame) -> DataFrame:
     return (
         weights.groupBy("fetch_id")
         .agg(F.expr("sort_array(collect_list(struct(index, weight))) AS entries"))
-        .select("fetch_id", vector.alias("features"), F.col("entries"))
+        .select("fetch_id", vector.alias("features"))
     )
 
 

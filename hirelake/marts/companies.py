@@ -21,7 +21,8 @@ def directory(companies: DataFrame) -> DataFrame:
 def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``industry`` of each row's ``company``, null if it isn't known."""
     industries = broadcast_if_small(directory(companies).drop("company_id"))
-    return rows.select("*", _company_key()).join(industries, "company_key", "left").drop("company_key")
+    keyed = rows.select("*", _company_key())
+    return keyed.join(industries, "company_key", "left").drop("company_key")
 
 
 def industry_shares(core: DataFrame, companies: DataFrame) -> DataFrame:

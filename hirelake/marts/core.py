@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import known_date
 from hirelake.functions.markup import clean_text
 from hirelake.functions.text import null_if_empty
-from hirelake.history.versions import current_rows
 from hirelake.operators.lexicon import Lexicon
+from hirelake.operators.sizing import spread
 from hirelake.texts.rules import with_direction, with_level
 from hirelake.texts.stack import with_stack
 from hirelake.vacancy import VACANCY
 
 
-def classified_vacancies(log: DataFrame, lexicon: Lexicon) -> DataFrame:
+def classified_vacancies(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The core rows with the description still as stored, which is all that marts need."""
-    vacancies = with_direction(with_level(current_rows(log), lexicon), lexicon)
+    vacancies = with_direction(with_level(current, lexicon), lexicon)
     return (
         with_stack(vacancies, lexicon, ["name", "description"])
         .withColumn("date_created", known_date("date_created"))
@@ -35,7 +35,7 @@ def classified_vacancies(log: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def core_rows(log: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per vacancy with level, direction and stack; unknown values are null."""
+def core_rows(current: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The log's current rows with level, direction and stack; unknown values are null."""
     description = null_if_empty(clean_text(F.col("description")))
-    return classified_vacancies(log, lexicon).withColumn("description", description)
+    return classified_vacancies(spread(current), lexicon).withColumn("description", description)

@@ -19,7 +19,7 @@ STANDARD_MARTS = {
 
 
 def standard_marts(core: DataFrame) -> DataFrame:
-    """All ``STANDARD_MARTS`` from one pass: counts and mean days open per ``mart`` and ``value``."""
+    """Counts and mean days open per ``mart`` and ``value``, for all marts in one pass."""
     marts = ", ".join(f"'{mart}', {value}" for mart, value in STANDARD_MARTS.items())
     return (
         core.selectExpr(
@@ -89,6 +89,7 @@ def survival(core: DataFrame, observed_until: Column) -> DataFrame:
     """The Kaplan-Meier curve of each level; open vacancies count as lasting at least until now."""
     end = F.when(F.col("status") == "closed", F.col("date_closed")).otherwise(observed_until)
     level = Window.partitionBy("level")
+    stays_open = F.expr("1 - closed / at_risk")
     return (
         core.withColumn("days", F.datediff(end, "date_created"))
         .where("days >= 0")
@@ -96,6 +97,6 @@ def survival(core: DataFrame, observed_until: Column) -> DataFrame:
         .agg(F.expr("count(*) AS ended"), F.expr("count_if(status = 'closed') AS closed"))
         .withColumn("at_risk", F.sum("ended").over(level.orderBy(F.desc("days"))))
         .where("closed > 0")
-        .withColumn("survival", F.product(F.expr("1 - closed / at_risk")).over(level.orderBy("days")))
+        .withColumn("survival", F.product(stays_open).over(level.orderBy("days")))
         .selectExpr("level", "days", "at_risk", "closed", "survival")
     )

@@ -13,7 +13,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classified_vacancies(_log(spark, data_dir), read_lexicon(spark, data_dir))
+    return classified_vacancies(current_rows(_log(spark, data_dir)), read_lexicon(spark, data_dir))
 
 
 def company_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,22 @@ def salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.by_direction_and_level(_core(spark, data_dir))
 
 
+def salary_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which technologies pay more than is usual for the direction and level; above 1 is more."""
+    return technologies.technology_pay(_core(spark, data_dir))
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of salaries per site and posting month, from mergeable quantile summaries."""
     return salaries.monthly_percentiles(current_rows(_log(spark, data_dir)))
 
 
+def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each job seeker should learn next: how many vacancies one more technology opens up."""
+    seekers = read_input(spark, data_dir, "user_requests")
+    return requests.missing_skills(_core(spark, data_dir), seekers)
+
+
 def personal_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten open vacancies for each job seeker, chosen by where they have worked and with what."""
     units = read_input(spark, data_dir, "companies")

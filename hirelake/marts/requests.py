@@ -1,13 +1,14 @@
 """Matching job seekers' saved requests with vacancies.
 
 Requests are rows, never query text. Each is filed under a key that every vacancy it wants must
-have, so an equi-join finds the candidates and no vacancy is tried against every request.
+have, so an equi-join finds the candidates. Only a request without such a key sees all vacancies.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.marts.companies import with_industry
+from hirelake.operators.itemsets import merged_baskets
 from hirelake.operators.sizing import broadcast_if_small
 from hirelake.vacancy import VACANCY
 
@@ -25,7 +26,6 @@ _FILTERS = {
     "stack": "size(array_except(request.stack, vacancy.stack)) = 0",
 }
 _EQUALITY_KEYS = "'level:' || level, 'source:' || source, 'status:' || status, 'any'"
-_NAME_KEY_LENGTH = 3
 
 
 def _matches(
@@ -35,7 +35,7 @@ def _matches(
     filed = requests.withColumns({name: F.lower(name) for name in ("name_has", "location_has")})
     filed = broadcast_if_small(filed.selectExpr("*", f"{request_key} AS key"))
     return (
-        vacancies.selectExpr("*", "lower(name) AS folded_name", "lower(location) AS folded_location")
+        vacancies.withColumns({f"folded_{name}": F.lower(name) for name in ("name", "location")})
         .selectExpr("*", f"explode({vacancy_keys}) AS key")
         .alias("vacancy")
         .join(filed.alias("request"), "key")
@@ -66,16 +66,12 @@ def matching_cards(cards: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*VACANCY, "name", "location")
         .agg(F.expr("min(card_id) AS card_id"))
     )
-    short_substrings = f"""
-        array_distinct(flatten(transform(
-            sequence(0, {_NAME_KEY_LENGTH}),
-            width -> transform(sequence(0, length(folded_name)), at -> substr(folded_name, at, width))
-        )))"""
+    # A request is filed under the first three letters of its text, or under '' if it has fewer.
     matches = _matches(
         distinct_cards,
-        short_substrings,
+        "array_union(regexp_extract_all(folded_name, '(?s)(?=(...))'), array(''))",
         requests.where("name_has IS NOT NULL"),
-        f"left(name_has, {_NAME_KEY_LENGTH})",
+        "regexp_extract(name_has, '(?s)^...', 0)",
         "name_has",
         "location_has",
         "source",
@@ -85,6 +81,26 @@ def matching_cards(cards: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def missing_skills(core: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per seeker and ``technology``, the open ``vacancies`` for which they lack only that one.
+
+    They must have at least one of a vacancy's technologies. Lacking just one, they then have its
+    first or second, so each distinct stack is looked up under these two only.
+    """
+    seekers = requests.selectExpr(
+        "request_id", "array_distinct(array_compact(profile.skills)) AS skills"
+    ).withColumn("skill", F.explode("skills"))
+    return (
+        merged_baskets(core.where("status = 'existing'"), F.lit("all"), "stack")
+        .withColumn("skill", F.explode(F.slice("items", 1, 2)))
+        .join(broadcast_if_small(seekers), "skill")
+        .withColumn("lacking", F.array_except("items", "skills"))
+        .where("size(lacking) = 1 AND skill = get(array_intersect(items, skills), 0)")
+        .groupBy("request_id", F.expr("lacking[0] AS technology"))
+        .agg(F.expr("sum(weight) AS vacancies"))
+    )
+
+
 def best_offers(
     core: DataFrame, companies: DataFrame, requests: DataFrame, top: int = 10
 ) -> DataFrame:

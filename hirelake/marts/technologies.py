@@ -1,19 +1,21 @@
 """Demand for technologies. Their number is bounded by the lexicon, and so is every window here."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from hirelake.functions.phrases import usable_salary
 from hirelake.operators.itemsets import frequent_sets, merged_baskets, pair_counts
 from hirelake.session import checkpointed
 
 
+def _per_technology(core: DataFrame, *keys: str) -> GroupedData:
+    """The vacancies by group and ``technology``, and the whole group's under a null technology."""
+    listed = core.withColumn("technology", F.expr("explode(array_append(stack, NULL))"))
+    return listed.groupBy(*keys, "technology")
+
+
 def _demand(core: DataFrame, *keys: str) -> DataFrame:
-    """``vacancies`` per group and ``technology``, and the whole group's under a null technology."""
-    return (
-        core.selectExpr(*keys, "explode(array_append(stack, NULL)) AS technology")
-        .groupBy(*keys, "technology")
-        .agg(F.expr("count(*) AS vacancies"))
-    )
+    return _per_technology(core, *keys).agg(F.expr("count(*) AS vacancies"))
 
 
 def top_technologies(core: DataFrame, top: int = 10) -> DataFrame:
@@ -34,7 +36,7 @@ def top_technologies(core: DataFrame, top: int = 10) -> DataFrame:
 
 def monthly_trend(core: DataFrame) -> DataFrame:
     """Each technology in each month that has postings, against the calendar month before."""
-    dated = core.where("date_created IS NOT NULL").withColumn("month", F.trunc("date_created", "MM"))
+    dated = core.withColumn("month", F.trunc("date_created", "MM")).where("month IS NOT NULL")
     demand = checkpointed(_demand(dated, "month"))
     months = demand.where("technology IS NULL").selectExpr(
         "collect_list(struct(month, vacancies AS total))"
@@ -58,6 +60,30 @@ def monthly_trend(core: DataFrame) -> DataFrame:
     )
 
 
+def technology_pay(core: DataFrame) -> DataFrame:
+    """Each technology's mean salary, and its ``premium`` over equal directions and levels.
+
+    ``peer_salary`` is what its vacancies would pay at the mean of their direction and level. So a
+    technology doesn't look well paid just because it is asked of seniors.
+    """
+    cell = ["direction", "level"]
+    paid = core.where(usable_salary(F.col("salary")).isNotNull())
+    cell_mean = F.expr("max(IF(technology IS NULL, payroll / vacancies, NULL))")
+    return (
+        _per_technology(paid, *cell)
+        .agg(F.expr("count(*) AS vacancies"), F.expr("sum(salary) AS payroll"))
+        .withColumn("cell_mean", cell_mean.over(Window.partitionBy(*cell)))
+        .where("technology IS NOT NULL")
+        .groupBy("technology")
+        .agg(
+            F.expr("sum(vacancies) AS vacancies"),
+            F.expr("sum(payroll) / sum(vacancies) AS avg_salary"),
+            F.expr("sum(cell_mean * vacancies) / sum(vacancies) AS peer_salary"),
+        )
+        .withColumn("premium", F.expr("avg_salary / peer_salary"))
+    )
+
+
 def technology_pairs(core: DataFrame) -> DataFrame:
     """How often two technologies are asked for together, and the lift over chance."""
     stacks = merged_baskets(core, F.lit("all"), "stack").where("size(items) > 0")
@@ -90,7 +116,7 @@ def typical_stacks(core: DataFrame, min_vacancies: int = 3, one_in: int = 50) ->
             "group AS direction",
             "array_join(chosen, ', ') AS technologies",
             "size(chosen) AS size",
-            "weight AS vacancies",
-            "weight / total AS support",
+            "set_weight AS vacancies",
+            "set_weight / total AS support",
         )
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.dates import known_date, year_month
-from hirelake.functions.text import null_if_empty
+from hirelake.functions.text import has_content, null_if_empty
 from hirelake.pages.layouts import CARD_FIELDS
+from hirelake.vacancy import VACANCY
 
 CARD_IS_LATE = "received_at - seen_at > INTERVAL 1 HOUR"
 BASELINE_SNAPSHOTS = 7
@@ -53,13 +54,14 @@ def snapshot_health(cards: DataFrame) -> DataFrame:
     sightings = linked_cards(cards)
     last_day = sightings.agg(F.max("day")).scalar()
     by_day = Window.partitionBy("source").orderBy("day")
+    recent_links = F.collect_list("links")
     snapshots = (
         sightings.groupBy("source", "day")
         .agg(F.expr("count(DISTINCT link) AS links"))
         .withColumns(
             {
-                "before": F.collect_list("links").over(by_day.rowsBetween(-BASELINE_SNAPSHOTS, -1)),
-                "up_to": F.collect_list("links").over(by_day.rowsBetween(1 - BASELINE_SNAPSHOTS, 0)),
+                "before": recent_links.over(by_day.rowsBetween(-BASELINE_SNAPSHOTS, -1)),
+                "up_to": recent_links.over(by_day.rowsBetween(1 - BASELINE_SNAPSHOTS, 0)),
                 "until": F.date_sub(F.lead("day").over(by_day), 1),
             }
         )
@@ -77,14 +79,39 @@ def snapshot_health(cards: DataFrame) -> DataFrame:
                AS baseline""",
         )
     )
-    state = "CASE WHEN links = 0 THEN 'missing' WHEN links < baseline / 2 THEN 'partial' ELSE 'ok' END"
+    state = """
+        CASE WHEN links = 0 THEN 'missing'
+             WHEN links < baseline / 2 THEN 'partial'
+             ELSE 'ok' END AS state"""
     last_ok = F.expr("max(IF(state = 'ok', day, NULL))").over(by_day)
-    return days.withColumn("state", F.expr(state)).withColumn("days_stale", F.datediff("day", last_ok))
+    return days.selectExpr("*", state).withColumn("days_stale", F.datediff("day", last_ok))
+
+
+def description_delays(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Of the vacancies that a site first showed on a day: how many got a text, and how soon."""
+    sighted = linked_cards(cards, "seen_at").groupBy(*VACANCY).agg(F.min("seen_at").alias("seen"))
+    fetched = (
+        details.where(has_content("description"))
+        .groupBy(*VACANCY)
+        .agg(F.min("fetched_at").alias("fetched"))
+    )
+    hours = "timestampdiff(SECOND, seen, IF(fetched < seen, seen, fetched)) / 3600"
+    return (
+        sighted.join(fetched, VACANCY, "left")
+        .groupBy("source", F.to_date("seen").alias("day"))
+        .agg(
+            F.expr("count(*) AS new_vacancies"),
+            F.expr("count(fetched) AS described"),
+            F.expr("count_if(to_date(fetched) <= to_date(seen)) AS described_that_day"),
+            F.expr(f"avg({hours}) AS avg_hours_waited"),
+        )
+    )
 
 
 def column_profile(log: DataFrame) -> DataFrame:
     """Missing and distinct values of each column of the stated rows, per site and month."""
-    values = {name: null_if_empty(name) for name in ("link", "name", "location", "level", "company")}
+    short_texts = ["link", "name", "location", "level", "company"]
+    values = {name: null_if_empty(name) for name in short_texts}
     values["salary"] = F.col("salary").cast("string")
     # Descriptions are told apart by their digest, so that the texts need not be shuffled.
     values["description"] = F.sha2(null_if_empty("description"), 256)

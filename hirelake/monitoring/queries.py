@@ -17,6 +17,14 @@ def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "listing_cards")
 
 
+def _store_days(daily: DataFrame, path: str) -> DataFrame:
+    """Let the rows replace those of their days in a table, and return the whole table."""
+    daily = checkpointed(daily.withColumn("ym", year_month("day")))
+    table = Table(daily.sparkSession, path, partition_by=["ym"])
+    upsert(table, daily, touched=daily.select("day"))
+    return table.read().drop("ym")
+
+
 def load_monitoring(
     spark: SparkSession,
     data_dir: str,
@@ -26,10 +34,7 @@ def load_monitoring(
     """Store what became of each day's delivered cards; measuring a day again replaces it."""
     output_dir = output_dir or work_folder(spark, "load-metrics")
     cards = _cards(spark, data_dir).where(on_days("seen_at", days))
-    metrics = loads.daily_metrics(cards).withColumn("ym", year_month("day"))
-    table = Table(spark, f"{output_dir}/load_metrics", partition_by=["ym"])
-    upsert(table, metrics, touched=metrics.select("day"))
-    return table.read().drop("ym")
+    return _store_days(loads.daily_metrics(cards), f"{output_dir}/load_metrics")
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,12 @@ def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.snapshot_health(_cards(spark, data_dir))
 
 
+def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fetching of descriptions keeps up with the new vacancies of each site and day."""
+    details = read_input(spark, data_dir, "detail_texts")
+    return loads.description_delays(_cards(spark, data_dir), details)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column of the raw log is filled, per site and month."""
     return loads.column_profile(read_input(spark, data_dir, "raw_vacancies"))
@@ -66,10 +77,8 @@ def approx_distinct_links(
     """Store a small sketch per site and day, and estimate vacancy counts from the sketches."""
     output_dir = output_dir or work_folder(spark, "link-sketches")
     cards = _cards(spark, data_dir).where(on_days("seen_at", days))
-    daily = sketches.daily_link_sketches(cards).withColumn("ym", year_month("day"))
-    table = Table(spark, f"{output_dir}/link_sketches", partition_by=["ym"])
-    upsert(table, daily, touched=daily.select("day"))
-    return sketches.distinct_links(table.read())
+    stored = _store_days(sketches.daily_link_sketches(cards), f"{output_dir}/link_sketches")
+    return sketches.distinct_links(stored)
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:

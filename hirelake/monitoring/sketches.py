@@ -1,5 +1,7 @@
 """Figures over all cards from summaries of a fixed size, without shuffling the cards."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from hirelake.functions.text import squeeze
 
 # 2 ** 14 registers take 16 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
+# With this many counters, a title's count is off by at most 0.02% of all titled rows.
+TITLE_COUNTERS = 10_000
 
 
 def daily_link_sketches(cards: DataFrame) -> DataFrame:
@@ -37,18 +41,17 @@ def distinct_links(sketches: DataFrame) -> DataFrame:
 def frequent_titles(cards: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The titles on at least ``min_share`` of the titled rows, with exact counts.
 
-    A first pass keeps a fixed number of counters, among which every such title must be. The
-    second counts these candidates, and all other titles together as null.
+    A first pass with a fixed number of counters names the candidates, and a second counts these.
     """
     title = computed_once(squeeze(F.lower("name"))).alias("title")
     titles = cards.select(title).where("title != ''")
-    candidates = titles.freqItems(["title"], min_share / 2).first()[0]
-    counts = titles.groupBy(F.when(F.col("title").isin(candidates), F.col("title")).alias("title")).agg(
-        F.expr("count(*) AS cards")
-    )
+    estimates, total = titles.selectExpr(
+        f"approx_top_k(title, {ceil(2 / min_share)}, {TITLE_COUNTERS})", "count(*)"
+    ).first()
+    candidates = [title for title, rows in estimates if rows >= total * min_share / 2]
     return (
-        counts.agg(F.expr("collect_list(struct(title, cards)) AS counts"), F.expr("sum(cards) AS total"))
-        .selectExpr("inline(counts)", "total")
-        .where(F.isnotnull("title") & (F.col("cards") >= F.col("total") * min_share))
-        .drop("total")
+        titles.where(F.col("title").isin(candidates))
+        .groupBy("title")
+        .agg(F.expr("count(*) AS cards"))
+        .where(F.col("cards") >= total * min_share)
     )

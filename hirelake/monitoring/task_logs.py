@@ -4,9 +4,10 @@ A line that starts with time, logger and level is the head of an entry. Other li
 those of a stack trace, continue the last entry of their run.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import null_if_empty
 from hirelake.operators.running import with_earlier_max
 
 _HEAD = (
@@ -55,8 +56,9 @@ def entries(lines: DataFrame, other_lines: DataFrame) -> DataFrame:
 def run_summaries(lines: DataFrame) -> DataFrame:
     """For each run: its time span, what it counted, and the outcome that its messages show."""
 
-    def number_after(label: str) -> str:
-        return rf"bigint(nullif(regexp_extract(message, '^{label}: (\\d{{1,9}})\\z'), ''))"
+    def number_after(label: str) -> Column:
+        digits = F.regexp_extract("message", rf"^{label}: (\d{{1,9}})\z", 1)
+        return null_if_empty(digits).cast("bigint")
 
     outcome = """
         CASE WHEN any(startswith(message, 'task failed')) THEN 'failed'
@@ -65,7 +67,7 @@ def run_summaries(lines: DataFrame) -> DataFrame:
              ELSE 'ok' END AS outcome"""
     return (
         head_lines(lines.distinct())
-        .selectExpr("*", f"{number_after('cards')} AS cards", f"{number_after('rows saved')} AS saved")
+        .withColumns({"cards": number_after("cards"), "saved": number_after("rows saved")})
         .groupBy("run_id", "source")
         .agg(
             F.expr("min(logged_at) AS started_at"),

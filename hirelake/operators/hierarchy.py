@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.session import checkpointed
+from hirelake.session import staged
 
 
 def climb(nodes: DataFrame, inherit: str | None = None, total: str | None = None) -> DataFrame:
@@ -18,12 +18,12 @@ def climb(nodes: DataFrame, inherit: str | None = None, total: str | None = None
     passes, and there is never more than one row per node.
     """
     carried = [name for name in nodes.columns if name not in ("node", "parent")]
-    state = checkpointed(
+    state = staged(
         nodes.selectExpr("node", "parent AS next", "node AS root", "0 AS depth", *carried)
     )
     climbing, reach = _still_climbing(state), 1
     while climbing:
-        state = checkpointed(_double_reach(state, reach, inherit, total))
+        state = staged(_double_reach(state, reach, inherit, total))
         before, climbing, reach = climbing, _still_climbing(state), reach * 2
         # Each pass brings some node of every unfinished tree to its root, so only cycles remain.
         if climbing == before:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.sizing import broadcast_if_small
-from hirelake.session import checkpointed
+from hirelake.session import checkpointed, staged
 
 
 def merged_baskets(rows: DataFrame, group: Column | str, items: Column | str) -> DataFrame:
@@ -57,22 +57,20 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
 
 def frequent_sets(baskets: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Every set, ``chosen``, whose ``weight`` reaches its group's ``min_weight``, of any size.
+    """Every set, ``chosen``, whose ``set_weight`` reaches its group's ``min_weight``.
 
-    Only frequent sets are extended, and the search ends at the first size that has none.
+    Only frequent sets are extended, and the search ends when none has an item left to add.
     """
     thresholds = broadcast_if_small(thresholds)
     growing, found = _with_nothing_chosen(baskets), []
-    while True:
-        candidates = checkpointed(_choose_one_more(growing))
-        frequent = checkpointed(
+    while not (found and growing.isEmpty()):
+        candidates = _choose_one_more(growing)
+        frequent = (
             candidates.groupBy("group", "chosen")
-            .agg(F.expr("sum(weight) AS weight"))
+            .agg(F.expr("sum(weight) AS set_weight"))
             .join(thresholds, "group")
-            .where("weight >= min_weight")
+            .where("set_weight >= min_weight")
         )
-        found.append(frequent)
-        if frequent.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        survivors = broadcast_if_small(frequent.select("group", "chosen"))
-        growing = candidates.join(survivors, ["group", "chosen"], "left_semi")
+        found.append(staged(candidates.join(frequent, ["group", "chosen"])))
+        growing = found[-1].where("size(items) > 0")
+    return reduce(DataFrame.unionByName, found).drop("items", "weight").distinct()

@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.expressions import constant_map
+from hirelake.functions.expressions import constant, constant_map
 from hirelake.functions.text import WORD_CHARACTER, words
 from hirelake.operators.sizing import broadcast_if_small
 
@@ -49,6 +49,21 @@ class Lexicon:
         entries = [entry for entry in self._inlined if entry.kind == kind]
         return rows.withColumn(name, _inline_matches(folded, entries))
 
+    def with_labels(self, rows: DataFrame, name: str, kind: str, texts: Column) -> DataFrame:
+        """Add for an array of lower-case texts the best label of each that is a whole keyword."""
+        if self._inlined is None:
+            rows = self.with_matches(rows, name, kind, F.array_join(texts, "\n"))
+        else:
+            entries = [entry.asDict() for entry in self._inlined if entry.kind == kind]
+            rows = rows.withColumn(name, F.sort_array(constant(entries, MATCHES_TYPE)))
+        candidates = F.col(name)
+
+        def best_label(text: Column) -> Column:
+            place = F.array_position(candidates["keyword"], text).cast("int")
+            return F.get(candidates["label"], place - 1)
+
+        return rows.withColumn(name, F.transform(texts, best_label))
+
     @cached_property
     def _inlined(self) -> list[Row] | None:
         entries = self.entries.take(self._inline_entries + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.sizing import distinct_values
-from hirelake.session import cached
+from hirelake.session import checkpointed
 from hirelake.sources.table import Table
 
 
@@ -16,13 +16,11 @@ def upsert(table: Table, rows: DataFrame, touched: DataFrame, position: object =
         table.replace(rows, position=position)
         return
     stored, partition = table.read(), table.partition_by[-1]
-    with cached(rows):
-        outdated = stored.join(touched, touched.columns, "left_semi")
-        changed = distinct_values(outdated.select(partition).union(rows.select(partition)), partition)
-        kept = stored.where(F.col(partition).isin(changed)).join(
-            touched, touched.columns, "left_anti"
-        )
-        table.replace_partitions(rows.unionByName(kept), changed, position=position)
+    rows, keys = checkpointed(rows), touched.columns
+    outdated = stored.join(touched, keys, "left_semi")
+    changed = distinct_values(outdated.select(partition).union(rows.select(partition)), partition)
+    kept = stored.where(F.col(partition).isin(changed)).join(touched, keys, "left_anti")
+    table.replace_partitions(rows.unionByName(kept), changed, position=position)
 
 
 def merge_summaries(

@@ -4,7 +4,6 @@ Spark's XML functions refuse such pages, so this is the one step that runs in Py
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import islice, pairwise
@@ -12,6 +11,8 @@ from typing import NamedTuple
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LINE_TAGS = frozenset("br p div ul ol li h1 h2 h3 h4 h5 h6".split())
+# How a tag that closes itself ends; the slash of '<a href=/jobs/>' belongs to the address.
+_SELF_CLOSING = frozenset(["/", " /", '"/', "'/"])
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
@@ -43,23 +44,24 @@ class Page:
 
     def _find_ends(self) -> list[int]:
         """For each start tag the index of the tag that ends its element, and 0 for other tags."""
-        page_end = len(self.tags)
-        ends = [page_end] + [0] * (page_end - 1)
-        unclosed, depths = [], defaultdict(list)
+        tags, page_end = self.tags, len(self.tags)
+        ends = [0] * page_end
+        unclosed, open_count = [0], dict.fromkeys(tags, 0)
         for index in range(1, page_end):
-            tag = self.tags[index]
-            if tag[0] != "/":
-                if tag in VOID_TAGS or self.attributes[index][-2:] in ("/", " /", '"/', "'/"):
-                    ends[index] = index
-                else:
-                    ends[index] = page_end
-                    depths[tag].append(len(unclosed))
-                    unclosed.append(index)
-            elif open_at := depths.get(tag[1:]):
-                for _ in range(len(unclosed) - open_at[-1]):
+            tag = tags[index]
+            if tag[0] == "/":
+                name, closed = tag[1:], None
+                while closed != name and open_count.get(name):
                     element = unclosed.pop()
-                    ends[element] = index
-                    depths[self.tags[element]].pop()
+                    ends[element], closed = index, tags[element]
+                    open_count[closed] -= 1
+            elif tag in VOID_TAGS or self.attributes[index][-2:] in _SELF_CLOSING:
+                ends[index] = index
+            else:
+                unclosed.append(index)
+                open_count[tag] += 1
+        for element in unclosed:
+            ends[element] = page_end
         return ends
 
     def descendants(self, element: int) -> Iterator[int]:
@@ -77,9 +79,10 @@ class Page:
 
     def attribute(self, element: int, name: str) -> str | None:
         """The decoded value of an attribute, None if the element lacks it."""
-        for found, *values in _ATTRIBUTE.findall(self.attributes[element]):
+        for found, double, single, bare in _ATTRIBUTE.findall(self.attributes[element]):
             if found.lower() == name:
-                return _COMPLETE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
+                value = double or single or bare
+                return _COMPLETE_ENTITY.sub(_decoded, value) if "&" in value else value
         return None
 
     def text(self, element: int) -> str:
@@ -96,8 +99,12 @@ class Page:
         return " ".join("".join(map(unescape, self._text_after[start:end])).split())
 
 
+def _decoded(entity: re.Match) -> str:
+    return unescape(entity[0])
+
+
 class Match(NamedTuple):
-    """Descendants by tag, class token or part of the class attribute, without the first ``skip``."""
+    """Descendants by tag, class token or part of the class attribute, after the first ``skip``."""
 
     tag: str = ""
     css_class: str = ""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import drop_semicolons
 from hirelake.functions.urls import resolve_url
-from hirelake.pages.layouts import CARD_FIELDS, LAYOUTS
+from hirelake.pages.layouts import CARD_FIELDS, DETAIL_FIELDS, LAYOUTS
 from hirelake.pages.parsing import parse_anchors, parse_pages
 
 CARD_IS_READABLE = "card.href IS NOT NULL AND card.complete"
@@ -45,7 +45,7 @@ def detail_fields(pages: DataFrame) -> DataFrame:
     return (
         pages.where("kind = 'detail'")
         .withColumn("description", drop_semicolons("description"))
-        .selectExpr("page_id", "source", "url AS link", "captured_at", "name", "tags", "description")
+        .selectExpr("page_id", "source", "url AS link", "captured_at", *DETAIL_FIELDS)
     )
 
 
@@ -75,9 +75,10 @@ def links(captures: DataFrame) -> DataFrame:
     """Every link of every distinct page, as written and as an absolute ``target``."""
     return (
         parse_anchors(captures)
+        .select("page_id", "url", "anchors")
+        .distinct()
         .selectExpr("page_id", "url", "posexplode(anchors) AS (position, link)")
         .selectExpr("page_id", "url", "position", "link.*")
-        .distinct()
         .withColumn("target", resolve_url(F.col("url"), F.col("href")))
         .select("page_id", "position", "href", "target", "anchor")
     )

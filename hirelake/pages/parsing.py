@@ -53,7 +53,10 @@ def _map_pages(
             found = [read(source, kind, html) if html else {} for source, kind, html in pages]
             yield batch.drop_columns("html").append_column("found", pa.array(found, result_type))
 
-    pages = captures.selectExpr(*_PAGE_COLUMNS, "coalesce(html != '', false) AS has_html", "html")
+    # A page that was cut off within a character must not fail the task that reads it.
+    pages = captures.selectExpr(
+        *_PAGE_COLUMNS, "coalesce(html != '', false) AS has_html", "make_valid_utf8(html) AS html"
+    )
     schema = StructType(pages.schema.fields[:-1]).add("found", from_arrow_type(result_type))
     return pages.mapInArrow(read_batches, schema).selectExpr("* EXCEPT (found)", "found.*")
 

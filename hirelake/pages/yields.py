@@ -40,9 +40,8 @@ def search_yields(captures: DataFrame) -> DataFrame:
 
 def drift(captures: DataFrame) -> DataFrame:
     """Per site, kind and day: the share of non-empty pages that gave data, against earlier days."""
-    earlier = (
-        Window.partitionBy("source", "kind").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("source", "kind").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
         parse_pages(captures.where("html != ''"))
         .selectExpr(

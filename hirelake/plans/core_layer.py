@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.history.versions import current_rows
 from hirelake.marts.core import core_rows
 from hirelake.plans.checks import require_none, require_unique
 from hirelake.session import checkpointed, run_together, work_folder
@@ -18,17 +19,24 @@ _MEMBER = ["dimension", "member_id"]
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core_rows(read_input(spark, data_dir, "raw_vacancies"), read_lexicon(spark, data_dir))
+    current = current_rows(read_input(spark, data_dir, "raw_vacancies"))
+    return core_rows(current, read_lexicon(spark, data_dir))
 
 
-def raw_to_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild ``core``, the one table in which analysts find every vacancy of every site.
+def core_table(spark: SparkSession, output_dir: str) -> Table:
+    """The table ``core``, in which analysts find every vacancy of every site."""
+    return Table(spark, f"{output_dir}/core", order_by=VACANCY)
 
-    The old table stays readable until the new one is written and its keys have proved unique.
-    """
-    output_dir = output_dir or work_folder(spark, "core")
-    table = Table(spark, f"{output_dir}/core", order_by=VACANCY)
-    return table.replace(_core(spark, data_dir), check=partial(require_unique, keys=VACANCY))
+
+def publish_core(core: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the core table. The old one stays until the new one's keys have proved unique."""
+    table = core_table(core.sparkSession, output_dir)
+    return table.replace(core, check=partial(require_unique, keys=VACANCY))
+
+
+def raw_to_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild ``core`` from the raw log: one cleaned and classified row per vacancy."""
+    return publish_core(_core(spark, data_dir), output_dir or work_folder(spark, "core"))
 
 
 def _member_id(value: str) -> str:
@@ -36,7 +44,9 @@ def _member_id(value: str) -> str:
     return f"IF({value} IS NULL, NULL, xxhash64({value}))"
 
 
-def _by_dimension(vacancies: DataFrame, technologies: DataFrame, suffix: str, name: str) -> DataFrame:
+def _by_dimension(
+    vacancies: DataFrame, technologies: DataFrame, suffix: str, name: str
+) -> DataFrame:
     """The non-null values of the columns ``<dimension><suffix>``, as ``dimension`` and ``name``."""
     pairs = ", ".join(f"'{dimension}', {dimension}{suffix}" for dimension in DIMENSIONS)
     return (

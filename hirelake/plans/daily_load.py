@@ -65,5 +65,8 @@ def daily_raw_append(
         described = described_cards(cards, read_input(spark, data_dir, "detail_texts"), days)
         raw.replace_partitions(as_raw_rows(described, read_input(spark, data_dir, "sites")), days)
 
-    run_together(spark, load, lambda: quarantine.replace_partitions(dated.where("link IS NULL"), days))
+    def set_aside() -> None:
+        quarantine.replace_partitions(dated.where("link IS NULL"), days)
+
+    run_together(spark, load, set_aside)
     return raw.read().drop("ym")

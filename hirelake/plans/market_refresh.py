@@ -1,15 +1,14 @@
 """The whole way from captured pages to a mart, layer by layer."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import or_unknown
 from hirelake.operators.latest import latest
 from hirelake.operators.sizing import broadcast_if_small, spread
+from hirelake.pages.layouts import LAYOUTS
 from hirelake.plans import site_runs
+from hirelake.plans.layers import build_layers
 from hirelake.session import work_folder
 from hirelake.sources.inputs import read_input
 from hirelake.sources.journal import Journal
@@ -17,15 +16,12 @@ from hirelake.sources.raw import raw_table
 from hirelake.sources.table import Table
 from hirelake.vacancy import VACANCY
 
-log = logging.getLogger(__name__)
-
 
 def last_sightings(raw: DataFrame) -> DataFrame:
     """Each vacancy as last downloaded, closed by its site's next download if there was one."""
-    next_download = F.lead("date_of_download").over(
-        Window.partitionBy("source").orderBy("date_of_download")
-    )
-    runs = raw.select("source", "date_of_download").distinct().withColumn("date_closed", next_download)
+    in_order = Window.partitionBy("source").orderBy("date_of_download")
+    runs = raw.select("source", "date_of_download").distinct()
+    runs = runs.withColumn("date_closed", F.lead("date_of_download").over(in_order))
     return (
         latest(raw.drop("status", "date_closed", "sign", "ym"), VACANCY, ["date_of_download"])
         .join(broadcast_if_small(runs), ["source", "date_of_download"])
@@ -42,42 +38,28 @@ def market_mart(core: DataFrame) -> DataFrame:
     )
 
 
-def build_layers(layers: dict[str, Callable[[], DataFrame]], journal: Journal) -> None:
-    """Build the layers in order and record each outcome; an unfinished refresh is resumed."""
-    names, last = list(layers), journal.latest()
-    start = names.index(last["layer"]) + (last["outcome"] == "ok") if last else 0
-    for name in names[start:] or names:
-        try:
-            rows = layers[name]().count()
-        except Exception as error:
-            journal.add({"layer": name, "outcome": "failed", "error": str(error)})
-            raise
-        journal.add({"layer": name, "outcome": "ok", "rows": rows})
-        log.info("the %s layer has %d rows", name, rows)
-
-
 def pages_to_market_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the market overview from nothing but the captured pages of all sites.
 
-    It writes ``market_raw``, ``market_core`` and ``market_mart``, each from the one before, and
-    records them in ``market_layers``. After a failure, finished layers are not built again.
+    In ``market`` it writes ``raw``, ``core`` and ``mart``, each from the one before, and records
+    them in ``layers``. After a failure, finished layers are not built again.
     """
-    output_dir = output_dir or work_folder(spark, "market-refresh")
+    folder = f"{output_dir or work_folder(spark, 'market-refresh')}/market"
     captures = spread(read_input(spark, data_dir, "captures"))
-    raw = raw_table(spark, f"{output_dir}/market_raw")
-    core = Table(spark, f"{output_dir}/market_core", order_by=VACANCY)
-    mart = Table(spark, f"{output_dir}/market_mart")
+    raw = raw_table(spark, f"{folder}/raw")
+    core = Table(spark, f"{folder}/core", order_by=VACANCY)
+    mart = Table(spark, f"{folder}/mart")
 
     def write_raw(pages: DataFrame) -> DataFrame:
         cards = site_runs.with_details(site_runs.last_run_cards(pages), pages)
         return raw.replace(site_runs.as_raw_rows(cards, read_input(spark, data_dir, "sites")))
 
     layers = {
-        "raw": lambda: site_runs.read_pages(captures, output_dir, write_raw),
+        "raw": lambda: site_runs.read_pages(captures, list(LAYOUTS), folder, write_raw),
         "core": lambda: core.replace(last_sightings(raw.read())),
         "mart": lambda: mart.replace(market_mart(core.read())),
     }
-    build_layers(layers, Journal(spark, f"{output_dir}/market_layers"))
+    build_layers(layers, Journal(spark, f"{folder}/layers"))
     return mart.read()

@@ -1,10 +1,9 @@
 """Publishing marts. Each is a partition of its table, and so can be read alone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.history.versions import current_rows
 from hirelake.marts import market
 from hirelake.marts.core import classified_vacancies
 from hirelake.marts.requests import requested_rows
@@ -15,8 +14,8 @@ from hirelake.sources.table import Table
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_input(spark, data_dir, "raw_vacancies")
-    return classified_vacancies(log, read_lexicon(spark, data_dir))
+    current = current_rows(read_input(spark, data_dir, "raw_vacancies"))
+    return classified_vacancies(current, read_lexicon(spark, data_dir))
 
 
 def require_complete(marts: DataFrame, vacancies: int) -> None:
@@ -26,22 +25,27 @@ def require_complete(marts: DataFrame, vacancies: int) -> None:
         raise DataCheckError(f"the core has {vacancies} vacancies, but the marts count {totals}")
 
 
-def standard_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the dashboards' seven marts, provided that each accounts for every vacancy."""
-    output_dir = output_dir or work_folder(spark, "standard-marts")
-    core = _core(spark, data_dir)
-    return Table(spark, f"{output_dir}/standard_marts", partition_by=["mart"]).replace(
+def publish_standard_marts(core: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the table ``standard_marts``, provided that each mart accounts for every vacancy."""
+    table = Table(core.sparkSession, f"{output_dir}/standard_marts", partition_by=["mart"])
+    return table.replace(
         market.standard_marts(core), check=lambda marts: require_complete(marts, core.count())
     )
 
 
+def standard_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the dashboards' counts and days open by site, company, level and four more cuts."""
+    output_dir = output_dir or work_folder(spark, "standard-marts")
+    return publish_standard_marts(_core(spark, data_dir), output_dir)
+
+
 def user_requested_marts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     request_id: int | None = None,
 ) -> DataFrame:
-    """Give each saved request, or just one, a mart of the vacancies and columns that it asks for."""
+    """Give each saved request, or just one, a mart of the vacancies and columns it asks for."""
     output_dir = output_dir or work_folder(spark, "user-marts")
     core, requests = _core(spark, data_dir), read_input(spark, data_dir, "user_requests")
     table = Table(spark, f"{output_dir}/user_marts", partition_by=["request_id"])

@@ -32,8 +32,8 @@ _ALL_FIELDS = (
 )
 
 
-def _write_export(output_dir: str, source: str, rows: DataFrame) -> DataFrame:
-    folder = f"{output_dir}/export_{source}"
+def _write_export(export_dir: str, source: str, rows: DataFrame) -> DataFrame:
+    folder = f"{export_dir}/{source}"
     files = Table(rows.sparkSession, folder, order_by=["link"], file_format=EXPORT_FORMAT)
     return files.replace(rows.selectExpr(*EXPORT_HEADERS[source].split(";")).replace("", None))
 
@@ -44,14 +44,14 @@ def four_site_file_export(
     output_dir: str | None = None,
     sources: Sequence[str] = tuple(EXPORT_HEADERS),
 ) -> DataFrame:
-    """Replace the ``export_<site>`` files, which serve people who work without the warehouse.
+    """Replace the files in ``exports/<site>``, which serve people who work without the warehouse.
 
     They hold each day's distinct cards for the terms in the CSV settings, with descriptions.
     Sites that print no posting date get the unknown-date marker.
     """
     if not sources or not set(sources) <= set(EXPORT_HEADERS):
         raise ValueError(f"choose sources among {list(EXPORT_HEADERS)}, not {list(sources)}")
-    output_dir = output_dir or work_folder(spark, "site-export")
+    export_dir = f"{output_dir or work_folder(spark, 'site-export')}/exports"
     sites = read_input(spark, data_dir, "sites")
     terms = live_csv_terms(read_input(spark, data_dir, "config_files"))
     captures = planned_captures(spread(read_input(spark, data_dir, "captures")), terms)
@@ -63,8 +63,8 @@ def four_site_file_export(
             "vacancy_date", F.when(F.isnull("date_text"), UNKNOWN_DATE).otherwise(posted)
         )
 
-    write = partial(_write_export, output_dir)
-    exported = site_runs.load_sites(captures, sorted(set(sources)), output_dir, shape, write)
+    write = partial(_write_export, export_dir)
+    exported = site_runs.load_sites(captures, sorted(set(sources)), export_dir, shape, write)
     return by_name(exported, _ALL_FIELDS)
 
 
@@ -73,9 +73,10 @@ def portal_search_export(
 ) -> DataFrame:
     """A quick list of the portal's links and hiring units, without opening any vacancy.
 
-    Pages are picked by their address, built from the terms in the CSV settings.
+    Pages are picked by their address, built from the terms in the CSV settings. The files
+    replace those in ``quick_export/portal``.
     """
-    output_dir = output_dir or work_folder(spark, "portal-export")
+    export_dir = f"{output_dir or work_folder(spark, 'portal-export')}/quick_export"
     portal = read_input(spark, data_dir, "sites").where("source = 'portal'")
     terms = live_csv_terms(read_input(spark, data_dir, "config_files"))
     addresses = broadcast_if_small(work_list(portal, terms).selectExpr("search_url AS url"))
@@ -85,5 +86,5 @@ def portal_search_export(
         return by_name(site_runs.distinct_run_cards(pages).drop("date_text"), _ALL_FIELDS)
 
     searched = listings.join(addresses, "url", "left_semi")
-    write = partial(_write_export, output_dir)
-    return site_runs.load_sites(searched, ["portal"], output_dir, shape, write).drop("source")
+    write = partial(_write_export, export_dir)
+    return site_runs.load_sites(searched, ["portal"], export_dir, shape, write).drop("source")

@@ -29,11 +29,13 @@ def _planned_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned_captures(spread(read_input(spark, data_dir, "captures")), terms)
 
 
-def initial_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def initial_raw_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Start the warehouse: recreate ``raw_<site>`` from the pages of the configured professions.
 
     Every distinct card of a day becomes the first version of an open vacancy, with the
-    description that was known on that day.
+    description that was known on that day. Rejects and row counts go to ``initial_load``.
     """
     output_dir = output_dir or work_folder(spark, "initial-load")
     sites = read_input(spark, data_dir, "sites")
@@ -46,7 +48,7 @@ def initial_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None
         return raw_table(spark, f"{output_dir}/raw_{source}").replace(rows).drop("ym")
 
     captures = _planned_captures(spark, data_dir)
-    return site_runs.load_sites(captures, RAW_SITES, output_dir, shape, write)
+    return site_runs.load_sites(captures, RAW_SITES, f"{output_dir}/initial_load", shape, write)
 
 
 def legacy_two_site_load(
@@ -55,7 +57,8 @@ def legacy_two_site_load(
     """Recreate the six-column ``legacy_<site>`` tables for readers of the older layout.
 
     They hold no descriptions or versions and keep the date as text. The social site keeps all
-    distinct cards of a day, the bank only the last one of each link.
+    distinct cards of a day, the bank only the last one of each link. Rejects and row counts go
+    to ``legacy_load``.
     """
     output_dir = output_dir or work_folder(spark, "legacy-load")
 
@@ -72,4 +75,4 @@ def legacy_two_site_load(
         return table.replace(by_position(rows, LEGACY_FIELDS))
 
     listings = _planned_captures(spark, data_dir).where("kind = 'listing'")
-    return site_runs.load_sites(listings, LEGACY_SITES, output_dir, shape, write)
+    return site_runs.load_sites(listings, LEGACY_SITES, f"{output_dir}/legacy_load", shape, write)

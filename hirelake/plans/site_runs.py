@@ -13,7 +13,7 @@ from hirelake.operators.sizing import broadcast_if_small
 from hirelake.pages.extraction import detail_fields, readable_cards, rejects
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.pages.parsing import parse_pages
-from hirelake.session import cached, checkpointed, run_together
+from hirelake.session import checkpointed, run_together
 from hirelake.sources.journal import Journal
 from hirelake.sources.raw import RAW_COLUMNS, by_name, with_download_month
 from hirelake.sources.table import Table
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 VACANCY_RUN = [*VACANCY, "date_of_download"]
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class SiteLoadError(Exception):
     """Some sites could not be written. The others have been, and the report names both."""
@@ -70,30 +72,34 @@ def as_raw_rows(cards: DataFrame, sites: DataFrame) -> DataFrame:
     return with_download_month(by_name(dated.selectExpr(*known)))
 
 
-def read_pages(captures: DataFrame, output_dir: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Parse the captures once, both for the action ``use`` and for the quarantine table."""
+def read_pages(
+    captures: DataFrame, sources: Sequence[str], load_dir: str, use: Transform
+) -> DataFrame:
+    """Parse the sites' captures once, both for the action ``use`` and for the quarantine.
+
+    The table ``<load_dir>/quarantine`` gets these sites' rejects, and keeps those of the others.
+    """
     spark = captures.sparkSession
-    quarantine = Table(spark, f"{output_dir}/quarantine")
-    with cached(parse_pages(captures)) as pages:
-        result, _ = run_together(spark, lambda: use(pages), lambda: quarantine.replace(rejects(pages)))
-    return result
+    pages = checkpointed(parse_pages(captures.where(F.col("source").isin(*sources))))
+    quarantine = Table(spark, f"{load_dir}/quarantine", partition_by=["source"])
+    set_aside = partial(quarantine.replace_partitions, rejects(pages), sources)
+    return run_together(spark, partial(use, pages), set_aside)[0]
 
 
 def load_sites(
     captures: DataFrame,
     sources: Sequence[str],
-    output_dir: str,
-    shape: Callable[[DataFrame], DataFrame],
+    load_dir: str,
+    shape: Transform,
     write: Callable[[str, DataFrame], DataFrame],
 ) -> DataFrame:
     """Turn the pages of all ``sources`` into rows with ``shape``, and ``write`` each site's.
 
     The sites are written independently, and each one's outcome and row count is added to
-    ``<output_dir>/report``. Returns the written rows, tagged with their ``source``.
+    ``<load_dir>/report``. Returns the written rows, tagged with their ``source``.
     """
     spark = captures.sparkSession
-    chosen = captures.where(F.col("source").isin(*sources))
-    rows = read_pages(chosen, output_dir, lambda pages: checkpointed(shape(pages)))
+    rows = read_pages(captures, sources, load_dir, lambda pages: checkpointed(shape(pages)))
     written = {}
 
     def attempt(source: str) -> dict:
@@ -104,11 +110,12 @@ def load_sites(
             log.exception("could not write %s", source)
             return {"outcome": "failed", "error": str(error)}
 
-    report = dict(zip(sources, run_together(spark, *(partial(attempt, name) for name in sources))))
-    Journal(spark, f"{output_dir}/report").add(report)
+    outcomes = run_together(spark, *(partial(attempt, source) for source in sources))
+    report = dict(zip(sources, outcomes))
+    Journal(spark, f"{load_dir}/report").add(report)
     log.info("rows per site after duplicate removal: %s", report)
     failed = [source for source in sources if report[source]["outcome"] == "failed"]
     if failed:
-        raise SiteLoadError(f"could not write {', '.join(failed)}; see {output_dir}/report")
+        raise SiteLoadError(f"could not write {', '.join(failed)}; see {load_dir}/report")
     tagged = (written[source].select(F.lit(source).alias("source"), "*") for source in sources)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

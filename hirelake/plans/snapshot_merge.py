@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.dates import RUSSIAN, parse_date
-from hirelake.history.snapshots import newest_days, newest_snapshot
+from hirelake.history.snapshots import newest_days
 from hirelake.history.versions import version_totals
 from hirelake.operators.latest import latest
 from hirelake.pages.layouts import CARD_FIELDS
@@ -39,24 +40,24 @@ def log_changes(log: DataFrame, cards: DataFrame) -> DataFrame:
     A new, changed, reopened or vanished vacancy gets a next version. The row that this replaces
     is copied as a cancel, with its old download date, so that the two meet in one month.
     """
-    listed = latest(newest_snapshot(cards, *CARD_FIELDS, *SEEN_ORDER), VACANCY, SEEN_ORDER).select(
+    days = newest_days(cards)
+    shown = linked_cards(cards, *CARD_FIELDS, *SEEN_ORDER).join(days, days.columns, "left_semi")
+    listed = latest(shown, VACANCY, SEEN_ORDER).select(
         *VACANCY,
         F.struct(*CARD_FIELDS).alias("card"),
         parse_date("date_text", "day", RUSSIAN).alias("posted"),
     )
+    current = F.max_by(F.struct(*_NEXT_VERSION), F.expr("IF(net_sign > 0, version, NULL)"))
     logged = (
         version_totals(log)
         .groupBy(*VACANCY)
-        .agg(
-            F.expr("max(version) AS last_version"),
-            F.max_by(F.struct(*_NEXT_VERSION), F.expr("IF(net_sign > 0, version, NULL)")).alias("current"),
-        )
+        .agg(F.max("version").alias("last_version"), current.alias("current"))
     )
     cancel = ", ".join(f"current.{name} AS {name}" for name in _NEXT_VERSION)
     statement = ", ".join(f"{value} AS {name}" for name, value in _NEXT_VERSION.items())
     return (
         logged.join(listed, VACANCY, "full")
-        .join(newest_days(cards), "source")
+        .join(days, "source")
         .where(_NEEDS_VERSION)
         .selectExpr(
             *VACANCY, f"inline(array(struct({cancel}, -1 AS sign), struct({statement}, 1 AS sign)))"

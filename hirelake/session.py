@@ -54,6 +54,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, for the passes of a loop.
+
+    A checkpoint would pass on the optimizer's guess at their size, which every join multiplies
+    until planning stalls. Files have their true size, by which Spark then chooses the joins.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block; lost partitions are computed again."""

@@ -50,7 +50,7 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of arriving files; a backlog comes one split per core at a time."""
+    """An input table as a stream of arriving files; a batch holds up to one split per core."""
     # The file source takes a plain path for a folder. As a pattern, it may also be one file.
     folder = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", data_dir)
     return (

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -15,14 +16,15 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._matching(pattern))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder."""
         depth = len(pattern.split("/"))
-        paths = (entry.getPath().toString() for entry in self._matching(pattern))
+        entries = self._files.globStatus(self._path(pattern)) or ()
+        paths = (entry.getPath().toString() for entry in entries)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
@@ -35,15 +37,12 @@ class Folder:
         draft, target = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has created {target.toString()}")
 
     def _path(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    def _matching(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or ()
-
 
 class Journal:
     """JSON records numbered from 1, one file each."""
@@ -52,11 +51,19 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        """Found by bisection, because listing the folder gets slower with every record."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(_file_name(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def record(self, number: int) -> dict:
         """The record with this number; 0 stands for the empty record before the first."""
-        return json.loads(self._folder.read_text(f"{number:08}.json")) if number else {}
+        return json.loads(self._folder.read_text(_file_name(number))) if number else {}
 
     def latest(self) -> dict:
         """The newest record, empty if there is none."""
@@ -66,4 +73,8 @@ class Journal:
         """Add a record. With ``after``, fail if that is no longer the newest record's number."""
         number = (len(self) if after is None else after) + 1
         text = json.dumps(record, ensure_ascii=False, indent=2, default=str)
-        self._folder.create_text(f"{number:08}.json", text)
+        self._folder.create_text(_file_name(number), text)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:08}.json"

@@ -88,10 +88,14 @@ class Table:
             value = F.col(self.partition_by[-1]).cast("string")
             self.replace_partitions(self.read().where(value.isin(scattered)), scattered)
 
+    def current_folders(self) -> list[str]:
+        """The folders that hold the published rows, for readers without Spark."""
+        return [f"{self.path}/{name}" for name in self._commits.latest().get("folders", ())]
+
     def unused_folders(self) -> list[str]:
         """The data folders that have been replaced, or that no write has published (yet)."""
-        current = set(self._commits.latest().get("folders", ()))
-        return [f"{self.path}/{name}" for name in self._folders("load=*") if name not in current]
+        existing = {f"{self.path}/{name}" for name in self._folders("load=*")}
+        return sorted(existing - set(self.current_folders()))
 
     def _write(
         self,
@@ -125,9 +129,10 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing joins small partitions and splits large ones, such as a busy month."""
-        balanced = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         order = self.partition_by + self.order_by
-        return balanced.sortWithinPartitions(*order) if order else balanced
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def _folders(self, load: str) -> list[str]:
         pattern = "/".join([load, *(f"{column}=*" for column in self.partition_by)])

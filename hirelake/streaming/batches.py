@@ -20,8 +20,11 @@ def follow(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, every_seconds: int | None
 ) -> None:
     """Give each micro-batch and its id to ``handle``, going on from the checkpoint."""
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update")
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -12,7 +12,7 @@ from hirelake.pages.extraction import rejects
 from hirelake.pages.parsing import parse_pages
 from hirelake.plans import current_state
 from hirelake.plans.site_runs import VACANCY_RUN, last_run_cards
-from hirelake.session import cached, run_together, work_folder
+from hirelake.session import checkpointed, run_together, work_folder
 from hirelake.sources.inputs import stream_input
 from hirelake.sources.raw import by_name, raw_table, with_download_month
 from hirelake.sources.table import Table
@@ -34,7 +34,8 @@ def stream_page_load(
     def load_cards(pages: DataFrame, batch_id: int) -> None:
         cards = last_run_cards(pages).drop("date_text")
         if raw.exists():
-            cards = absent_from(on_days_of(raw.read(), cards, "date_of_download"), cards, VACANCY_RUN)
+            loaded = on_days_of(raw.read(), cards, "date_of_download")
+            cards = absent_from(loaded, cards, VACANCY_RUN)
         append_once(raw, with_download_month(by_name(cards)), batch_id)
 
     def load_rejects(pages: DataFrame, batch_id: int) -> None:
@@ -43,10 +44,9 @@ def stream_page_load(
             rejected = absent_from(quarantine.read(), rejected, ["page_id", "position"])
         append_once(quarantine, rejected.withColumn("quarantined_on", F.current_date()), batch_id)
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
-        with cached(pages):
-            steps = (partial(step, pages, batch_id) for step in (load_cards, load_rejects))
-            run_together(spark, *steps)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pages, steps = checkpointed(batch), (load_cards, load_rejects)
+        run_together(spark, *(partial(step, pages, batch_id) for step in steps))
 
     listings = stream_input(spark, data_dir, "captures").where("kind = 'listing'")
     follow(parse_pages(listings), handle, f"{raw.path}/_checkpoint", every_seconds)
@@ -75,7 +75,8 @@ def stream_current_state(
         if awaits(current, batch_id):
             current_state.refresh(current, arrived.read(), rows, position=batch_id)
 
-    log = stream_input(spark, data_dir, "raw_vacancies").select(*columns, "date_of_download", "sign")
+    log = stream_input(spark, data_dir, "raw_vacancies")
+    log = log.select(*columns, "date_of_download", "sign")
     follow(log, handle, f"{current.path}/_checkpoint", every_seconds)
     return current.read().selectExpr(*columns)
 

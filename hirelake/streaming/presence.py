@@ -19,7 +19,7 @@ _STILL_OPEN = 999999
 
 
 def merged_spells(periods: DataFrame) -> DataFrame:
-    """Join a vacancy's periods that no long silence parts, and judge them by their site's clock."""
+    """Join a vacancy's periods that no long silence parts, and close them by their site's clock."""
     in_time = Window.partitionBy(*VACANCY).orderBy("first_seen_at")
     heard_until = F.max("last_seen_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     clocks = periods.groupBy("source").agg(F.expr("max(last_seen_at) AS now"))

@@ -9,14 +9,21 @@ from hirelake.functions.dates import year_month
 from hirelake.marts.requests import matching_cards
 from hirelake.monitoring.loads import CARD_IS_LATE
 from hirelake.monitoring.task_logs import head_lines
-from hirelake.operators.upsert import merge_summaries
-from hirelake.session import work_folder
+from hirelake.operators.upsert import merge_summaries, upsert
+from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input, stream_input
 from hirelake.sources.table import Table
-from hirelake.streaming.batches import absent_from, append_once, awaits, follow, without_redeliveries
+from hirelake.streaming.batches import (
+    absent_from,
+    append_once,
+    awaits,
+    follow,
+    without_redeliveries,
+)
 from hirelake.vacancy import VACANCY
 
 TOO_MANY_ERRORS = "errors >= 3 AND errors * 5 > entries"
+STALLED_AFTER = "INTERVAL 1 HOUR"
 
 
 def _count_in_windows(
@@ -44,7 +51,8 @@ def _count_in_windows(
             added = as_counters(rows).withColumn("ym", year_month("window_start"))
             merge_summaries(counters, added, combine, position=batch_id)
 
-    follow(stream, without_redeliveries(seen, id_column, count), f"{path}/_checkpoint", every_seconds)
+    handle = without_redeliveries(seen, id_column, count)
+    follow(stream, handle, f"{path}/_checkpoint", every_seconds)
     return counters.read().drop("ym")
 
 
@@ -57,7 +65,12 @@ def stream_load_counts(
     """Keep ``hourly_loads``: how many cards each site showed per hour, and how late they came."""
     output_dir = output_dir or work_folder(spark, "load-stream")
     cards = stream_input(spark, data_dir, "listing_cards").selectExpr(
-        "card_id", "source", "seen_at", "received_at", "link IS NULL AS no_link", "date(seen_at) AS day"
+        "card_id",
+        "source",
+        "seen_at",
+        "received_at",
+        "link IS NULL AS no_link",
+        "date(seen_at) AS day",
     )
 
     def as_counters(rows: DataFrame) -> DataFrame:
@@ -104,6 +117,42 @@ def stream_error_alerts(
     return windows.where(TOO_MANY_ERRORS)
 
 
+def stream_stalled_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every_seconds: int | None = None,
+) -> DataFrame:
+    """The collector runs that hang: they have not ended, and others have logged on for an hour.
+
+    A run is one small row in Spark's state store, which repeated and late lines cannot falsify.
+    The runs that a batch changes are written to ``collector_runs``.
+    """
+    output_dir = output_dir or work_folder(spark, "run-stream")
+    table = Table(spark, f"{output_dir}/collector_runs", ["ym"], order_by=["run_id"])
+    progress = (
+        head_lines(stream_input(spark, data_dir, "task_logs"))
+        .groupBy("run_id", "source")
+        .agg(
+            F.expr("min(logged_at) AS started_at"),
+            F.expr("max(logged_at) AS last_heard_at"),
+            F.expr("max_by(message, line_id) AS last_message"),
+            F.expr("any(message = 'task finished' OR startswith(message, 'task failed')) AS ended"),
+        )
+        .withColumn("ym", year_month("started_at"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
+        if awaits(table, batch_id):
+            upsert(table, changed, changed.select("run_id", "source"), position=batch_id)
+
+    follow(progress, handle, f"{table.path}/_checkpoint", every_seconds)
+    runs = table.read()
+    deadline = runs.selectExpr(f"max(last_heard_at) - {STALLED_AFTER}").scalar()
+    return runs.where(~F.col("ended") & (F.col("last_heard_at") < deadline)).drop("ended", "ym")
+
+
 def stream_request_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,20 @@ from hirelake.operators.sizing import broadcast_if_small
 from hirelake.session import checkpointed
 from hirelake.vacancy import FETCH_ORDER, VACANCY
 
+# The numbers of the heading lines. Lines count from 1; the summary has a heading of its own at 0.
+_HEADINGS = "filter(sequence(0, size(lines)), number -> labels[number] IS NOT NULL)"
+# The lines from each heading to the next.
+_BLOCKS = """
+    transform(headings, (number, n) -> named_struct(
+        'section', labels[number],
+        'lines', slice(lines, number + 1, coalesce(get(headings, n + 1), size(labels)) - number - 1)
+    ))"""
+_MERGED_BLOCKS = """
+    transform(array_distinct(blocks.section), section -> named_struct(
+        'section', section,
+        'lines', flatten(filter(blocks, block -> block.section = section).lines)
+    ))"""
+
 
 def cleaned(details: DataFrame) -> DataFrame:
     """Each fetch with its clean description."""
@@ -21,8 +35,8 @@ def cleaned(details: DataFrame) -> DataFrame:
 
 def stated(details: DataFrame, phrase: Callable[[Column], Column]) -> DataFrame:
     """The fields that ``phrase`` reads from the clean lines, for the fetches that state them."""
-    found = computed_once(phrase(clean_lines(F.col("description")))).alias("found")
-    return details.select("fetch_id", found).where("found IS NOT NULL").select("fetch_id", "found.*")
+    searched = details.withColumn("found", computed_once(phrase(clean_lines(F.col("description")))))
+    return searched.where("found IS NOT NULL").select("fetch_id", "found.*")
 
 
 def _with_lines(details: DataFrame, *columns: str) -> DataFrame:
@@ -30,47 +44,20 @@ def _with_lines(details: DataFrame, *columns: str) -> DataFrame:
     return details.select(*columns, lines).where("size(lines) > 0")
 
 
-def _as_heading(line: Column | str) -> Column:
-    """The keyword that a line must be in the lexicon to be a heading."""
-    return F.regexp_replace(F.lower(line), r":\z", "")
+def _as_headings(lines: Column | str) -> Column:
+    """Each line of a text as the keyword that it must be in the lexicon to be a heading."""
+    return F.regexp_replace(F.lower(lines), r":(?=\n|\z)", "")
 
 
 def sections(details: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each fetch and section, the lines under its headings; those above all are 'summary'."""
-    texts = lexicon.with_matches(
-        _with_lines(details, "fetch_id"), "mentioned", "section", F.array_join("lines", "\n")
-    )
-    # Lines are counted from 1, and the summary has a heading of its own at 0.
-    headings = """
-        array_prepend(
-            filter(
-                transform(candidates, (line, index) -> named_struct(
-                    'section', get(mentioned, int(array_position(mentioned.keyword, line)) - 1).label,
-                    'at', index + 1
-                )),
-                heading -> heading.section IS NOT NULL
-            ),
-            named_struct('section', 'summary', 'at', 0)
-        )"""
-    blocks = """
-        transform(headings, (heading, index) -> named_struct(
-            'section', heading.section,
-            'lines', slice(
-                lines,
-                heading.at + 1,
-                coalesce(get(headings, index + 1).at, size(lines) + 1) - heading.at - 1
-            )
-        ))"""
-    merged = """
-        inline(transform(array_distinct(blocks.section), section -> named_struct(
-            'section', section,
-            'lines', flatten(filter(blocks, block -> block.section = section).lines)
-        )))"""
+    keywords = F.split(_as_headings(F.array_join("lines", "\n")), "\n")
     return (
-        texts.withColumn("candidates", F.transform("lines", _as_heading))
-        .selectExpr("fetch_id", "lines", f"{headings} AS headings")
-        .selectExpr("fetch_id", f"{blocks} AS blocks")
-        .selectExpr("fetch_id", merged)
+        lexicon.with_labels(_with_lines(details, "fetch_id"), "labels", "section", keywords)
+        .withColumn("labels", F.array_prepend("labels", "summary"))
+        .withColumn("headings", F.expr(_HEADINGS))
+        .withColumn("blocks", F.expr(_BLOCKS))
+        .selectExpr("fetch_id", f"inline({_MERGED_BLOCKS})")
         .where("size(lines) > 0")
         .selectExpr(
             "fetch_id", "section", r"array_join(lines, '\n') AS body", "size(lines) AS line_count"
@@ -96,5 +83,5 @@ def boilerplate(
         .join(broadcast_if_small(totals), "source")
         .selectExpr("source", "line", "vacancies", "vacancies / texts AS share")
         .where(F.col("share") >= min_share)
-        .join(lexicon.best_labels("section"), _as_heading("line") == F.col("keyword"), "left_anti")
+        .join(lexicon.best_labels("section"), _as_headings("line") == F.col("keyword"), "left_anti")
     )

@@ -50,7 +50,8 @@ def extract_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where descriptions name each technology, and so what reading one section would miss."""
-    return stack.mentions_by_section(_details(spark, data_dir), read_lexicon(spark, data_dir))
+    details = read_input(spark, data_dir, "detail_texts")
+    return stack.mentions_by_section(details, read_lexicon(spark, data_dir))
 
 
 def stack_dictionary_quality(spark: SparkSession, data_dir: str) -> DataFrame:

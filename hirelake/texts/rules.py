@@ -32,7 +32,7 @@ def with_direction(vacancies: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def cities(vacancies: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per vacancy and place in its location; places that aren't ``known`` stay as written."""
+    """One row per vacancy and place in its location; a place not ``known`` stays as written."""
     return (
         vacancies.select(*VACANCY, F.explode(stripped_pieces("location", "[,;/]")).alias("place"))
         .join(lexicon.best_labels("city"), F.expr("lower(place) = keyword"), "left")

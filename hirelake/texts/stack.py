@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.cards.details import latest_details
 from hirelake.operators.lexicon import Lexicon
+from hirelake.operators.sizing import spread
 from hirelake.texts.descriptions import sections
 
 _SEARCHED_FIELDS = ["name", "tags", "description"]
@@ -37,7 +38,7 @@ def mentions(details: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def mentions_by_section(details: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How many vacancies name a technology in a section, and how many only there."""
-    texts = latest_details(details.drop("name", "tags"))
+    texts = spread(latest_details(details.drop("name", "tags")))
     return (
         lexicon.with_matches(sections(texts, lexicon), "matches", "stack", "body")
         .selectExpr("fetch_id", "section", "explode(array_distinct(matches.label)) AS technology")

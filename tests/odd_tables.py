@@ -29,8 +29,9 @@ LOCATIONS = ["Велеград", " велеград; Remote/REMOTE ,", "Удал
 COMPANIES = ["Ромашка", " РОМАШКА ", "Лютик", "Лютик\t", "Nowhere", "unknown", ""]
 LEVELS = ["Junior, Middle", "middle+", "Любой", "", ""]
 DATE_TEXTS = [
-    *("5 октября 2023", " 05\xa0ОКТЯБРЯ  2023 Г. ", "29 фев.", "29 февраля 2023", "1 мая.", "1 май"),
-    *("31.12.2024", "1.12.2024", "2024-13-01", "2024-12-01T23:59:59", "2024-12-01T25:00:00"),
+    *("5 октября 2023", " 05\xa0ОКТЯБРЯ  2023 Г. ", "29 фев.", "29 февраля 2023", "1 мая."),
+    *("1 май", "31.12.2024", "1.12.2024", "2024-13-01", "2024-12-01T23:59:59"),
+    "2024-12-01T25:00:00",
     *("Позавчера", "999 дней назад", "1000 дней назад", "0 день назад", "5 окт г.", "вчера\n"),
     *("May 5, 2024", "5 sep 2024", "Sept 5, 2024", "5 May", "1 days ago", "TODAY", "", None),
 ]
@@ -80,7 +81,9 @@ LEXICON = [
 ]
 CONFIG_FILES = {
     "terms.csv": 'SRE,extra\r\n\n"Аналитик, BI"\r\n \t\nC++ Dev\nSRE',
-    "odd name=1/2.csv": '"two\nlines",x\n" a ""b"" "\r\n,second\n#not a comment\nback\\slash\r\n""\n',
+    "odd name=1/2.csv": (
+        '"two\nlines",x\n" a ""b"" "\r\n,second\n#not a comment\nback\\slash\r\n""\n'
+    ),
     "empty.csv": "",
     "notes.txt": "SRE",
     "variables.json": json.dumps(
@@ -126,7 +129,8 @@ def _with_copies(draw, rows):
 def _card(draw, card_id):
     vacancy, seen_at = _vacancy(draw), _moment(draw)
     link = vacancy["link"]
-    spellings = [f"{link}//?utm_a=1#x", f"{link}?b=2&utm_a=", f"{link}?b=2", link.upper(), "no/#", ""]
+    with_parameters = [f"{link}//?utm_a=1#x", f"{link}?b=2&utm_a=", f"{link}?b=2"]
+    spellings = [*with_parameters, link.upper(), "no/#", ""]
     delay = draw.choice([-0.5, 0, 3600, 3600.000001, 4 * 86400])
     return {
         "card_id": card_id,
@@ -205,7 +209,8 @@ def _log_line(draw, line_id):
     level, message = draw.choice(["INFO"] * 3 + ["ERROR"]), draw.choice(LOG_MESSAGES)
     head = f"{logged_at},{draw.choice(['000', '999'])} - a-b.c - {level} - {message}"
     run_id = 0 if draw.random() < 1 / 3 else draw.randrange(40)
-    return line_id, run_id, draw.choice(SOURCES[:2]), draw.choice([head, head, draw.choice(LOG_TAILS)])
+    source = draw.choice(SOURCES[:2])
+    return line_id, run_id, source, draw.choice([head, head, draw.choice(LOG_TAILS)])
 
 
 def _company(draw, company_id):
@@ -213,7 +218,8 @@ def _company(draw, company_id):
     fixed = {0: None, 20: 20, 21: 23}
     above = company_id - 1 if company_id < 24 else _maybe(draw, [999, *range(0, 40, 3)])
     name = draw.choice(COMPANIES) if draw.random() < 0.4 else f"Unit {company_id}"
-    return company_id, name, fixed.get(company_id, above), draw.choice([None, None, "media", "games"])
+    industry = draw.choice([None, None, "media", "games"])
+    return company_id, name, fixed.get(company_id, above), industry
 
 
 def _request(draw, request_id):

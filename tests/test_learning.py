@@ -1,4 +1,4 @@
-"""Models are judged on held-out labels, which must not leak into them."""
+"""Models are measured on held-out labels, which must not leak into them."""
 
 import math
 from collections import Counter, defaultdict
@@ -13,8 +13,8 @@ from tests.support import as_dicts, assert_same_rows, defined_rows, input_rows,
 
 
 def _texts(data_dir):
-    rows = input_rows(data_dir, "detail_texts")
-    return {row["fetch_id"]: row["description"] for row in rows if (row["description"] or "").strip()}
+    texts = {row["fetch_id"]: row["description"] for row in input_rows(data_dir, "detail_texts")}
+    return {fetch: text for fetch, text in texts.items() if (text or "").strip()}
 
 
 def _labels(data_dir, fold, target):
@@ -97,7 +97,8 @@ def test_noise_lines_are_found_and_the_others_kept_as_they_are(spark, sample_dir
 def test_salary_estimates_beat_the_median(spark, request, size, ratio):
     data_dir = request.getfixturevalue(f"{size}_dir")
     rows = {(row.source, row.link): row for row in queries.learn_salary(spark, data_dir).collect()}
-    vacancies = {(row["source"], row["link"]): row for row in defined_rows(data_dir, "current_rows")}
+    current = defined_rows(data_dir, "current_rows")
+    vacancies = {(row["source"], row["link"]): row for row in current}
     assert rows.keys() == vacancies.keys()
 
     folds = defaultdict(list)
@@ -148,11 +149,27 @@ def test_one_label_and_wordless_texts_are_no_obstacle(spark, tmp_path):
     assert predicted(queries.learn_level, "level") == ["junior"] * 3
     assert predicted(queries.learn_stack_tagger, "stack") == [[]] * 3
     assert predicted(queries.learn_noise_lines, "noise_lines") == [[]] * 3
-    assert [row.topic for row in queries.discover_directions(spark, data_dir).collect()] == [None] * 3
+    topics = queries.discover_directions(spark, data_dir).collect()
+    assert [row.topic for row in topics] == [None] * 3
     with pytest.raises(ValueError, match="different labels"):
         queries.learn_direction(spark, data_dir)
 
 
+def test_without_labels_the_models_fall_back_on_the_rules(spark, tmp_path):
+    text = "SQL\nОклад: 70 000 ₽"
+    vacancy = dict.fromkeys(["source", "link", "name", "location", "level", "company"], "a")
+    vacancy |= {"row_id": 1, "version": 1, "sign": 1, "date_created": date(2024, 1, 1)}
+    data_dir = write_inputs(
+        tmp_path,
+        detail_texts=[{"fetch_id": 1, "description": text}],
+        raw_vacancies=[vacancy | {"description": text}],
+        lexicon=[(1, "stack", "sql", "SQL", 1)],
+    )
+    assert queries.learn_stack_tagger(spark, data_dir).first().stack == ["SQL"]
+    assert queries.learn_noise_lines(spark, data_dir).first().description == text
+    assert queries.learn_salary(spark, data_dir).first().estimate == pytest.approx(70_000)
+
+
 def test_topics_rediscover_the_labelled_directions(spark, large_dir):
     rows = queries.discover_directions(spark, large_dir).collect()
     directions = _labels(large_dir, "train", "direction") | _labels(large_dir, "test", "direction")
@@ -169,7 +186,8 @@ def test_topics_rediscover_the_labelled_directions(spark, large_dir):
 
 
 def test_proposals_find_the_technologies_that_only_the_labels_know(spark, large_dir):
-    proposals = {row.word: row for row in queries.discover_new_technologies(spark, large_dir).collect()}
+    rows = queries.discover_new_technologies(spark, large_dir).collect()
+    proposals = {row.word: row for row in rows}
     listed = {entry["label"] for entry in input_rows(large_dir, "lexicon")}
     labelled = {name for stack in _labels(large_dir, "test", "stack").values() for name in stack}
 

@@ -88,7 +88,7 @@ def test_initial_raw_load(spark, data_dir, output_dir, expected):
         for card in expected.distinct_cards(["social", "bank", "fintech"], expected.json_terms)
     ]
     assert_same_rows(initial_raw_load(spark, data_dir, output_dir), rows)
-    report = Journal(spark, f"{output_dir}/report").latest()
+    report = Journal(spark, f"{output_dir}/initial_load/report").latest()
     counts = Counter({source: outcome["rows"] for source, outcome in report.items()})
     assert counts == Counter(row["source"] for row in rows)
 
@@ -157,7 +157,7 @@ def test_pages_to_market_mart(spark, data_dir, expected):
 def test_a_failing_site_lets_the_others_load_and_a_rerun_completes(spark, tiny_dir, output_dir):
     with stopped_before_publishing("raw_bank"):
         initial_raw_load(spark, tiny_dir, output_dir)
-    report = Journal(spark, f"{output_dir}/report").latest()
+    report = Journal(spark, f"{output_dir}/initial_load/report").latest()
     outcomes = {source: entry["outcome"] for source, entry in report.items()}
     assert outcomes == {"social": "ok", "bank": "failed", "fintech": "ok"}
     social = Table(spark, f"{output_dir}/raw_social")
@@ -171,9 +171,10 @@ def test_a_failing_site_lets_the_others_load_and_a_rerun_completes(spark, tiny_d
 def test_one_site_is_exported_as_files_that_other_tools_read(spark, odd_dir, output_dir):
     exported = four_site_file_export(spark, odd_dir, output_dir, sources=["portal"])
 
-    assert [folder.name for folder in Path(output_dir).glob("export_*")] == ["export_portal"]
+    assert not Table(spark, f"{output_dir}/exports/bank").exists()
+    (folder,) = Table(spark, f"{output_dir}/exports/portal").current_folders()
     records = []
-    for path in Path(output_dir).glob("export_portal/*/*.csv"):
+    for path in Path(folder).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             records.extend(csv.DictReader(file, delimiter=";"))
     header = EXPORT_HEADERS["portal"].split(";")
@@ -183,18 +184,26 @@ def test_one_site_is_exported_as_files_that_other_tools_read(spark, odd_dir, out
     )
 
 
+def test_exporting_one_site_keeps_the_rejects_of_the_others(spark, odd_dir, output_dir):
+    four_site_file_export(spark, odd_dir, output_dir, sources=["bank"])
+    four_site_file_export(spark, odd_dir, output_dir, sources=["portal"])
+
+    quarantine = Table(spark, f"{output_dir}/exports/quarantine").read()
+    assert {row.source for row in quarantine.collect()} == {"bank", "portal"}
+
+
 def test_an_unknown_site_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="choose sources"):
         four_site_file_export(spark, tiny_dir, sources=["nowhere"])
 
 
 def test_a_stopped_refresh_resumes_at_its_unfinished_layer(spark, tiny_dir, output_dir):
-    with stopped_before_publishing("market_core"):
+    with stopped_before_publishing("market/core"):
         pages_to_market_mart(spark, tiny_dir, output_dir)
     resumed = pages_to_market_mart(spark, tiny_dir, output_dir)
     assert_same_rows(resumed, pages_to_market_mart(spark, tiny_dir, output_dir))
 
-    journal = Journal(spark, f"{output_dir}/market_layers")
+    journal = Journal(spark, f"{output_dir}/market/layers")
     records = [journal.record(number + 1) for number in range(len(journal))]
     assert [f"{record['layer']} {record['outcome']}" for record in records] == [
         *("raw ok", "core failed"),

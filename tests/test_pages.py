@@ -6,13 +6,15 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hirelake.pages import queries
 from hirelake.pages.dom import Match, Page, Path
 from hirelake.pages.layouts import LAYOUTS
+from hirelake.pages.parsing import parse_pages
 from hirelake.sources.table import Table
 from tests import plain_pages as plain
-from tests.support import assert_same_rows, pick
+from tests.support import assert_same_rows, frame, pick
 
 # Made-up scraps of markup, to be strung together in any order.
 SCRAPS = [
@@ -59,6 +61,14 @@ def test_listing_cards(spark, data_dir, source):
     assert_same_rows(getattr(queries, f"{source}_listing_cards")(spark, data_dir), expected)
 
 
+def test_a_page_cut_within_a_character_is_still_read(spark):
+    # Made up for the test: the text ends with the first of a Cyrillic letter's two bytes.
+    captures = frame(spark, [{"source": "social", "kind": "detail"}], "captures").withColumn(
+        "html", F.lit("<p class=section>да".encode()[:-1]).cast("string")
+    )
+    assert parse_pages(captures).first().description == "д\N{REPLACEMENT CHARACTER}"
+
+
 def test_detail_page_fields(spark, data_dir):
     assert_same_rows(queries.detail_page_fields(spark, data_dir), plain.details(data_dir))
 

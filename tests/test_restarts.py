@@ -57,7 +57,8 @@ def test_measuring_days_again_replaces_only_them(spark, odd_dir, other_dir, outp
     load_monitoring(spark, other_dir, output_dir)
     metrics = load_monitoring(spark, odd_dir, output_dir, days[2:4])
 
-    kept = [row for row in defined_rows(other_dir, "load_monitoring") if row["day"] not in days[2:4]]
+    earlier = defined_rows(other_dir, "load_monitoring")
+    kept = [row for row in earlier if row["day"] not in days[2:4]]
     new = [row for row in defined_rows(odd_dir, "load_monitoring") if row["day"] in days[2:4]]
     assert_same_rows(metrics, kept + new)
 
@@ -89,7 +90,8 @@ def test_a_date_range_opens_only_its_months(spark, odd_dir, output_dir):
     partition_filters = final_plan(rows).split("PartitionFilters:")[1].split("]")[0]
     assert ">= 202410" in partition_filters and "<= 202411" in partition_filters
     log = input_rows(odd_dir, "raw_vacancies")
-    assert_same_rows(rows.drop("ym"), [row for row in log if first <= row["date_of_download"] <= last])
+    expected = [row for row in log if first <= row["date_of_download"] <= last]
+    assert_same_rows(rows.drop("ym"), expected)
 
 
 def test_months_are_compacted_one_by_one_without_loss(spark, odd_dir, output_dir):
@@ -118,7 +120,8 @@ def test_a_fully_cancelled_month_ends_up_empty(spark, odd_dir, tmp_path, output_
 
 
 def test_the_current_state_follows_the_log_step_by_step(spark, odd_dir, output_dir):
-    log, table = read_input(spark, odd_dir, "raw_vacancies"), raw_table(spark, f"{output_dir}/state")
+    log = read_input(spark, odd_dir, "raw_vacancies")
+    table = raw_table(spark, f"{output_dir}/state")
     november = F.lit(datetime(2024, 11, 1).isoformat()).cast("timestamp_ntz")
     # The second step ends amid rows that share one insertion time.
     steps = [
@@ -159,7 +162,8 @@ def test_dimensions_join_back_to_the_core(spark, data_dir, output_dir):
         row |= {name: value.get((name, row.pop(f"{name}_id"))) for name in core_layer.DIMENSIONS}
         row["stack"] = []
     for row in sorted(stacks, key=lambda row: value["technology", row["technology_id"]]):
-        by_key[row["source"], row["link"]]["stack"].append(value["technology", row["technology_id"]])
+        technology = value["technology", row["technology_id"]]
+        by_key[row["source"], row["link"]]["stack"].append(technology)
 
     core = defined_rows(data_dir, "raw_to_core")
     assert_same_rows(vacancies, core)

@@ -19,7 +19,8 @@ def test_distinct_links(spark, data_dir):
             for period, start in zip(("day", "week", "all"), starts):
                 links[source, period, start].add(card["link"])
 
-    estimates = {tuple(row[:3]): row.links for row in approx_distinct_links(spark, data_dir).collect()}
+    rows = approx_distinct_links(spark, data_dir).collect()
+    estimates = {tuple(row[:3]): row.links for row in rows}
     assert estimates.keys() == links.keys()
     for period, estimate in estimates.items():
         assert abs(estimate - len(links[period])) <= max(2, 0.05 * len(links[period]))
@@ -34,7 +35,7 @@ def test_sketches_of_separate_runs_add_up(spark, tiny_dir, output_dir):
 
 def test_many_links_are_estimated_alike_in_any_order_and_with_repeats(spark):
     def estimates(ids):
-        cards = ids.selectExpr("'a' AS source", "string(id) AS link", "DATE '2024-01-03' AS seen_at")
+        cards = ids.selectExpr("'a' AS source", "string(id) AS link", "DATE '2024-1-3' AS seen_at")
         return sketches.distinct_links(sketches.daily_link_sketches(cards))
 
     once = estimates(spark.range(300_000, numPartitions=1))
