@@ -33,15 +33,31 @@ def with_predecessors(vacancies: DataFrame, within_days: int) -> DataFrame:
 
 
 def chains(vacancies: DataFrame, within_days: int = 30) -> DataFrame:
-    """Each vacancy with its predecessor, its ``first_link`` and the number of ``reposts``."""
+    """Each vacancy with its predecessor, its ``first_link`` and the number of ``reposts``.
+
+    Most vacancies are in no chain, and so stay out of the passes that follow the chains back.
+    """
     vacancies = checkpointed(
         vacancies.selectExpr(*_SAME_JOB, "link", "status", "date_created", "date_closed")
     )
-    nodes = with_predecessors(vacancies, within_days).selectExpr(
-        "struct(source, link) AS node",
-        "IF(previous_link IS NULL, NULL, struct(source, previous_link AS link)) AS parent",
-        "previous_link",
+    postings = checkpointed(with_predecessors(vacancies, within_days))
+    chained = (
+        postings.where("previous_link IS NOT NULL")
+        .selectExpr(
+            "source", "stack(2, link, previous_link, previous_link, NULL) AS (link, previous_link)"
+        )
+        .groupBy(*VACANCY)
+        .agg(F.max("previous_link").alias("previous_link"))
+        .selectExpr(
+            "struct(source, link) AS node",
+            "IF(previous_link IS NULL, NULL, struct(source, previous_link AS link)) AS parent",
+            "previous_link",
+        )
     )
-    return climb(nodes).selectExpr(
-        "node.*", "previous_link", "root.link AS first_link", "depth AS reposts"
+    originals = postings.where("previous_link IS NULL")
+    return (
+        climb(chained)
+        .where("previous_link IS NOT NULL")
+        .selectExpr("node.*", "previous_link", "root.link AS first_link", "depth AS reposts")
+        .unionByName(originals.selectExpr("*", "link AS first_link", "0 AS reposts"))
     )

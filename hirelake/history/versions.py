@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.running import with_earlier_max
+from hirelake.session import checkpointed
 from hirelake.vacancy import VACANCY, VERSION
 
 TRACKED_FIELDS = ["name", "location", "level", "company", "salary", "description", "status"]
@@ -110,7 +111,7 @@ def field_changes(log: DataFrame) -> DataFrame:
 def audit(log: DataFrame) -> DataFrame:
     """One row for each version and each of the ``AUDIT_RULES`` that it breaks."""
     undated_closing = "status = 'closed' AND date_closed IS NULL"
-    versions = log.groupBy(*VERSION).agg(
+    totals = log.groupBy(*VERSION).agg(
         F.expr("sum(sign) AS net"),
         F.expr("count(*) AS row_count"),
         F.expr("trunc(min(date_of_download), 'MM') AS first_month"),
@@ -118,6 +119,7 @@ def audit(log: DataFrame) -> DataFrame:
         F.expr(f"any(sign = 1 AND {undated_closing}) AS has_undated_closing"),
         F.expr("any(sign = 1 AND date_closed < date_created) AS has_early_closing"),
     )
+    versions = checkpointed(totals)
     successors = versions.selectExpr(
         *VACANCY, "try_add(version, 1) AS version", "true AS has_predecessor"
     )

@@ -19,7 +19,8 @@ _SILENT = r"[aeiouyhw]|[^a-z+#]"
 
 def _in_latin(word: Column | str) -> Column:
     """The word in Latin letters. Before '+' or '#', a Cyrillic 'с' was meant as its look-alike."""
-    return F.translate(F.regexp_replace(word, "с(?=[+#])", "c"), _CYRILLIC, _LATIN)
+    spelt = F.replace(F.regexp_replace(word, "с(?=[+#])", "c"), F.lit("ч"), F.lit("ch"))
+    return F.translate(spelt, _CYRILLIC, _LATIN)
 
 
 def sound_key(word: Column | str) -> Column:
@@ -30,6 +31,19 @@ def sound_key(word: Column | str) -> Column:
     return key
 
 
+def _keyword_sounds(lexicon: Lexicon) -> DataFrame:
+    """Each stack keyword with every ``sound`` it may have: whole, its first word, or clipped."""
+    clipped = "transform(sequence(least(3, length(whole)), length(whole)), n -> left(whole, n))"
+    return (
+        lexicon.of_kind("stack")
+        .where("length(keyword) > 1")
+        .withColumn("whole", sound_key("keyword"))
+        .withColumn("first", sound_key(F.get(words("keyword"), 0)))
+        .withColumn("sound", F.expr(f"explode(array_union({clipped}, array(first)))"))
+        .select("sound", "keyword", "label", "entry_id")
+    )
+
+
 def _usage(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The number of texts in which each ``word`` follows each ``context`` of two tokens."""
     tokens = F.regexp_extract_all(
@@ -82,10 +96,9 @@ def proposals(
         .where((F.col("uses") >= min_uses) & (F.col("score") >= min_score))
         .withColumn("sound", sound_key("word"))
     )
-    keywords = lexicon.of_kind("stack").withColumn("sound", sound_key("keyword"))
     closeness = F.struct(F.levenshtein(_in_latin("word"), _in_latin("keyword")), "entry_id")
     return (
-        candidates.join(broadcast_if_small(keywords.where("length(keyword) > 1")), "sound", "left")
+        candidates.join(broadcast_if_small(_keyword_sounds(lexicon)), "sound", "left")
         .groupBy("word", "uses", "score")
         .agg(F.min_by("label", closeness).alias("technology"))
         .withColumn("proposal", F.expr("IF(technology IS NULL, 'new', 'spelling')"))

@@ -86,11 +86,15 @@ def with_topics(texts: DataFrame, topics: int, seed: int = 1) -> DataFrame:
     weights = checkpointed(_word_weights(texts, size))
     vectors = checkpointed(_vectors(weights))
     if vectors.isEmpty():
-        assigned = vectors.selectExpr("fetch_id", "0 AS topic")
-    else:
-        clusters = max(2, min(topics, size // 10))
-        learner = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="topic", seed=seed)
-        assigned = learner.fit(vectors).transform(vectors).select("fetch_id", "topic")
+        return texts.drop("description").selectExpr(
+            "*",
+            "CAST(NULL AS int) AS topic",
+            "CAST(NULL AS array<string>) AS keywords",
+            "CAST(NULL AS bigint) AS topic_size",
+        )
+    clusters = max(2, min(topics, size // 10))
+    learner = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="topic", seed=seed)
+    assigned = checkpointed(learner.fit(vectors).transform(vectors).select("fetch_id", "topic"))
     sizes = assigned.groupBy("topic").agg(F.expr("count(*) AS topic_size"))
     summaries = broadcast_if_small(_keywords(weights, assigned).join(sizes, "topic"))
     return (

@@ -106,12 +106,16 @@ def best_offers(
 ) -> DataFrame:
     """For each seeker, the open vacancies that best share their industry and skills.
 
-    Spark keeps only each task's best ``top`` per request before it shuffles for the ranking.
+    Vacancies with the same industry and stack suit everyone alike, so only their ``top`` newest
+    meet the seekers. In both rankings, each task keeps just its best rows before the shuffle.
     """
-    vacancies = with_industry(core.where("status = 'existing'"), companies).selectExpr(
-        *VACANCY,
-        "date_created",
-        "array('industry:' || industry) || transform(stack, item -> 'skill:' || item) AS offered",
+    newest_first = [F.desc("date_created"), *VACANCY]
+    traits = "array('industry:' || industry) || transform(stack, item -> 'skill:' || item)"
+    vacancies = (
+        with_industry(core.where("status = 'existing'"), companies)
+        .selectExpr(*VACANCY, "date_created", f"{traits} AS offered")
+        .withColumn("age", F.row_number().over(Window.partitionBy("offered").orderBy(newest_first)))
+        .where(F.col("age") <= top)
     )
     seekers = requests.selectExpr(
         "request_id",
@@ -121,7 +125,7 @@ def best_offers(
            )) AS sought""",
     ).withColumn("trait", F.explode("sought"))
     ranking = Window.partitionBy("request_id").orderBy(
-        F.desc("industry_match"), F.desc("shared_skills"), F.desc("date_created"), *VACANCY
+        F.desc("industry_match"), F.desc("shared_skills"), *newest_first
     )
     # A pair joins once for each trait that it shares, and is kept for the first.
     return (

@@ -7,6 +7,7 @@ from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.dates import known_date, year_month
 from hirelake.functions.text import has_content, null_if_empty
 from hirelake.pages.layouts import CARD_FIELDS
+from hirelake.session import checkpointed
 from hirelake.vacancy import VACANCY
 
 CARD_IS_LATE = "received_at - seen_at > INTERVAL 1 HOUR"
@@ -51,22 +52,19 @@ def snapshot_health(cards: DataFrame) -> DataFrame:
 
     A day is 'missing' without links and 'partial' below half that median.
     """
-    sightings = linked_cards(cards)
-    last_day = sightings.agg(F.max("day")).scalar()
+    counts = checkpointed(
+        linked_cards(cards).groupBy("source", "day").agg(F.expr("count(DISTINCT link) AS links"))
+    )
+    last_day = counts.agg(F.max("day")).scalar()
     by_day = Window.partitionBy("source").orderBy("day")
     recent_links = F.collect_list("links")
-    snapshots = (
-        sightings.groupBy("source", "day")
-        .agg(F.expr("count(DISTINCT link) AS links"))
-        .withColumns(
-            {
-                "before": recent_links.over(by_day.rowsBetween(-BASELINE_SNAPSHOTS, -1)),
-                "up_to": recent_links.over(by_day.rowsBetween(1 - BASELINE_SNAPSHOTS, 0)),
-                "until": F.date_sub(F.lead("day").over(by_day), 1),
-            }
-        )
-        .withColumn("until", F.coalesce("until", last_day))
-    )
+    snapshots = counts.withColumns(
+        {
+            "before": recent_links.over(by_day.rowsBetween(-BASELINE_SNAPSHOTS, -1)),
+            "up_to": recent_links.over(by_day.rowsBetween(1 - BASELINE_SNAPSHOTS, 0)),
+            "until": F.date_sub(F.lead("day").over(by_day), 1),
+        }
+    ).withColumn("until", F.coalesce("until", last_day))
     # Each snapshot also stands for the days without one that follow it.
     days = (
         snapshots.selectExpr("* EXCEPT (day)", "posexplode(sequence(day, until)) AS (gap, day)")

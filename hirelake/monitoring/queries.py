@@ -54,12 +54,15 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_task_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The collectors' logs as entries with their stack traces; stray lines are quarantined."""
+    """The collectors' logs as entries with their stack traces, to be searched and counted.
+
+    Lines that precede their run's first entry go to ``quarantine_lines``.
+    """
     output_dir = output_dir or work_folder(spark, "task-logs")
     lines = read_input(spark, data_dir, "task_logs")
     continuations = checkpointed(task_logs.continuations(lines))
     strays = continuations.where("head_id IS NULL").drop("head_id")
-    Table(spark, f"{output_dir}/quarantine").replace(strays)
+    Table(spark, f"{output_dir}/quarantine_lines").replace(strays)
     return task_logs.entries(lines, continuations)
 
 

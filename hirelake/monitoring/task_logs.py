@@ -7,6 +7,7 @@ those of a stack trace, continue the last entry of their run.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.expressions import computed_once
 from hirelake.functions.text import null_if_empty
 from hirelake.operators.running import with_earlier_max
 
@@ -14,21 +15,22 @@ _HEAD = (
     r"^(?!0000)\d{4}-\d\d-\d\d [0-2]\d:[0-5]\d:[0-5]\d,\d{3}"
     r"(?= - [^ ]+ - [A-Z]+ - )"
 )
-_HEAD_FIELDS = "(?s)^.{23} - ([^ ]+) - ([A-Z]+) - (.*)"
+
+# The messages with which a run ends.
+RUN_FAILED = "startswith(message, 'task failed')"
+RUN_FINISHED = "message = 'task finished'"
 
 
 def _with_time(lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, which only heads have."""
     time = F.replace(F.regexp_substr("line", F.lit(_HEAD)), F.lit(","), F.lit("."))
-    return lines.withColumn("logged_at", time.try_cast("timestamp_ntz"))
+    return lines.withColumn("logged_at", computed_once(time.try_cast("timestamp_ntz")))
 
 
 def head_lines(lines: DataFrame) -> DataFrame:
     """The head lines, split into ``logged_at``, ``logger``, ``level`` and ``message``."""
-    fields = {
-        name: F.regexp_extract("line", _HEAD_FIELDS, group)
-        for group, name in enumerate(("logger", "level", "message"), start=1)
-    }
+    parts = F.split("line", " - ", 4)
+    fields = {"logger": parts[1], "level": parts[2], "message": parts[3]}
     return _with_time(lines).where("logged_at IS NOT NULL").withColumns(fields).drop("line")
 
 
@@ -61,13 +63,21 @@ def run_summaries(lines: DataFrame) -> DataFrame:
         return null_if_empty(digits).cast("bigint")
 
     outcome = """
-        CASE WHEN any(startswith(message, 'task failed')) THEN 'failed'
-             WHEN NOT any(message = 'task finished') THEN 'unfinished'
+        CASE WHEN any(failed) THEN 'failed'
+             WHEN NOT any(finished) THEN 'unfinished'
              WHEN any(level = 'ERROR') THEN 'degraded'
              ELSE 'ok' END AS outcome"""
+    meaning = {
+        "cards": number_after("cards"),
+        "saved": number_after("rows saved"),
+        "failed": F.expr(RUN_FAILED),
+        "finished": F.expr(RUN_FINISHED),
+    }
     return (
-        head_lines(lines.distinct())
-        .withColumns({"cards": number_after("cards"), "saved": number_after("rows saved")})
+        head_lines(lines)
+        .withColumns(meaning)
+        .drop("logger", "message")
+        .distinct()
         .groupBy("run_id", "source")
         .agg(
             F.expr("min(logged_at) AS started_at"),

@@ -38,10 +38,15 @@ def _with_earlier(
         .agg(aggregate(value).alias("total"))
         .select(*block_keys, aggregate("total").over(_earlier_rows(keys, "block")).alias("carry"))
         .where("carry IS NOT NULL")
+        .withColumnsRenamed({key: f"carried_{key}" for key in block_keys})
     )
     within_block = aggregate(value).over(_earlier_rows(block_keys, order))
-    return blocks.join(carried, block_keys, "left").select(
-        *rows.columns, combine(F.col("carry"), within_block).alias(name)
+    # A null-safe join pushes no filter into one side, so both read the same shuffle of the rows.
+    same_block = [F.col(key).eqNullSafe(F.col(f"carried_{key}")) for key in block_keys]
+    return (
+        blocks.withColumn("within_block", within_block)
+        .join(carried, same_block, "left")
+        .select(*rows.columns, combine(F.col("carry"), F.col("within_block")).alias(name))
     )
 
 
@@ -50,7 +55,7 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows, null if there is none.
 
-    ``keys`` must not be null, and ``order`` must be an integer that is unique within a group.
+    ``order`` must be an integer that is unique within a group.
     """
     return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
 

@@ -48,10 +48,10 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the pages and cards that give no data, so that someone can see why."""
+    """List in ``quarantine_pages`` the pages and cards that give no data, each with the reason."""
     output_dir = output_dir or work_folder(spark, "rejects")
     rejects = extraction.rejects(parse_pages(_captures(spark, data_dir)))
-    return Table(spark, f"{output_dir}/quarantine").replace(rejects)
+    return Table(spark, f"{output_dir}/quarantine_pages").replace(rejects)
 
 
 def cards_per_search(spark: SparkSession, data_dir: str) -> DataFrame:

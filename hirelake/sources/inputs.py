@@ -49,6 +49,18 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_input(spark, data_dir, "lexicon"))
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """UTF-8 files as rows of ``file_id``, ``file_name`` and ``content``, as the inputs hold them.
+
+    This is for settings and exports that lie in a folder. ``path`` may be a glob pattern.
+    """
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS content",
+    )
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of arriving files; a batch holds up to one split per core."""
     # The file source takes a plain path for a folder. As a pattern, it may also be one file.

@@ -1,5 +1,6 @@
 """Result tables that change in one step."""
 
+import posixpath
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,6 +14,8 @@ from hirelake.sources.journal import Folder, Journal
 
 PARQUET = {"format": "parquet"}
 
+_COMMITS = "_commits"
+
 
 class Table:
     """Partitioned files under ``path``, and a record of which folders are current.
@@ -40,7 +43,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.order_by = list(order_by)
         self.file_format = dict(file_format)
-        self._commits = Journal(spark, f"{path}/_commits")
+        self._commits = Journal(spark, f"{path}/{_COMMITS}")
 
     def exists(self) -> bool:
         """Whether anything has been published, be it no rows."""
@@ -152,6 +155,16 @@ class Table:
         return files.selectExpr(*columns)
 
 
+def create_views(spark: SparkSession, folder: str) -> list[str]:
+    """Open the tables directly under ``folder`` to ``spark.sql`` as they are now; name them."""
+    marks = Folder(spark, folder).names(f"*/{_COMMITS}")
+    tables = {name: Table(spark, f"{folder}/{name}") for name in map(posixpath.dirname, marks)}
+    published = [name for name, table in tables.items() if table.exists()]
+    for name in published:
+        tables[name].read().createOrReplaceTempView(name)
+    return published
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import year_month
 from hirelake.marts.requests import matching_cards
 from hirelake.monitoring.loads import CARD_IS_LATE
-from hirelake.monitoring.task_logs import head_lines
+from hirelake.monitoring.task_logs import RUN_FAILED, RUN_FINISHED, head_lines
 from hirelake.operators.upsert import merge_summaries, upsert
 from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input, stream_input
@@ -137,7 +137,7 @@ def stream_stalled_runs(
             F.expr("min(logged_at) AS started_at"),
             F.expr("max(logged_at) AS last_heard_at"),
             F.expr("max_by(message, line_id) AS last_message"),
-            F.expr("any(message = 'task finished' OR startswith(message, 'task failed')) AS ended"),
+            F.expr(f"any({RUN_FINISHED} OR {RUN_FAILED}) AS ended"),
         )
         .withColumn("ym", year_month("started_at"))
     )

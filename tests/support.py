@@ -100,8 +100,8 @@ def assert_same_rows(actual, expected):
 
 
 def evaluate(spark, expression, rows, schema):
-    """The value of a column expression for each row, in order."""
-    return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
+    """The value of a column expression for each row, in order, as a task computes it."""
+    return [row[0] for row in frame(spark, rows, schema).coalesce(1).select(expression).collect()]
 
 
 def final_plan(rows):

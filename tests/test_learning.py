@@ -193,4 +193,6 @@ def test_proposals_find_the_technologies_that_only_the_labels_know(spark, large_
 
     assert {proposals[name.lower()].proposal for name in labelled - listed} == {"new"}
     assert proposals["pyhton"].technology == proposals["питоне"].technology == "Python"
+    clipped = [proposals[word].technology for word in ("кубере", "ноде", "торче")]
+    assert clipped == ["Kubernetes", "Node.js", "PyTorch"]
     assert len(proposals) < 60

@@ -108,7 +108,7 @@ def test_extraction_rejects(spark, data_dir, output_dir):
         for position, reason in _reasons(page).items()
     ]
     assert_same_rows(queries.extraction_rejects(spark, data_dir, output_dir), expected)
-    assert_same_rows(Table(spark, f"{output_dir}/quarantine").read(), expected)
+    assert_same_rows(Table(spark, f"{output_dir}/quarantine_pages").read(), expected)
 
 
 def test_cards_per_search(spark, data_dir):

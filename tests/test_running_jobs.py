@@ -1,4 +1,4 @@
-"""The command line, the list of jobs and the shared folder."""
+"""The command line, input from plain files, the list of jobs and the shared folder."""
 
 import inspect
 from datetime import date
@@ -7,10 +7,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.__main__ import main
 from hirelake.catalog import jobs
 from hirelake.session import run_together, shared_folder, staged
+from hirelake.sources.exports import accepted_records, export_records
+from hirelake.sources.inputs import read_files
+from hirelake.sources.settings import search_terms
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -30,6 +34,17 @@ def test_an_option_that_the_job_lacks_is_refused(odd_dir):
         main(["open_vacancies", odd_dir, "--days", "2024-12-25"])
 
 
+def test_settings_and_exports_are_also_read_from_plain_files(spark, tmp_path):
+    (tmp_path / "c++ terms.csv").write_bytes("Аналитик\nSRE".encode())
+    (tmp_path / "bank.txt").write_bytes(b'link;name;date_of_download\r\na;"x;\ny";2024-05-06\r\n')
+
+    terms = search_terms(read_files(spark, str(tmp_path))).collect()
+    assert sorted(terms) == [("c++ terms.csv", "SRE"), ("c++ terms.csv", "Аналитик")]
+    exports = read_files(spark, f"{tmp_path}/*.txt").withColumn("source", F.lit("bank"))
+    (record,) = accepted_records(export_records(exports)).collect()
+    assert (record.name, record.date_of_download) == ("x;\ny", date(2024, 5, 6))
+
+
 def test_every_job_is_described_and_in_the_readme():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert all(map(inspect.getdoc, jobs().values()))

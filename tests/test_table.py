@@ -9,7 +9,7 @@ import pytest
 from hirelake.plans.site_loads import LEGACY_FIELDS
 from hirelake.sources.journal import Journal
 from hirelake.sources.raw import by_name, by_position
-from hirelake.sources.table import Table
+from hirelake.sources.table import Table, create_views
 from tests.support import as_dicts, frame, stopped_before_publishing
 
 
@@ -54,6 +54,22 @@ def test_replacing_partitions_spares_the_others_and_earlier_readers(spark, table
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=1", "part=2"]
 
 
+def test_published_tables_can_be_queried_with_sql(spark, table, output_dir):
+    table.replace(things(spark, (1, "replaced")))
+    table.replace(things(spark, (1, "current")))
+    Journal(spark, f"{output_dir}/report").add({"rows": 1})
+
+    assert create_views(spark, output_dir) == ["things"]
+    assert contents(spark.sql("SELECT name FROM things")) == [("current",)]
+
+
+def test_a_journal_finds_its_newest_record_at_any_length(spark, output_dir):
+    journal = Journal(spark, output_dir)
+    for number in range(1, 19):
+        journal.add({"number": number})
+        assert len(journal) == journal.latest()["number"] == number
+
+
 def test_a_stopped_append_changes_neither_rows_nor_position(spark, table):
     table.append(things(spark, (1, "a")), position=7)
     with stopped_before_publishing("things"):
