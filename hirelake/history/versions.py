@@ -91,7 +91,7 @@ def field_changes(log: DataFrame) -> DataFrame:
     """One row for each field that differs from the vacancy's previous stated version."""
     as_text = ", ".join(f"CAST({name} AS string) AS {name}" for name in TRACKED_FIELDS)
     stated = version_totals(log.where("sign = 1")).selectExpr(
-        *VERSION, "date_of_download AS changed_on", f"struct(version, {as_text}) AS new"
+        *VERSION, f"struct(version, date_of_download, {as_text}) AS new"
     )
     comparisons = ", ".join(f"'{name}', old.{name}, new.{name}" for name in TRACKED_FIELDS)
     return (
@@ -100,7 +100,7 @@ def field_changes(log: DataFrame) -> DataFrame:
         .selectExpr(
             *VERSION,
             "old.version AS previous_version",
-            "changed_on",
+            "new.date_of_download AS changed_on",
             f"stack({len(TRACKED_FIELDS)}, {comparisons}) AS (field, old_value, new_value)",
         )
         .where("old_value IS DISTINCT FROM new_value")

@@ -41,7 +41,7 @@ def _with_earlier(
         .withColumnsRenamed({key: f"carried_{key}" for key in block_keys})
     )
     within_block = aggregate(value).over(_earlier_rows(block_keys, order))
-    # A null-safe join pushes no filter into one side, so both read the same shuffle of the rows.
+    # A plain join would push null filters into one side, and keep the two from sharing a shuffle.
     same_block = [F.col(key).eqNullSafe(F.col(f"carried_{key}")) for key in block_keys]
     return (
         blocks.withColumn("within_block", within_block)

@@ -15,6 +15,7 @@ from hirelake.plans.core_layer import core_table, publish_core
 from hirelake.plans.layers import build_layers
 from hirelake.plans.log_storage import log_table
 from hirelake.plans.mart_layer import publish_standard_marts
+from hirelake.plans.site_runs import with_default_company
 from hirelake.plans.snapshot_merge import snapshot_merge
 from hirelake.session import run_together, work_folder
 from hirelake.sources.inputs import read_input, read_lexicon
@@ -69,15 +70,16 @@ def warehouse_refresh(
     """Bring log, core and marts up to the sites' newest snapshots, and return the core.
 
     The snapshots are merged into ``raw_log``. Its current rows, completed from the fetched
-    descriptions, become ``core``, and the marts are built from that table. Each layer is recorded
-    in ``refresh_layers``, and after a failure the finished ones are not built again.
+    descriptions and the sites, become ``core``, and the marts are built from that table. Each
+    layer is recorded in ``refresh_layers``; after a failure, finished ones are not built again.
     """
     output_dir = output_dir or work_folder(spark, "warehouse")
     core = core_table(spark, output_dir)
 
     def build_core() -> DataFrame:
-        current = current_rows(log_table(spark, output_dir).read())
-        described = with_fetched_texts(current, read_input(spark, data_dir, "detail_texts"))
+        current = current_rows(log_table(spark, output_dir).read()).replace("", None, ["company"])
+        named = with_default_company(current, read_input(spark, data_dir, "sites"))
+        described = with_fetched_texts(named, read_input(spark, data_dir, "detail_texts"))
         rows = core_rows(described, read_lexicon(spark, data_dir))
         return publish_core(with_stated_salary(rows), output_dir)
 

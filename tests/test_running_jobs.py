@@ -2,7 +2,6 @@
 
 import inspect
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -45,10 +44,11 @@ def test_settings_and_exports_are_also_read_from_plain_files(spark, tmp_path):
     assert (record.name, record.date_of_download) == ("x;\ny", date(2024, 5, 6))
 
 
-def test_every_job_is_described_and_in_the_readme():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert all(map(inspect.getdoc, jobs().values()))
-    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+def test_every_job_explains_itself(capsys):
+    for name, job in jobs().items():
+        with pytest.raises(SystemExit):
+            main([name, "--help"])
+        assert inspect.getdoc(job).split()[0] in capsys.readouterr().out
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):

@@ -36,10 +36,12 @@ def test_vacancies_open_change_close_and_return(spark, tmp_path, output_dir):
         tmp_path,
         listing_cards=_snapshot(1, a="Analyst", b=None),
         detail_texts=[page],
+        sites=[("portal", "https://jobs.example/", "Portal")],
         lexicon=[(1, "level", "senior", "senior", 1), (2, "stack", "sql", "SQL", 1)],
     )
     (described,) = warehouse_refresh(spark, data_dir, output_dir).where("link = 'b'").collect()
     assert (described.name, described.stack, described.salary) == ("Senior QA", ["SQL"], 90_000)
+    assert described.company == "Portal"
 
     add_file(data_dir, "listing_cards", _snapshot(2, a="Senior Analyst"))
     with stopped_before_publishing("top_stack"):
