@@ -32,21 +32,18 @@ def _with_earlier(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     block_keys = [*keys, "block"]
-    blocks = rows.withColumn("block", block_of(order))
+    # The join would push this filter into one side only, and so keep the two from sharing a scan.
+    is_keyed = " AND ".join(f"{key} IS NOT NULL" for key in block_keys)
+    blocks = rows.withColumn("block", block_of(order)).where(is_keyed)
     carried = (
         blocks.groupBy(*block_keys)
         .agg(aggregate(value).alias("total"))
         .select(*block_keys, aggregate("total").over(_earlier_rows(keys, "block")).alias("carry"))
         .where("carry IS NOT NULL")
-        .withColumnsRenamed({key: f"carried_{key}" for key in block_keys})
     )
     within_block = aggregate(value).over(_earlier_rows(block_keys, order))
-    # A plain join would push null filters into one side, and keep the two from sharing a shuffle.
-    same_block = [F.col(key).eqNullSafe(F.col(f"carried_{key}")) for key in block_keys]
-    return (
-        blocks.withColumn("within_block", within_block)
-        .join(carried, same_block, "left")
-        .select(*rows.columns, combine(F.col("carry"), F.col("within_block")).alias(name))
+    return blocks.join(carried, block_keys, "left").select(
+        *rows.columns, combine(F.col("carry"), within_block).alias(name)
     )
 
 
@@ -55,7 +52,7 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows, null if there is none.
 
-    ``order`` must be an integer that is unique within a group.
+    ``keys`` must not be null, and ``order`` must be an integer that is unique within a group.
     """
     return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
 

@@ -49,8 +49,11 @@ def detail_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def rejects(pages: DataFrame) -> DataFrame:
-    """Each unreadable page (``position`` -1) and card of the known sites, with the ``reason``."""
+def rejects(pages: DataFrame, *columns: str) -> DataFrame:
+    """Each unreadable page (``position`` -1) and card of the known sites, with the ``reason``.
+
+    ``columns`` are further expressions over the page.
+    """
     page_reason = """
         CASE WHEN NOT has_html THEN 'no_html'
              WHEN kind = 'listing' AND cards IS NULL THEN 'no_container'
@@ -64,7 +67,12 @@ def rejects(pages: DataFrame) -> DataFrame:
         .withColumn("page_reason", F.expr(page_reason))
         .selectExpr("*", "posexplode_outer(cards) AS (position, card)")
         .selectExpr(
-            "page_id", "coalesce(position, -1) AS position", "source", "url", f"{reason} AS reason"
+            "page_id",
+            "coalesce(position, -1) AS position",
+            "source",
+            "url",
+            f"{reason} AS reason",
+            *columns,
         )
         .where("reason IS NOT NULL")
         .distinct()

@@ -59,6 +59,13 @@ def on_days_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
     return stored.where(F.col(day).isin(distinct_values(rows, day)))
 
 
+def append_new(table: Table, rows: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Append the rows whose keys are new on their day, the table's last partition column."""
+    if table.exists():
+        rows = absent_from(on_days_of(table.read(), rows, table.partition_by[-1]), rows, keys)
+    append_once(table, rows, batch_id)
+
+
 def without_redeliveries(seen: Table, id_column: str, handle: BatchHandler) -> BatchHandler:
     """A handler that passes each id on once, in whichever batch it comes first.
 

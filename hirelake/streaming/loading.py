@@ -16,7 +16,7 @@ from hirelake.session import checkpointed, run_together, work_folder
 from hirelake.sources.inputs import stream_input
 from hirelake.sources.raw import by_name, raw_table, with_download_month
 from hirelake.sources.table import Table
-from hirelake.streaming.batches import absent_from, append_once, awaits, follow, on_days_of
+from hirelake.streaming.batches import append_new, append_once, awaits, follow
 from hirelake.vacancy import VACANCY, VERSION
 
 
@@ -26,27 +26,23 @@ def stream_page_load(
     output_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Add each vacancy to ``raw_live`` as soon as a captured page shows it, once per day."""
+    """Add each vacancy to ``raw_live`` as soon as a captured page shows it, once per day.
+
+    Unreadable pages and cards go to ``quarantine_live``, also once each.
+    """
     output_dir = output_dir or work_folder(spark, "page-stream")
     raw = Table(spark, f"{output_dir}/raw_live", ["ym", "date_of_download"], order_by=["link"])
-    quarantine = Table(spark, f"{output_dir}/quarantine_live", ["quarantined_on"])
-
-    def load_cards(pages: DataFrame, batch_id: int) -> None:
-        cards = last_run_cards(pages).drop("date_text")
-        if raw.exists():
-            loaded = on_days_of(raw.read(), cards, "date_of_download")
-            cards = absent_from(loaded, cards, VACANCY_RUN)
-        append_once(raw, with_download_month(by_name(cards)), batch_id)
-
-    def load_rejects(pages: DataFrame, batch_id: int) -> None:
-        rejected = rejects(pages)
-        if quarantine.exists():
-            rejected = absent_from(quarantine.read(), rejected, ["page_id", "position"])
-        append_once(quarantine, rejected.withColumn("quarantined_on", F.current_date()), batch_id)
+    quarantine = Table(spark, f"{output_dir}/quarantine_live", ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages, steps = checkpointed(batch), (load_cards, load_rejects)
-        run_together(spark, *(partial(step, pages, batch_id) for step in steps))
+        pages = checkpointed(batch)
+        cards = with_download_month(by_name(last_run_cards(pages).drop("date_text")))
+        rejected = rejects(pages, "to_date(captured_at) AS day")
+        run_together(
+            spark,
+            partial(append_new, raw, cards, VACANCY_RUN, batch_id),
+            partial(append_new, quarantine, rejected, ["page_id", "position"], batch_id),
+        )
 
     listings = stream_input(spark, data_dir, "captures").where("kind = 'listing'")
     follow(parse_pages(listings), handle, f"{raw.path}/_checkpoint", every_seconds)
