@@ -19,7 +19,8 @@ SELECT card_id, date_text,
        CASE WHEN month IS NOT NULL THEN
                 try_cast(if(ru.y = '', year(run_date)::TEXT, ru.y) || '-' || month || '-' || ru.d
                          AS DATE)
-            WHEN regexp_full_match(text, '\d\d\.\d\d\.\d{4}') THEN try_strptime(text, '%d.%m.%Y')::DATE
+            WHEN regexp_full_match(text, '\d\d\.\d\d\.\d{4}')
+                THEN try_strptime(text, '%d.%m.%Y')::DATE
             WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d(t\d\d:\d\d:\d\d)?') THEN
                 try_strptime(text, ['%Y-%m-%d', '%Y-%m-%dt%H:%M:%S'])::DATE
             WHEN regexp_full_match(text, '\d{1,3} (день|дня|дней) назад') THEN
@@ -28,7 +29,8 @@ SELECT card_id, date_text,
        END AS russian,
        CASE WHEN regexp_full_match(text, '[a-z]+ \d\d?, \d{4}|\d\d? [a-z]+ \d{4}') THEN
                 try_strptime(text, ['%B %d, %Y', '%b %d, %Y', '%d %B %Y', '%d %b %Y'])::DATE
-            WHEN regexp_full_match(text, '\d{1,3} days? ago') THEN run_date - split_part(text, ' ', 1)::INT
+            WHEN regexp_full_match(text, '\d{1,3} days? ago')
+                THEN run_date - split_part(text, ' ', 1)::INT
             ELSE run_date + 1 - list_position(['today', 'yesterday'], text)
        END AS english
 FROM numbered

@@ -68,8 +68,10 @@ def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_rows(texts: DataFrame, annotations: DataFrame, target: str) -> DataFrame:
+    """Each labelled text once, so that one that was fetched very often doesn't rule the model."""
     labels = annotations.where(f"fold = 'train' AND {target} IS NOT NULL")
-    return texts.join(labels, "fetch_id").select("description", target)
+    examples = texts.join(labels, "fetch_id").select("description", target).distinct()
+    return examples.repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, target: str) -> DataFrame:

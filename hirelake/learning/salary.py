@@ -63,8 +63,12 @@ class SalaryModel:
         if not size:
             blank = evidence.sparkSession.sql("SELECT array('') AS words, 0D AS label")
             examples, size = with_features(blank, _FEATURES), 1
-        penalty = _PRIOR_EXAMPLES / size
-        learner = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+        learner = LinearRegression(
+            solver="normal",
+            regParam=_PRIOR_EXAMPLES / size,
+            standardization=False,
+            aggregationDepth=3,
+        )
         return cls(learner.fit(examples))
 
     def save(self, path: str) -> None:

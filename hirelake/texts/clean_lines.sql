@@ -5,7 +5,8 @@ WITH stored AS (
     SELECT description, array_to_string(list_transform(
         regexp_extract_all(description, '</?[A-Za-z][^>]*>|[^<]+|<'),
         lambda piece: CASE
-            WHEN regexp_full_match(piece, '(?is)</?(br|p|div|ul|ol|li|h[1-6])([\s\pZ/].*)?>') THEN chr(10)
+            WHEN regexp_full_match(piece, '(?is)</?(br|p|div|ul|ol|li|h[1-6])([\s\pZ/].*)?>')
+                THEN chr(10)
             WHEN regexp_full_match(piece, '(?s)<.+') THEN ''
             ELSE piece END
     ), '') AS text
@@ -14,7 +15,8 @@ WITH stored AS (
     SELECT description, array_to_string(list_transform(
         regexp_extract_all(text, '&#?\w+;|[^&]+|&'),
         lambda piece: CASE
-            WHEN regexp_full_match(piece, '&#(\d+|x[0-9A-Fa-f]+);') THEN chr(('0' || piece[3:-2])::INT)
+            WHEN regexp_full_match(piece, '&#(\d+|x[0-9A-Fa-f]+);')
+                THEN chr(('0' || piece[3:-2])::INT)
             ELSE coalesce(MAP {
                 '&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': '''',
                 '&nbsp;': ' ', '&laquo;': '«', '&raquo;': '»', '&ndash;': '–', '&mdash;': '—'

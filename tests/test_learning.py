@@ -135,6 +135,21 @@ def test_held_out_labels_change_no_prediction(spark, tiny_dir, relabelled_dir, n
     assert_same_rows(job(spark, tiny_dir).drop("salary"), job(spark, relabelled_dir).drop("salary"))
 
 
+@pytest.mark.parametrize("name", ["direction", "stack_tagger"])
+def test_copies_of_a_labelled_text_change_no_prediction(spark, tiny_dir, tmp_path, name):
+    names = ["detail_texts", "annotations", "lexicon"]
+    tables = {table: input_rows(tiny_dir, table) for table in names}
+    directions, stacks = (_labels(tiny_dir, "train", target) for target in ("direction", "stack"))
+    pinned = min(directions.keys() & stacks.keys())
+    for rows in (tables["detail_texts"], tables["annotations"]):
+        (original,) = (row for row in rows if row["fetch_id"] == pinned)
+        rows.extend(original | {"fetch_id": -number} for number in range(1, 200))
+
+    job = getattr(queries, f"learn_{name}")
+    flooded = job(spark, write_inputs(tmp_path, **tables))
+    assert_same_rows(flooded.where("fetch_id >= 0"), job(spark, tiny_dir))
+
+
 def test_one_label_and_wordless_texts_are_no_obstacle(spark, tmp_path):
     texts = [
         {"fetch_id": number, "source": "a", "link": str(number), "description": text}
