@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,18 +58,36 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, for the passes of a loop.
 
     A checkpoint would pass on the optimizer's guess at their size, which every join multiplies
     until planning stalls. Files have their true size, by which Spark then chooses the joins.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "pass")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "pass")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A ``staged`` whose tables last for one block, so that working files don't pile up.
+
+    The tables lie in a new folder, which is removed at the end of the block; stage the block's
+    result with ``staged`` itself. Within the block, each action frees its shuffle files.
+    """
+    folder = work_folder(spark, "passes")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield partial(staged, folder=folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block; lost partitions are computed again."""
