@@ -127,6 +127,7 @@ def map_groups(
     compute: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     result: pa.Schema,
     order: Sequence[Column | str] = (),
+    rows_at_once: int = 1,
 ) -> DataFrame:
     """Shuffle by ``keys`` and call ``compute`` with batches of whole groups and their offsets.
 
@@ -136,7 +137,7 @@ def map_groups(
 
     def compute_batches(batches: Batches) -> Batches:
         unfinished = []
-        for batch in by_rows(batches, 1):
+        for batch in by_rows(batches, rows_at_once):
             batch = pa.concat_batches([*unfinished, batch])
             offsets = group_offsets(batch, keys)[:-1]
             if offsets[-1]:
