@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import bpe
+from hirelake.llm.embeddings import near_duplicate_vectors
 from hirelake.llm.inputs import DEFAULT_VOCABULARY, read_corpus, vocabulary_path
+from hirelake.llm.language import identify_language, learn_profiles
+from hirelake.llm.minhash import MinMaxHash, near_duplicate_groups
+from hirelake.llm.mixing import mix_sources
+from hirelake.llm.passages import remove_repeated_passages
 from hirelake.llm.token_counts import count_tokens
 
 
@@ -13,10 +18,11 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
     docs = read_corpus(spark, data_dir, "documents")
+    ids_as_text = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return bpe.round_trip(docs, vocabulary_path(vocabulary)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(ids_as_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -29,3 +35,33 @@ def token_counts(
     return count_tokens(docs, vocabulary_path(vocabulary)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context).alias("over_limit")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles learned without the quarter that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out.eqNullSafe(True))
+    profiles = learn_profiles(docs.where("NOT held_out"))
+    return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, judged by its pairs of adjacent words."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, MinMaxHash(shingle_words=2))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies, and its group."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one holds, and what was cut."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shuffled epoch, in which each source weighs the square root of its characters."""
+    return mix_sources(read_corpus(spark, data_dir, "documents"))
