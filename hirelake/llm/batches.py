@@ -68,7 +68,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def runs_of(mask: np.ndarray) -> np.ndarray:
     """The start and the end (exclusive) of each run of true values, one run per row."""
-    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(mask) + 2, bool)
+    padded[1:-1] = mask
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -59,11 +59,13 @@ def later_holders(
     order: Sequence[str],
     expand: Callable[[Batches], Batches] = iter,
     expanded: pa.Schema | None = None,
+    earliest_if: str = "false",
 ) -> DataFrame:
     """The rows whose ``key`` an earlier row holds too, with the earliest as ``first_<column>``.
 
     ``order`` names integer columns that tell the rows of a key apart. ``expand`` may make the
-    rows, of the schema ``expanded``, from the batches of ``rows`` in the same pass.
+    rows, of the schema ``expanded``, from the batches of ``rows`` in the same pass. The earliest
+    row of a shared key is returned too if it meets the condition ``earliest_if``.
 
     Each batch first finds its own earliest row of a key, the lead. Only leads are shuffled by
     key, and the others then take the answer of their lead. So no task gets more rows of a key
@@ -77,21 +79,26 @@ def later_holders(
         for batch in by_rows(expand(batches), _ROWS_AT_ONCE):
             batch = batch.sort_by([(name, "ascending") for name in ("key", *order)])
             offsets = group_offsets(batch, ["key"])
-            lead = np.repeat(offsets[:-1], np.diff(offsets))
+            sizes = np.diff(offsets)
+            lead = np.repeat(offsets[:-1], sizes)
+            is_shared = pa.array(np.repeat(sizes > 1, sizes))
             lead = pa.array(lead, mask=lead == np.arange(len(lead)))
             for name in order:
                 batch = batch.append_column(leads[name], batch[name].take(lead))
-            yield batch
+            yield batch.append_column("is_shared", is_shared)
 
     schema = StructType([*fields, *(StructField(leads[n], fields[n].dataType) for n in order)])
     # Leads have no lead of their own, so those of a key meet in one window.
     peers = Window.partitionBy("key", *leads.values()).orderBy(*order)
-    peers = peers.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    answers = {firsts[name]: F.coalesce(leads[name], F.first(name).over(peers)) for name in order}
+    answers["is_shared"] = F.col("is_shared") | (F.count("*").over(peers) > 1)
+    is_later = " OR ".join(f"{firsts[name]} != {name}" for name in order)
     with_lead = Window.partitionBy("key", *(F.coalesce(leads[name], name) for name in order))
     return (
-        rows.mapInArrow(name_leads, schema)
-        .withColumns({firsts[n]: F.coalesce(leads[n], F.first(n).over(peers)) for n in order})
-        .where(" OR ".join(f"{firsts[name]} != {name}" for name in order))
+        rows.mapInArrow(name_leads, schema.add("is_shared", "boolean"))
+        .withColumns(answers)
+        .where(f"{is_later} OR is_shared AND ({earliest_if})")
         .withColumn("earliest", F.min(F.struct(*firsts.values())).over(with_lead))
         .select(*fields.names, "earliest.*")
     )

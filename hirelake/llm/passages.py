@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -39,7 +40,7 @@ from hirelake.llm.windows import compact_windows, coverage, similar_ranges, uneq
 from hirelake.session import Stage, staged, staging
 
 # A text is handled in stretches of this many windows, so no group grows with its length.
-STRETCH = 4096
+STRETCH = 2**15
 _BLOCK = 128
 _SHINGLES_AT_ONCE = 2**17
 
@@ -48,12 +49,17 @@ def _integers(*names: str) -> list[tuple[str, pa.DataType]]:
     return [(name, pa.int64() if name.endswith("_id") else pa.int32()) for name in names]
 
 
-_WINDOWS = pa.schema([("key", pa.int64()), *_integers("doc_id", "anchor", "first", "last")])
+# The compact windows of a stretch with one min-hash: ``places`` holds each one's three numbers.
+_WINDOWS = pa.schema(
+    [("key", pa.int64()), *_integers("doc_id", "stretch", "anchor"), ("places", pa.binary())]
+)
+_PLACE_BYTES = 12
 _CANDIDATES = pa.schema(
     [
         *_integers("doc_id", "stretch"),
         ("alignments", pa.list_(pa.struct(_integers("source_id", "shift", "start", "end")))),
         ("unanimous", pa.list_(pa.list_(pa.int32()))),
+        ("needs", pa.list_(pa.struct(_integers("owner_id", "number")))),
     ]
 )
 _SPANS = pa.list_(pa.struct(_integers("start", "end", "source_id")))
@@ -107,21 +113,19 @@ def remove_repeated_passages(
         F.zeroifnull(cut["removed_words"]).alias("removed_words"),
         F.coalesce(cut["passages"], F.array()).alias("passages"),
     )
-    return with_fields(joined.union(unnamed), record, _CUT.names)
+    return with_fields(joined.union(unnamed), record, _CUT.names).drop(spans)
 
 
 def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> DataFrame:
     """``doc_id`` and ``span``, in words. Spans may overlap."""
     hits = later_holders(
-        texts, ["doc_id", "anchor"], lambda batches: _windows(batches, method), _WINDOWS
-    ).selectExpr(
-        "doc_id",
-        f"int(first DIV {STRETCH}) AS stretch",
-        "first_doc_id AS source_id",
-        "first_anchor - anchor AS shift",
-        "first AS start",
-        "last + 1 AS end",
-    )
+        texts,
+        ["doc_id", "anchor"],
+        lambda batches: _windows(batches, method),
+        _WINDOWS,
+        # Others are aligned with its first place only, so its further ones are matched as theirs.
+        earliest_if=f"length(places) > {_PLACE_BYTES}",
+    ).select("doc_id", "stretch", "first_doc_id", "first_anchor", "places")
     candidates = stage(_join_intervals(hits, method))
     verify = row_function(lambda row: _verify(method, **row), _VERIFIED, rows_at_once=64)
     record = verify(F.struct("doc_id", "stretch", "alignments", "unanimous", "blocks"))
@@ -145,10 +149,17 @@ def _windows(batches: Batches, method: CompactWindows) -> Batches:
         for factor in factors:
             hashes = shingles * factor
             places = np.hstack(list(compact_windows(hashes, offsets, method.width)))
-            stretch = offsets.searchsorted(places[0], "right") - 1
-            in_text = (places + (starts - offsets[:-1])[stretch]).astype(np.int32)
-            keys = hashes[places[0]].view(np.int64)
-            yield pa.record_batch([keys, np.array(doc_ids)[stretch], *in_text], _WINDOWS)
+            places = places[:, np.lexsort([places[0], hashes[places[0]]])]
+            keys, stretch = hashes[places[0]], offsets.searchsorted(places[0], "right") - 1
+            places = (places + (starts - offsets[:-1])[stretch]).T.astype(np.int32, order="C")
+            changes = (keys[1:] != keys[:-1]) | (stretch[1:] != stretch[:-1])
+            bounds = np.flatnonzero(np.concatenate([[True], changes, [True]])).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds * _PLACE_BYTES), pa.py_buffer(places)]
+            heads = bounds[:-1]
+            packed = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+            owners, (anchor, first, _) = np.array(doc_ids)[stretch[heads]], places[heads].T
+            columns = [keys[heads].view(np.int64), owners, first // STRETCH, anchor, packed]
+            yield pa.record_batch(columns, _WINDOWS)
 
     waiting, count = [], 0
     for batch in batches:
@@ -171,23 +182,41 @@ def _join_intervals(hits: DataFrame, method: CompactWindows) -> DataFrame:
     """
 
     def join(batch: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-        columns, found = np.column_stack(batch.columns), []
-        for group in each_group(offsets):
-            if group.stop - group.start < method.votes:
+        counts = pc.binary_length(batch["places"]).to_numpy() // _PLACE_BYTES
+        places = np.frombuffer(b"".join(batch["places"].to_numpy(zero_copy_only=False)), np.int32)
+        anchor, first, last = places.reshape(-1, 3).T
+        doc_id, stretch, source_id, theirs = (np.repeat(own, counts) for own in batch.columns[:4])
+        all_intervals, found = np.column_stack([source_id, theirs - anchor, first, last + 1]), []
+        for group in each_group(offsets_of(counts)[offsets]):
+            intervals = all_intervals[group]
+            if len(intervals) < method.votes:
                 continue
-            owner, intervals = columns[group.start, :2].tolist(), columns[group, 2:]
-            origin = intervals[:, 2].min()
+            origin = first[group].min()
             starts, ends = intervals[:, 2:].T - origin
             votes = coverage(starts, ends, ends.max())
             elected = offsets_of(votes >= method.votes)
             if elected[-1]:
-                alignments = _merged(intervals[elected[ends] > elected[starts]].tolist())
-                unanimous = runs_of(votes == method.hashes) + origin
-                found.append((*owner, alignments, unanimous.tolist()))
+                alignments = _merged(sorted(intervals[elected[ends] > elected[starts]].tolist()))
+                unanimous = (runs_of(votes == method.hashes) + origin).tolist()
+                owner = int(doc_id[group.start]), int(stretch[group.start])
+                found.append((*owner, alignments, unanimous, _needs(owner[0], alignments, method)))
         return batch_of(found, _CANDIDATES)
 
-    order = ["source_id", "shift", "start"]
-    return map_groups(hits, ["doc_id", "stretch"], join, _CANDIDATES, order)
+    return map_groups(hits, ["doc_id", "stretch"], join, _CANDIDATES)
+
+
+def _block_numbers(start: int, end: int, method: CompactWindows) -> range:
+    """The blocks under the windows from ``start`` to ``end`` (exclusive)."""
+    return range(max(start, 0) // _BLOCK, (end + method.width - 2) // _BLOCK + 1)
+
+
+def _needs(doc_id: int, alignments: list[tuple], method: CompactWindows) -> list[tuple[int, int]]:
+    sides = (
+        (owner, _block_numbers(start + moved, end + moved, method))
+        for source_id, shift, start, end in alignments
+        for owner, moved in ((doc_id, 0), (source_id, shift))
+    )
+    return sorted({(owner, number) for owner, numbers in sides for number in numbers})
 
 
 def _merged(intervals: list) -> list[tuple]:
@@ -204,31 +233,19 @@ def _merged(intervals: list) -> list[tuple]:
 def _with_blocks(candidates: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
     """Add the ``blocks`` of shingles that the alignments touch on either side."""
 
-    def blocks_under(owner: Column, start: Column, end: Column) -> Column:
-        first, last = (F.floor(F.greatest(at, F.lit(0)) / _BLOCK) for at in (start, end))
-        return F.transform(
-            F.sequence(first, last), lambda at: F.struct(owner.alias("owner"), at.alias("number"))
-        )
-
-    def both_sides(run: Column) -> Column:
-        start, end = run["start"], run["end"] + method.width - 2
-        own = blocks_under(F.col("doc_id"), start, end)
-        return F.concat(own, blocks_under(run["source_id"], start + run["shift"], end + run["shift"]))
-
     def cut_blocks(row: dict) -> list[bytes]:
         # Within one alignment, half a hash tells shingles apart.
         shingles = (shingle_hashes(row["text"], method.shingle_words) >> 32).astype(np.uint32)
         return [shingles[at * _BLOCK : (at + 1) * _BLOCK].tobytes() for at in row["numbers"]]
 
-    touched = F.array_distinct(F.flatten(F.transform("alignments", both_sides)))
-    needs = candidates.select("doc_id", "stretch", F.explode(touched).alias("block"))
-    wanted = needs.groupBy("block.owner").agg(F.collect_set("block.number").alias("numbers"))
+    needs = candidates.select("doc_id", "stretch", F.explode("needs").alias("block"))
+    wanted = needs.groupBy("block.owner_id").agg(F.collect_set("block.number").alias("numbers"))
     content = row_function(cut_blocks, pa.list_(pa.binary()))(F.struct("text", "numbers"))
     blocks = (
-        texts.withColumnRenamed("doc_id", "owner")
-        .join(wanted, "owner")
-        .select("owner", F.inline(F.arrays_zip("numbers", content)).alias("number", "shingles"))
-        .select(F.struct("owner", "number").alias("block"), "shingles")
+        texts.withColumnRenamed("doc_id", "owner_id")
+        .join(wanted, "owner_id")
+        .select("owner_id", F.inline(F.arrays_zip("numbers", content)).alias("number", "shingles"))
+        .select(F.struct("owner_id", "number").alias("block"), "shingles")
     )
     delivered = (
         salted_join(needs, blocks, "block", "doc_id")
@@ -242,11 +259,11 @@ def _verify(
     method: CompactWindows, doc_id: int, stretch: int, alignments: list, unanimous: list, blocks: list
 ) -> tuple[list, list]:
     """A stretch's verified spans, and digests of the unanimous windows that equal no source."""
-    stored = {(block["owner"], block["number"]): block["shingles"] for block in blocks}
+    stored = {(block["owner_id"], block["number"]): block["shingles"] for block in blocks}
     width, origin = method.width, stretch * STRETCH
 
     def shingles_of(owner: int, start: int, end: int) -> np.ndarray:
-        numbers = range(start // _BLOCK, (end + width - 2) // _BLOCK + 1)
+        numbers = _block_numbers(start, end, method)
         joined = np.frombuffer(b"".join(stored[owner, number] for number in numbers), np.uint32)
         return joined[start % _BLOCK :][: end - start + width - 1]
 

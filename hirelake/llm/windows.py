@@ -22,11 +22,17 @@ def compact_windows(
     The trees of all sequences grow together from the top, and stop at ranges too short for a
     window. Hashes compare by their upper half, and the leftmost of equal ones is the parent.
     """
-    ranked = np.append(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), np.uint64(0))
+    # A range's minimum is that of the two spans at its ends and of the aligned spans within it.
+    minima, span = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while 4 * span <= width:
+        minima, span = np.minimum(minima[:-span], minima[span:]), 2 * span
+    aligned = np.append(minima[::span], np.uint64(0))
     ranges = np.column_stack([offsets[:-1], offsets[1:]])
     while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= width]):
         low, high = ranges.T
-        anchor = (np.minimum.reduceat(ranked, ranges.ravel())[::2] & 0xFFFFFFFF).view(np.int64)
+        within = np.minimum.reduceat(aligned, (ranges + (span - 1, 0)).ravel() // span)[::2]
+        least = np.minimum(within, np.minimum(minima[low], minima[high - span]))
+        anchor = (least & 0xFFFFFFFF).view(np.int64)
         yield anchor, np.maximum(low, anchor - width + 1), np.minimum(anchor, high - width)
         ranges = np.column_stack([low, anchor, anchor + 1, high]).reshape(-1, 2)
 
