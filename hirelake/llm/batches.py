@@ -113,7 +113,8 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     changes = np.zeros(batch.num_rows - 1, bool)
     for key in keys:
         earlier, later = batch[key][:-1], batch[key][1:]
-        differ = pc.coalesce(pc.not_equal(earlier, later), pc.xor(earlier.is_null(), later.is_null()))
+        one_is_null = pc.xor(earlier.is_null(), later.is_null())
+        differ = pc.coalesce(pc.not_equal(earlier, later), one_is_null)
         changes |= differ.to_numpy(zero_copy_only=False)
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [batch.num_rows]])
 

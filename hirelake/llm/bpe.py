@@ -114,8 +114,9 @@ class Encoder:
         for texts in by_bytes(batches, BATCH_BYTES):
             chunks, words = self._splitter.split(texts)
             starts = range(0, len(words.distinct) + 1, _WORDS_AT_ONCE)
-            word_ids = [self._encode_words(words.distinct.slice(at, _WORDS_AT_ONCE)) for at in starts]
-            chunk_ids = concatenate_by_list(words.lists, pa.concat_arrays(word_ids))
+            lots = (words.distinct.slice(start, _WORDS_AT_ONCE) for start in starts)
+            word_ids = pa.concat_arrays([*map(self._encode_words, lots)])
+            chunk_ids = concatenate_by_list(words.lists, word_ids)
             for part in slices_of(pc.list_value_length(chunks).to_numpy(), _ITEMS_AT_ONCE):
                 yield concatenate_by_list(chunks[part], chunk_ids)
 
@@ -215,7 +216,8 @@ class Decoder:
             number: bytes(map(BYTE_LETTERS.index, token)) if self._to_bytes else token.encode()
             for token, number in definition["model"]["vocab"].items()
         }
-        spellings |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        for token in definition["added_tokens"]:
+            spellings[token["id"]] = token["content"].encode()
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._is_known = np.append(self._spellings.is_valid(), False)
 

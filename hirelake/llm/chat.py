@@ -102,7 +102,8 @@ def read_turns(formatted: Column | str, template: Template = Template()) -> Colu
     """The ``role`` and ``text`` of each turn, read back from a formatted text."""
 
     def read(turn: Column) -> Column:
-        halves = F.split(F.substr(turn, F.lit(len(template.role_start) + 1)), _literal(template.role_end), 2)
+        unopened = F.substr(turn, F.lit(len(template.role_start) + 1))
+        halves = F.split(unopened, _literal(template.role_end), 2)
         role, text = (template.unescape(halves[at]) for at in (0, 1))
         return F.struct(role.alias("role"), text.alias("text"))
 
@@ -115,7 +116,8 @@ def masked_texts(
     """The unescaped text under each loss span."""
 
     def read(span: Column) -> Column:
-        return template.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        start, end = span["start"], span["end"]
+        return template.unescape(F.substr(formatted, start + 1, end - start))
 
     return F.transform(loss_spans, read)
 
@@ -157,7 +159,8 @@ def _scatter(strings: pa.Array, targets: np.ndarray) -> Iterator[tuple[np.ndarra
     """The bytes of all strings, and where each goes if its string is to begin at its target."""
     strings = strings.cast(pa.large_binary())
     offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset :][: len(strings) + 1]
+    data = np.frombuffer(strings.buffers()[2] or b"", np.uint8)
     for start in range(offsets[0], offsets[-1], _BYTES_AT_ONCE):
         end = min(start + _BYTES_AT_ONCE, offsets[-1])
         moves = np.repeat(targets - offsets[:-1], np.diff(offsets.clip(start, end)))
-        yield moves + np.arange(start, end), np.frombuffer(strings.buffers()[2], np.uint8)[start:end]
+        yield moves + np.arange(start, end), data[start:end]

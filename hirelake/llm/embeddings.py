@@ -73,8 +73,8 @@ def near_duplicate_vectors(rows: DataFrame, method: StableHash = StableHash()) -
     with staging(rows.sparkSession) as stage:
         buckets = stage(later_holders(entries, ["id"]))
         items = stage(_with_cliques(vectors, buckets, method, stage))
-        others = (F.count("*") - 1).alias("n_links")
-        in_cliques = with_group_values(items.selectExpr("id", "label AS parent"), "parent", "id", others)
+        anchored = items.selectExpr("id", "label AS parent")
+        in_cliques = with_group_values(anchored, "parent", "id", F.expr("count(*) - 1 AS n_links"))
         in_tiles = _count_links(exhaustive_tiles(buckets, items, stage), method)
         counted = stage(in_tiles.unionByName(in_cliques))
         components = connected_components(counted.where("id != parent").drop("n_links"), stage)
@@ -131,10 +131,12 @@ def _bucket_keys(batches: Iterator[pa.Array], method: StableHash) -> Iterator[pa
                 if length not in directions:
                     directions = {length: np.random.RandomState(1).randn(length, len(shifts))}
                 units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-                cells = np.floor(units / method.width @ directions[length] + shifts).astype(np.int64)
+                projected = units / method.width @ directions[length]
+                cells = np.floor(projected + shifts).astype(np.int64)
                 keys[rows] = (cells * factors).reshape(-1, *shape).sum(axis=2) + tables * length
                 has_keys[rows] = True
-            yield pa.ListArray.from_arrays(offsets_of(has_keys * len(tables)), keys[has_keys].ravel())
+            offsets = offsets_of(has_keys * len(tables))
+            yield pa.ListArray.from_arrays(offsets, keys[has_keys].ravel())
 
 
 def _with_cliques(

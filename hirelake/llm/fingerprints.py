@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.expressions import let
+from hirelake.functions.expressions import computed_once
 from hirelake.llm.batches import unused_name
 from hirelake.llm.groups import quoted
 
@@ -36,11 +37,13 @@ def weighted_signatures(
     digest, words, total, term, weight = names
     own = [*map(quoted, keys)]
     text = F.coalesce("text", F.lit(""))
-    hashes = F.transform(F.array_remove(F.split(F.lower(text), r"\s+"), ""), lambda w: F.xxhash64(w))
-    terms = docs.select(*own, F.xxhash64(text).alias(digest), hashes.alias(words)).select(
-        *own, digest, F.size(words).alias(total), F.explode(F.array(F.sort_array(words))).alias(words)
+    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), _hashed)
+    in_order = computed_once(F.sort_array(words)).alias(words)
+    terms = (
+        docs.select(*own, F.xxhash64(text).alias(digest), hashes.alias(words))
+        .select(*own, digest, F.size(words).alias(total), in_order)
+        .select(*own, digest, total, F.inline_outer(_counted(F.col(words))).alias(term, weight))
     )
-    terms = terms.select(*own, digest, total, F.inline_outer(_counted(F.col(words))).alias(term, weight))
     bids = (_bid(F.col(term), F.col(weight), F.col(total), sample) for sample in range(samples))
     # A bid depends on nothing but the term and its t, so it can stand for them.
     signature = F.array(*(F.hash(F.min(bid)) for bid in bids)).alias("signature")
@@ -59,6 +62,10 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.array_size(agreed) / F.array_size(one)
 
 
+def _hashed(word: Column) -> Column:
+    return F.xxhash64(word)
+
+
 def _counted(items: Column) -> Column:
     """The distinct items of a sorted array, each with the length of its run."""
     positions = F.sequence(F.lit(0), F.size(items))
@@ -66,7 +73,7 @@ def _counted(items: Column) -> Column:
 
     def runs(edges: Column) -> Column:
         starts = F.slice(edges, 1, F.greatest(F.size(edges) - 1, F.lit(0)))
-        return F.transform(starts, lambda start, run: F.struct(items[start], edges[run + 1] - start))
+        return F.transform(starts, lambda at, run: F.struct(items[at], edges[run + 1] - at))
 
     return let(edges, runs)
 

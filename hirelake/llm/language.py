@@ -91,7 +91,8 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float =
 
 
 def _spelled(gram: int) -> str:
-    return "".join(chr(gram >> shift & 2**_BITS - 1) for shift in (2 * _BITS, _BITS, 0)).lstrip("\0")
+    points = (gram >> shift & 2**_BITS - 1 for shift in (2 * _BITS, _BITS, 0))
+    return "".join(chr(point) for point in points if point)
 
 
 def _packed(gram: str) -> int:

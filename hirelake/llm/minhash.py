@@ -128,9 +128,11 @@ def _components(signed: DataFrame, docs: DataFrame, method: MinMaxHash, stage: S
     suspects = with_first_members(buckets).select("id").distinct()
     items = stage(texts.join(suspects, "id", "left_semi"))
 
-    first_links = _confirmed(overlapping_tiles(buckets, items.withColumn("label", F.col("id"))), method)
+    alone = items.withColumn("label", F.col("id"))
+    first_links = _confirmed(overlapping_tiles(buckets, alone), method)
     components = connected_components(copies.union(first_links), stage)
-    labelled = items.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
+    label = F.coalesce("component", "id")
+    labelled = items.join(components, "id", "left").withColumn("label", label)
     further_links = stage(_confirmed(exhaustive_tiles(buckets, labelled, stage), method))
     if further_links.isEmpty():
         return components
@@ -148,7 +150,8 @@ def _confirmed(tiles: DataFrame, method: MinMaxHash) -> DataFrame:
                 continue
             sets = [shingle_set(text.as_py(), method.shingle_words) for text in batch["text"][tile]]
             sizes, common = np.array([len(shingles) for shingles in sets]), intersections(sets)
-            left, right = np.nonzero(100 * common >= method.percent * (sizes + sizes[:, None] - common))
+            union = sizes + sizes[:, None] - common
+            left, right = np.nonzero(100 * common >= method.percent * union)
             parents = labels[smallest_reachable(len(labels), label_of[left], label_of[right])]
             links += [(a, b) for a, b in zip(labels.tolist(), parents.tolist()) if a != b]
         return batch_of(links, LINKS)

@@ -69,7 +69,7 @@ def mix_sources(
         rated = salted_join(keyed.drop(*added), rates, key, identity)
     chance = F.shiftrightunsigned(identity, 11) / 2.0**53
     drawn = rated.withColumn(draw, poisson_quantile(F.col("rate"), chance))
-    copies = _replicated(drawn, F.col(draw), identity, in_two_steps=steepest * scale > _COPIES_AT_ONCE)
+    copies = _replicated(drawn, F.col(draw), identity, steepest * scale > _COPIES_AT_ONCE)
     copies = copies.withColumn("shuffle_key", F.xxhash64(identity, "copy"))
     return _in_key_order(copies.select(*map(quoted, docs.drop(*added).columns), *added))
 

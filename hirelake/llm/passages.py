@@ -63,9 +63,8 @@ _CANDIDATES = pa.schema(
     ]
 )
 _SPANS = pa.list_(pa.struct(_integers("start", "end", "source_id")))
-_VERIFIED = pa.struct(
-    [("spans", _SPANS), ("unmatched", pa.list_(pa.struct([("key", pa.binary()), *_integers("start")])))]
-)
+_DIGESTS = pa.list_(pa.struct([("key", pa.binary()), *_integers("start")]))
+_VERIFIED = pa.struct([("spans", _SPANS), ("unmatched", _DIGESTS)])
 _CUT = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("passages", _SPANS)])
 
 
@@ -132,10 +131,10 @@ def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> D
     verified = _with_blocks(candidates, texts, method).select("doc_id", record.alias("found"))
     verified = stage(verified.select("doc_id", "found.*"))
     exact = later_holders(verified.select("doc_id", F.inline("unmatched")), ["doc_id", "start"])
-    whole_window = f"struct(start, start + {method.passage_words} AS end, first_doc_id AS source_id)"
+    window = f"struct(start, start + {method.passage_words} AS end, first_doc_id AS source_id)"
     return (
         verified.select("doc_id", F.explode("spans").alias("span"))
-        .union(exact.selectExpr("doc_id", whole_window))
+        .union(exact.selectExpr("doc_id", window))
         .where("span.source_id != doc_id")
     )
 
@@ -166,8 +165,9 @@ def _windows(batches: Batches, method: CompactWindows) -> Batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             shingles = shingle_hashes(text.as_py(), method.shingle_words)
             for start in range(0, len(shingles) - method.width + 1, STRETCH):
-                waiting.append((doc_id, start, shingles[start : start + STRETCH + method.width - 1]))
-                count += len(waiting[-1][2])
+                stretch = shingles[start : start + STRETCH + method.width - 1]
+                waiting.append((doc_id, start, stretch))
+                count += len(stretch)
                 if count >= _SHINGLES_AT_ONCE:
                     yield from windows_of(waiting)
                     waiting, count = [], 0
@@ -256,7 +256,12 @@ def _with_blocks(candidates: DataFrame, texts: DataFrame, method: CompactWindows
 
 
 def _verify(
-    method: CompactWindows, doc_id: int, stretch: int, alignments: list, unanimous: list, blocks: list
+    method: CompactWindows,
+    doc_id: int,
+    stretch: int,
+    alignments: list[dict],
+    unanimous: list[list[int]],
+    blocks: list[dict],
 ) -> tuple[list, list]:
     """A stretch's verified spans, and digests of the unanimous windows that equal no source."""
     stored = {(block["owner_id"], block["number"]): block["shingles"] for block in blocks}
@@ -288,7 +293,8 @@ def _verify(
     unmatched = []
     for start, end in (runs_of(is_unmatched) + origin).tolist():
         own = shingles_of(doc_id, start, end).data
-        unmatched += [(xxh3_128_digest(own[at : at + width]), start + at) for at in range(end - start)]
+        digests = (xxh3_128_digest(own[at : at + width]) for at in range(end - start))
+        unmatched += zip(digests, range(start, end))
     return spans, unmatched
 
 

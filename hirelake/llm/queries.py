@@ -39,8 +39,8 @@ def token_counts(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned without the quarter that is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out.eqNullSafe(True))
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out)
     profiles = learn_profiles(docs.where("NOT held_out"))
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -59,8 +59,8 @@ def train_url_model(examples: DataFrame, max_per_class: int = 50_000) -> UrlMode
     """
     examples = examples.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     allowed, blocked = (
-        examples.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(max_per_class)
-        for label in (False, True)
+        examples.where(kind).orderBy(F.xxhash64("url"), "url").limit(max_per_class)
+        for kind in ("NOT blocked", "blocked")
     )
     with staging(examples.sparkSession) as stage:
         sample = stage(allowed.union(blocked))
@@ -78,7 +78,7 @@ def train_url_model(examples: DataFrame, max_per_class: int = 50_000) -> UrlMode
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score`` of each ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score`` by ``url``.
 
     The longest fitting rule decides, and of equally long ones a block. Where none fits, ``rule``
     is null and a score above ``threshold`` blocks. A null url, or one without ``://``, has an empty
@@ -131,4 +131,5 @@ def _with_score(rows: DataFrame, model: UrlModel) -> DataFrame:
     regression = model.regression.copy().setFeaturesCol(features).setProbabilityCol(chances)
     regression.setPredictionCol("").setRawPredictionCol("")
     scored = regression.transform(_with_features(rows, features))
-    return scored.withColumn("block_score", vector_to_array(F.col(chances))[1]).drop(features, chances)
+    score = vector_to_array(F.col(chances))[1]
+    return scored.withColumn("block_score", score).drop(features, chances)

@@ -92,7 +92,7 @@ def read_definition(path: str) -> dict:
     model = definition["model"]
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
         raise ValueError(f"{path} is not a byte-level BPE vocabulary")
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
     for token in definition["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     if any(options):
@@ -135,7 +135,9 @@ class WordSplitter:
     def _words(self, chunk: str) -> list[bytes]:
         if self._drops_space and _PLAIN.fullmatch(chunk) and not self._added.search(chunk):
             chunk = chunk.lower()
-            return [word.encode() for word in ([chunk] if chunk.isalpha() else self._find_words(chunk))]
+            if chunk.isalpha():
+                return [chunk.encode()]
+            return [word.encode() for word in self._find_words(chunk)]
         words = []
         for position, part in enumerate(self._added.split(chunk)):
             if position % 2:
