@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.hierarchy import climb
 from hirelake.operators.latest import latest
-from hirelake.operators.sizing import broadcast_if_small
+from hirelake.operators.skew import lookup_join
 
 
 def _company_key() -> Column:
@@ -20,9 +20,9 @@ def directory(companies: DataFrame) -> DataFrame:
 
 def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``industry`` of each row's ``company``, null if it isn't known."""
-    industries = broadcast_if_small(directory(companies).drop("company_id"))
+    industries = directory(companies).drop("company_id")
     keyed = rows.select("*", _company_key())
-    return keyed.join(industries, "company_key", "left").drop("company_key")
+    return lookup_join(keyed, industries, ["company_key"], rows.columns, "left").drop("company_key")
 
 
 def industry_shares(core: DataFrame, companies: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.skew import salted_join
 from hirelake.session import staged
 
 
@@ -51,9 +52,10 @@ def _double_reach(
     if inherit:
         values[inherit] = f"coalesce(own.{inherit}, above.{inherit})"
     climbing = state.where("next IS NOT NULL")
+    own = climbing.selectExpr("next", "struct(*) AS own")
+    above = state.selectExpr("node AS next", "struct(*) AS above")
     advanced = (
-        climbing.alias("own")
-        .join(state.alias("above"), F.expr("own.next = above.node"), "left")
+        salted_join(own, above, ["next"], ["own.node"], "left")
         .selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
         .unionByName(state.where("next IS NULL"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.skew import salt_of
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the one row that is greatest in the ``order`` columns.
@@ -24,7 +26,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def fill_as_of(daily: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the other columns of its key's last ``history`` row on or before its day.
 
-    Both sides must have at most one row per key and day, so the calendar bounds each window.
+    Both sides must have few rows per key and day, ``history`` one, so that each window is bounded.
     """
     values = [name for name in history.columns if name not in (*keys, day)]
     events = history.select(*keys, day, F.struct(*values).alias("known"))
@@ -42,6 +44,8 @@ def fill_as_of(daily: DataFrame, history: DataFrame, keys: Sequence[str], day: s
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Like ``fill_as_of``, for any number of ``rows`` per key and day."""
-    answers = fill_as_of(rows.select(*keys, day).distinct(), history, keys, day)
-    return rows.join(answers, [*keys, day], "left")
+    """Like ``fill_as_of``, for any number of ``rows`` per key and day, which are split by salt."""
+    salted = rows.withColumn("salt", salt_of(*rows.columns))
+    answers = fill_as_of(salted.select(*keys, day, "salt").distinct(), history, keys, day)
+    question = [*keys, day, "salt"]
+    return salted.join(answers.repartition(*question), question, "left").drop("salt")

@@ -1,17 +1,21 @@
 """Finding the keywords of a hand-kept dictionary in texts."""
 
 import re
+import zlib
 from collections import defaultdict
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from itertools import groupby
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.expressions import constant, constant_map
-from hirelake.functions.text import WORD_CHARACTER, words
+from hirelake.functions.expressions import constant
+from hirelake.functions.text import WORD_CHARACTER
 from hirelake.operators.sizing import broadcast_if_small
 
+MAX_ENTRIES = 200_000
 MATCHES_TYPE = "array<struct<priority: int, entry_id: bigint, label: string, keyword: string>>"
 _WORD_START = f"(?<!{WORD_CHARACTER})"
 _WORD_END = f"(?!{WORD_CHARACTER})"
@@ -24,13 +28,13 @@ class Lexicon:
     '+' or '#' next to it. Of several entries, the one with the lowest priority and then the
     lowest id is the best.
 
-    Up to ``inline_entries`` entries are compiled into one pattern, which reads each text once
-    and shuffles nothing. A larger dictionary stays a table and is joined to the texts' words.
+    The keywords of a kind are compiled into one pattern in the shape of a trie, which reads each
+    text once, shuffles nothing, and costs about the same however many keywords there are. A
+    dictionary of more than ``MAX_ENTRIES`` is refused.
     """
 
-    def __init__(self, entries: DataFrame, inline_entries: int = 2000):
+    def __init__(self, entries: DataFrame):
         self.entries = entries.where("keyword != ''").withColumn("keyword", F.lower("keyword"))
-        self._inline_entries = inline_entries
 
     def of_kind(self, kind: str) -> DataFrame:
         """The entries of one kind, with keywords in lower case."""
@@ -43,35 +47,42 @@ class Lexicon:
 
     def with_matches(self, rows: DataFrame, name: str, kind: str, text: Column | str) -> DataFrame:
         """Add the array of entries whose keyword occurs in ``text``, best first; never null."""
+        own = self._by_keyword[kind]
+        if not own:
+            return rows.withColumn(name, F.expr(f"CAST(array() AS {MATCHES_TYPE})"))
+        implied = {
+            keyword: [entry for part in _leading_phrases(keyword) for entry in own.get(part, ())]
+            for keyword in own
+        }
         folded = F.lower(F.coalesce(text, F.lit("")))
-        if self._inlined is None:
-            return _join_matches(rows, name, folded, self.of_kind(kind))
-        entries = [entry for entry in self._inlined if entry.kind == kind]
-        return rows.withColumn(name, _inline_matches(folded, entries))
+        found = F.regexp_extract_all(folded, F.lit(_longest_keyword_pattern(list(own))), 1)
+        matches = F.transform(F.array_distinct(found), _lookup(implied, MATCHES_TYPE))
+        return rows.withColumn(name, F.sort_array(F.array_distinct(F.flatten(matches))))
 
     def with_labels(self, rows: DataFrame, name: str, kind: str, texts: Column) -> DataFrame:
         """Add for an array of lower-case texts the best label of each that is a whole keyword."""
-        if self._inlined is None:
-            rows = self.with_matches(rows, name, kind, F.array_join(texts, "\n"))
-        else:
-            entries = [entry.asDict() for entry in self._inlined if entry.kind == kind]
-            rows = rows.withColumn(name, F.sort_array(constant(entries, MATCHES_TYPE)))
-        candidates = F.col(name)
-
-        def best_label(text: Column) -> Column:
-            place = F.array_position(candidates["keyword"], text).cast("int")
-            return F.get(candidates["label"], place - 1)
-
-        return rows.withColumn(name, F.transform(texts, best_label))
+        best = {keyword: own[0]["label"] for keyword, own in self._by_keyword[kind].items()}
+        return rows.withColumn(name, F.transform(texts, _lookup(best, "string")))
 
     @cached_property
-    def _inlined(self) -> list[Row] | None:
-        entries = self.entries.take(self._inline_entries + 1)
-        return entries if len(entries) <= self._inline_entries else None
-
-
-def _no_matches() -> Column:
-    return F.expr(f"CAST(array() AS {MATCHES_TYPE})")
+    def _by_keyword(self) -> Mapping[str, dict[str, list[dict]]]:
+        """The entries by kind and keyword, best first."""
+        entries = self.entries.take(MAX_ENTRIES + 1)
+        if len(entries) > MAX_ENTRIES:
+            raise ValueError(f"the lexicon has more than {MAX_ENTRIES} entries")
+        kinds = defaultdict(dict)
+        for entry in sorted(entries, key=lambda entry: (entry.priority, entry.entry_id)):
+            kinds[entry.kind].setdefault(entry.keyword, []).append(entry.asDict())
+        return kinds
+
+
+def _lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A hash table as a literal. Spark searches a map from the front, so each is kept short."""
+    buckets = [{} for _ in range(len(values) // 4 + 1)]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = constant(buckets, f"array<map<string, {value_type}>>")
+    return lambda key: F.try_element_at(table[(F.crc32(key) % len(buckets)).cast("int")], key)
 
 
 def _leading_phrases(keyword: str) -> list[str]:
@@ -85,49 +96,14 @@ def _leading_phrases(keyword: str) -> list[str]:
 
 def _longest_keyword_pattern(keywords: list[str]) -> str:
     """Captures the longest keyword at each word start, consuming nothing so that overlaps count."""
-    branches = {
-        re.escape(initial): "|".join(re.escape(keyword[1:]) for keyword in group)
-        for initial, group in groupby(sorted(keywords, reverse=True), key=lambda word: word[0])
-    }
-    choice = "|".join(f"{initial}(?:{tails})" for initial, tails in branches.items())
-    return f"(?=[{''.join(branches)}]){_WORD_START}(?=({choice}){_WORD_END})"
-
-
-def _inline_matches(text: Column, entries: list[Row]) -> Column:
-    if not entries:
-        return _no_matches()
-    own = defaultdict(list)
-    for entry in entries:
-        own[entry.keyword].append(entry.asDict())
-    implied = {
-        keyword: [entry for phrase in _leading_phrases(keyword) for entry in own.get(phrase, ())]
-        for keyword in own
-    }
-    entries_of = constant_map(implied, MATCHES_TYPE)
-    found = F.regexp_extract_all(text, F.lit(_longest_keyword_pattern(list(own))), 1)
-    matches = F.transform(F.array_distinct(found), lambda keyword: entries_of[keyword])
-    return F.sort_array(F.array_distinct(F.flatten(matches)))
-
-
-def _join_matches(rows: DataFrame, name: str, text: Column, entries: DataFrame) -> DataFrame:
-    """Join each distinct text to the entries that start with one of its words, then verify."""
-    literal = F.regexp_replace("keyword", r"\p{Punct}", r"\\$0")
-    probes = entries.select(
-        F.coalesce(F.get(words("keyword"), 0), F.lit("")).alias("word"),
-        F.concat(F.lit(_WORD_START), literal, F.lit(_WORD_END)).alias("pattern"),
-        F.struct("priority", "entry_id", "label", "keyword").alias("entry"),
-    )
-    matches = (
-        rows.select(text.alias("text"))
-        .distinct()
-        .withColumn("word", F.explode(F.array_union(words("text"), F.array(F.lit("")))))
-        .join(broadcast_if_small(probes), "word")
-        .where("regexp_like(text, pattern)")
-        .groupBy(F.sha2("text", 256).alias("text_digest"))
-        .agg(F.sort_array(F.collect_list("entry")).alias(name))
-    )
-    return (
-        rows.withColumn("text_digest", F.sha2(text, 256))
-        .join(broadcast_if_small(matches), "text_digest", "left")
-        .select(*rows.columns, F.coalesce(name, _no_matches()).alias(name))
-    )
+    initials = "".join(map(re.escape, sorted({keyword[0] for keyword in keywords})))
+    return f"(?=[{initials}]){_WORD_START}(?=({_trie(sorted(keywords, reverse=True))}){_WORD_END})"
+
+
+def _trie(words: list[str]) -> str:
+    """A pattern for any of the words, which stand in falling order so that longer ones win."""
+    if len(words) == 1:
+        return re.escape(words[0])
+    stem = commonprefix(words)
+    tails = groupby((word[len(stem) :] for word in words), key=lambda tail: tail[:1])
+    return f"{re.escape(stem)}(?:{'|'.join(_trie(list(group)) for _, group in tails)})"

@@ -14,19 +14,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The lookup side of a join, marked for broadcast only if it is known to be small.
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows computed into the shared folder, and whether they are few enough to broadcast.
 
-    Rows that come from small files pass at once. Others are computed into the shared folder
-    and measured. If they are too large, the join shuffles both sides afresh, which is the shape
-    in which adaptive execution splits hot keys over several tasks.
+    The estimate can't tell: it comes from compressed files, which may hold a hundred times more.
     """
-    if estimated_bytes(rows) > BROADCAST_BYTES:
-        rows = checkpointed(rows)
-        size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        if size > BROADCAST_BYTES:
-            return rows
-    return F.broadcast(rows)
+    rows = checkpointed(rows)
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return rows, size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The lookup side of a join, marked for broadcast if it measures small, else for a shuffle."""
+    rows, is_small = measured(rows)
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from hirelake.operators.itemsets import frequent_sets, merged_baskets, pair_coun
 from hirelake.operators.latest import join_as_of, latest
 from hirelake.operators.lexicon import Lexicon
 from hirelake.operators.running import with_earlier_max, with_earlier_sum
+from hirelake.operators.skew import lookup_join
 from hirelake.sources.inputs import read_input
 from hirelake.texts.descriptions import sections
 from tests.support import assert_same_rows, defined_rows, final_plan, frame, input_rows, settings
@@ -96,9 +97,10 @@ def test_pairs_and_frequent_sets(spark):
     )
 
 
-@pytest.mark.parametrize("inline_entries", [0, 2000], ids=["joined", "inlined"])
-def test_large_and_small_lexicons_find_the_same(spark, odd_dir, inline_entries):
-    lexicon = Lexicon(read_input(spark, odd_dir, "lexicon"), inline_entries)
+@pytest.mark.parametrize("fillers", [0, 5000], ids=["small", "large"])
+def test_large_and_small_lexicons_find_the_same(spark, odd_dir, fillers):
+    unused = spark.range(fillers).selectExpr("id + 1000", "'stack'", "md5(string(id))", "'x'", "1")
+    lexicon = Lexicon(read_input(spark, odd_dir, "lexicon").union(unused))
     details = read_input(spark, odd_dir, "detail_texts")
     entries = [row for row in input_rows(odd_dir, "lexicon") if row["kind"] == "stack"]
     entries.sort(key=lambda entry: (entry["priority"], entry["entry_id"]))
@@ -107,7 +109,9 @@ def test_large_and_small_lexicons_find_the_same(spark, odd_dir, inline_entries):
         pattern = rf"(?<![^\W_]|[+#]){re.escape(keyword.lower())}(?![^\W_]|[+#])"
         return keyword and re.search(pattern, (text or "").lower())
 
-    for row in lexicon.with_matches(details, "found", "stack", "description").collect():
+    matched = lexicon.with_matches(details, "found", "stack", "description")
+    assert "Exchange" not in final_plan(matched)
+    for row in matched.collect():
         assert [match.entry_id for match in row.found] == [
             entry["entry_id"] for entry in entries if occurs(entry["keyword"], row.description)
         ]
@@ -124,6 +128,27 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch, keys,
         assert joined.count() == keys
 
 
+def test_a_large_side_in_a_small_file_is_not_broadcast(spark, tmp_path):
+    links = spark.range(30_000).selectExpr("repeat('https://jobs.example/', 50) || id AS link")
+    links.write.parquet(str(tmp_path / "links"), compression="zstd")
+    links = spark.read.parquet(str(tmp_path / "links"))
+    assert sizing.estimated_bytes(links) < 2**20
+    joined = links.limit(1).join(sizing.broadcast_if_small(links), "link", "left_semi")
+    assert "Broadcast" not in final_plan(joined)
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["salted", "broadcast"])
+def test_a_lookup_keeps_every_row_and_spreads_its_hot_key(spark, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    rows = spark.range(8000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    lookup = spark.range(4).selectExpr("id AS key", "id + 1 AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, lookup, ["key"], ["id"], "left")
+        found = joined.select("value", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.value for row in found) == {1: 4000, 2: 1, 4: 1, None: 3998}
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_too_many_distinct_values_are_refused_and_not_cut(spark):
     assert sizing.distinct_values(spark.range(3), "id", at_most=3) == [0, 1, 2]
     with pytest.raises(ValueError, match="more than 2"):
