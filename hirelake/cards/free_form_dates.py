@@ -1,72 +1,74 @@
 """Posting dates in many languages and loose wording.
 
 Each distinct text is joined word by word with a vocabulary, which turns it into symbols that no
-longer depend on the language: 'Posted on 5th of October' and '5 octobre' are both '5 m10'.
-
-    m10   a month, here October        s60   a unit of so many seconds
-    w0    a weekday, from Monday       n12   a unit of so many months
-    +     what follows lies ahead      5     a number
+longer depend on the language. As a calendar date, 'Posted on 5th of October' and '5 octobre' are
+both '5 m10'. As a relative one, 'twenty-one days ago' is 'v20 v1 s86400 -' (see ``date_words``),
+'w0' is a Monday, and '?' is a word that isn't known.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import SPACE
-from hirelake.operators.sizing import broadcast_if_small
+from hirelake.cards.date_words import PHRASES, relative_words
+from hirelake.functions.expressions import constant_map
+from hirelake.functions.text import squeeze
+from hirelake.operators.skew import lookup_join
 
 # Month and weekday names come from the JVM's locale data. If two languages disagree about a word,
-# the earlier one wins.
-LANGUAGES = "ru en uk be kk de fr es it pt nl pl cs sv fi hu ro tr bg el id ka hy uz he ar".split()
-
-# Words for spans of time, for recent days and for small numbers, by the symbols they stand for.
-RELATIVE_WORDS = {
-    "s1": "секунду секунды секунд second seconds",
-    "s60": "минуту минуты минут мин minute minutes min хвилин minuten minutos minuti minut",
-    "s3600": "час часа часов ч hour hours h годину години годин stunde stunden heure heures horas",
-    "s86400": "день дня дней дн сутки суток day days дні днів tag tagen jour jours día días dias"
-    " giorno giorni dni gün 天前 日前",
-    "s604800": "неделю неделе недели недель нед week weeks тиждень тижні woche wochen semaine"
-    " semaines semana semanas settimana settimane tydzień hafta 周前",
-    "n1": "месяц месяце месяца месяцев мес month months місяць місяці monat monaten mois mes meses"
-    " mese mesi miesiąc",
-    "n12": "год года лет year years рік jahr jahren ans año años anno anni",
-    "0 s86400": "сегодня сейчас только today now сьогодні heute aujourd hoy oggi hoje dzisiaj"
-    " bugün 今天 今日",
-    "1 s86400": "вчера yesterday вчора gestern hier ayer ieri ontem wczoraj dün 昨天 昨日",
-    "2 s86400": "позавчера позавчора vorgestern anteayer anteontem przedwczoraj 前天",
-    "+": "через in dans",
-    "1": "один одну one",
-    "2": "два две пару two couple",
-    "3": "три three",
-    "4": "четыре four",
-    "5": "пять five",
-    "6": "шесть six",
-    "7": "семь seven",
-    "8": "восемь eight",
-    "9": "девять nine",
-    "10": "десять ten",
-}
+# the earlier one wins. Relative dates and number words are complete for the first five.
+LANGUAGES = "ru en de fr es uk be kk it pt nl pl cs sv fi hu ro tr bg el id ka hy uz he ar".split()
 
 _CLOCK_TIME = r"\d{1,2}:\d\d(?::\d\d(?:[.,]\d+)?)?(?: ?[+-]\d\d:?\d\d)?"
-# After a unit, 'ago' is English. Elsewhere it is short for August in the Romance languages.
-_ENGLISH_AGO = rf"(?<=[a-z]{{3}}){SPACE}+ago\b"
 _DAY, _YEAR = r"(?<day>\d\d?)", r"(?<year>[12]\d{3})"
 _MONTH, _MONTH_NAME = r"(?<month>0?[1-9]|1[0-2])", r"m(?<month>\d+)"
+_NO_YEAR = r"(?<year>)(?! \d{3})"
 # The first form that fits decides, so numeric dates put the day first wherever they can.
 _CALENDAR_FORMS = (
     f"{_DAY} {_MONTH_NAME} {_YEAR}",
-    f"{_MONTH_NAME} (?:{_DAY} )?{_YEAR}",
+    rf"(?<!\d ){_MONTH_NAME} (?:{_DAY} )?{_YEAR}",
     f"{_YEAR} m?{_MONTH} {_DAY}",
     rf"{_DAY} m?{_MONTH} (?<year>(?:[12]\d)?\d\d)",
-    f"{_MONTH} {_DAY} {_YEAR}",
-    f"{_DAY} {_MONTH_NAME}(?<year>)",
-    f"{_MONTH_NAME} {_DAY}(?<year>)",
+    f"{_DAY} {_MONTH_NAME}{_NO_YEAR}",
+    f"{_MONTH_NAME} {_DAY}{_NO_YEAR}",
 )
-_SPANS = r"^(?:\+ )?(?:(?:\d{1,3} )?[sn]\d+ ?){1,6}\+?$"
+# The month comes first only between slashes; '12.13.2024' is no date.
+_AMERICAN_FORM = f"{_MONTH} {_DAY} {_YEAR}"
+
+# Each symbol ends with a space here. An unknown word may be a number, so none may stand right
+# before a unit or a number word; and without a mark, '8 hours a day' would be a date.
+_SPANS = r"(?:(?:\d+ (?:\d{3} )*|(?:[vx]\d+ )*)[sn]\d+ )++"
+_UNKNOWN = r"(?:\? )*+"
+_RELATIVE = rf"^(?:{_UNKNOWN}[-+] {_SPANS}|(?:{_UNKNOWN}(?=\d))?{_SPANS}(?:[-+] )+){_UNKNOWN}$"
+_SUM_OF_SPANS = r"""
+    aggregate(
+        transform(
+            regexp_extract_all(regexp_replace(relative, '\\b(\\d+) (?=\\d)', '$1'), '\\w+', 0),
+            symbol -> struct(left(symbol, 1) AS kind, double(ltrim('vxsn', symbol)) AS value)
+        ),
+        struct(0D AS months, 0D AS seconds, 0D AS thousands, double(NULL) AS count),
+        (sum, next) -> CASE
+            WHEN next.kind = 'n' THEN struct(
+                sum.months + coalesce(sum.thousands + sum.count, 1) * next.value AS months,
+                sum.seconds, 0D AS thousands, NULL AS count)
+            WHEN next.kind = 's' THEN struct(
+                sum.months,
+                sum.seconds + coalesce(sum.thousands + sum.count, 1) * next.value AS seconds,
+                0D AS thousands, NULL AS count)
+            WHEN next.kind = 'x' AND next.value > 100 THEN struct(
+                sum.months, sum.seconds,
+                sum.thousands + greatest(sum.count, 1) * next.value AS thousands, 0D AS count)
+            ELSE struct(
+                sum.months, sum.seconds, sum.thousands,
+                IF(next.kind = 'x', greatest(sum.count, 1) * 100,
+                   zeroifnull(sum.count) + next.value) AS count) END
+    )"""
+_YEAR_SECONDS = 366 * 86400
 
 
 def vocabulary(spark: SparkSession) -> DataFrame:
-    """The ``symbol`` of each known ``word``."""
+    """Each known ``word``, with its symbol in a ``calendar`` date and in a ``relative`` one."""
 
     def spelt(language: str, pattern: str) -> str:
         return f"to_csv(struct(day), map('locale', '{language}', 'dateFormat', '{pattern}'))"
@@ -77,85 +79,113 @@ def vocabulary(spark: SparkSession) -> DataFrame:
 
     # The first days of a year's months include every weekday.
     days = spark.range(1, 13, numPartitions=1).selectExpr("make_date(2001, int(id), 1) AS day")
-    relative = ", ".join(f"-1, '{words}', '{symbol}'" for symbol, words in RELATIVE_WORDS.items())
+    relative = F.explode(constant_map(relative_words(), "string"))
+    best = "min_by(symbol, struct(rank, symbol)) FILTER"
     return (
         names("MMMM LLLL MMM", "'m' || month(day) AS symbol")
         .union(names("EEEE", "'w' || weekday(day)"))
-        .union(spark.sql(f"SELECT stack({len(RELATIVE_WORDS)}, {relative})"))
+        .union(spark.range(1, numPartitions=1).select(F.lit(-1), relative))
         .selectExpr("*", r"explode(regexp_extract_all(lower(words), '\\p{L}+', 0)) AS written")
         # Russian and English months are also known by their first three letters.
         .selectExpr(
             "*", "explode(array(written, left(written, IF(symbol LIKE 'm%' AND rank < 2, 3, 99))))"
         )
         .groupBy(F.col("col").alias("word"))
-        .agg(F.expr("min_by(symbol, struct(rank, symbol)) AS symbol"))
+        .agg(
+            F.expr(f"{best} (WHERE symbol LIKE 'm%') AS calendar"),
+            F.expr(f"{best} (WHERE symbol NOT LIKE 'm%') AS relative"),
+        )
     )
 
 
 def _symbols(texts: DataFrame) -> DataFrame:
-    """The ``symbols`` of each ``date_text`` that has any; times and unknown words are skipped."""
-    plain = F.regexp_replace(F.lower("date_text"), f"{_CLOCK_TIME}|{_ENGLISH_AGO}", " ")
+    """Each ``date_text`` as ``calendar`` and as ``relative`` symbols; times of day are skipped."""
+    plain = reduce(
+        lambda text, phrase: F.regexp_replace(text, *phrase),
+        {_CLOCK_TIME: " ", **PHRASES}.items(),
+        F.lower(squeeze("date_text")),
+    )
     words = F.posexplode(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+"), 0))
+    digits = "regexp_substr(word, '[0-9]+')"
+    symbols = f"""
+        struct(
+            place,
+            coalesce(calendar, {digits}) AS calendar,
+            nullif(coalesce(relative, {digits}, '?'), '') AS relative
+        )"""
     return (
         texts.select("date_text", words.alias("place", "word"))
-        .join(broadcast_if_small(vocabulary(texts.sparkSession)), "word", "left")
-        .withColumn("symbol", F.expr("coalesce(symbol, regexp_substr(word, '[0-9]+'))"))
-        .where("symbol IS NOT NULL")
+        # The vocabulary is a fixed list of some 1,300 words.
+        .join(F.broadcast(vocabulary(texts.sparkSession)), "word", "left")
         .groupBy("date_text")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(place, symbol))).symbol, ' ')"))
-        .toDF("date_text", "symbols")
+        .agg(F.expr(f"sort_array(collect_list({symbols})) AS symbols"))
+        .selectExpr(
+            "date_text",
+            "array_join(symbols.calendar, ' ') AS calendar",
+            "array_join(symbols.relative, ' ') || ' ' AS relative",
+        )
     )
 
 
 def _readings(texts: DataFrame) -> DataFrame:
     """What each text says: calendar ``parts``, ``months`` and ``seconds`` ago, or a ``weekday``."""
-    symbols = F.col("symbols")
-    parts = [
-        F.when(symbols.rlike(form), F.regexp_replace(symbols, form, "${year}-${month}-${day}"))
-        for form in (rf"^.*?\b{form}\b.*" for form in _CALENDAR_FORMS)
-    ]
-
-    def ago(unit: str) -> Column:
-        total = rf"""
-            IF(symbols LIKE '+%', -1, 1) * aggregate(
-                regexp_extract_all(symbols, '(?:\\b\\d+ )?{unit}\\d+', 0),
-                0L,
-                (total, span) -> total + bigint(split_part(span, '{unit}', 2))
-                    * coalesce(try_cast(split_part(span, '{unit}', 1) AS int), 1)
-            )"""
-        return F.when(symbols.rlike(_SPANS), F.expr(total))
-
-    return _symbols(texts).select(
-        "date_text",
-        F.split(F.coalesce(*parts), "-").try_cast("array<int>").alias("parts"),
-        ago("n").cast("int").alias("months"),
-        ago("s").alias("seconds"),
-        F.expr(r"try_cast(regexp_extract(symbols, '^w(\\d)$') AS int) AS weekday"),
+    calendar, relative = F.col("calendar"), F.col("relative")
+
+    def parts(form: str) -> Column:
+        form = rf"^.*?\b{form}\b.*"
+        written = F.regexp_replace(calendar, form, "${year}-${month}-${day}")
+        return F.when(calendar.rlike(form), written)
+
+    def alone(kind: str) -> Column:
+        return F.regexp_extract(relative, rf"^{_UNKNOWN}{kind}(\d) {_UNKNOWN}$", 1).try_cast("int")
+
+    american = F.when(F.col("date_text").contains("/"), parts(_AMERICAN_FORM))
+    written = F.coalesce(*map(parts, _CALENDAR_FORMS), american)
+    # No date lies further from another than this.
+    is_possible = f"span.months / 12 + span.seconds / {_YEAR_SECONDS} < 10000"
+    back = F.expr(f"CASE WHEN {is_possible} THEN IF(contains(relative, '+'), -1, 1) END")
+    seconds = F.coalesce(back * F.col("span.seconds"), alone("d") * 86400)
+    return (
+        _symbols(texts)
+        .withColumn("span", F.when(relative.rlike(_RELATIVE), F.expr(_SUM_OF_SPANS)))
+        .select(
+            "date_text",
+            F.split(written, "-").try_cast("array<int>").alias("parts"),
+            F.zeroifnull(back * F.col("span.months")).cast("int").alias("months"),
+            seconds.cast("bigint").alias("seconds"),
+            alone("w").alias("weekday"),
+        )
     )
 
 
-def free_form_dates(cards: DataFrame) -> DataFrame:
-    """Each card with a date text: the ``parsed`` date, and the ``wording`` that gave it.
+def with_free_form_dates(cards: DataFrame) -> DataFrame:
+    """Add the date ``parsed`` from ``date_text`` as of ``seen_at``, and the ``wording`` used.
 
-    Both are null if the text names no possible day. As in the strict readers, a missing year
-    is that of the sighting. A missing day is the month's first, and '24' is the year 2024.
+    Both are null if the text names no possible day, or can't be read with confidence. As in the
+    strict readers, a missing year is that of the sighting. A missing day is the month's first,
+    and '24' is the year 2024.
     """
-    dated = cards.where("date_text IS NOT NULL").select("card_id", "date_text", "seen_at")
-    readings = broadcast_if_small(_readings(dated.select("date_text").distinct()))
-    parsed = """
-        CASE WHEN parts IS NOT NULL THEN try_make_timestamp_ntz(
+    readings = _readings(cards.select("date_text").distinct())
+    moment = """
+        CASE WHEN seconds IS NOT NULL THEN seen_at - make_interval(0, months, 0, 0, 0, 0, seconds)
+             WHEN parts IS NOT NULL THEN try_make_timestamp_ntz(
                  coalesce(IF(parts[0] < 100, 2000, 0) + parts[0], year(seen_at)),
                  parts[1], coalesce(parts[2], 1), 0, 0, 0)
-             WHEN seconds IS NOT NULL THEN seen_at - make_interval(0, months, 0, 0, 0, 0, seconds)
              ELSE seen_at - make_dt_interval(pmod(weekday(seen_at) - weekday, 7)) END"""
     wording = """
         CASE WHEN parsed IS NULL THEN NULL
-             WHEN parts IS NOT NULL THEN 'calendar'
              WHEN seconds IS NOT NULL THEN 'relative'
+             WHEN parts IS NOT NULL THEN 'calendar'
              ELSE 'weekday' END AS wording"""
     return (
-        dated.distinct()
-        .join(readings, "date_text", "left")
-        .withColumn("parsed", F.expr(parsed).cast("date"))
-        .selectExpr("card_id", "date_text", "parsed", wording)
+        lookup_join(cards, readings, ["date_text"], ["card_id"], "left")
+        .withColumn("moment", F.expr(moment))
+        .withColumn("parsed", F.expr("IF(year(moment) BETWEEN 1 AND 9999, date(moment), NULL)"))
+        .selectExpr(*cards.columns, "parsed", wording)
     )
+
+
+def free_form_dates(cards: DataFrame) -> DataFrame:
+    """Each card with a date text, once, with what ``with_free_form_dates`` reads from it."""
+    dated = cards.where("date_text IS NOT NULL").select("card_id", "date_text", "seen_at")
+    return with_free_form_dates(dated.distinct()).drop("seen_at")

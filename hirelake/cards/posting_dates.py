@@ -1,8 +1,11 @@
-"""The posting dates of cards, read strictly."""
+"""The posting dates of cards and vacancies."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hirelake.cards.free_form_dates import with_free_form_dates
 from hirelake.functions.dates import RUSSIAN, RUSSIAN_OR_ENGLISH, date_or_marker, parse_date
+from hirelake.vacancy import VACANCY
 
 
 def date_texts(cards: DataFrame) -> DataFrame:
@@ -24,3 +27,27 @@ def export_dates(cards: DataFrame) -> DataFrame:
         .select("card_id", parsed)
         .withColumn("vacancy_date", date_or_marker("parsed").cast("string"))
     )
+
+
+def settled_dates(cards: DataFrame) -> DataFrame:
+    """Per vacancy, the earliest and the latest day that its cards name, and how many agree.
+
+    A text is read strictly if it can be, and else freely. A day after the sighting is no posting
+    date. Cards are counted per day first, so a pinned vacancy is as small as any other.
+    """
+    dated = cards.select("card_id", *VACANCY, "date_text", "seen_at").dropna().distinct()
+    strict = parse_date("date_text", F.to_date("seen_at"), RUSSIAN_OR_ENGLISH)
+    return (
+        with_free_form_dates(dated)
+        .withColumn("named", F.coalesce(strict, "parsed"))
+        .groupBy(*VACANCY, F.expr("IF(named <= to_date(seen_at), named, NULL) AS day"))
+        .count()
+        .groupBy(*VACANCY)
+        .agg(
+            F.expr("min(day) AS posted_on"),
+            F.expr("max(day) AS latest_named"),
+            F.expr("sum(count) AS cards"),
+            F.expr("sum(IF(day IS NULL, 0, count)) AS read_cards"),
+            F.expr("zeroifnull(min_by(count, day)) AS agreeing"),
+        )
+    )

@@ -37,6 +37,7 @@ SCHEMAS = {
         status string, stack array<string>, date_from date, date_to date, wanted array<string>,
         profile struct<industries: array<string>, skills: array<string>>""",
 }
+SCHEMAS["extra_cards"] = SCHEMAS["listing_cards"]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -76,10 +76,33 @@ def test_free_form_dates(spark):
         date(2024, 3, 5): ["неделю назад", "a week ago"],
         date(2024, 1, 12): ["2 месяца назад"],
         date(2023, 3, 12): ["last year"],
-        date(2024, 3, 14): ["через 2 дня"],
-        None: ["недавно", "30 февраля 2024 года", "13/13/2023", "9" * 30, "5000 days ago", ""],
+        date(2024, 3, 14): ["через 2 дня", "dans deux jours", "dentro de dos días"],
+        date(2024, 3, 19): ["next week"],
+        date(2024, 3, 10): ["vor zwei Tagen", "Avant-hier", "the day  before yesterday"],
+        date(2024, 2, 21): ["двадцать дней назад", "Posted 20 days ago"],
+        date(2024, 2, 20): [
+            *("twenty-one days ago", "vor einundzwanzig Tagen", "il y a vingt et un jours"),
+            *("hace veintiún días", "hace tres semanas"),
+        ],
+        date(2023, 12, 6): ["il y a quatre-vingt-dix-sept jours", "hace noventa y siete días"],
+        date(2021, 6, 16): ["1000 days ago", "1 000 дней назад", "a thousand days ago"],
+        date(2020, 10, 25): [
+            "тысячу двести тридцать четыре дня назад",
+            "hace mil doscientos treinta y cuatro días",
+            *("vor tausendzweihundertvierunddreißig Tagen", "29616 hours ago"),
+            "one thousand two hundred and thirty-four days ago",
+        ],
+        None: [
+            *("недавно", "30 февраля 2024 года", "13/13/2023", "12.13.2023", "9" * 30, ""),
+            *("полный день", "five days a week", "40 часов в неделю", "30 Tage Urlaub"),
+            *("umpteen days ago", "несколько дней назад", "hace poco", "9" * 400 + " days ago"),
+            *("1000000 days ago", "2-3 days ago", "32 janvier 2024"),
+        ],
     }
     expected = {text: day for day, texts in wordings.items() for text in texts}
+    expected |= {"twelve days ago": date(2024, 2, 29), "il y a trois jours": date(2024, 3, 9)}
+    expected |= {"this month": date(2024, 3, 12), "2 ay önce": date(2024, 1, 12)}
+    expected |= dict.fromkeys(["gisteren", "igår"], date(2024, 3, 11))
     cards = [
         {"card_id": number, "date_text": text, "seen_at": datetime(2024, 3, 12, 9)}
         for number, text in enumerate([*expected, None])
