@@ -3,9 +3,9 @@
 Spark's XML functions refuse such pages, so this is the one step that runs in Python.
 """
 
+import html
 import re
 from collections.abc import Iterator
-from html import unescape
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -99,6 +99,14 @@ class Page:
         return " ".join("".join(map(unescape, self._text_after[start:end])).split())
 
 
+def unescape(text: str) -> str:
+    """Decode entities. A number of thousands of digits is no character either, and gives U+FFFD."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(re.sub(r"&#0*([0-9]{1,9})[0-9]*", r"&#\1", text))
+
+
 def _decoded(entity: re.Match) -> str:
     return unescape(entity[0])
 

@@ -1,5 +1,6 @@
 """The pass over the HTML. Pages are parsed in the tasks that scan them, in Arrow batches."""
 
+import logging
 import sys
 from collections.abc import Callable, Iterator
 
@@ -47,10 +48,18 @@ def parse_anchors(captures: DataFrame) -> DataFrame:
 def _map_pages(
     captures: DataFrame, read: Callable[[str, str, str], dict], result_type: pa.StructType
 ) -> DataFrame:
+    def read_page(source: str, kind: str, html: str | None) -> dict:
+        """Whatever goes wrong with one page, it yields nothing and so becomes a reject."""
+        try:
+            return read(source, kind, html) if html else {}
+        except Exception:
+            logging.getLogger("hirelake.pages").exception("could not read a %s page", source)
+            return {}
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = zip(*(batch[name].to_pylist() for name in ("source", "kind", "html")))
-            found = [read(source, kind, html) if html else {} for source, kind, html in pages]
+            found = [read_page(*page) for page in pages]
             yield batch.drop_columns("html").append_column("found", pa.array(found, result_type))
 
     # A page that was cut off within a character must not fail the task that reads it.

@@ -6,7 +6,7 @@ folder, so that Spark's own CSV and JSON readers read them.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from hirelake.operators.sizing import distinct_values
 from hirelake.session import work_folder
@@ -14,6 +14,8 @@ from hirelake.session import work_folder
 LIVE_TERMS_FILE = "terms.csv"
 LIVE_VARIABLES_FILE = "variables.json"
 
+# A quoted field, which is to stay as it is, or the CR of a record's CRLF.
+_QUOTED_OR_CR = r'((?<![^,\n\ufeff])"(?:[^"]++|"")*+")|\r(?=\n)'
 # Spark's JSON reader stops after the first value. Inside an array, what follows counts too.
 _IS_JSON_OBJECT = r"""
     content RLIKE '^\\s*\\{' AND 2 <=> array_size(from_json(
@@ -32,27 +34,28 @@ def _unpack(files: DataFrame) -> str:
 
 def search_terms(files: DataFrame) -> DataFrame:
     """``file_name`` and ``full_name`` for each non-blank first field of the '.csv' files."""
+    files = files.where("endswith(file_name, '.csv')")
     records = files.sparkSession.read.csv(
-        _unpack(files.where("endswith(file_name, '.csv')")),
+        _unpack(files.withColumn("content", F.regexp_replace("content", _QUOTED_OR_CR, "$1"))),
         schema="full_name string, file_name string",
         multiLine=True,
         lineSep="\n",
         escape='"',
     )
-    return records.where(r"full_name RLIKE '\\P{IsWhite_Space}'").select(
-        "file_name", F.regexp_replace("full_name", r"\r\z", "").alias("full_name")
-    )
+    return records.where(r"full_name RLIKE '\\P{IsWhite_Space}'").select("file_name", "full_name")
 
 
 def _variables(files: DataFrame, address_keys: list[str]) -> DataFrame:
     """``file_name``, the given keys and the ``terms`` of each file that is a JSON object."""
-    schema = StructType().add("professions", ArrayType(StructType().add("fullName", "string")))
+    # Each profession is read as text and parsed on its own, so that a stray one costs no other.
+    schema = StructType().add("professions", ArrayType(StringType()))
     for name in (*address_keys, "file_name"):
         schema.add(name, "string")
     documents = files.sparkSession.read.json(
         _unpack(files.where(_IS_JSON_OBJECT)), schema=schema, multiLine=True
     )
-    terms = F.expr("coalesce(array_compact(professions.fullName), array())")
+    names = "transform(professions, item -> from_json(item, 'fullName string').fullName)"
+    terms = F.expr(f"coalesce(array_compact({names}), array())")
     return documents.withColumn("terms", terms).drop("professions")
 
 

@@ -79,6 +79,7 @@ LEXICON = [
     ("city", "remote", "Удалённо", 1),
     ("city", "Remote", "Anywhere", 1),
 ]
+PROFESSIONS = [{"fullName": "sre"}, None, {}, "stray", 7, {"fullName": "C++ Dev"}]
 CONFIG_FILES = {
     "terms.csv": 'SRE,extra\r\n\n"Аналитик, BI"\r\n \t\nC++ Dev\nSRE',
     "odd name=1/2.csv": (
@@ -86,10 +87,7 @@ CONFIG_FILES = {
     ),
     "empty.csv": "",
     "notes.txt": "SRE",
-    "variables.json": json.dumps(
-        {"base_bank": "b", "professions": [{"fullName": "sre"}, None, {}, {"fullName": "C++ Dev"}]},
-        indent=2,
-    ),
+    "variables.json": json.dumps({"base_bank": "b", "professions": PROFESSIONS}, indent=2),
     "array.json": '[{"base_bank": "b"}]',
     "trailing.json": '{"base_bank": "b"} {}',
     "quotes.json": "{'base_bank': 'b'}",
