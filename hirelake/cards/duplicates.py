@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import squeeze
+from hirelake.functions.text import has_content, squeeze
 from hirelake.functions.urls import canonical_link
 from hirelake.operators.itemsets import merged_baskets, pair_counts
 from hirelake.operators.latest import latest
 from hirelake.operators.sizing import broadcast_if_small
+from hirelake.operators.skew import lookup_join
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.session import checkpointed
-from hirelake.vacancy import ARRIVAL_ORDER, SEEN_ORDER, VACANCY
+from hirelake.vacancy import ARRIVAL_ORDER, FETCH_ORDER, SEEN_ORDER, VACANCY
 
 
 def linked_cards(cards: DataFrame, *columns: str) -> DataFrame:
@@ -56,13 +57,20 @@ def link_variants(cards: DataFrame) -> DataFrame:
     )
 
 
-def parallel_postings(cards: DataFrame) -> DataFrame:
+def parallel_postings(cards: DataFrame, details: DataFrame, sites: DataFrame) -> DataFrame:
     """The vacancies whose last cards agree in name, company and location, on whichever site.
 
-    Case and spacing don't matter. Each gets the number of such ``postings``, and as the main one
-    that which was seen first.
+    A card without a name takes that of the last fetch that has one, and a card without a company
+    takes its site's. Case and spacing don't matter. Each vacancy gets the number of such
+    ``postings``, and as the main one that which was seen first.
     """
     job = ["name", "company", "location"]
+    named = details.where(has_content("name")).select(*VACANCY, *FETCH_ORDER, "name")
+    fallbacks = {"name": F.col("name"), "company": F.col("default_company"), "location": F.lit("")}
+    values = {
+        name: F.when(has_content(f"card.{name}"), F.col(f"card.{name}")).otherwise(fallback)
+        for name, fallback in fallbacks.items()
+    }
     postings = checkpointed(
         linked_cards(cards, *job, *SEEN_ORDER)
         .fillna("")
@@ -71,9 +79,10 @@ def parallel_postings(cards: DataFrame) -> DataFrame:
             F.max_by(F.struct(*job), F.struct(*SEEN_ORDER)).alias("card"),
             F.min("seen_at").alias("first_seen_at"),
         )
-        .withColumns({name: squeeze(F.lower(f"card.{name}")) for name in job})
+        .join(latest(named, VACANCY, FETCH_ORDER), VACANCY, "left")
+        .join(broadcast_if_small(sites), "source", "left")
+        .select(*VACANCY, "first_seen_at", *(squeeze(F.lower(values[n])).alias(n) for n in job))
         .where("name != '' AND company != ''")
-        .drop("card")
     )
     repeated = (
         postings.groupBy(*job)
@@ -83,7 +92,7 @@ def parallel_postings(cards: DataFrame) -> DataFrame:
         )
         .where("postings > 1")
     )
-    return postings.join(broadcast_if_small(repeated), job).selectExpr(
+    return lookup_join(postings, repeated, job, VACANCY, "inner").selectExpr(
         *VACANCY, "main.source AS main_source", "main.link AS main_link", "postings"
     )
 

@@ -26,6 +26,12 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_form_dates(_cards(spark, data_dir))
 
 
+def settle_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One posting date per vacancy from the cards of all collectors, whose texts change daily."""
+    extra = read_input(spark, data_dir, "extra_cards")
+    return posting_dates.settled_dates(_cards(spark, data_dir).union(extra))
+
+
 def distinct_daily_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day's cards without the repeats that come from searching for several terms."""
     return duplicates.distinct_cards(_cards(spark, data_dir))
@@ -43,7 +49,8 @@ def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that advertise the same job, so that seekers can be shown it only once."""
-    return duplicates.parallel_postings(_cards(spark, data_dir))
+    fetches, sites = (read_input(spark, data_dir, name) for name in ("detail_texts", "sites"))
+    return duplicates.parallel_postings(_cards(spark, data_dir), fetches, sites)
 
 
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

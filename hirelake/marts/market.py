@@ -40,14 +40,18 @@ def standard_marts(core: DataFrame) -> DataFrame:
 def rollup(vacancies: DataFrame) -> DataFrame:
     """Counts by site, company and location; ``depth`` says how many of these a row names."""
     levels = ["source", "company", "location"]
+    # One row that counts for nothing makes the grand total exist even without vacancies.
+    blank = vacancies.sparkSession.range(1, numPartitions=1).select()
     return (
         vacancies.withColumns({name: or_unknown(F.trim(name)) for name in levels[1:]})
+        .unionByName(blank, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
             F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-            F.expr("count(*) AS vacancies"),
+            F.expr("count(company) AS vacancies"),
             F.expr("count_if(status = 'existing') AS open_vacancies"),
         )
+        .where("vacancies > 0 OR depth = 0")
         .fillna("all")
         .selectExpr("depth", *levels, "vacancies", "open_vacancies")
     )

@@ -84,18 +84,18 @@ def matching_cards(cards: DataFrame, requests: DataFrame) -> DataFrame:
 def missing_skills(core: DataFrame, requests: DataFrame) -> DataFrame:
     """Per seeker and ``technology``, the open ``vacancies`` for which they lack only that one.
 
-    They must have at least one of a vacancy's technologies. Lacking just one, they then have its
-    first or second, so each distinct stack is looked up under these two only.
+    Who lacks just one of several technologies has the first or the second, so each distinct stack
+    is looked up under these two. A stack of one concerns every seeker, and is looked up under ''.
     """
     seekers = requests.selectExpr(
-        "request_id", "array_distinct(array_compact(profile.skills)) AS skills"
-    ).withColumn("skill", F.explode("skills"))
+        "request_id", "array_compact(coalesce(profile.skills, array())) AS skills"
+    ).selectExpr("*", "explode(array_union(skills, array(''))) AS skill")
     return (
         merged_baskets(core.where("status = 'existing'"), F.lit("all"), "stack")
-        .withColumn("skill", F.explode(F.slice("items", 1, 2)))
+        .selectExpr("*", "explode(IF(size(items) = 1, array(''), slice(items, 1, 2))) AS skill")
         .join(broadcast_if_small(seekers), "skill")
         .withColumn("lacking", F.array_except("items", "skills"))
-        .where("size(lacking) = 1 AND skill = get(array_intersect(items, skills), 0)")
+        .where("size(lacking) = 1 AND skill = coalesce(get(array_intersect(items, skills), 0), '')")
         .groupBy("request_id", F.expr("lacking[0] AS technology"))
         .agg(F.expr("sum(weight) AS vacancies"))
     )

@@ -26,7 +26,9 @@ def by_direction_and_level(core: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS offers"))
         .fillna("all")
     )
-    cells = counts.groupBy(*_CELL).agg(
+    # This adds nothing to the grand total, but makes it exist even without vacancies.
+    blank = core.sparkSession.sql("SELECT 'all', 'all', int(NULL), 0L")
+    cells = counts.union(blank).groupBy(*_CELL).agg(
         F.expr("sum(offers) AS vacancies"),
         F.expr("sum(IF(salary IS NULL, 0, offers)) AS with_salary"),
         F.expr("min(salary) AS min_salary"),

@@ -6,4 +6,3 @@ SELECT coalesce(c.direction, 'all') AS direction, coalesce(c.level, 'all') AS le
        avg(salary) AS avg_salary, median(salary::DOUBLE) AS median_salary
 FROM raw_to_core c
 GROUP BY CUBE (c.direction, c.level)
-HAVING vacancies > 0

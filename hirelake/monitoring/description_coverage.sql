@@ -1,6 +1,6 @@
--- The vacancies by the day of their first card, with the wait for their first description.
+-- The vacancies not logged before the day of their first card, and their wait for a description.
 WITH vacancies AS (
-    SELECT source, min(seen_at) AS seen,
+    SELECT source, link, min(seen_at) AS seen,
            (SELECT min(fetched_at) FROM detail_texts d
             WHERE d.source = c.source AND d.link = c.link
               AND regexp_matches(description, '[^\s\pZ]')) AS fetched
@@ -12,5 +12,9 @@ SELECT source, seen::DATE AS day, count(*) AS new_vacancies, count(fetched) AS d
        count(*) FILTER (fetched::DATE <= seen::DATE) AS described_that_day,
        avg(greatest(floor(epoch(fetched - seen)), 0) / 3600) FILTER (fetched IS NOT NULL)
            AS avg_hours_waited
-FROM vacancies
+FROM vacancies v
+WHERE NOT EXISTS (
+    SELECT 1 FROM raw_vacancies r
+    WHERE r.source = v.source AND r.link = v.link AND r.date_of_download < v.seen::DATE
+)
 GROUP BY source, day

@@ -85,8 +85,12 @@ def snapshot_health(cards: DataFrame) -> DataFrame:
     return days.selectExpr("*", state).withColumn("days_stale", F.datediff("day", last_ok))
 
 
-def description_delays(cards: DataFrame, details: DataFrame) -> DataFrame:
-    """Of the vacancies that a site first showed on a day: how many got a text, and how soon."""
+def description_delays(cards: DataFrame, details: DataFrame, log: DataFrame) -> DataFrame:
+    """Of each site's new vacancies of a day: how many got a text, and how soon.
+
+    A vacancy is new on the day of its first card, unless the log has it from an earlier day.
+    """
+    logged = log.groupBy(*VACANCY).agg(F.min("date_of_download").alias("logged"))
     sighted = linked_cards(cards, "seen_at").groupBy(*VACANCY).agg(F.min("seen_at").alias("seen"))
     fetched = (
         details.where(has_content("description"))
@@ -95,7 +99,9 @@ def description_delays(cards: DataFrame, details: DataFrame) -> DataFrame:
     )
     hours = "timestampdiff(SECOND, seen, IF(fetched < seen, seen, fetched)) / 3600"
     return (
-        sighted.join(fetched, VACANCY, "left")
+        sighted.join(logged, VACANCY, "left")
+        .where("logged IS NULL OR logged >= to_date(seen)")
+        .join(fetched, VACANCY, "left")
         .groupBy("source", F.to_date("seen").alias("day"))
         .agg(
             F.expr("count(*) AS new_vacancies"),
