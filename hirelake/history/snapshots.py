@@ -5,14 +5,22 @@ days, so a day on which it was not collected closes nothing. Cards are reduced t
 vacancy and day before any window, so the calendar bounds every window.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.cards.duplicates import daily_cards, linked_cards
+from hirelake.functions.dates import on_days
+from hirelake.functions.expressions import constant_map
 from hirelake.monitoring.loads import snapshot_health
-from hirelake.operators.sizing import broadcast_if_small
+from hirelake.operators.sizing import broadcast_if_small, distinct_values
 from hirelake.vacancy import VACANCY, VERSION
 
+SiteDays = Mapping[str, Sequence[date]]
+
 
 def _with_snapshot_order(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the ``number`` of each row's ``day`` among its site's snapshots, and the ``next_day``."""
@@ -24,34 +32,59 @@ def _with_snapshot_order(rows: DataFrame, cards: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(numbered), ["source", "day"])
 
 
-def newest_days(cards: DataFrame) -> DataFrame:
-    """The last snapshot ``day`` of each site, ready to be joined."""
-    return broadcast_if_small(linked_cards(cards).groupBy("source").agg(F.expr("max(day) AS day")))
+def site_days(rows: DataFrame) -> SiteDays:
+    """Each ``source``'s distinct values of ``day``, in order."""
+    days = defaultdict(list)
+    for source, day in distinct_values(rows.selectExpr("struct(source, day) AS pair"), "pair"):
+        days[source].append(day)
+    return dict(days)
+
+
+def days_of_site(days: SiteDays) -> Column:
+    """The array of the days of a row's ``source``, null for a site that has none."""
+    as_text = {source: [*map(str, own)] for source, own in days.items()}
+    return F.try_element_at(constant_map(as_text, "array<date>"), F.col("source"))
+
+
+def on_site_days(time: str, days: SiteDays) -> Column:
+    """Whether a time falls on one of its site's days; their range is pushed down to the files."""
+    every_day = sorted({day for own in days.values() for day in own})
+    return on_days(time, every_day) & F.array_contains(days_of_site(days), F.to_date(time))
+
+
+def from_site_days(time: str, first_days: Mapping[str, date]) -> Column:
+    """Whether a time is on or after its site's first day, or its site has none."""
+    if not first_days:
+        return F.lit(True)
+    earliest = F.lit(min(first_days.values())).cast("timestamp_ntz")
+    pushed_down = (F.col(time) >= earliest) | ~F.col("source").isin(list(first_days))
+    first = days_of_site({source: [day] for source, day in first_days.items()})[0]
+    return pushed_down & F.coalesce(F.to_date(time) >= first, F.lit(True))
+
+
+def newest_days(cards: DataFrame, count: int = 1) -> SiteDays:
+    """The last snapshot days of each site."""
+    return {source: days[-count:] for source, days in site_days(linked_cards(cards)).items()}
 
 
 def newest_snapshot(cards: DataFrame) -> DataFrame:
     """Each vacancy that its site showed on its last snapshot ``day``."""
-    return linked_cards(cards).join(newest_days(cards), ["source", "day"], "left_semi").distinct()
+    return linked_cards(cards.where(on_site_days("seen_at", newest_days(cards)))).distinct()
 
 
 def last_changes(cards: DataFrame) -> DataFrame:
     """Each vacancy of a site's last two snapshots as 'new', 'existing' or 'closed'."""
-    sightings = linked_cards(cards).withColumnRenamed("day", "seen_on")
-    last_two = (
-        sightings.groupBy("source")
-        .agg(F.expr("sort_array(collect_set(seen_on), false) AS days"))
-        .selectExpr("source", "get(days, 1) AS previous_day", "days[0] AS day")
-    )
+    days = newest_days(cards, 2)
     change = """
-        CASE WHEN min(seen_on) = day THEN 'new'
-             WHEN max(seen_on) = day THEN 'existing'
+        CASE WHEN first_seen = days[0] THEN 'new'
+             WHEN last_seen = days[0] THEN 'existing'
              ELSE 'closed' END AS change"""
     return (
-        sightings.join(broadcast_if_small(last_two), "source")
-        .where("seen_on >= coalesce(previous_day, day)")
-        .groupBy(*VACANCY, "previous_day", "day")
-        .agg(F.expr(change))
-        .selectExpr(*VACANCY, "change", "previous_day", "day")
+        linked_cards(cards.where(on_site_days("seen_at", days)))
+        .groupBy(*VACANCY)
+        .agg(F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
+        .withColumn("days", F.reverse(days_of_site(days)))
+        .selectExpr(*VACANCY, change, "get(days, 1) AS previous_day", "days[0] AS day")
     )
 
 

@@ -13,11 +13,15 @@ from hirelake.texts.stack import with_stack
 from hirelake.vacancy import VACANCY
 
 
-def classified_vacancies(current: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The core rows with the description still as stored, which is all that marts need."""
+def classified_vacancies(current: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+    """The core rows with the description still as stored, which is all that marts need.
+
+    If the rows have ``tags``, these count for the stack too. Further ``columns`` are passed on.
+    """
+    searched = [name for name in ("name", "description", "tags") if name in current.columns]
     vacancies = with_direction(with_level(current, lexicon), lexicon)
     return (
-        with_stack(vacancies, lexicon, ["name", "description"])
+        with_stack(vacancies, lexicon, searched)
         .withColumn("date_created", known_date("date_created"))
         .selectExpr(
             *VACANCY,
@@ -31,6 +35,7 @@ def classified_vacancies(current: DataFrame, lexicon: Lexicon) -> DataFrame:
             "status",
             "date_closed",
             "version",
+            *columns,
         )
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.dates import on_days, year_month
 from hirelake.monitoring import loads, sketches, task_logs
-from hirelake.operators.upsert import upsert
 from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input
 from hirelake.sources.table import Table
@@ -21,7 +20,7 @@ def _store_days(daily: DataFrame, path: str) -> DataFrame:
     """Let the rows replace those of their days in a table, and return the whole table."""
     daily = checkpointed(daily.withColumn("ym", year_month("day")))
     table = Table(daily.sparkSession, path, partition_by=["ym"])
-    upsert(table, daily, touched=daily.select("day"))
+    table.upsert(daily, touched=daily.select("day").distinct())
     return table.read().drop("ym")
 
 
@@ -44,8 +43,8 @@ def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fetching of descriptions keeps up with the new vacancies of each site and day."""
-    details = read_input(spark, data_dir, "detail_texts")
-    return loads.description_delays(_cards(spark, data_dir), details)
+    details, log = (read_input(spark, data_dir, name) for name in ("detail_texts", "raw_vacancies"))
+    return loads.description_delays(_cards(spark, data_dir), details, log)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,18 @@
-"""Changing stored tables by rewriting only the partitions that a change touches."""
+"""Folding a batch into a stored table of summaries. ``combine`` reduces rows to one per key."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.sizing import distinct_values
-from hirelake.session import checkpointed
+from hirelake.operators.sizing import broadcast_if_small, distinct_values
 from hirelake.sources.table import Table
 
+Combine = Callable[[DataFrame], DataFrame]
 
-def upsert(table: Table, rows: DataFrame, touched: DataFrame, position: object = None) -> None:
-    """Delete the stored rows that match a row of ``touched`` and insert ``rows``, in one step."""
-    if not table.exists():
-        table.replace(rows, position=position)
-        return
-    stored, partition = table.read(), table.partition_by[-1]
-    rows, keys = checkpointed(rows), touched.columns
-    outdated = stored.join(touched, keys, "left_semi")
-    changed = distinct_values(outdated.select(partition).union(rows.select(partition)), partition)
-    kept = stored.where(F.col(partition).isin(changed)).join(touched, keys, "left_anti")
-    table.replace_partitions(rows.unionByName(kept), changed, position=position)
-
-
-def merge_summaries(
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    position: object = None,
-) -> None:
-    """Fold ``rows`` into a table of summaries; ``combine`` reduces such rows to one per key."""
+
+def merge_summaries(table: Table, rows: DataFrame, combine: Combine, position: object) -> None:
+    """Rewrite the partitions that ``rows`` fall in; for tables whose partitions stay small."""
     if not table.exists():
         table.replace(combine(rows), position=position)
         return
@@ -37,3 +20,16 @@ def merge_summaries(
     changed = distinct_values(rows, partition)
     stored = table.read().where(F.col(partition).isin(changed))
     table.replace_partitions(combine(rows.unionByName(stored)), changed, position=position)
+
+
+def update_summaries(
+    table: Table, rows: DataFrame, keys: list[str], combine: Combine, position: object
+) -> None:
+    """Write only the summaries that ``rows`` touch. The ``keys`` include the partition column."""
+    if not table.exists():
+        table.replace(combine(rows), position=position)
+        return
+    partition, touched = table.partition_by[-1], broadcast_if_small(rows.select(*keys).distinct())
+    stored = table.read(matching=touched)
+    stored = stored.where(F.col(partition).isin(distinct_values(rows, partition)))
+    table.upsert(combine(rows.unionByName(stored)), touched, position=position)

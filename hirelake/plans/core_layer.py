@@ -1,5 +1,6 @@
 """Publishing the core layer, as one wide table and as dimensions."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from hirelake.history.versions import current_rows
 from hirelake.marts.core import core_rows
+from hirelake.operators.sizing import broadcast_if_small
 from hirelake.plans.checks import require_none, require_unique
+from hirelake.plans.log_storage import next_row_id
 from hirelake.session import checkpointed, run_together, work_folder
 from hirelake.sources.inputs import read_input, read_lexicon
 from hirelake.sources.table import Table
@@ -28,15 +31,38 @@ def core_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/core", order_by=VACANCY)
 
 
-def publish_core(core: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the core table. The old one stays until the new one's keys have proved unique."""
-    table = core_table(core.sparkSession, output_dir)
-    return table.replace(core, check=partial(require_unique, keys=VACANCY))
+def refresh_core(
+    core: Table,
+    log: Table,
+    classify: Callable[[DataFrame, DataFrame | None], DataFrame],
+    rules: str,
+    also: DataFrame | None = None,
+) -> DataFrame:
+    """Classify the vacancies with log rows that are new to ``core``, and return what was written.
+
+    ``also`` names further vacancies to work out. ``classify`` makes core rows from the current
+    rows and the keys of the touched vacancies. ``rules`` is a digest of whatever decides how every
+    vacancy reads: if it has changed, all are classified and the keys are None.
+    """
+    basis = {"rules": rules, "log": (log.position() or {}).get("recreated")}
+    before, reached = core.position() or {}, {"basis": basis, "row_id": next_row_id(log)}
+    unique = partial(require_unique, keys=VACANCY)
+    if before.get("basis") != basis:
+        return core.replace(classify(current_rows(log.read()), None), unique, reached)
+    touched = log.read().where(F.col("row_id") >= before["row_id"]).select(*VACANCY)
+    touched = touched if also is None else touched.union(also.select(*VACANCY))
+    touched = broadcast_if_small(touched.distinct())
+    rows = classify(current_rows(log.read(matching=touched)), touched)
+    return core.upsert(rows, touched, unique, reached)
 
 
 def raw_to_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild ``core`` from the raw log: one cleaned and classified row per vacancy."""
-    return publish_core(_core(spark, data_dir), output_dir or work_folder(spark, "core"))
+    """Rebuild ``core`` from the raw log: one cleaned and classified row per vacancy.
+
+    The old table stays until the new one's keys have proved unique.
+    """
+    table = core_table(spark, output_dir or work_folder(spark, "core"))
+    return table.replace(_core(spark, data_dir), partial(require_unique, keys=VACANCY), position={})
 
 
 def _member_id(value: str) -> str:
@@ -56,6 +82,13 @@ def _by_dimension(
     )
 
 
+def _require_members(facts: DataFrame, members: DataFrame, dimensions: list[str]) -> None:
+    pairs = ", ".join(f"'{dimension}', {dimension}_id" for dimension in dimensions)
+    keys = facts.selectExpr(f"stack({len(dimensions)}, {pairs}) AS (dimension, member_id)")
+    strays = keys.dropna().distinct().join(members, _MEMBER, "left")
+    require_none(strays.where("value IS NULL"), "keys without a member")
+
+
 def publish_dimensions(core: DataFrame, output_dir: str) -> DataFrame:
     """Write the members and the facts that refer to them; return each member in use with its count.
 
@@ -77,21 +110,21 @@ def publish_dimensions(core: DataFrame, output_dir: str) -> DataFrame:
     def publish_keys(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
         ids = {f"{column}_id": F.expr(_member_id(column)) for column in columns}
         facts = Table(spark, f"{output_dir}/{name}", order_by=VACANCY)
-        return facts.replace(rows.withColumns(ids).drop(*columns))
+        resolve = partial(_require_members, members=members, dimensions=columns)
+        return facts.replace(rows.withColumns(ids).drop(*columns), check=resolve)
 
     vacancies, technologies = run_together(
         spark,
         partial(publish_keys, "vacancies", core.drop("stack"), DIMENSIONS),
         partial(publish_keys, "vacancy_technologies", stacks, ["technology"]),
     )
-    usage = checkpointed(
+    return (
         _by_dimension(vacancies, technologies, "_id", "member_id")
         .groupBy(*_MEMBER)
         .agg(F.expr("count(*) AS vacancies"))
-        .join(members, _MEMBER, "left")
+        .join(members, _MEMBER)
+        .select("dimension", "value", "member_id", "vacancies")
     )
-    require_none(usage.where("value IS NULL"), "keys without a member")
-    return usage.select("dimension", "value", "member_id", "vacancies")
 
 
 def core_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

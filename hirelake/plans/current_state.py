@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelake.history.versions import current_rows
 from hirelake.operators.sizing import broadcast_if_small
-from hirelake.operators.upsert import upsert
 from hirelake.session import work_folder
+from hirelake.sources.arrivals import unread_rows
 from hirelake.sources.inputs import read_input
 from hirelake.sources.raw import raw_table, with_download_month
 from hirelake.sources.table import Table
@@ -17,7 +17,7 @@ from hirelake.vacancy import VACANCY
 INCREMENTAL_SINCE = date(2024, 11, 1)
 
 
-def refresh(table: Table, log: DataFrame, arrived: DataFrame, position: object) -> None:
+def refresh(table: Table, log: DataFrame, arrived: DataFrame, position: object = None) -> None:
     """Recompute from ``log`` the vacancies that have rows in ``arrived``, a part of that log.
 
     A vacancy's whole history counts, because a cancel can bring back an older version. That also
@@ -28,17 +28,7 @@ def refresh(table: Table, log: DataFrame, arrived: DataFrame, position: object)
         return
     touched = broadcast_if_small(arrived.select(*VACANCY).distinct())
     rows = current_rows(log.join(touched, VACANCY, "left_semi"))
-    upsert(table, with_download_month(rows), touched, position)
-
-
-def catch_up(table: Table, log: DataFrame) -> None:
-    """Apply the rows inserted since the table's position, which is an insertion time.
-
-    The rows of that very time are applied again, as more of them may have come.
-    """
-    reached = F.lit(table.position()).cast("timestamp_ntz")
-    arrived = log.where(reached.isNull() | (F.col("inserted_at") >= reached))
-    refresh(table, log, arrived, arrived.selectExpr("string(max(inserted_at))").first()[0])
+    table.upsert(with_download_month(rows), touched, position=position)
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -64,12 +54,17 @@ def core_incremental_upsert(
     """Apply the new log rows to ``current_state``, and say what that did to each vacancy.
 
     If the table doesn't exist yet, it is first built from the rows inserted before ``since``.
+    Afterwards, rows are new if their file is, whatever their insertion time; the files that have
+    been applied are kept in ``current_state_files``.
     """
     output_dir = output_dir or work_folder(spark, "current-state")
     log = read_input(spark, data_dir, "raw_vacancies")
     table = raw_table(spark, f"{output_dir}/current_state")
-    if not table.exists():
-        catch_up(table, log.where(F.col("inserted_at") < F.lit(since).cast("timestamp_ntz")))
-    before = table.read()
-    catch_up(table, log)
+    with unread_rows(log, f"{table.path}_files") as arrived:
+        if not table.exists():
+            is_old = F.col("inserted_at") < F.lit(since).cast("timestamp_ntz")
+            table.replace(with_download_month(current_rows(log.where(is_old))))
+            arrived = log.where(~is_old)
+        before = table.read()
+        refresh(table, log, arrived)
     return differences(before, table.read())

@@ -10,7 +10,7 @@ from hirelake.cards.duplicates import daily_cards
 from hirelake.functions.dates import on_days
 from hirelake.functions.text import drop_semicolons
 from hirelake.operators.latest import fill_as_of, latest
-from hirelake.operators.sizing import distinct_values
+from hirelake.operators.sizing import broadcast_if_small, distinct_values
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.plans.site_runs import as_raw_rows
 from hirelake.session import run_together, work_folder
@@ -56,13 +56,18 @@ def daily_raw_append(
     output_dir = output_dir or work_folder(spark, "daily-load")
     cards = read_input(spark, data_dir, "listing_cards").where(on_days("seen_at", days))
     dated = cards.withColumn("day", F.to_date("seen_at"))
-    days = distinct_values(dated, "day") if days is None else days
+    details = read_input(spark, data_dir, "detail_texts")
+    if days is None:
+        days = distinct_values(dated, "day")
+    else:
+        listed = broadcast_if_small(cards.select(*VACANCY).distinct())
+        details = details.join(listed, VACANCY, "left_semi")
 
     raw = Table(spark, f"{output_dir}/raw_daily", ["ym", "date_of_download"], order_by=["link"])
     quarantine = Table(spark, f"{output_dir}/quarantine_cards", ["day"])
 
     def load() -> None:
-        described = described_cards(cards, read_input(spark, data_dir, "detail_texts"), days)
+        described = described_cards(cards, details, days)
         raw.replace_partitions(as_raw_rows(described, read_input(spark, data_dir, "sites")), days)
 
     def set_aside() -> None:

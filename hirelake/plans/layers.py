@@ -10,18 +10,20 @@ from hirelake.sources.journal import Journal
 log = logging.getLogger(__name__)
 
 
-def build_layers(layers: dict[str, Callable[[], DataFrame]], journal: Journal) -> None:
+def build_layers(layers: dict[str, Callable[[], DataFrame]], journal: Journal, inputs: str) -> None:
     """Build the layers in order, and record each one's outcome and row count.
 
-    If the journal ends with an unfinished refresh, only its remaining layers are built.
+    If the journal ends with an unfinished refresh of the same ``inputs``, only its remaining
+    layers are built. Once the inputs have moved on, no layer counts as finished.
     """
     names, last = list(layers), journal.latest()
-    start = names.index(last["layer"]) + (last["outcome"] == "ok") if last else 0
+    resumes = last.get("inputs") == inputs
+    start = names.index(last["layer"]) + (last["outcome"] == "ok") if resumes else 0
     for name in names[start:] or names:
         try:
             rows = layers[name]().count()
         except Exception as error:
-            journal.add({"layer": name, "outcome": "failed", "error": str(error)})
+            journal.add({"layer": name, "outcome": "failed", "error": str(error), "inputs": inputs})
             raise
-        journal.add({"layer": name, "outcome": "ok", "rows": rows})
+        journal.add({"layer": name, "outcome": "ok", "rows": rows, "inputs": inputs})
         log.info("wrote %d rows to the %s layer", rows, name)

@@ -10,6 +10,7 @@ from hirelake.pages.layouts import LAYOUTS
 from hirelake.plans import site_runs
 from hirelake.plans.layers import build_layers
 from hirelake.session import work_folder
+from hirelake.sources.arrivals import edition
 from hirelake.sources.inputs import read_input
 from hirelake.sources.journal import Journal
 from hirelake.sources.raw import raw_table
@@ -61,5 +62,5 @@ def pages_to_market_mart(
         "core": lambda: core.replace(last_sightings(raw.read())),
         "mart": lambda: mart.replace(market_mart(core.read())),
     }
-    build_layers(layers, Journal(spark, f"{folder}/layers"))
+    build_layers(layers, Journal(spark, f"{folder}/layers"), edition(captures))
     return mart.read()

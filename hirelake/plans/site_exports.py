@@ -33,9 +33,13 @@ _ALL_FIELDS = (
 
 
 def _write_export(export_dir: str, source: str, rows: DataFrame) -> DataFrame:
+    """People read the site's folder with other tools, so it must hold one export and no more."""
     folder = f"{export_dir}/{source}"
     files = Table(rows.sparkSession, folder, order_by=["link"], file_format=EXPORT_FORMAT)
-    return files.replace(rows.selectExpr(*EXPORT_HEADERS[source].split(";")).replace("", None))
+    try:
+        return files.replace(rows.selectExpr(*EXPORT_HEADERS[source].split(";")).replace("", None))
+    finally:
+        files.archive_unused(f"{export_dir}_superseded/{source}")
 
 
 def four_site_file_export(
@@ -47,7 +51,8 @@ def four_site_file_export(
     """Replace the files in ``exports/<site>``, which serve people who work without the warehouse.
 
     They hold each day's distinct cards for the terms in the CSV settings, with descriptions.
-    Sites that print no posting date get the unknown-date marker.
+    Sites that print no posting date get the unknown-date marker. Earlier exports are kept in
+    ``exports_superseded``.
     """
     if not sources or not set(sources) <= set(EXPORT_HEADERS):
         raise ValueError(f"choose sources among {list(EXPORT_HEADERS)}, not {list(sources)}")
@@ -74,7 +79,7 @@ def portal_search_export(
     """A quick list of the portal's links and hiring units, without opening any vacancy.
 
     Pages are picked by their address, built from the terms in the CSV settings. The files
-    replace those in ``quick_export/portal``.
+    replace those in ``quick_export/portal``, which are kept in ``quick_export_superseded``.
     """
     export_dir = f"{output_dir or work_folder(spark, 'portal-export')}/quick_export"
     portal = read_input(spark, data_dir, "sites").where("source = 'portal'")

@@ -1,69 +1,41 @@
-"""Bringing the versioned log in line with what the sites show now."""
+"""Bringing the versioned log in line with what the sites show."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hirelake.cards.duplicates import linked_cards
+from hirelake.cards.duplicates import daily_cards
 from hirelake.functions.dates import RUSSIAN, parse_date
-from hirelake.history.snapshots import newest_days
-from hirelake.history.versions import version_totals
-from hirelake.operators.latest import latest
+from hirelake.history.merging import log_changes
+from hirelake.history.snapshots import SiteDays, newest_days, on_site_days
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.plans.log_storage import append_to_log, stored_log
 from hirelake.session import work_folder
 from hirelake.sources.inputs import read_input
-from hirelake.vacancy import SEEN_ORDER, VACANCY
+from hirelake.sources.table import Table
+from hirelake.vacancy import VACANCY
 
-# The values of a vacancy's next version. Either its card or its current row may be null.
-_NEXT_VERSION = {
-    "name": "coalesce(card.name, current.name)",
-    "location": "coalesce(card.location, current.location)",
-    "level": "coalesce(card.level, current.level)",
-    "company": "coalesce(card.company, current.company)",
-    "salary": "current.salary",
-    "description": "current.description",
-    "date_created": "coalesce(current.date_created, posted)",
-    "date_of_download": "day",
-    "status": "IF(card IS NULL, 'closed', 'existing')",
-    "date_closed": "IF(card IS NULL, day, NULL)",
-    "version": "coalesce(last_version + 1, 1)",
-}
-_NEEDS_VERSION = """
-    CASE WHEN current.status = 'existing'
-         THEN card IS NULL OR card.name != current.name OR card.location != current.location
-         ELSE card IS NOT NULL END"""
 
+def merged_days(log: Table) -> dict[str, date]:
+    """The last snapshot day of each site that has been merged into the log."""
+    days = (log.position() or {}).get("merged_days", {})
+    return {source: date.fromisoformat(day) for source, day in days.items()}
 
-def log_changes(log: DataFrame, cards: DataFrame) -> DataFrame:
-    """The rows to append for each site's newest snapshot.
 
-    A new, changed, reopened or vanished vacancy gets a next version. The row that this replaces
-    is copied as a cancel, with its old download date, so that the two meet in one month.
-    """
-    days = newest_days(cards)
-    shown = linked_cards(cards, *CARD_FIELDS, *SEEN_ORDER).join(days, days.columns, "left_semi")
-    listed = latest(shown, VACANCY, SEEN_ORDER).select(
-        *VACANCY,
-        F.struct(*CARD_FIELDS).alias("card"),
-        parse_date("date_text", "day", RUSSIAN).alias("posted"),
-    )
-    current = F.max_by(F.struct(*_NEXT_VERSION), F.expr("IF(net_sign > 0, version, NULL)"))
-    logged = (
-        version_totals(log)
-        .groupBy(*VACANCY)
-        .agg(F.max("version").alias("last_version"), current.alias("current"))
-    )
-    cancel = ", ".join(f"current.{name} AS {name}" for name in _NEXT_VERSION)
-    statement = ", ".join(f"{value} AS {name}" for name, value in _NEXT_VERSION.items())
-    return (
-        logged.join(listed, VACANCY, "full")
-        .join(days, "source")
-        .where(_NEEDS_VERSION)
-        .selectExpr(
-            *VACANCY, f"inline(array(struct({cancel}, -1 AS sign), struct({statement}, 1 AS sign)))"
-        )
-        .where("version IS NOT NULL")
-    )
+def merge_sightings(
+    log: Table, sightings: DataFrame, days: SiteDays, tracked: list[str]
+) -> DataFrame:
+    """Append what the daily sightings change and, in the same step, note how far they reach."""
+    posted = parse_date("date_text", "day", RUSSIAN)
+    dated = sightings.withColumn("date_created", posted).drop("date_text")
+    reached = merged_days(log) | {source: own[-1] for source, own in days.items()}
+    return append_to_log(log, log_changes(log.read(), dated, days, tracked), merged_days=reached)
+
+
+def merge_cards(log: Table, cards: DataFrame, days: SiteDays) -> DataFrame:
+    """Merge these snapshots; a change of name or location makes a new version."""
+    sightings = daily_cards(cards.where(on_site_days("seen_at", days)), *CARD_FIELDS)
+    return merge_sightings(log, sightings, days, ["name", "location"])
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,8 +44,8 @@ def snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     Cancels and their replacements are appended in one step, and are returned. Once a snapshot
     is merged the log agrees with it, so merging it again appends nothing.
     """
-    table = stored_log(spark, data_dir, output_dir or work_folder(spark, "snapshot-merge"))
-    changes = log_changes(table.read(), read_input(spark, data_dir, "listing_cards"))
-    return append_to_log(table, changes).selectExpr(
+    log = stored_log(spark, data_dir, output_dir or work_folder(spark, "snapshot-merge"))
+    cards = read_input(spark, data_dir, "listing_cards")
+    return merge_cards(log, cards, newest_days(cards)).selectExpr(
         *VACANCY, "name", "location", "status", "date_closed", "date_of_download", "version", "sign"
     )

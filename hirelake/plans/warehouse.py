@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.cards.details import latest_details
+from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.phrases import pay_range, usable_salary
 from hirelake.functions.text import has_content
-from hirelake.history.versions import current_rows
+from hirelake.history.snapshots import from_site_days, site_days
 from hirelake.marts import companies, requests, salaries, technologies
 from hirelake.marts.core import core_rows
-from hirelake.plans.core_layer import core_table, publish_core
+from hirelake.plans.core_layer import core_table, refresh_core
 from hirelake.plans.layers import build_layers
-from hirelake.plans.log_storage import log_table
+from hirelake.plans.log_storage import log_table, stored_log
 from hirelake.plans.mart_layer import publish_standard_marts
 from hirelake.plans.site_runs import with_default_company
-from hirelake.plans.snapshot_merge import snapshot_merge
+from hirelake.plans.snapshot_merge import merge_cards, merged_days
 from hirelake.session import run_together, work_folder
+from hirelake.sources.arrivals import edition, unread_rows
 from hirelake.sources.inputs import read_input, read_lexicon
 from hirelake.sources.journal import Journal
 from hirelake.sources.table import Table
@@ -25,9 +27,9 @@ from hirelake.vacancy import VACANCY
 
 
 def with_fetched_texts(current: DataFrame, details: DataFrame) -> DataFrame:
-    """Give vacancies their last fetched description, and its page's name where they have none."""
-    fetched = latest_details(details.where(has_content("description")).drop("tags")).selectExpr(
-        *VACANCY, "struct(name, description) AS fetched"
+    """Give vacancies their last fetched description and tags, and its name where they have none."""
+    fetched = latest_details(details.where(has_content("description"))).selectExpr(
+        *VACANCY, "struct(name, description) AS fetched", "tags"
     )
     return current.join(fetched, VACANCY, "left").selectExpr(
         "* EXCEPT (name, description, fetched)",
@@ -46,6 +48,16 @@ def with_stated_salary(core: DataFrame) -> DataFrame:
     )
 
 
+def _merge_new_days(log: Table, cards: DataFrame) -> DataFrame:
+    """Merge each site's snapshots from the last day that the log knows, which may have grown."""
+    known = merged_days(log)
+    if not known:
+        downloads = log.read().groupBy("source").agg(F.max("date_of_download").alias("day"))
+        known = {source: day for source, (day,) in site_days(downloads).items()}
+    cards = cards.where(from_site_days("seen_at", known))
+    return merge_cards(log, cards, site_days(linked_cards(cards)))
+
+
 def _publish_marts(core: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
     spark = core.sparkSession
     units = read_input(spark, data_dir, "companies")
@@ -69,24 +81,32 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Bring log, core and marts up to the sites' newest snapshots, and return the core.
 
-    The snapshots are merged into ``raw_log``. Its current rows, completed from the fetched
-    descriptions and the sites, become ``core``, and the marts are built from that table. Each
-    layer is recorded in ``refresh_layers``; after a failure, finished ones are not built again.
+    Every snapshot that ``raw_log`` lacks is merged into it, in order, so a night that fails or is
+    skipped loses nothing. The vacancies with new versions or fetches are completed from the fetched
+    texts and the sites, and replaced in ``core``; the marts are built from that table. Each layer
+    is recorded in ``refresh_layers``, and a retry on the same input skips the finished ones.
     """
     output_dir = output_dir or work_folder(spark, "warehouse")
-    core = core_table(spark, output_dir)
+    core, lexicon = core_table(spark, output_dir), read_lexicon(spark, data_dir)
+    cards, details, sites = (
+        read_input(spark, data_dir, name) for name in ("listing_cards", "detail_texts", "sites")
+    )
+
+    def classify(current: DataFrame, touched: DataFrame | None) -> DataFrame:
+        named = with_default_company(current.replace("", None, ["company"]), sites)
+        fetches = details if touched is None else details.join(touched, VACANCY, "left_semi")
+        return with_stated_salary(core_rows(with_fetched_texts(named, fetches), lexicon))
 
     def build_core() -> DataFrame:
-        current = current_rows(log_table(spark, output_dir).read()).replace("", None, ["company"])
-        named = with_default_company(current, read_input(spark, data_dir, "sites"))
-        described = with_fetched_texts(named, read_input(spark, data_dir, "detail_texts"))
-        rows = core_rows(described, read_lexicon(spark, data_dir))
-        return publish_core(with_stated_salary(rows), output_dir)
+        log, rules = log_table(spark, output_dir), edition(lexicon.entries, sites)
+        with unread_rows(details, f"{output_dir}/core_detail_files") as fetched:
+            return refresh_core(core, log, classify, rules, also=fetched)
 
     layers = {
-        "raw": lambda: snapshot_merge(spark, data_dir, output_dir),
+        "raw": lambda: _merge_new_days(stored_log(spark, data_dir, output_dir), cards),
         "core": build_core,
         "mart": lambda: _publish_marts(core.read(), data_dir, output_dir),
     }
-    build_layers(layers, Journal(spark, f"{output_dir}/refresh_layers"))
+    inputs = edition(cards, details, sites, lexicon.entries)
+    build_layers(layers, Journal(spark, f"{output_dir}/refresh_layers"), inputs)
     return core.read()

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's file system. Files are only ever added to it."""
+    """A folder on the cluster's file system. Nothing in it is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -40,6 +40,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has created {target.toString()}")
 
+    def move(self, name: str, folder: str) -> None:
+        """Move an entry, under the same name, into another folder of the same file system."""
+        target = self._hadoop_path(folder, name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise OSError(f"could not move {name} to {folder}")
+
     def _path(self, name: str):
         return self._hadoop_path(self._root, name)
 

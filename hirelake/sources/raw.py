@@ -35,6 +35,8 @@ RAW_FIELDS = (
     Field("sign", "int", "1"),
 )
 RAW_COLUMNS = [field.name for field in RAW_FIELDS]
+# A log that is built from pages has this column too.
+TAGS = Field("tags", "string", "''")
 
 
 def by_name(rows: DataFrame, fields: Sequence[Field] = RAW_FIELDS) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.operators.sizing import estimated_bytes
 from hirelake.sources.journal import Folder, Journal
 
 PARQUET = {"format": "parquet"}
 
 _COMMITS = "_commits"
+_MAX_CHANGE_FOLDERS = 32
 
 
 class Table:
@@ -26,6 +28,8 @@ class Table:
     read the partitions that it is replacing. The record also keeps the ``position`` that the
     writer has reached in its input, which makes restarts exact.
 
+    An ``upsert`` writes only its own rows, which hide the earlier ones of their keys from readers.
+
     There is one writer at a time. Replaced folders stay for readers that still use them;
     ``unused_folders`` lists them for a retention policy.
     """
@@ -53,12 +57,27 @@ class Table:
         """The position given with the last write that had one, else None."""
         return self._commits.latest().get("position")
 
-    def read(self) -> DataFrame:
-        """The rows published so far. Later writes don't change the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows published so far, or those whose keys are rows of ``matching``.
+
+        Later writes don't change the returned DataFrame.
+        """
         commit = self._commits.latest()
         if not commit:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._scan(commit, commit["folders"])
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+        rows = chosen(self._scan(commit, commit["folders"]))
+        if not commit.get("changes"):
+            return rows
+        changes = chosen(self._scan_changes(commit, commit["changes"]))
+        kept = rows.join(changes.where("_hides"), commit["keys"], "left_anti")
+        newest = _newest_changes(changes, commit["keys"]).where("NOT _hides")
+        return kept.select(*rows.columns).union(newest.select(*rows.columns))
 
     def replace(
         self,
@@ -83,6 +102,50 @@ class Table:
         dropped = set(map(str, values))
         return self._write(rows, lambda folder: _partition_value(folder) not in dropped, position)
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        touched: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        position: object = None,
+    ) -> DataFrame:
+        """Delete the rows with the distinct keys in ``touched``, and add ``rows`` with such keys.
+
+        The table is rewritten only once the changes have grown to half its size, so the cost of an
+        upsert follows its own size. ``check`` and the result are as in ``replace``.
+        """
+        number = len(self._commits)
+        previous = self._commits.record(number)
+        if not previous:
+            return self.replace(rows, check, position)
+        _require_same_columns(rows.schema, StructType.fromJson(previous["schema"]))
+        changes = (
+            rows.withColumn("_hides", F.lit(False))
+            .unionByName(touched.withColumn("_hides", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_commit", F.lit(number))
+        )
+        folders, load = previous.get("changes", []), f"changes={uuid.uuid4().hex}"
+        if len(folders) >= _MAX_CHANGE_FOLDERS:
+            earlier = _newest_changes(self._scan_changes(previous, folders), touched.columns)
+            changes, folders = changes.unionByName(earlier), []
+        changes.hint("rebalance").write.parquet(f"{self.path}/{load}")
+        commit = previous | {"keys": touched.columns, "changes": [*folders, load]}
+        commit["position"] = previous["position"] if position is None else position
+        own = self._scan_changes(commit, [load]).where(f"_commit = {number} AND NOT _hides")
+        written = own.select(*rows.columns)
+        if check:
+            check(written)
+        self._commits.add(commit, after=number)
+        pending = estimated_bytes(self._scan_changes(commit, commit["changes"]))
+        if 2 * pending > estimated_bytes(self._scan(commit, commit["folders"])):
+            self.compact()
+        return written
+
+    def compact(self) -> None:
+        """Work the changes that upserts have left into the table's own folders."""
+        if self._commits.latest().get("changes"):
+            self.replace(self.read())
+
     def merge_appends(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have scattered over more than so many folders."""
         folders = Counter(map(_partition_value, self._commits.latest().get("folders", ())))
@@ -93,12 +156,24 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The folders that hold the published rows, for readers without Spark."""
-        return [f"{self.path}/{name}" for name in self._commits.latest().get("folders", ())]
+        commit = self._commits.latest()
+        if commit.get("changes"):
+            raise ValueError(f"compact {self.path} first: its folders lack the latest upserts")
+        return [f"{self.path}/{name}" for name in commit.get("folders", ())]
 
     def unused_folders(self) -> list[str]:
         """The data folders that have been replaced, or that no write has published (yet)."""
-        existing = {f"{self.path}/{name}" for name in self._folders("load=*")}
-        return sorted(existing - set(self.current_folders()))
+        return [f"{self.path}/{name}" for name in self._unused()]
+
+    def archive_unused(self, archive: str) -> None:
+        """Move the ``unused_folders`` there, so that ``path`` holds only the published rows."""
+        for name in self._unused():
+            Folder(self.spark, self.path).move(name, archive)
+
+    def _unused(self) -> list[str]:
+        commit = self._commits.latest()
+        existing = {*self._folders("load=*"), *Folder(self.spark, self.path).names("changes=*")}
+        return sorted(existing - {*commit.get("folders", ()), *commit.get("changes", ())})
 
     def _write(
         self,
@@ -110,6 +185,8 @@ class Table:
         number = len(self._commits)
         previous = self._commits.record(number)
         kept = list(filter(keeps, previous.get("folders", ())))
+        if kept and previous.get("changes"):
+            raise ValueError(f"compact {self.path} first: its folders lack the latest upserts")
         if kept:
             _require_same_columns(rows.schema, StructType.fromJson(previous["schema"]))
 
@@ -154,6 +231,11 @@ class Table:
         )
         return files.selectExpr(*columns)
 
+    def _scan_changes(self, commit: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"])
+        schema.add("_hides", "boolean").add("_commit", "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
 
 def create_views(spark: SparkSession, folder: str) -> list[str]:
     """Open the tables directly under ``folder`` to ``spark.sql`` as they are now; name them."""
@@ -170,6 +252,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _newest_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    newest = changes.groupBy(*keys).agg(F.max("_commit").alias("_commit"))
+    return changes.join(newest, newest.columns, "left_semi")
+
+
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 

@@ -54,15 +54,15 @@ def absent_from(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     return rows.join(known, keys, "left_anti")
 
 
-def on_days_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """The stored rows of the days for which a batch has rows."""
-    return stored.where(F.col(day).isin(distinct_values(rows, day)))
+def beside(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """The stored rows of the partitions, such as days, for which a batch has rows."""
+    return stored.where(F.col(partition).isin(distinct_values(rows, partition)))
 
 
 def append_new(table: Table, rows: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Append the rows whose keys are new on their day, the table's last partition column."""
+    """Append the rows whose keys are new within their value of the last partition column."""
     if table.exists():
-        rows = absent_from(on_days_of(table.read(), rows, table.partition_by[-1]), rows, keys)
+        rows = absent_from(beside(table.read(), rows, table.partition_by[-1]), rows, keys)
     append_once(table, rows, batch_id)
 
 
@@ -75,7 +75,7 @@ def without_redeliveries(seen: Table, id_column: str, handle: BatchHandler) -> B
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
         if seen.exists():
-            earlier = on_days_of(seen.read(), batch, "day").where(F.col("batch_id") < batch_id)
+            earlier = beside(seen.read(), batch, "day").where(F.col("batch_id") < batch_id)
             new = absent_from(earlier, new, [id_column])
         with cached(new):
             ids = new.select(id_column, "day", F.lit(batch_id).cast("bigint").alias("batch_id"))

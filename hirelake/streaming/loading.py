@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.text import drop_semicolons
-from hirelake.operators.upsert import merge_summaries
+from hirelake.operators.upsert import update_summaries
 from hirelake.pages.extraction import rejects
 from hirelake.pages.parsing import parse_pages
 from hirelake.plans import current_state
@@ -110,7 +110,7 @@ def stream_enrich_cards(
 
     def handle(events: DataFrame, batch_id: int) -> None:
         if awaits(table, batch_id):
-            merge_summaries(table, events, _per_vacancy_day, position=batch_id)
+            update_summaries(table, events, [*VACANCY, "day"], _per_vacancy_day, batch_id)
 
     events = cards.unionByName(fetches, allowMissingColumns=True)
     follow(events, handle, f"{table.path}/_checkpoint", every_seconds)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hirelake.cards.duplicates import linked_cards
 from hirelake.functions.dates import year_month
-from hirelake.operators.sizing import broadcast_if_small, distinct_values
-from hirelake.session import work_folder
+from hirelake.operators.sizing import broadcast_if_small
+from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import stream_input
 from hirelake.sources.table import Table
 from hirelake.streaming.batches import awaits, follow, without_redeliveries
@@ -14,16 +14,11 @@ from hirelake.vacancy import VACANCY
 
 SILENCE = "INTERVAL 72 HOURS"
 
-# Closed spells are partitioned by the month of their last card; open ones come after all months.
-_STILL_OPEN = 999999
-
 
 def merged_spells(periods: DataFrame) -> DataFrame:
-    """Join a vacancy's periods that no long silence parts, and close them by their site's clock."""
+    """Join a vacancy's periods that no long silence parts; ``ym`` is the month of the last card."""
     in_time = Window.partitionBy(*VACANCY).orderBy("first_seen_at")
     heard_until = F.max("last_seen_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    clocks = periods.groupBy("source").agg(F.expr("max(last_seen_at) AS now"))
-    is_closed = F.expr(f"now - last_seen_at > {SILENCE}")
     return (
         periods.withColumn("silence", F.col("first_seen_at") - heard_until)
         .withColumn("spell", F.expr(f"count_if(silence > {SILENCE})").over(in_time))
@@ -33,19 +28,20 @@ def merged_spells(periods: DataFrame) -> DataFrame:
             F.expr("max(last_seen_at) AS last_seen_at"),
             F.expr("sum(cards) AS cards"),
         )
-        .join(broadcast_if_small(clocks), "source")
-        .withColumns(
-            {
-                "status": F.when(is_closed, "closed").otherwise("existing"),
-                "ym": F.when(is_closed, year_month("last_seen_at")).otherwise(_STILL_OPEN),
-            }
-        )
-        .drop("spell", "now")
+        .withColumn("ym", year_month("last_seen_at"))
+        .drop("spell")
     )
 
 
+def with_status(spells: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Close the spells that have been silent for too long by their site's clock."""
+    status = f"IF(now - last_seen_at > {SILENCE}, 'closed', 'existing') AS status"
+    joined = spells.join(broadcast_if_small(clocks), "source")
+    return joined.selectExpr("* EXCEPT (ym, now)", status)
+
+
 def extend_spells(table: Table, cards: DataFrame, batch_id: int) -> None:
-    """Merge new cards into the spells that they can reach, and into those still open.
+    """Merge new cards into the spells that they can reach; no other spell is written.
 
     A day is shorter than the silence, so a vacancy's cards of one day enter as one period.
     """
@@ -58,13 +54,15 @@ def extend_spells(table: Table, cards: DataFrame, batch_id: int) -> None:
         )
         .drop("day")
     )
-    reopened = []
-    if table.exists():
-        first_month = cards.select(year_month(F.expr(f"min(seen_at) - {SILENCE}"))).first()[0]
-        within_reach = table.read().where(F.col("ym") >= (first_month or _STILL_OPEN))
-        reopened = distinct_values(within_reach, "ym")
-        periods = periods.union(within_reach.select(*periods.columns))
-    table.replace_partitions(merged_spells(periods), reopened, position=batch_id)
+    if not table.exists():
+        table.replace(merged_spells(periods), position=batch_id)
+        return
+    since = cards.selectExpr(f"string(min(seen_at) - {SILENCE})").first()[0]
+    since, key = F.lit(since).cast("timestamp_ntz"), [*VACANCY, "first_seen_at"]
+    stored = table.read(matching=broadcast_if_small(cards.select(*VACANCY).distinct()))
+    reached = stored.where((F.col("ym") >= year_month(since)) & (F.col("last_seen_at") >= since))
+    periods = checkpointed(periods.union(reached.select(*periods.columns)))
+    table.upsert(merged_spells(periods), periods.select(*key).distinct(), position=batch_id)
 
 
 def stream_close_on_silence(
@@ -75,18 +73,23 @@ def stream_close_on_silence(
 ) -> DataFrame:
     """Keep in ``spells`` when each vacancy was shown; three days without a card close it.
 
-    Time is each site's newest card, so a site that falls silent as a whole closes nothing.
-    A late card may join two spells, and so take a closing back.
+    Time is each site's newest card, kept in ``site_clocks``, so a site that falls silent as a whole
+    closes nothing. ``with_status`` reads the status from the two tables. A late card may join two
+    spells, and so take a closing back.
     """
     output_dir = output_dir or work_folder(spark, "presence-stream")
     spells = Table(spark, f"{output_dir}/spells", ["ym"], order_by=["link"])
     seen = Table(spark, f"{output_dir}/spells_seen", ["day"], order_by=["card_id"])
+    clocks = Table(spark, f"{output_dir}/site_clocks")
 
     def extend(cards: DataFrame, batch_id: int) -> None:
         if awaits(spells, batch_id):
             extend_spells(spells, cards, batch_id)
+        times = cards.selectExpr("source", "seen_at AS now")
+        times = times.union(clocks.read()) if clocks.exists() else times
+        clocks.replace(times.groupBy("source").agg(F.max("now").alias("now")))
 
     cards = linked_cards(stream_input(spark, data_dir, "listing_cards"), "card_id", "seen_at")
     handle = without_redeliveries(seen, "card_id", extend)
     follow(cards, handle, f"{spells.path}/_checkpoint", every_seconds)
-    return spells.read().drop("ym")
+    return with_status(spells.read(), clocks.read())

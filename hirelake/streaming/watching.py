@@ -2,28 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import year_month
 from hirelake.marts.requests import matching_cards
 from hirelake.monitoring.loads import CARD_IS_LATE
 from hirelake.monitoring.task_logs import RUN_FAILED, RUN_FINISHED, head_lines
-from hirelake.operators.upsert import merge_summaries, upsert
+from hirelake.operators.running import block_of
+from hirelake.operators.sizing import distinct_values
+from hirelake.operators.upsert import merge_summaries
 from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input, stream_input
 from hirelake.sources.table import Table
-from hirelake.streaming.batches import (
-    absent_from,
-    append_once,
-    awaits,
-    follow,
-    without_redeliveries,
-)
+from hirelake.streaming.batches import append_new, awaits, follow, without_redeliveries
 from hirelake.vacancy import VACANCY
 
 TOO_MANY_ERRORS = "errors >= 3 AND errors * 5 > entries"
 STALLED_AFTER = "INTERVAL 1 HOUR"
+# A batch opens only the buckets of its own runs and links.
+RUN_BUCKETS, ALERT_BUCKETS = 256, 32
 
 
 def _count_in_windows(
@@ -33,10 +31,12 @@ def _count_in_windows(
     totals: dict[str, str],
     path: str,
     every_seconds: int | None,
+    after_batch: Callable[[DataFrame], object] = lambda counters: None,
 ) -> DataFrame:
     """Keep a table of counters per site and ``window_start``, in which each id counts once.
 
     ``as_counters`` says what single rows add, and ``totals`` how each counter is aggregated.
+    ``after_batch`` sees the counters once a batch is in them.
     """
     spark = stream.sparkSession
     counters = Table(spark, path, ["ym"], order_by=["window_start"])
@@ -50,6 +50,7 @@ def _count_in_windows(
         if awaits(counters, batch_id):
             added = as_counters(rows).withColumn("ym", year_month("window_start"))
             merge_summaries(counters, added, combine, position=batch_id)
+        after_batch(counters.read().drop("ym"))
 
     handle = without_redeliveries(seen, id_column, count)
     follow(stream, handle, f"{path}/_checkpoint", every_seconds)
@@ -96,9 +97,11 @@ def stream_error_alerts(
 ) -> DataFrame:
     """The hours, sliding by quarters, in which over a fifth of a site's log entries are errors.
 
-    ``error_windows`` keeps the counts of all hours, since late lines can raise or lift an alert.
+    They are in ``error_alerts`` after every batch. ``error_windows`` keeps the counts of all
+    hours, since late lines can raise or lift an alert.
     """
     output_dir = output_dir or work_folder(spark, "error-stream")
+    alerts = Table(spark, f"{output_dir}/error_alerts", order_by=["window_start"])
     entries = head_lines(stream_input(spark, data_dir, "task_logs")).selectExpr(
         "line_id", "source", "logged_at", "level", "date(logged_at) AS day"
     )
@@ -111,10 +114,27 @@ def stream_error_alerts(
             "bigint(level = 'ERROR') AS errors",
         )
 
+    def alert(windows: DataFrame) -> None:
+        alerts.replace(windows.where(TOO_MANY_ERRORS))
+
     totals = {"entries": "sum", "errors": "sum"}
     path = f"{output_dir}/error_windows"
-    windows = _count_in_windows(entries, "line_id", as_counters, totals, path, every_seconds)
-    return windows.where(TOO_MANY_ERRORS)
+    _count_in_windows(entries, "line_id", as_counters, totals, path, every_seconds, alert)
+    return alerts.read()
+
+
+def _per_run(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("run_id", "source", "bucket").agg(
+        F.min("started_at").alias("started_at"),
+        *(F.max(name).alias(name) for name in ("last_heard_at", "last_line", "ended")),
+    )
+
+
+def _stalled(runs: DataFrame) -> DataFrame:
+    deadline = runs.selectExpr(f"max(last_heard_at) - {STALLED_AFTER}").scalar()
+    return runs.where(~F.col("ended") & (F.col("last_heard_at") < deadline)).selectExpr(
+        "run_id", "source", "started_at", "last_heard_at", "last_line.message AS last_message"
+    )
 
 
 def stream_stalled_runs(
@@ -125,32 +145,37 @@ def stream_stalled_runs(
 ) -> DataFrame:
     """The collector runs that hang: they have not ended, and others have logged on for an hour.
 
-    A run is one small row in Spark's state store, which repeated and late lines cannot falsify.
-    The runs that a batch changes are written to ``collector_runs``.
+    They are in ``stalled_runs`` after every batch. ``collector_runs`` has one row per run, which
+    repeated and late lines cannot falsify. The unfinished ones are copied to ``open_runs``, with
+    each bucket's last heard as a clock, so the search for stalled runs reads no history.
     """
     output_dir = output_dir or work_folder(spark, "run-stream")
-    table = Table(spark, f"{output_dir}/collector_runs", ["ym"], order_by=["run_id"])
-    progress = (
-        head_lines(stream_input(spark, data_dir, "task_logs"))
-        .groupBy("run_id", "source")
-        .agg(
-            F.expr("min(logged_at) AS started_at"),
-            F.expr("max(logged_at) AS last_heard_at"),
-            F.expr("max_by(message, line_id) AS last_message"),
-            F.expr(f"any({RUN_FINISHED} OR {RUN_FAILED}) AS ended"),
-        )
-        .withColumn("ym", year_month("started_at"))
+    runs = Table(spark, f"{output_dir}/collector_runs", ["bucket"], order_by=["run_id"])
+    open_runs = Table(spark, f"{output_dir}/open_runs", ["bucket"])
+    stalled = Table(spark, f"{output_dir}/stalled_runs")
+    progress = head_lines(stream_input(spark, data_dir, "task_logs")).select(
+        "run_id",
+        "source",
+        F.pmod(block_of("run_id"), F.lit(RUN_BUCKETS)).alias("bucket"),
+        F.col("logged_at").alias("started_at"),
+        F.col("logged_at").alias("last_heard_at"),
+        F.struct("line_id", "message").alias("last_line"),
+        F.expr(f"{RUN_FINISHED} OR {RUN_FAILED}").alias("ended"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        if awaits(table, batch_id):
-            upsert(table, changed, changed.select("run_id", "source"), position=batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        batch = checkpointed(_per_run(lines))
+        if awaits(runs, batch_id):
+            merge_summaries(runs, batch, _per_run, position=batch_id)
+        buckets = distinct_values(batch, "bucket")
+        changed = runs.read().where(F.col("bucket").isin(buckets))
+        clock = F.max("last_heard_at").over(Window.partitionBy("bucket"))
+        watched = changed.withColumn("clock", clock).where("NOT ended OR last_heard_at = clock")
+        open_runs.replace_partitions(watched.drop("clock"), buckets)
+        stalled.replace(_stalled(open_runs.read()))
 
-    follow(progress, handle, f"{table.path}/_checkpoint", every_seconds)
-    runs = table.read()
-    deadline = runs.selectExpr(f"max(last_heard_at) - {STALLED_AFTER}").scalar()
-    return runs.where(~F.col("ended") & (F.col("last_heard_at") < deadline)).drop("ended", "ym")
+    follow(progress, handle, f"{runs.path}/_checkpoint", every_seconds)
+    return stalled.read()
 
 
 def stream_request_alerts(
@@ -161,15 +186,15 @@ def stream_request_alerts(
 ) -> DataFrame:
     """Append to ``request_alerts`` each vacancy that fits a saved search, once per search."""
     output_dir = output_dir or work_folder(spark, "alert-stream")
-    alerts = Table(spark, f"{output_dir}/request_alerts", ["raised_on"], order_by=["link"])
+    alerts = Table(spark, f"{output_dir}/request_alerts", ["bucket"], order_by=["link"])
 
     def handle(cards: DataFrame, batch_id: int) -> None:
         matches = matching_cards(cards, read_input(spark, data_dir, "user_requests"))
-        if alerts.exists():
-            matches = absent_from(alerts.read(), matches, ["request_id", *VACANCY])
-        append_once(alerts, matches.withColumn("raised_on", F.current_date()), batch_id)
+        bucket = F.pmod(F.hash(*VACANCY), F.lit(ALERT_BUCKETS))
+        raised = matches.withColumns({"raised_on": F.current_date(), "bucket": bucket})
+        append_new(alerts, checkpointed(raised), ["request_id", *VACANCY], batch_id)
 
     cards = stream_input(spark, data_dir, "listing_cards")
     cards = cards.select("card_id", *VACANCY, "name", "location")
     follow(cards, handle, f"{alerts.path}/_checkpoint", every_seconds)
-    return alerts.read().drop("raised_on")
+    return alerts.read().drop("raised_on", "bucket")

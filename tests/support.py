@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,32 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def logged(row_id, link, version=1, sign=1, **values):
+    """A row of the versioned log, by default of an open vacancy at the bank."""
+    day = values.get("date_of_download", date(2024, 1, 1))
+    return {
+        **{"row_id": row_id, "source": "bank", "link": link, "version": version, "sign": sign},
+        **dict.fromkeys(["name", "location", "level", "company", "description"], ""),
+        **{"date_created": day, "date_of_download": day, "inserted_at": datetime(2024, 1, 1)},
+        **{"status": "existing", **values},
+    }
+
+
+def card(card_id, link, seen_at, **values):
+    """A listing card, by default of the bank."""
+    return {"card_id": card_id, "source": "bank", "link": link, "seen_at": seen_at, **values}
+
+
+def fetch(fetch_id, link, fetched_at, **values):
+    """A fetched description, by default of the bank."""
+    return {"fetch_id": fetch_id, "source": "bank", "link": link, "fetched_at": fetched_at} | values
+
+
+def tuples(rows, *columns):
+    """The given columns of a DataFrame, or all, as tuples in a fixed order."""
+    return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=repr)
+
+
 def input_rows(data_dir, name):
     """An input table as dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -129,7 +156,7 @@ def settings(spark, values):
 @contextmanager
 def stopped_before_publishing(table_name):
     """Expect the block to fail at the worst moment: a table's files are written, not published."""
-    write = Table._write
+    write, upsert = Table._write, Table.upsert
 
     def stop(written):
         raise InterruptedError("stopped by the test")
@@ -138,7 +165,12 @@ def stopped_before_publishing(table_name):
         doomed = table.path.endswith(f"/{table_name}")
         return write(table, rows, keeps, position, stop if doomed else check)
 
+    def upsert_and_stop(table, rows, touched, check=None, position=None):
+        doomed = table.path.endswith(f"/{table_name}")
+        return upsert(table, rows, touched, stop if doomed else check, position)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", write_and_stop)
+        patch.setattr(Table, "upsert", upsert_and_stop)
         with pytest.raises(Exception, match="stopped by the test|could not write"):
             yield

@@ -1,24 +1,23 @@
 """Jobs that write tables can be stopped, repeated and run piecewise."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirelake.history.versions import current_rows
 from hirelake.monitoring.queries import load_monitoring
 from hirelake.plans import core_layer
 from hirelake.plans.checks import DataCheckError
-from hirelake.plans.current_state import catch_up, core_incremental_upsert
+from hirelake.plans.current_state import core_incremental_upsert
 from hirelake.plans.daily_load import daily_raw_append
 from hirelake.plans.log_storage import downloaded_between, log_table, month_compaction, stored_log
 from hirelake.plans.mart_layer import require_complete, standard_marts, user_requested_marts
 from hirelake.plans.snapshot_merge import snapshot_merge
 from hirelake.sources.inputs import read_input
-from hirelake.sources.raw import raw_table
 from hirelake.sources.table import Table
 from tests.odd_tables import odd_tables
 from tests.support import (
+    add_file,
     as_dicts,
     assert_same_rows,
     defined_rows,
@@ -119,20 +118,15 @@ def test_a_fully_cancelled_month_ends_up_empty(spark, odd_dir, tmp_path, output_
     assert [row.row_id for row in kept.collect()] == [3]
 
 
-def test_the_current_state_follows_the_log_step_by_step(spark, odd_dir, output_dir):
-    log = read_input(spark, odd_dir, "raw_vacancies")
-    table = raw_table(spark, f"{output_dir}/state")
-    november = F.lit(datetime(2024, 11, 1).isoformat()).cast("timestamp_ntz")
-    # The second step ends amid rows that share one insertion time.
-    steps = [
-        F.col("inserted_at") < november,
-        (F.col("inserted_at") < november) | ((F.col("inserted_at") == november) & (log.sign > 0)),
-        F.lit(True),
-    ]
-    for known in map(log.where, steps):
-        with stopped_before_publishing("state"):
-            catch_up(table, known)
-        catch_up(table, known)
+def test_the_current_state_follows_files_whatever_their_times(spark, odd_dir, tmp_path, output_dir):
+    log = input_rows(odd_dir, "raw_vacancies")
+    data_dir, table = write_inputs(tmp_path), Table(spark, f"{output_dir}/current_state")
+    for step, stop_at in enumerate(["current_state", "current_state_files", "current_state"]):
+        add_file(data_dir, "raw_vacancies", log[step::3])
+        with stopped_before_publishing(stop_at):
+            core_incremental_upsert(spark, data_dir, output_dir)
+        core_incremental_upsert(spark, data_dir, output_dir)
+        known = read_input(spark, data_dir, "raw_vacancies")
         assert_same_rows(table.read().drop("ym"), current_rows(known))
 
 
@@ -186,8 +180,10 @@ def test_later_loads_keep_the_members_and_their_ids(spark, tiny_dir, odd_dir, ou
 
 
 def test_each_standard_mart_can_be_read_alone_and_must_be_complete(spark, odd_dir, output_dir):
+    standard_marts(spark, odd_dir, output_dir)
     marts = standard_marts(spark, odd_dir, output_dir)
-    alone = spark.read.parquet(f"{output_dir}/standard_marts/*/mart=level")
+    folders = Table(spark, f"{output_dir}/standard_marts").current_folders()
+    alone = spark.read.parquet(*(folder for folder in folders if folder.endswith("mart=level")))
     assert_same_rows(alone, marts.where("mart = 'level'").drop("mart"))
 
     vacancies = len(defined_rows(odd_dir, "current_rows"))

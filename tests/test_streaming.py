@@ -60,7 +60,7 @@ def replay(spark, odd_dir, tmp_path, output_dir):
         (stream_close_on_silence, ["listing_cards"], ["spells", "spells_seen"]),
         (stream_load_counts, ["listing_cards"], ["hourly_loads", "hourly_loads_seen"]),
         (stream_error_alerts, ["task_logs"], ["error_windows", "error_windows_seen"]),
-        (stream_stalled_runs, ["task_logs"], ["collector_runs"]),
+        (stream_stalled_runs, ["task_logs"], ["collector_runs", "open_runs"]),
     ],
 )
 def test_batches_and_stops_do_not_change_the_result(replay, odd_dir, job, streamed, tables):

@@ -93,6 +93,25 @@ def test_scattered_partitions_are_merged(spark, table):
     assert len(table.read().inputFiles()) == 4
 
 
+def test_upserts_hide_earlier_rows_until_they_are_worked_in(spark, table, monkeypatch):
+    monkeypatch.setattr("hirelake.sources.table._MAX_CHANGE_FOLDERS", 2)
+    bulk = spark.range(3000).selectExpr("0 AS part", "md5(string(id)) AS name")
+    table.replace(bulk.union(things(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"))))
+    files = set(table.read().inputFiles())
+    for parts, rows in [([1, 2], [(1, "e")]), ([1, 4], [(4, "f"), (4, "g")]), ([2], [(2, "h")])]:
+        table.upsert(things(spark, *rows), frame(spark, zip(parts), "part int"))
+
+    expected = [(2, "h"), (3, "d"), (4, "f"), (4, "g")]
+    assert contents(table.read().where("part > 0")) == expected
+    assert contents(table.read(matching=frame(spark, [(1,), (2,)], "part int"))) == [(2, "h")]
+    assert files < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="compact"):
+        table.append(things(spark, (5, "i")))
+    table.compact()
+    assert contents(table.read().where("part > 0")) == expected
+    assert len(table.current_folders()) == 4
+
+
 def test_of_two_writers_the_second_fails(spark, output_dir):
     journal = Journal(spark, output_dir)
     journal.add({"writer": "первый"}, after=0)

@@ -3,6 +3,8 @@
 import re
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from hirelake.plans.log_storage import log_table
 from hirelake.plans.warehouse import warehouse_refresh
 from hirelake.sources.journal import Journal
@@ -13,6 +15,7 @@ from tests.support import (
     defined_rows,
     input_rows,
     stopped_before_publishing,
+    tuples,
     write_inputs,
 )
 
@@ -78,3 +81,24 @@ def test_without_news_the_layers_are_those_of_the_single_jobs(spark, odd_dir, tm
     }.items():
         stored = Table(spark, f"{output_dir}/{table}").read()
         assert_same_rows(stored, defined_rows(data_dir, definition))
+
+
+def test_failed_nights_lose_no_snapshot(spark, tmp_path, output_dir):
+    data_dir = write_inputs(tmp_path, listing_cards=_snapshot(1, a="A", b="B"))
+    with stopped_before_publishing("core"):
+        warehouse_refresh(spark, data_dir, output_dir)
+    add_file(data_dir, "listing_cards", _snapshot(2, a="A2", c="C"))
+    with stopped_before_publishing("raw_log"):
+        warehouse_refresh(spark, data_dir, output_dir)
+    add_file(data_dir, "listing_cards", _snapshot(3, a=None, b="B"))
+    core = warehouse_refresh(spark, data_dir, output_dir)
+
+    log = log_table(spark, output_dir).read().withColumn("day", F.day("date_of_download"))
+    assert tuples(log.where("sign = 1"), "link", "version", "day", "status", "name") == [
+        *(("a", 1, 1, "existing", "A"), ("a", 2, 2, "existing", "A2")),
+        *(("b", 1, 1, "existing", "B"), ("b", 2, 2, "closed", "B"), ("b", 3, 3, "existing", "B")),
+        *(("c", 1, 2, "existing", "C"), ("c", 2, 3, "closed", "C")),
+    ]
+    cancels = [("a", 1, 1), ("b", 1, 1), ("b", 2, 2), ("c", 1, 2)]
+    assert tuples(log.where("sign = -1"), "link", "version", "day") == cancels
+    assert tuples(core, "link", "version") == [("a", 2), ("b", 3), ("c", 2)]
