@@ -14,6 +14,8 @@ from hirelake.session import checkpointed
 from hirelake.sources.journal import Folder
 
 MAX_LABELS = 1000
+# Words are hashed into this many features. Smoothing adds to each, used or not, so keep it small.
+FEATURES = 2**15
 
 
 def with_fallback(examples: DataFrame, label: object) -> DataFrame:
@@ -29,7 +31,7 @@ class WordClassifier:
     labels: list
 
     @classmethod
-    def train(cls, examples: DataFrame, model_type: str, smoothing: float = 1.0) -> Self:
+    def train(cls, examples: DataFrame, model_type: str, smoothing: float) -> Self:
         """Fit to rows of ``words`` and ``label``.
 
         The 'complement' type (Rennie et al., 2003) suits long texts with many labels of uneven
@@ -41,10 +43,8 @@ class WordClassifier:
             raise ValueError(f"the examples must have 1 to {MAX_LABELS} different labels")
         labels = sorted(sizes)
         numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-        # Smoothing counts unused features too, so their number grows with the examples.
-        features = 2 ** min(max(sum(sizes.values()).bit_length(), 13), 18)
         learner = NaiveBayes(modelType=model_type, smoothing=smoothing)
-        return cls(learner.fit(with_features(numbered, features)), labels)
+        return cls(learner.fit(with_features(numbered, FEATURES)), labels)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

@@ -19,7 +19,7 @@ def train(labelled: DataFrame) -> WordClassifier:
     examples = _lines(labelled, "noise_lines").selectExpr(
         "words", "coalesce(array_contains(noise_lines, number), false) AS label"
     )
-    return WordClassifier.train(with_fallback(examples, False), "multinomial", smoothing=0.1)
+    return WordClassifier.train(with_fallback(examples, False), "multinomial", smoothing=0.025)
 
 
 def remove_noise(model: WordClassifier, texts: DataFrame) -> DataFrame:

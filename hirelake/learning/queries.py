@@ -19,14 +19,16 @@ from hirelake.cards.details import latest_details
 from hirelake.functions.phrases import usable_salary
 from hirelake.functions.text import has_content
 from hirelake.history.versions import current_rows
-from hirelake.learning import evaluation, new_terms, noise
+from hirelake.learning import completion, evaluation, new_terms, noise
 from hirelake.learning.classifier import WordClassifier
 from hirelake.learning.features import word_set
 from hirelake.learning.salary import SalaryModel, with_evidence
 from hirelake.learning.tagger import StackTagger
 from hirelake.learning.topics import with_topics
+from hirelake.marts.core import core_rows
 from hirelake.operators.sizing import spread
-from hirelake.session import checkpointed, work_folder
+from hirelake.plans.checks import require_unique
+from hirelake.session import checkpointed, run_together, work_folder
 from hirelake.sources.inputs import read_input, read_lexicon
 from hirelake.sources.journal import Journal
 from hirelake.sources.table import Table
@@ -74,20 +76,44 @@ def _training_rows(texts: DataFrame, annotations: DataFrame, target: str) -> Dat
     return examples.repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
+def _examples(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    annotations = read_input(spark, data_dir, "annotations")
+    rows = _training_rows(_texts(spark, data_dir), annotations, target)
+    return rows.select(word_set("description").alias("words"), F.col(target).alias("label"))
+
+
+def _train(examples: DataFrame) -> WordClassifier:
+    return WordClassifier.train(examples, "complement", smoothing=0.05)
+
+
 def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, target: str) -> DataFrame:
-    texts, annotations = _texts(spark, data_dir), read_input(spark, data_dir, "annotations")
-    words = word_set("description").alias("words")
-    label = F.col(target).alias("label")
-    examples = _training_rows(texts, annotations, target).select(words, label)
+    texts = _texts(spark, data_dir).select("fetch_id", word_set("description").alias("words"))
+    annotations = read_input(spark, data_dir, "annotations")
 
     def predict(model: WordClassifier) -> DataFrame:
-        return model.predict(texts.select("fetch_id", words)).withColumnRenamed("label", target)
+        return model.predict(texts).withColumnRenamed("label", target)
 
-    model = WordClassifier.train(examples, "complement", smoothing=0.2)
+    model = _train(_examples(spark, data_dir, target))
     score = partial(evaluation.accuracy, annotations=annotations, target=target)
     return _publish(spark, output_dir, target, model, predict, score)
 
 
+def _saved_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str, target: str
+) -> WordClassifier | None:
+    """The last model saved for ``target``. One is trained if there is none and there are labels."""
+    report = Journal(spark, f"{output_dir}/{target}/report")
+    path = report.latest().get("model")
+    if path is None:
+        examples = checkpointed(_examples(spark, data_dir, target))
+        if examples.isEmpty():
+            return None
+        path = f"{output_dir}/{target}/model-{uuid.uuid4().hex}"
+        _train(examples).save(path)
+        report.add({"model": path})
+    return WordClassifier.load(path)
+
+
 def learn_level(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Junior, middle or senior by the description, for vacancies whose name doesn't say."""
     return _classify(spark, data_dir, output_dir, "level")
@@ -98,6 +124,30 @@ def learn_direction(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _classify(spark, data_dir, output_dir, "direction")
 
 
+def complete_core_with_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``completed_core``, in which models fill the levels and directions that rules don't.
+
+    It scores with the models that an earlier run, ``learn_level`` or ``learn_direction`` has saved
+    in ``output_dir``; run those two to retrain. ``completion_report`` gets the number of filled
+    values and their accuracy. Returns each vacancy's two values, and what they are based on.
+    """
+    output_dir = output_dir or work_folder(spark, "completed-core")
+    current = current_rows(read_input(spark, data_dir, "raw_vacancies"))
+    core, targets = core_rows(current, read_lexicon(spark, data_dir)), list(completion.UNDECIDED)
+    saved = (partial(_saved_classifier, spark, data_dir, output_dir, name) for name in targets)
+    for target, model in zip(targets, run_together(spark, *saved)):
+        core = completion.completed(core, target, model)
+    table = Table(spark, f"{output_dir}/completed_core", order_by=VACANCY)
+    core = table.replace(core, check=partial(require_unique, keys=VACANCY))
+    labelled = [read_input(spark, data_dir, name) for name in ("detail_texts", "annotations")]
+    report = {target: completion.filling_report(core, *labelled, target) for target in targets}
+    Journal(spark, f"{output_dir}/completion_report").add(report)
+    log.info("the models have completed the core: %s", report)
+    return core.select(*VACANCY, "level", "level_basis", "direction", "direction_basis")
+
+
 def learn_stack_tagger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

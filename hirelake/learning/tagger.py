@@ -38,7 +38,7 @@ class StackTagger:
         examples = _mentions(texts, spellings, "stack").selectExpr(
             "words", "array_contains(stack, technology) AS label"
         )
-        verifier = WordClassifier.train(with_fallback(examples, True), "multinomial", smoothing=0.5)
+        verifier = WordClassifier.train(with_fallback(examples, True), "multinomial", smoothing=0.1)
         return cls(spellings, verifier)
 
     def save(self, path: str) -> None:

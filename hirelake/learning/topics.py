@@ -6,46 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.functions.expressions import computed_once
+from hirelake.learning.classifier import FEATURES
 from hirelake.learning.features import word_set
 from hirelake.operators.sizing import broadcast_if_small
+from hirelake.operators.skew import lookup_join
 from hirelake.session import checkpointed
 
-VOCABULARY_SIZE = 5000
 KEYWORDS_PER_TOPIC = 8
-# A word can mark a topic if it is in more texts than a chance name, and in fewer than a heading.
-_RAREST_SHARE, _COMMONEST_SHARE = 0.005, 0.12
-
-
-def _vocabulary(texts: DataFrame, size: int) -> DataFrame:
-    """The ``index`` and ``rarity`` of each ``word`` that can mark a topic."""
-    fewest, most = max(3, _RAREST_SHARE * size), max(6, _COMMONEST_SHARE * size)
-    return (
-        texts.select(F.explode(word_set("description")).alias("word"))
-        .where(r"word RLIKE '\\p{L}'")
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(fewest, most))
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
-        .selectExpr("sort_array(collect_list(struct(word, count))) AS entries")
-        .selectExpr("posexplode(entries) AS (index, entry)")
-        .selectExpr("index", "entry.word", f"ln({size + 1} / entry.count) AS rarity")
-    )
 
 
 def _word_weights(texts: DataFrame, size: int) -> DataFrame:
-    """The ``weight`` of each vocabulary word in each text.
+    """The ``weight`` of every word with a letter in each text.
 
-    The words of a line share one vote, or else a long stock sentence would outweigh the subject.
+    A word weighs more the fewer texts have it, and the more different lines it stands in: buttons
+    and headings always come in the same one. The words of a line share one vote, or else a long
+    stock sentence would outweigh the subject.
     """
+    lettered = F.filter(word_set("line"), lambda word: word.rlike(r"\p{L}"))
+    uses = checkpointed(
+        texts.select("fetch_id", F.explode(F.split("description", "\n")).alias("line"))
+        .select("fetch_id", computed_once(lettered).alias("words"))
+        .selectExpr("fetch_id", "words", "xxhash64(words) AS line", "size(words) AS in_line")
+        .selectExpr("fetch_id", "line", "in_line", "explode(words) AS word")
+    )
+    worth = f"pow(ln({size + 1} / count(DISTINCT fetch_id)), 2) * ln(1 + count(DISTINCT line))"
+    vocabulary = uses.groupBy("word").agg(F.expr(worth).alias("worth"))
     return (
-        texts.select("fetch_id", F.posexplode(F.split("description", "\n")).alias("number", "line"))
-        .select("fetch_id", "number", F.explode(word_set("line")).alias("word"))
-        .join(broadcast_if_small(_vocabulary(texts, size)), "word")
-        .repartition("fetch_id")
-        .withColumn("in_line", F.count("*").over(Window.partitionBy("fetch_id", "number")))
-        .groupBy("fetch_id", "index", "word")
-        .agg(F.expr("max(rarity / in_line) AS weight"))
+        lookup_join(uses, vocabulary, ["word"], ["fetch_id"], "inner")
+        .groupBy("fetch_id", "word")
+        .agg(F.expr("max(worth / in_line) AS weight"))
     )
 
 
@@ -53,11 +43,13 @@ def _vectors(weights: DataFrame) -> DataFrame:
     # SQL has no constructor for sparse vectors, but the JSON reader fills their four fields.
     fields = f"""
         to_json(named_struct('features', named_struct(
-            'type', 0, 'size', {VOCABULARY_SIZE}, 'indices', entries.index, 'values', entries.weight
+            'type', 0, 'size', {FEATURES}, 'indices', entries.index, 'values', entries.weight
         )))"""
     vector = F.from_json(F.expr(fields), StructType().add("features", VectorUDT()))["features"]
     return (
-        weights.groupBy("fetch_id")
+        weights.groupBy("fetch_id", F.pmod(F.hash("word"), F.lit(FEATURES)).alias("index"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("fetch_id")
         .agg(F.expr("sort_array(collect_list(struct(index, weight))) AS entries"))
         .select("fetch_id", vector.alias("features"))
     )
@@ -79,7 +71,8 @@ def _keywords(weights: DataFrame, assigned: DataFrame) -> DataFrame:
 def with_topics(texts: DataFrame, topics: int, seed: int = 1) -> DataFrame:
     """Replace each ``description`` by its ``topic``, with the topic's ``keywords`` and size.
 
-    Topics are clusters of spherical k-means. A text without any telling word has none.
+    Topics are clusters of spherical k-means. There are fewer than ``topics`` only if too few
+    texts differ, and only a text without any word has none.
     """
     texts = checkpointed(texts)
     size = texts.count()
@@ -92,8 +85,7 @@ def with_topics(texts: DataFrame, topics: int, seed: int = 1) -> DataFrame:
             "CAST(NULL AS array<string>) AS keywords",
             "CAST(NULL AS bigint) AS topic_size",
         )
-    clusters = max(2, min(topics, size // 10))
-    learner = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="topic", seed=seed)
+    learner = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
     assigned = checkpointed(learner.fit(vectors).transform(vectors).select("fetch_id", "topic"))
     sizes = assigned.groupBy("topic").agg(F.expr("count(*) AS topic_size"))
     summaries = broadcast_if_small(_keywords(weights, assigned).join(sizes, "topic"))

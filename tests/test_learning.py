@@ -2,14 +2,23 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from statistics import mean, median
 
 import pytest
 
 from hirelake.learning import queries
 from hirelake.sources.journal import Journal
-from tests.support import as_dicts, assert_same_rows, defined_rows, input_rows, write_inputs
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    defined_rows,
+    fetch,
+    input_rows,
+    logged,
+    tuples,
+    write_inputs,
+)
 
 
 def _texts(data_dir):
@@ -211,3 +220,41 @@ def test_proposals_find_the_technologies_that_only_the_labels_know(spark, large_
     clipped = [proposals[word].technology for word in ("кубере", "ноде", "торче")]
     assert clipped == ["Kubernetes", "Node.js", "PyTorch"]
     assert len(proposals) < 60
+
+
+def test_four_clean_groups_give_four_topics(spark, tmp_path):
+    subjects = ["python django api", "sql отчёты метрики", "figma макеты шрифты", "linux сети bash"]
+    texts = [fetch(n, str(n), datetime(2025, 1, 1), description=subjects[n % 4]) for n in range(24)]
+    rows = queries.discover_directions(spark, write_inputs(tmp_path, detail_texts=texts), topics=4)
+    topics = {(frozenset(row.keywords), row.topic_size) for row in rows.collect()}
+    assert topics == {(frozenset(subject.split()), 6) for subject in subjects}
+
+
+def test_saved_models_fill_only_what_the_rules_leave_open(spark, tmp_path, output_dir):
+    texts = ["учёба наставник", "архитектура стратегия", "стратегия"]
+    details = [fetch(n, "yzb"[n], datetime(2025, 1, 1), description=texts[n]) for n in range(3)]
+    log = [
+        logged(1, "a", name="Middle QA", description="стратегия"),
+        logged(2, "b", description="<b>стратегия</b>"),
+        logged(3, "c", description="наставник"),
+        logged(4, "d", description=" "),
+    ]
+    tables = {"raw_vacancies": log, "lexicon": [(1, "level", "middle", "middle", 1)]}
+    labels = [(0, "train", "junior"), (1, "train", "senior"), (2, "test", "senior")]
+    labelled = write_inputs(tmp_path / "first", detail_texts=details, annotations=labels, **tables)
+
+    for data_dir in (labelled, write_inputs(tmp_path / "unlabelled", **tables)):
+        assert tuples(queries.complete_core_with_models(spark, data_dir, output_dir)) == [
+            ("bank", "a", "middle", "rule", "other", "none"),
+            ("bank", "b", "senior", "model", "other", "none"),
+            ("bank", "c", "junior", "model", "other", "none"),
+            ("bank", "d", "unknown", "none", "other", "none"),
+        ]
+    report = Journal(spark, f"{output_dir}/completion_report").record(1)
+    assert report["level"] == {"filled": 2, "test_pairs": 1, "accuracy": 1.0}
+
+
+def test_filled_values_agree_with_held_out_labels(spark, large_dir, output_dir):
+    queries.complete_core_with_models(spark, large_dir, output_dir)
+    report = Journal(spark, f"{output_dir}/completion_report").latest()
+    assert report["level"]["accuracy"] >= 0.6 and report["direction"]["accuracy"] >= 0.55
