@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from hirelake.plans.market_refresh import pages_to_market_mart
+from hirelake.plans.page_warehouse import pages_to_warehouse
 from hirelake.plans.site_exports import EXPORT_HEADERS, four_site_file_export, portal_search_export
 from hirelake.plans.site_loads import initial_raw_load, legacy_two_site_load
 from hirelake.sources.journal import Journal
@@ -154,6 +155,41 @@ def test_pages_to_market_mart(spark, data_dir, expected):
     assert_same_rows(pages_to_market_mart(spark, data_dir), list(cells.values()))
 
 
+def _versions(expected):
+    """Every vacancy's versions, by walking through its site's days."""
+    listed = {(card["source"], card["link"], card["day"]): card for card in expected.cards}
+    for source, link in {key[:2] for key in listed}:
+        before, version = None, 0
+        for day in sorted({key[2] for key in listed if key[0] == source}):
+            state = before and before | {"status": "closed"}
+            if card := listed.get((source, link, day)):
+                detail = expected.detail_of(card)
+                company = expected.sites[source]["default_company"]
+                state = pick(card, "location", "level") | pick(detail, "description", "tags")
+                state["name"] = detail["name"] if source == "portal" else card["name"]
+                state["company"] = company if card["company"] is None else card["company"]
+                state = {name: value or "" for name, value in state.items()}
+                created = before["date_created"] if before else card["russian"] or day
+                state |= {"status": "existing", "date_created": created}
+            if state != before:
+                before, version = state, version + 1
+                dates = {"date_of_download": day, "date_closed": None if card else day}
+                yield {"source": source, "link": link, "version": version, **state, **dates}
+
+
+def test_the_log_from_pages_has_every_version(spark, data_dir, output_dir, expected):
+    core = pages_to_warehouse(spark, data_dir, output_dir)
+    log = Table(spark, f"{output_dir}/from_pages/raw_log").read()
+
+    versions = list(_versions(expected))
+    stated = log.where("sign = 1").drop("row_id", "salary", "sign", "inserted_at", "ym")
+    assert_same_rows(stated, versions)
+    columns = ["source", "link", "version", "status", "date_closed"]
+    current = {(row["source"], row["link"]): pick(row, *columns) for row in versions}
+    assert_same_rows(core.select(columns), list(current.values()))
+    assert log.count() == 2 * len(versions) - len(current)
+
+
 def test_a_failing_site_lets_the_others_load_and_a_rerun_completes(spark, tiny_dir, output_dir):
     with stopped_before_publishing("raw_bank"):
         initial_raw_load(spark, tiny_dir, output_dir)
@@ -184,6 +220,21 @@ def test_one_site_is_exported_as_files_that_other_tools_read(spark, odd_dir, out
     )
 
 
+def test_a_sites_folder_holds_one_export_after_reruns_and_stops(spark, tiny_dir, output_dir):
+    def links():
+        files = Path(output_dir, "quick_export/portal").rglob("*.csv")
+        lines = (line for file in files for line in file.read_text().splitlines()[1:])
+        return sorted(line.split(";")[0] for line in lines)
+
+    first = portal_search_export(spark, tiny_dir, output_dir)
+    exported = sorted(row.link for row in first.collect())
+    with stopped_before_publishing("portal"):
+        portal_search_export(spark, tiny_dir, output_dir)
+    assert links() == exported != []
+    portal_search_export(spark, tiny_dir, output_dir)
+    assert links() == exported
+
+
 def test_exporting_one_site_keeps_the_rejects_of_the_others(spark, odd_dir, output_dir):
     four_site_file_export(spark, odd_dir, output_dir, sources=["bank"])
     four_site_file_export(spark, odd_dir, output_dir, sources=["portal"])
