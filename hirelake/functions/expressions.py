@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal, built in one call however many parts it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.session import checkpointed
+from hirelake.session import checkpointed_with
 
 BROADCAST_BYTES = 16 * 2**20
 SPLIT_BYTES = 128 * 2**20
@@ -19,8 +19,7 @@ def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
 
     The estimate can't tell: it comes from compressed files, which may hold a hundred times more.
     """
-    rows = checkpointed(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    rows, size = checkpointed_with(rows, "zeroifnull(sum(octet_length(to_json(struct(*)))))")
     return rows, size <= BROADCAST_BYTES
 
 

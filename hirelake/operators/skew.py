@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.expressions import unused_name
 from hirelake.operators.sizing import measured
 
-SALTS = 256
+SALTS = 1024
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -16,16 +17,21 @@ def salt_of(*columns: Column | str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left join that splits each key's rows by the columns ``spread_by``.
 
     A row of ``lookup`` is copied only for the salts that ask for it.
     """
-    salted = rows.withColumn("salt", salt_of(*spread_by))
-    wanted = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    salt = unused_name(rows, "salt")
+    salted, salted_keys = rows.withColumn(salt, salt_of(*spread_by)), [*keys, salt]
+    wanted = salted.select(*salted_keys).distinct().join(lookup, list(keys))
     # Without its own shuffle, the copy could pull the rows into its partitioning by key alone.
-    return salted.join(wanted.repartition(*keys, "salt"), [*keys, "salt"], how).drop("salt")
+    return salted.join(wanted.repartition(*salted_keys), salted_keys, how).drop(salt)
 
 
 def lookup_join(

@@ -13,7 +13,7 @@ from hirelake.operators.sizing import broadcast_if_small
 from hirelake.pages.extraction import detail_fields, readable_cards, rejects
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.pages.parsing import parse_pages
-from hirelake.session import checkpointed, run_together
+from hirelake.session import run_together, staged
 from hirelake.sources.journal import Journal
 from hirelake.sources.raw import RAW_COLUMNS, by_name, with_download_month
 from hirelake.sources.table import Table
@@ -80,7 +80,7 @@ def read_pages(
     The table ``<load_dir>/quarantine`` gets these sites' rejects, and keeps those of the others.
     """
     spark = captures.sparkSession
-    pages = checkpointed(parse_pages(captures.where(F.col("source").isin(*sources))))
+    pages = staged(parse_pages(captures.where(F.col("source").isin(*sources))), partition_by="kind")
     quarantine = Table(spark, f"{load_dir}/quarantine", partition_by=["source"])
     set_aside = partial(quarantine.replace_partitions, rejects(pages), sources)
     return run_together(spark, partial(use, pages), set_aside)[0]
@@ -99,7 +99,8 @@ def load_sites(
     ``<load_dir>/report``. Returns the written rows, tagged with their ``source``.
     """
     spark = captures.sparkSession
-    rows = read_pages(captures, sources, load_dir, lambda pages: checkpointed(shape(pages)))
+    by_site = partial(staged, partition_by="source")
+    rows = read_pages(captures, sources, load_dir, lambda pages: by_site(shape(pages)))
     written = {}
 
     def attempt(source: str) -> dict:

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,15 +59,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def checkpointed_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, object]:
+    """``checkpointed`` rows, and a SQL aggregate of them that is taken in the same pass."""
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, F.expr(aggregate).alias("total"))
+    rows = checkpointed(observed)
+    total = observed._jdf.queryExecution().observedMetrics().get(name)
+    # Spark may drop the observation along with a plan that turns out to be empty.
+    return rows, total.get().get(0) if total.isDefined() else rows.selectExpr(aggregate).first()[0]
+
+
+def staged(
+    rows: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, for the passes of a loop.
 
     A checkpoint would pass on the optimizer's guess at their size, which every join multiplies
     until planning stalls. Files have their true size, by which Spark then chooses the joins.
+    Their readers also skip the columns and the partitions that they don't need.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "pass")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Telling what is new in an input table by its files, since late rows may bear any time."""
 
 import hashlib
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from hirelake.sources.table import Table
 
 # Beyond so many new files, their paths make too long a filter and the whole table counts as new.
 _MAX_NEW_FILES = 100_000
+_FILE_STATUS = re.compile(r"path=(.*?); isDirectory.*?length=(\d+).*?modification_time=(\d+)")
 
 
 def edition(*tables: DataFrame) -> str:
@@ -18,7 +20,7 @@ def edition(*tables: DataFrame) -> str:
     digest = hashlib.sha256()
     for rows in tables:
         files = rows._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
-        digest.update(files.allFiles().mkString().encode())
+        digest.update(repr(sorted(_FILE_STATUS.findall(files.allFiles().mkString()))).encode())
     return digest.hexdigest()
 
 
@@ -29,7 +31,7 @@ def unread_rows(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     The files are recorded in a table at ``path`` once the block ends well. After a stop the same
     rows come again, so applying them twice must be harmless.
     """
-    read = Table(rows.sparkSession, path)
+    read, paths = Table(rows.sparkSession, path), None
     files = rows.selectExpr(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
     ).distinct()
@@ -40,4 +42,5 @@ def unread_rows(rows: DataFrame, path: str) -> Iterator[DataFrame]:
             rows = rows.where(F.col("_metadata.file_path").isin(paths))
             files = files.where(F.col("file_path").isin(paths))
     yield rows
-    read.append(files)
+    if paths != []:
+        read.append(files)

@@ -12,6 +12,7 @@ class Folder:
     """A folder on the cluster's file system. Nothing in it is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,9 +24,14 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder."""
         depth = len(pattern.split("/"))
-        entries = self._files.globStatus(self._path(pattern)) or ()
-        paths = (entry.getPath().toString() for entry in entries)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        entries = self._files.globStatus(self._path(pattern))
+        if not entries:
+            return []
+        # Joined in the JVM, since every call into it is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        root = paths[0].toString().rsplit("/", depth)[0]
+        return sorted(f",{joined}".split(f",{root}/")[1:])
 
     def read_text(self, name: str) -> str:
         """The whole text of a small file."""

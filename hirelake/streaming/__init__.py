@@ -1,8 +1,8 @@
 """Jobs that follow the input tables as files arrive.
 
 Rows may be any number of days late and must still count, which rules out watermarks, and
-without them Spark's state store never forgets. So state that grows with the cards is kept in
-partitioned tables, and a batch rewrites only the days or months that it has rows for.
+without them Spark's state store never forgets. So state is kept in partitioned tables, of
+which a batch opens only the partitions that it has rows for, and writes only what it changes.
 
 Each job takes an ``output_dir`` for its tables and its checkpoint. It stops when it has caught
 up with its input or, with ``every_seconds``, keeps looking for new files.

@@ -174,7 +174,7 @@ def test_one_label_and_wordless_texts_are_no_obstacle(spark, tmp_path):
     assert predicted(queries.learn_stack_tagger, "stack") == [[]] * 3
     assert predicted(queries.learn_noise_lines, "noise_lines") == [[]] * 3
     topics = queries.discover_directions(spark, data_dir).collect()
-    assert [row.topic for row in topics] == [None] * 3
+    assert {row.fetch_id: row.topic for row in topics} == {0: 0, 1: None, 2: None}
     with pytest.raises(ValueError, match="different labels"):
         queries.learn_direction(spark, data_dir)
 
