@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.batches import map_groups
+from hirelake.llm.batches import Batches, by_rows, map_groups
 from hirelake.llm.groups import salt_of
 from hirelake.session import Stage
 
@@ -27,39 +28,47 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
 def connected_components(links: DataFrame, stage: Stage, links_at_once: int = 2**19) -> DataFrame:
     """``id`` and ``component``, the smallest id it reaches, from links of ``id`` and ``parent``.
 
-    The smallest id of a component gets no row. Each pass contracts the links of every batch
-    into stars, and then hangs the children of a node onto that node's parent. Chains thus halve,
-    and the children of one node are never gathered.
+    The smallest id of a component gets no row. Each pass packs the links into full batches and
+    contracts every batch into stars. Where stars still touch, the children of a node are hung
+    onto that node's parent, and the parents of one node are joined. Chains thus halve, and the
+    children of one node are never gathered.
     """
+
+    def contract(batches: Batches) -> Batches:
+        return map(_stars, by_rows(batches, links_at_once))
+
     while True:
-        links = stage(map_groups(links, ["id"], _stars, LINKS, rows_at_once=links_at_once))
-        nodes = stage(_summary(links))
-        unsettled = nodes.where("has_two_parents OR size(child_salts) > 0")
-        if unsettled.isEmpty():
-            return nodes.select("id", "component")
-        above = unsettled.selectExpr("id AS parent", "explode(child_salts) AS salt", "component")
-        links = (
+        links = stage(links)
+        tasks = links.count() // links_at_once + 1
+        links = stage(links.coalesce(tasks).mapInArrow(contract, from_arrow_schema(LINKS)))
+        unsettled = _unsettled(links)
+        if not unsettled.count():
+            return links.selectExpr("id", "parent AS component")
+        above = unsettled.selectExpr("id AS parent", "explode(child_salts) AS salt", "above")
+        raised = (
             links.withColumn("salt", salt_of("id"))
             .join(above, ["parent", "salt"], "left")
-            .selectExpr("id", "coalesce(component, parent) AS parent")
+            .selectExpr("id", "coalesce(above, parent) AS parent")
         )
+        links = map_groups(raised, ["id"], lambda batch, offsets: _stars(batch), LINKS)
 
 
-def _stars(links: pa.RecordBatch, _: np.ndarray) -> pa.RecordBatch:
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     ids, ends = np.unique(np.concatenate([links["id"], links["parent"]]), return_inverse=True)
     parents = ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]
     return pa.record_batch([ids[ids != parents], parents[ids != parents]], LINKS)
 
 
-def _summary(links: DataFrame) -> DataFrame:
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have several parents, or both a parent and children."""
     as_parent = links.select(F.col("parent").alias("id"), salt_of(links["id"]).alias("salt"))
     return (
         links.unionByName(as_parent, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            F.min("parent").alias("component"),
-            (F.min("parent") != F.max("parent")).alias("has_two_parents"),
+            F.min("parent").alias("above"),
+            F.count("parent").alias("parents"),
             F.collect_set("salt").alias("child_salts"),
         )
-        .where("component IS NOT NULL")
+        .where("parents > 1 OR parents = 1 AND size(child_salts) > 0")
     )

@@ -133,9 +133,7 @@ def _components(signed: DataFrame, docs: DataFrame, method: MinMaxHash, stage: S
     components = connected_components(copies.union(first_links), stage)
     label = F.coalesce("component", "id")
     labelled = items.join(components, "id", "left").withColumn("label", label)
-    further_links = stage(_confirmed(exhaustive_tiles(buckets, labelled, stage), method))
-    if further_links.isEmpty():
-        return components
+    further_links = _confirmed(exhaustive_tiles(buckets, labelled, stage), method)
     return connected_components(further_links.union(components), stage)
 
 

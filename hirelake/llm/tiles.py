@@ -31,11 +31,11 @@ def overlapping_tiles(buckets: DataFrame, items: DataFrame) -> DataFrame:
     The blocks overlap at random, which connects a group of near copies of any size.
     """
     members = with_first_members(buckets).selectExpr("first_id AS leader", "id").distinct()
-    load = F.sum("load")
+    members, load = members.join(items.select("id", _load()), "id"), F.sum("load")
     blocks = F.when(load <= BLOCK_LOAD, 1).otherwise(_blocks_for(2 * load)).alias("blocks")
     chosen = F.array_distinct(F.array(*(_block(F.col("blocks"), draw) for draw in (0, 1))))
     tiles = F.transform(chosen, lambda block: _tile(block, block))
-    grouped = with_group_values(_with_load(members, items), "leader", "id", blocks)
+    grouped = with_group_values(members, "leader", "id", blocks)
     return _dealt(grouped.select("leader", "id", tiles.alias("tiles")), items)
 
 
@@ -46,7 +46,7 @@ def exhaustive_tiles(buckets: DataFrame, items: DataFrame, stage: Stage) -> Data
     so a tile pairs a block of outsiders, ``low``, with itself or a later block, ``high``. A row's
     ``block`` is one of the two. Within a group, two items meet across exactly one tile.
     """
-    members = stage(_with_load(_contested(buckets, items, stage), items))
+    members = stage(_contested(buckets, items, stage))
     is_insider = F.col("label") == F.col("leader")
     grouped = with_group_values(
         members,
@@ -87,10 +87,10 @@ def intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _contested(buckets: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
-    """``leader``, ``id`` and ``label`` of the members of buckets that hold several labels."""
+    """``leader``, ``id``, ``label`` and ``load`` of the members of buckets with several labels."""
     firsts = buckets.selectExpr("key", "first_id AS id").distinct()
-    members = buckets.select("key", "id").union(firsts).join(items.select("id", "label"), "id")
-    members = stage(members)
+    members = buckets.select("key", "id").union(firsts)
+    members = stage(members.join(items.select("id", "label", _load()), "id"))
     leaders = (
         members.groupBy("key", "label")
         .count()
@@ -99,13 +99,12 @@ def _contested(buckets: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
         .where("labels > 1")
         .selectExpr("key", "top.label AS leader")
     )
-    return salted_join(members, leaders, "key", "id").select("leader", "id", "label").distinct()
+    return salted_join(members, leaders, "key", "id").drop("key").distinct()
 
 
-def _with_load(members: DataFrame, items: DataFrame) -> DataFrame:
+def _load() -> Column:
     # However large the items are, a block holds four on average.
-    load = F.least("load", F.lit(BLOCK_LOAD // 4)).alias("load")
-    return members.join(items.select("id", load), "id")
+    return F.least("load", F.lit(BLOCK_LOAD // 4)).alias("load")
 
 
 def _blocks_for(load: Column) -> Column:
