@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 Batches = Iterator[pa.RecordBatch]
 
+_ROWS_AT_ONCE = 512
+
 
 def valid_text(text: Column | str) -> Column:
     """The text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -30,14 +32,14 @@ def arrow_function(
 
 
 def row_function(
-    compute: Callable[[object], object], result: pa.DataType, rows_at_once: int = 512
+    compute: Callable[[object], object], result: pa.DataType
 ) -> Callable[[Column], Column]:
     """An ``arrow_function`` for work that is vectorised within a row, such as over its words."""
 
     def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                values = batch.slice(start, rows_at_once)
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                values = batch.slice(start, _ROWS_AT_ONCE)
                 yield pa.array([compute(value.as_py()) for value in values], result)
 
     return arrow_function(compute_batches, result)

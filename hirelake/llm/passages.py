@@ -24,19 +24,20 @@ from xxhash import xxh3_128_digest
 
 from hirelake.llm.batches import (
     Batches,
-    batch_of,
-    each_group,
+    arrow_function,
     map_groups,
     offsets_of,
     row_function,
     runs_of,
+    slices_of,
     unused_name,
     valid_text,
     with_fields,
 )
-from hirelake.llm.groups import later_holders, one_per_id, quoted, salted_join
+from hirelake.llm.groups import later_holders, one_per_id, quoted, salt_of
+from hirelake.llm.intervals import coverage, merged, positions, segments
 from hirelake.llm.shingles import odd_numbers, shingle_hashes, text_bytes
-from hirelake.llm.windows import compact_windows, coverage, similar_ranges, unequal_windows
+from hirelake.llm.windows import compact_windows, equal_windows, shared_ranges, similar_windows
 from hirelake.session import Stage, staged, staging
 
 # A text is handled in stretches of this many windows, so no group grows with its length.
@@ -58,7 +59,7 @@ _CANDIDATES = pa.schema(
     [
         *_integers("doc_id", "stretch"),
         ("alignments", pa.list_(pa.struct(_integers("source_id", "shift", "start", "end")))),
-        ("unanimous", pa.list_(pa.list_(pa.int32()))),
+        ("unanimous", pa.list_(pa.struct(_integers("start", "end")))),
         ("needs", pa.list_(pa.struct(_integers("owner_id", "number")))),
     ]
 )
@@ -78,6 +79,10 @@ class CompactWindows:
     hashes: int = 4
     votes: int = 2
 
+    def __post_init__(self):
+        if not (0 < self.shingle_words < self.passage_words and 0 < self.votes <= self.hashes):
+            raise ValueError("a passage must be longer than a shingle, and votes within the hashes")
+
     @property
     def width(self) -> int:
         """The shingles in a window."""
@@ -126,8 +131,8 @@ def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> D
         earliest_if=f"length(places) > {_PLACE_BYTES}",
     ).select("doc_id", "stretch", "first_doc_id", "first_anchor", "places")
     candidates = stage(_join_intervals(hits, method))
-    verify = row_function(lambda row: _verify(method, **row), _VERIFIED, rows_at_once=64)
-    record = verify(F.struct("doc_id", "stretch", "alignments", "unanimous", "blocks"))
+    verify = arrow_function(lambda batches: _verify_all(batches, method), _VERIFIED)
+    record = verify(F.struct("doc_id", "alignments", "unanimous", "blocks"))
     verified = _with_blocks(candidates, texts, method).select("doc_id", record.alias("found"))
     verified = stage(verified.select("doc_id", "found.*"))
     exact = later_holders(verified.select("doc_id", F.inline("unmatched")), ["doc_id", "start"])
@@ -183,51 +188,58 @@ def _join_intervals(hits: DataFrame, method: CompactWindows) -> DataFrame:
 
     def join(batch: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         counts = pc.binary_length(batch["places"]).to_numpy() // _PLACE_BYTES
-        places = np.frombuffer(b"".join(batch["places"].to_numpy(zero_copy_only=False)), np.int32)
-        anchor, first, last = places.reshape(-1, 3).T
-        doc_id, stretch, source_id, theirs = (np.repeat(own, counts) for own in batch.columns[:4])
-        all_intervals, found = np.column_stack([source_id, theirs - anchor, first, last + 1]), []
-        for group in each_group(offsets_of(counts)[offsets]):
-            intervals = all_intervals[group]
-            if len(intervals) < method.votes:
-                continue
-            origin = first[group].min()
-            starts, ends = intervals[:, 2:].T - origin
-            votes = coverage(starts, ends, ends.max())
-            elected = offsets_of(votes >= method.votes)
-            if elected[-1]:
-                alignments = _merged(sorted(intervals[elected[ends] > elected[starts]].tolist()))
-                unanimous = (runs_of(votes == method.hashes) + origin).tolist()
-                owner = int(doc_id[group.start]), int(stretch[group.start])
-                found.append((*owner, alignments, unanimous, _needs(owner[0], alignments, method)))
-        return batch_of(found, _CANDIDATES)
+        anchor, first, last = _joined(batch["places"], np.int32).reshape(-1, 3).T
+        hit = np.repeat(np.arange(batch.num_rows), counts)
+        row = offsets.searchsorted(hit, "right") - 1
+        owners = batch.select(["doc_id", "stretch"]).take(offsets[:-1])
+
+        # The stretches lie far apart on one axis, so that a single sweep serves them all.
+        edges, spans = segments(np.column_stack([first, last + 1]) + (row << 32)[:, None])
+        votes = coverage(*spans.T, len(edges))
+        is_backed = np.diff(offsets_of(votes >= method.votes)[spans]).ravel() > 0
+        source_id = batch["first_doc_id"].to_numpy()[hit]
+        shift = batch["first_anchor"].to_numpy()[hit] - anchor
+        runs = merged(np.column_stack([row, source_id, shift, first, last + 1])[is_backed])
+        agreed = edges[runs_of(votes == method.hashes)]
+        unanimous = np.column_stack([agreed[:, 0] >> 32, agreed & 0xFFFFFFFF])
+
+        tables = runs, unanimous, _needs(runs, owners["doc_id"].to_numpy(), method)
+        lists = (_lists(*own, owners.num_rows) for own in zip(tables, _CANDIDATES.types[2:]))
+        return pa.record_batch([*owners.columns, *lists], _CANDIDATES).take(np.unique(runs[:, 0]))
 
     return map_groups(hits, ["doc_id", "stretch"], join, _CANDIDATES)
 
 
-def _block_numbers(start: int, end: int, method: CompactWindows) -> range:
-    """The blocks under the windows from ``start`` to ``end`` (exclusive)."""
-    return range(max(start, 0) // _BLOCK, (end + method.width - 2) // _BLOCK + 1)
+def _needs(alignments: np.ndarray, doc_ids: np.ndarray, method: CompactWindows) -> np.ndarray:
+    """Each row's distinct owners and numbers of the blocks under its alignments, on both sides."""
+    row, source_id, shift, start, end = alignments.T
+    sides = []
+    for owner, moved in ((doc_ids[row], 0), (source_id, shift)):
+        first, last = np.maximum(start + moved, 0), end + moved + method.width - 2
+        sides.append(np.column_stack([row, owner, first // _BLOCK, last // _BLOCK + 1]))
+    ranges = merged(np.vstack(sides))
+    counts = ranges[:, 3] - ranges[:, 2]
+    return np.column_stack([ranges[:, :2].repeat(counts, axis=0), positions(ranges[:, 2], counts)])
 
 
-def _needs(doc_id: int, alignments: list[tuple], method: CompactWindows) -> list[tuple[int, int]]:
-    sides = (
-        (owner, _block_numbers(start + moved, end + moved, method))
-        for source_id, shift, start, end in alignments
-        for owner, moved in ((doc_id, 0), (source_id, shift))
-    )
-    return sorted({(owner, number) for owner, numbers in sides for number in numbers})
+def _joined(binaries: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(binaries.to_numpy(zero_copy_only=False)), kind)
+
+
+def _lists(table: np.ndarray, kind: pa.ListType, rows: int) -> pa.ListArray:
+    """Lists of structs from a matrix whose first column, in order, is the list's row."""
+    return _nested(table[:, 0], list(table.T[1:]), kind, rows)
 
 
-def _merged(intervals: list) -> list[tuple]:
-    """Sorted tuples that end in a start and an end, joined where they touch and else are equal."""
-    merged = []
-    for *kind, start, end in intervals:
-        if merged and merged[-1][:-2] == kind and start <= merged[-1][-1]:
-            merged[-1][-1] = max(merged[-1][-1], end)
-        else:
-            merged.append([*kind, start, end])
-    return [*map(tuple, merged)]
+def _nested(row: np.ndarray, fields: list, kind: pa.ListType, rows: int) -> pa.ListArray:
+    items = pa.StructArray.from_arrays(fields, kind.value_type.names).cast(kind.value_type)
+    return pa.ListArray.from_arrays(row.searchsorted(np.arange(rows + 1)), items)
+
+
+def _columns(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
+    """For all items of lists of structs, the row of their list and their integer fields."""
+    row, items = np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten()
+    return [row, *(items.field(name).to_numpy().astype(np.int64) for name in names)]
 
 
 def _with_blocks(candidates: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
@@ -238,72 +250,118 @@ def _with_blocks(candidates: DataFrame, texts: DataFrame, method: CompactWindows
         shingles = (shingle_hashes(row["text"], method.shingle_words) >> 32).astype(np.uint32)
         return [shingles[at * _BLOCK : (at + 1) * _BLOCK].tobytes() for at in row["numbers"]]
 
-    needs = candidates.select("doc_id", "stretch", F.explode("needs").alias("block"))
-    wanted = needs.groupBy("block.owner_id").agg(F.collect_set("block.number").alias("numbers"))
-    content = row_function(cut_blocks, pa.list_(pa.binary()))(F.struct("text", "numbers"))
+    salt = salt_of("doc_id").alias("salt")
+    needs = candidates.select("doc_id", "stretch", salt, F.inline("needs"))
+    wanted = (
+        needs.groupBy("owner_id", "number")
+        .agg(F.collect_set("salt").alias("salts"))
+        .groupBy("owner_id")
+        .agg(F.collect_list(F.struct("number", "salts")).alias("asked"))
+    )
+    request = F.struct("text", F.col("asked.number").alias("numbers"))
+    content = row_function(cut_blocks, pa.list_(pa.binary()))(request)
+    # A block that many documents need is copied once for each of their salts.
     blocks = (
         texts.withColumnRenamed("doc_id", "owner_id")
         .join(wanted, "owner_id")
-        .select("owner_id", F.inline(F.arrays_zip("numbers", content)).alias("number", "shingles"))
-        .select(F.struct("owner_id", "number").alias("block"), "shingles")
+        .select("owner_id", F.inline(F.arrays_zip("asked", content)).alias("block", "shingles"))
+        .select("owner_id", "block.number", F.explode("block.salts").alias("salt"), "shingles")
     )
+    block = F.struct("owner_id", "number", "shingles")
     delivered = (
-        salted_join(needs, blocks, "block", "doc_id")
+        needs.join(blocks, ["owner_id", "number", "salt"])
         .groupBy("doc_id", "stretch")
-        .agg(F.collect_list(F.struct("block.*", "shingles")).alias("blocks"))
+        .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
     )
     return candidates.join(delivered, ["doc_id", "stretch"])
 
 
+class _Blocks:
+    """The blocks of some stretches as one array, in which a text's adjacent blocks are adjacent."""
+
+    def __init__(self, lists: pa.ListArray):
+        row, owner, number = _columns(lists, "owner_id", "number")
+        content = lists.flatten().field("shingles")
+        self.shingles = _joined(content, np.uint32)
+        self._offsets = offsets_of(pc.binary_length(content).to_numpy() // self.shingles.itemsize)
+        self._owners = np.unique(owner)
+        self._keys = self._key(row, owner, number)
+
+    def find(
+        self, row: np.ndarray, owner: np.ndarray, start: np.ndarray, count: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of shingles begin in the array, and how many of them the texts have."""
+        _, last = ends = np.stack([start, start + count - 1])
+        low, high = self._keys.searchsorted(self._key(row, owner, ends // _BLOCK))
+        begin = self._offsets[low] + start % _BLOCK
+        beyond = np.minimum(self._offsets[high] + last % _BLOCK + 1, self._offsets[high + 1])
+        return begin, beyond - begin
+
+    def _key(self, row: np.ndarray, owner: np.ndarray, number: np.ndarray) -> np.ndarray:
+        return (row * len(self._owners) + self._owners.searchsorted(owner)) << 32 | number
+
+
+def _verify_all(batches: Iterator[pa.Array], method: CompactWindows) -> Iterator[pa.Array]:
+    for stretches in batches:
+        row, start, end = _columns(stretches.field("alignments"), "start", "end")
+        sizes = np.bincount(row, end - start + method.width, len(stretches)).astype(np.int64)
+        for part in slices_of(sizes, _SHINGLES_AT_ONCE):
+            blocks = _Blocks(stretches[part].field("blocks"))
+            spans, matched = _verify(stretches[part], blocks, method)
+            unmatched = _unmatched(stretches[part], blocks, matched, method)
+            yield pa.StructArray.from_arrays([spans, unmatched], _VERIFIED.names)
+
+
 def _verify(
-    method: CompactWindows,
-    doc_id: int,
-    stretch: int,
-    alignments: list[dict],
-    unanimous: list[list[int]],
-    blocks: list[dict],
-) -> tuple[list, list]:
-    """A stretch's verified spans, and digests of the unanimous windows that equal no source."""
-    stored = {(block["owner_id"], block["number"]): block["shingles"] for block in blocks}
-    width, origin = method.width, stretch * STRETCH
-
-    def shingles_of(owner: int, start: int, end: int) -> np.ndarray:
-        numbers = _block_numbers(start, end, method)
-        joined = np.frombuffer(b"".join(stored[owner, number] for number in numbers), np.uint32)
-        return joined[start % _BLOCK :][: end - start + width - 1]
-
-    spans, is_unmatched = [], np.zeros(STRETCH, bool)
-    for start, end in unanimous:
-        is_unmatched[start - origin : end - origin] = True
-    for source_id, shift, start, end in map(dict.values, alignments):
-        # Windows that would reach beyond either end of the source have no counterpart.
-        start = max(start, -shift)
-        other = shingles_of(source_id, start + shift, end + shift)
-        end = start + len(other) - width + 1
-        if end <= start:
-            continue
-        own = shingles_of(doc_id, start, end)
-        if np.array_equal(own, other):
-            ranges, differs = [(0, len(own))], False
-        else:
-            ranges = similar_ranges(own, other, width, method.percent)
-            differs = unequal_windows(own, other, width)
-        is_unmatched[start - origin : end - origin] &= differs
-        spans += [(start + a, start + b + method.shingle_words - 1, source_id) for a, b in ranges]
-    unmatched = []
-    for start, end in (runs_of(is_unmatched) + origin).tolist():
-        own = shingles_of(doc_id, start, end).data
-        digests = (xxh3_128_digest(own[at : at + width]) for at in range(end - start))
-        unmatched += zip(digests, range(start, end))
-    return spans, unmatched
+    stretches: pa.StructArray, blocks: _Blocks, method: CompactWindows
+) -> tuple[pa.ListArray, np.ndarray]:
+    """The spans that are like their source, and the runs of ``blocks``' windows that equal it."""
+    width, fields = method.width, ("source_id", "shift", "start", "end")
+    row, source_id, shift, start, end = _columns(stretches.field("alignments"), *fields)
+    # Windows that would reach beyond either end of the source have no counterpart.
+    start = np.maximum(start, -shift)
+    theirs, count = blocks.find(row, source_id, start + shift, end - start + width - 1)
+    ours, _ = blocks.find(row, stretches.field("doc_id").to_numpy()[row], start, count)
+
+    # All alignments are compared end to end, as two sequences of at least one window.
+    own, other = (
+        np.pad(blocks.shingles[positions(begin, count)], (0, width)) for begin in (ours, theirs)
+    )
+    offsets = offsets_of(count)
+    is_window = np.zeros(len(own) - width + 1, bool)
+    is_window[positions(offsets[:-1], np.maximum(count - width + 1, 0))] = True
+
+    def placed(ranges: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        run = offsets.searchsorted(ranges[:, 0], "right") - 1
+        return run, ranges + (origins - offsets[:-1])[run, None]
+
+    is_similar = is_window & similar_windows(own, other, width, method.percent)
+    run, ranges = placed(shared_ranges(own, other, width, is_similar), start)
+    spans = np.column_stack([row[run], ranges + (0, method.shingle_words - 1), source_id[run]])
+    _, matched = placed(runs_of(is_window & equal_windows(own, other, width)), ours)
+    return _lists(spans, _SPANS, len(stretches)), matched
+
+
+def _unmatched(
+    stretches: pa.StructArray, blocks: _Blocks, matched: np.ndarray, method: CompactWindows
+) -> pa.ListArray:
+    """The digest and the start of each unanimous window that is not among the ``matched``."""
+    row, start, end = _columns(stretches.field("unanimous"), "start", "end")
+    begin, count = blocks.find(row, stretches.field("doc_id").to_numpy()[row], start, end - start)
+    windows = positions(begin, count)
+    is_left = coverage(*matched.T, len(blocks.shingles))[windows] == 0
+    shingles, width = blocks.shingles.data, method.width
+    digests = [xxh3_128_digest(shingles[at : at + width]) for at in windows[is_left].tolist()]
+    fields = [pa.array(digests, pa.binary()), positions(start, count)[is_left]]
+    return _nested(row.repeat(count)[is_left], fields, _DIGESTS, len(stretches))
 
 
 def _passages(spans: list[dict], method: CompactWindows) -> Iterator[tuple[int, int, int]]:
     """Spans joined per source; those that are long enough are then joined across sources."""
-    joined = _merged(sorted((span["source_id"], span["start"], span["end"]) for span in spans))
-    long = sorted((a, b, source) for source, a, b in joined if b - a >= method.passage_words)
-    source_at = {start: source for start, _, source in reversed(long)}
-    return ((a, b, source_at[a]) for a, b in _merged([span[:2] for span in long]))
+    joined = merged(np.array([(span["source_id"], span["start"], span["end"]) for span in spans]))
+    long = joined[joined[:, 2] - joined[:, 1] >= method.passage_words]
+    source_at = {start: source for source, start, _ in reversed(long.tolist())}
+    return ((start, end, source_at[start]) for start, end in merged(long[:, 1:]).tolist())
 
 
 def _cut(text: str, spans: list[dict], method: CompactWindows) -> tuple[str, int, list]:

@@ -1,4 +1,4 @@
-"""Compact windows, and the array operations on the windows of one text.
+"""Compact windows, and the array operations that compare aligned windows.
 
 A *window* is a run of ``width`` shingles, named by its start. In the Cartesian tree over the
 shingles' hashes, every node is the minimum of its subtree's range, so all windows that lie in the
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from hirelake.llm.batches import offsets_of, runs_of
+from hirelake.llm.intervals import coverage
 
 
 def compact_windows(
@@ -37,43 +38,40 @@ def compact_windows(
         ranges = np.column_stack([low, anchor, anchor + 1, high]).reshape(-1, 2)
 
 
-def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """How many of the intervals from a start to an end (exclusive) hold each of 0 to size - 1."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return steps.cumsum()[:size]
-
-
 def distinct_counts(items: np.ndarray, width: int) -> np.ndarray:
-    """The number of distinct items in each window: its width, less the repeats within it."""
-    order = items.argsort(kind="stable")
-    repeats = (items[order[1:]] == items[order[:-1]]) & (order[1:] - order[:-1] < width)
-    earlier, later, windows = order[:-1][repeats], order[1:][repeats], len(items) - width + 1
+    """The number of distinct 32-bit items in each window: its width, less the repeats within it."""
+    ranked = np.sort(items.astype(np.uint64) << 32 | np.arange(len(items), dtype=np.uint64))
+    repeats = np.flatnonzero(np.diff(ranked) < width)
+    earlier, later = ((ranked[at] & 0xFFFFFFFF).view(np.int64) for at in (repeats, repeats + 1))
+    windows = len(items) - width + 1
     spanning = np.maximum(later - width + 1, 0), np.minimum(earlier + 1, windows)
     return width - coverage(*spanning, windows)
 
 
-def similar_ranges(
-    own: np.ndarray, other: np.ndarray, width: int, percent: int
-) -> Iterator[tuple[int, int]]:
-    """The ranges of ``own`` whose windows are ``percent`` similar to the same ones of ``other``.
-
-    Similarity is the Jaccard index of the two windows' shingle sets. A similar window may reach
-    some way into unrelated text, so each range is trimmed to begin and end with a shared shingle.
-    """
+def similar_windows(own: np.ndarray, other: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """Whether each window's set has a Jaccard index of ``percent`` with the same of ``other``."""
     union = distinct_counts(np.column_stack([own, other]).ravel(), 2 * width)[::2]
-    # Even windows without repeats would not have enough in common.
-    if (100 * (2 * width - union) < percent * union).all():
-        return
     common = distinct_counts(own, width) + distinct_counts(other, width) - union
-    similar = np.flatnonzero(100 * common >= percent * union)
-    known = np.sort(other)
-    is_shared = known.take(known.searchsorted(own), mode="clip") == own
-    for start, end in runs_of(coverage(similar, similar + width, len(own)) > 0).tolist():
-        shared = np.flatnonzero(is_shared[start:end])
-        yield start + int(shared[0]), start + int(shared[-1]) + 1
+    return 100 * common >= percent * union
 
 
-def unequal_windows(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``own``, whether it differs from the same window of ``other``."""
+def equal_windows(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """Whether each window equals the same window of ``other``."""
     differences = offsets_of(own != other)
-    return differences[width:] > differences[:-width]
+    return differences[width:] == differences[:-width]
+
+
+def shared_ranges(own: np.ndarray, other: np.ndarray, width: int, chosen: np.ndarray) -> np.ndarray:
+    """The range of shingles under each run of ``chosen`` windows.
+
+    A similar window may reach some way into unrelated text, so a range is trimmed to begin and to
+    end with a shingle that the other window has too.
+    """
+
+    def is_shared(starts: np.ndarray) -> np.ndarray:
+        window = starts[:, None] + np.arange(width)
+        return (own[window][:, :, None] == other[window][:, None, :]).any(axis=2)
+
+    first, last = (runs_of(chosen) - (0, 1)).T
+    lead, trail = is_shared(first).argmax(axis=1), is_shared(last)[:, ::-1].argmax(axis=1)
+    return np.column_stack([first + lead, last + width - trail])

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hirelake.llm.passages import STRETCH, remove_repeated_passages
-from hirelake.llm.windows import compact_windows, distinct_counts, similar_ranges
+from hirelake.llm.windows import compact_windows, distinct_counts, similar_windows
 from tests.llm.support import DOCS, by_key, documents, plain_shingles, replaced, words
 from tests.support import assert_same_rows, frame
 
@@ -31,16 +31,11 @@ def test_distinct_counts(items, width):
 
 
 @given(st.lists(st.tuples(SMALL, SMALL), min_size=6, max_size=40))
-def test_similar_ranges_hold_the_shared_items_of_the_similar_windows(pairs):
+def test_similar_windows_are_those_whose_sets_overlap_enough(pairs):
     own, other = zip(*pairs)
-    covered = set()
-    for at in range(len(own) - 5):
-        left, right = set(own[at : at + 6]), set(other[at : at + 6])
-        if 100 * len(left & right) >= 60 * len(left | right):
-            covered |= set(range(at, at + 6))
-    ranges = similar_ranges(np.array(own), np.array(other), 6, 60)
-    found = {at for start, end in ranges for at in range(start, end)}
-    assert {at for at in covered if own[at] in other} <= found <= covered
+    sets = [(set(own[at : at + 6]), set(other[at : at + 6])) for at in range(len(own) - 5)]
+    expected = [100 * len(left & right) >= 60 * len(left | right) for left, right in sets]
+    assert similar_windows(np.array(own), np.array(other), 6, 60).tolist() == expected
 
 
 def test_repeats_are_cut_and_all_else_stays(spark):
@@ -77,7 +72,8 @@ def test_every_exact_repeat_is_found_even_if_earlier_texts_hold_its_parts(spark)
     texts = [stock[start : start + 30] + words(30, start) for start in range(0, 400, 3)]
     for number in range(60):
         start, length = chance.randrange(330), chance.randrange(35, 70)
-        texts.append(words(9, f"a{number}") + stock[start : start + length] + words(9, f"b{number}"))
+        before, after = words(9, f"a{number}"), words(9, f"b{number}")
+        texts.append(before + stock[start : start + length] + after)
     found = by_key(remove_repeated_passages(documents(spark, map(" ".join, texts))))
 
     seen, repeats = set(), 0
