@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from hirelake.functions.expressions import computed_once, unused_name
+
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 512
@@ -51,18 +53,10 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     The struct is computed once, even if later filters or joins read its fields.
     """
     holder = unused_name(rows, "record")
-    rows = rows.withColumn(holder, F.explode(F.array(record)))
+    rows = rows.withColumn(holder, computed_once(record))
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

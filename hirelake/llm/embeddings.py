@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import arrow_function, batch_of, each_group, map_groups, offsets_of
 from hirelake.llm.components import connected_components, smallest_reachable
-from hirelake.llm.groups import later_holders, one_per_id, salted_join, with_group_values
+from hirelake.llm.groups import later_holders, one_per_id, with_group_values
 from hirelake.llm.shingles import odd_numbers
 from hirelake.llm.tiles import BLOCK_LOAD, TILE, exhaustive_tiles, intersections, with_first_members
+from hirelake.operators.skew import salted_join
 from hirelake.session import Stage, staged, staging
 
 _COUNTED = pa.schema([("id", pa.int64()), ("parent", pa.int64()), ("n_links", pa.int64())])
@@ -160,7 +161,7 @@ def _with_cliques(
     anchors = suspects.selectExpr("id AS anchor", "embedding AS centre")
     both = F.when(F.size("embedding") == F.size("centre"), F.concat("embedding", "centre"))
     is_close = arrow_function(halves_are_close, pa.bool_())(both)
-    return salted_join(suspects, anchors, "anchor", "id").select(
+    return salted_join(suspects, anchors, ["anchor"], ["id"]).select(
         "id",
         F.when(is_close, F.col("anchor")).otherwise(F.col("id")).alias("label"),
         F.lit(BLOCK_LOAD // method.block_vectors).alias("load"),

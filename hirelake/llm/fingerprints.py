@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.expressions import let
-from hirelake.functions.expressions import computed_once
-from hirelake.llm.batches import unused_name
+from hirelake.functions.expressions import computed_once, let, unused_name
 from hirelake.llm.groups import quoted
 
 SAMPLES = 32
@@ -44,9 +42,9 @@ def weighted_signatures(
         .select(*own, digest, F.size(words).alias(total), in_order)
         .select(*own, digest, total, F.inline_outer(_counted(F.col(words))).alias(term, weight))
     )
-    bids = (_bid(F.col(term), F.col(weight), F.col(total), sample) for sample in range(samples))
+    bids = (_bid(term, weight, total, sample) for sample in range(samples))
     # A bid depends on nothing but the term and its t, so it can stand for them.
-    signature = F.array(*(F.hash(F.min(bid)) for bid in bids)).alias("signature")
+    signature = F.array(*(F.expr(f"hash(min({bid}))") for bid in bids)).alias("signature")
     return terms.groupBy(*own, digest).agg(signature).drop(digest)
 
 
@@ -78,20 +76,20 @@ def _counted(items: Column) -> Column:
     return let(edges, runs)
 
 
-def _uniforms(term: Column, stream: int) -> tuple[Column, Column]:
-    bits = F.xxhash64(term.bitwiseXOR(stream))
-    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(2**32 - 1)
-    return tuple((half + 0.5) * 2.0**-32 for half in halves)
+def _uniforms(term: str, stream: int) -> list[str]:
+    bits = f"xxhash64({term} ^ {stream})"
+    halves = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1})"
+    return [f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves]
 
 
-def _bid(term: Column, weight: Column, total: Column, sample: int) -> Column:
-    """A term's bid, or null where a bound that needs no logarithm shows that it cannot win.
+def _bid(term: str, weight: str, total: str, sample: int) -> str:
+    """SQL for a term's bid, or for null where a bound without logarithms shows that it can't win.
 
     ``r = -ln(u1 u2)`` and ``c = -ln(u3 u4)``. The share ``-ln(u1) / r`` is uniform and independent
     of r, so it serves as beta, and the bid becomes ``c * u2 * (u1 u2) ** t``.
     """
     (u1, u2), (u3, u4) = _uniforms(term, 2 * sample), _uniforms(term, 2 * sample + 1)
-    t, t_is_zero = F.floor(F.ln(u1 / weight) / F.ln(u1 * u2)), weight * u2 < 1
-    bid = -F.ln(u3 * u4) * u2 * F.when(t_is_zero, 1.0).otherwise(F.pow(u1 * u2, t))
-    at_least = (1 - u3 * u4) * u2 * F.when(t_is_zero, 1.0).otherwise(u1 / weight)
-    return F.when(at_least * total < _HOPELESS, bid)
+    t, t_is_zero = f"floor(ln({u1} / {weight}) / ln({u1} * {u2}))", f"{weight} * {u2} < 1"
+    bid = f"-ln({u3} * {u4}) * {u2} * IF({t_is_zero}, 1D, pow({u1} * {u2}, {t}))"
+    at_least = f"(1 - {u3} * {u4}) * {u2} * IF({t_is_zero}, 1D, {u1} / {weight})"
+    return f"IF({at_least} * {total} < double('{_HOPELESS}'), {bid}, NULL)"

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from hirelake.llm.batches import Batches, by_rows, group_offsets, unused_name
+from hirelake.llm.batches import Batches, by_rows, group_offsets
+from hirelake.operators.skew import salt_of
 
-SALTS = 1024
 _ROWS_AT_ONCE = 2**17
 
 
-def salt_of(*columns: Column | str) -> Column:
-    """One of ``SALTS`` numbers, the same on every run."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("smallint")
-
-
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -39,21 +34,12 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def with_group_values(rows: DataFrame, key: str, spread_by: str, *values: Column) -> DataFrame:
-    """Add aggregates of its group to each row; a large group is joined in ``SALTS`` parts."""
+    """Add aggregates of its group to each row; a large group is joined salt by salt."""
     salted = rows.withColumn("salt", salt_of(spread_by))
     groups = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"), *values)
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """An inner join in which a row of ``lookup`` is copied once for each salt that asks for it."""
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, salt_of(spread_by))
-    wanted = salted.select(key, salt).distinct().join(lookup, key)
-    # Without its own shuffle, the copy would pull the rows into its partitioning by key alone.
-    return salted.join(wanted.repartition(key, salt), [key, salt]).drop(salt)
-
-
 def later_holders(
     rows: DataFrame,
     order: Sequence[str],

@@ -16,14 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.batches import (
-    Batches,
-    arrow_function,
-    by_bytes,
-    unused_name,
-    valid_text,
-    with_fields,
-)
+from hirelake.functions.expressions import computed_once, unused_name
+from hirelake.llm.batches import Batches, arrow_function, by_bytes, valid_text, with_fields
 
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 1000
@@ -83,7 +77,7 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float =
     name = unused_name(docs, "prediction")
     found = F.col(name)
     return (
-        docs.withColumn(name, F.explode(F.array(_predictor(profiles)(valid_text("text")))))
+        docs.withColumn(name, computed_once(_predictor(profiles)(valid_text("text"))))
         .where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
         .withColumn("lang", F.coalesce("lang", found["lang_pred"]))
         .drop(name)

@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.expressions import let
-from hirelake.llm.batches import unused_name
-from hirelake.llm.groups import quoted, salted_join
+from hirelake.functions.expressions import let, unused_name
+from hirelake.llm.groups import quoted
+from hirelake.operators.skew import salted_join
 from hirelake.session import staged
 
 # A source's rate is a row of 50 bytes, so this many make 5 MB.
@@ -66,7 +66,7 @@ def mix_sources(
     if count <= BROADCAST_SOURCES:
         rated = keyed.drop(*added).join(F.broadcast(rates), key)
     else:
-        rated = salted_join(keyed.drop(*added), rates, key, identity)
+        rated = salted_join(keyed.drop(*added), rates, [key], [identity])
     chance = F.shiftrightunsigned(identity, 11) / 2.0**53
     drawn = rated.withColumn(draw, poisson_quantile(F.col("rate"), chance))
     copies = _replicated(drawn, F.col(draw), identity, steepest * scale > _COPIES_AT_ONCE)

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.groups import salted_join, with_group_values
+from hirelake.llm.groups import with_group_values
+from hirelake.operators.skew import salted_join
 from hirelake.session import Stage
 
 BLOCK_LOAD = 2**20
@@ -99,7 +100,7 @@ def _contested(buckets: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
         .where("labels > 1")
         .selectExpr("key", "top.label AS leader")
     )
-    return salted_join(members, leaders, "key", "id").drop("key").distinct()
+    return salted_join(members, leaders, ["key"], ["id"]).drop("key").distinct()
 
 
 def _load() -> Column:
