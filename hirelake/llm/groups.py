@@ -81,8 +81,10 @@ def later_holders(
     answers["is_shared"] = F.col("is_shared") | (F.count("*").over(peers) > 1)
     is_later = " OR ".join(f"{firsts[name]} != {name}" for name in order)
     with_lead = Window.partitionBy("key", *(F.coalesce(leads[name], name) for name in order))
+    # A task that runs again must name the same leads, in whatever order its rows reach it.
+    in_order = rows.sortWithinPartitions(*(n for n in (*order, "key") if n in rows.columns))
     return (
-        rows.mapInArrow(name_leads, schema.add("is_shared", "boolean"))
+        in_order.mapInArrow(name_leads, schema.add("is_shared", "boolean"))
         .withColumns(answers)
         .where(f"{is_later} OR is_shared AND ({earliest_if})")
         .withColumn("earliest", F.min(F.struct(*firsts.values())).over(with_lead))
