@@ -76,14 +76,15 @@ def train_url_model(examples: DataFrame, max_per_class: int = 50_000) -> UrlMode
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.8
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score`` by ``url``.
 
     The longest fitting rule decides, and of equally long ones a block. Where none fits, ``rule``
-    is null and a score above ``threshold`` blocks. A null url, or one without ``://``, has an empty
-    host and path. Rows are judged on their own, so repeated rows stay; columns with the five new
-    names are replaced, and all others pass through.
+    is null and a score above ``threshold`` blocks; one unlike all examples scores about 0.5.
+
+    A null url, or one without ``://``, has an empty host and path. Rows are judged on their own,
+    so repeated rows stay; columns with the five new names are replaced, and all others pass on.
     """
     host, path = F.col("host"), F.col("path")
     fitting = (
