@@ -120,17 +120,24 @@ def each_group(offsets: np.ndarray) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(offsets.tolist()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     compute: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     result: pa.Schema,
     order: Sequence[Column | str] = (),
+    turn: Column | None = None,
 ) -> DataFrame:
     """Shuffle by ``keys`` and call ``compute`` with batches of whole groups and their offsets.
 
     Unlike ``applyInArrow``, this costs nothing per group, so it suits many small groups. The
-    caller sees to it that each group is bounded.
+    caller sees to it that each group is bounded. Groups go to tasks by their hash or, if they are
+    numbered by ``turn``, one after the other.
     """
 
     def compute_batches(batches: Batches) -> Batches:
@@ -144,7 +151,12 @@ def map_groups(
         for batch in unfinished:
             yield compute(batch, np.array([0, batch.num_rows]))
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    if turn is None:
+        rows = rows.repartition(*keys)
+    else:
+        tasks = shuffle_partitions(rows)
+        rows = rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    ordered = rows.sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(compute_batches, from_arrow_schema(result))
 
 

@@ -197,4 +197,4 @@ def _count_links(tiles: DataFrame, method: StableHash) -> DataFrame:
         return batch_of(counts, _COUNTED)
 
     tiles = tiles.withColumn("length", F.size("embedding"))
-    return map_groups(tiles, [*TILE, "length"], count, _COUNTED, order=["id"])
+    return map_groups(tiles, [*TILE, "length"], count, _COUNTED, order=["id"], turn=F.col("turn"))

@@ -154,4 +154,5 @@ def _confirmed(tiles: DataFrame, method: MinMaxHash) -> DataFrame:
             links += [(a, b) for a, b in zip(labels.tolist(), parents.tolist()) if a != b]
         return batch_of(links, LINKS)
 
-    return map_groups(tiles.select(*TILE, "label", "text"), TILE, link, LINKS)
+    needed = tiles.select(*TILE, "turn", "label", "text")
+    return map_groups(needed, TILE, link, LINKS, turn=F.col("turn"))

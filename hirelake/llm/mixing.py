@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.expressions import let, unused_name
+from hirelake.llm.batches import shuffle_partitions
 from hirelake.llm.groups import quoted
 from hirelake.operators.skew import salted_join
 from hirelake.session import staged
@@ -114,18 +115,14 @@ def _replicated(rows: DataFrame, count: Column, identity: Column, in_two_steps:
     if not in_two_steps:
         return rows.withColumn("copy", numbers(F.lit(0), count, 1))
     lots = rows.withColumn("copy", numbers(F.lit(0), count, _COPIES_AT_ONCE))
-    lots = lots.repartition(_partitions(rows), identity, "copy")
+    lots = lots.repartition(shuffle_partitions(rows), identity, "copy")
     first = F.col("copy")
     return lots.withColumn("copy", numbers(first, F.least(first + _COPIES_AT_ONCE, count), 1))
 
 
 def _in_key_order(rows: DataFrame) -> DataFrame:
     """A global sort without a sampling pass: the keys are uniform, so equal ranges are even."""
-    partitions = _partitions(rows)
+    partitions = shuffle_partitions(rows)
     upper_half = F.shiftright("shuffle_key", 32) + 2**31
     part = F.shiftright(upper_half * partitions, 32).cast("int")
     return rows.repartitionById(partitions, part).sortWithinPartitions("shuffle_key")
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

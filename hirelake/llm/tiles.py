@@ -60,7 +60,7 @@ def exhaustive_tiles(buckets: DataFrame, items: DataFrame, stage: Stage) -> Data
     inner, outer, own = F.when(F.col("is_split"), F.col("inner")), F.col("outer"), F.col("block")
     block = F.coalesce(F.when(is_insider, outer + _block(inner)), _block(outer))
     partners = F.when(own < outer, outer + F.zeroifnull(inner)).otherwise(outer)
-    tiles = F.transform(F.sequence(F.lit(0), partners - 1), lambda other: _tile(own, other))
+    tiles = F.transform(F.sequence(F.lit(0), partners - 1), lambda other: _tile(own, other, outer))
     leaders = members.groupBy("id").agg(F.collect_list("leader").alias("leaders"))
     planned = grouped.withColumn("block", block).select("leader", "id", own, tiles.alias("tiles"))
     return _dealt(planned, items.join(leaders, "id", "left"))
@@ -116,8 +116,11 @@ def _block(blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "id", F.lit(draw)), blocks)
 
 
-def _tile(one: Column, other: Column) -> Column:
-    return F.struct(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+def _tile(one: Column, other: Column, lows: Column | int = 0) -> Column:
+    """A group's tiles get consecutive turns, so that its full ones don't pile up in one task."""
+    low, high = F.least(one, other), F.greatest(one, other)
+    turn = F.hash("leader") + high * lows + low
+    return F.struct(low.alias("low"), high.alias("high"), turn.alias("turn"))
 
 
 def _dealt(planned: DataFrame, items: DataFrame) -> DataFrame:
