@@ -145,27 +145,28 @@ def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> D
     )
 
 
-def _windows(batches: Batches, method: CompactWindows) -> Batches:
-    factors = odd_numbers("windows", method.hashes)
-
-    def windows_of(stretches: list[tuple[int, int, np.ndarray]]) -> Batches:
-        doc_ids, starts, sequences = zip(*stretches)
-        shingles, offsets = np.concatenate(sequences), offsets_of([*map(len, sequences)])
-        for factor in factors:
-            hashes = shingles * factor
-            places = np.hstack(list(compact_windows(hashes, offsets, method.width)))
-            places = places[:, np.lexsort([places[0], hashes[places[0]]])]
-            keys, stretch = hashes[places[0]], offsets.searchsorted(places[0], "right") - 1
-            places = (places + (starts - offsets[:-1])[stretch]).T.astype(np.int32, order="C")
-            changes = (keys[1:] != keys[:-1]) | (stretch[1:] != stretch[:-1])
-            bounds = np.flatnonzero(np.concatenate([[True], changes, [True]])).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds * _PLACE_BYTES), pa.py_buffer(places)]
-            heads = bounds[:-1]
-            packed = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
-            owners, (anchor, first, _) = np.array(doc_ids)[stretch[heads]], places[heads].T
-            columns = [keys[heads].view(np.int64), owners, first // STRETCH, anchor, packed]
-            yield pa.record_batch(columns, _WINDOWS)
+def _windows_of(stretches: list[tuple[int, int, np.ndarray]], method: CompactWindows) -> Batches:
+    """One row per hash, stretch and min-hash, so that a text which repeats itself stays small."""
+    doc_ids, starts, sequences = zip(*stretches)
+    shingles, offsets = np.concatenate(sequences), offsets_of([*map(len, sequences)])
+    for factor in odd_numbers("windows", method.hashes):
+        hashes = shingles * factor
+        places = np.hstack(list(compact_windows(hashes, offsets, method.width)))
+        places = places[:, np.lexsort([places[0], hashes[places[0]]])]
+        keys, stretch = hashes[places[0]], offsets.searchsorted(places[0], "right") - 1
+        in_text = (places + (starts - offsets[:-1])[stretch]).T.astype(np.int32, order="C")
+
+        changes = (keys[1:] != keys[:-1]) | (stretch[1:] != stretch[:-1])
+        bounds = np.flatnonzero(np.concatenate([[True], changes, [True]])).astype(np.int32)
+        heads = bounds[:-1]
+        buffers = [None, pa.py_buffer(bounds * _PLACE_BYTES), pa.py_buffer(in_text)]
+        packed = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+        owners, (anchor, first, _) = np.array(doc_ids)[stretch[heads]], in_text[heads].T
+        columns = [keys[heads].view(np.int64), owners, first // STRETCH, anchor, packed]
+        yield pa.record_batch(columns, _WINDOWS)
+
 
+def _windows(batches: Batches, method: CompactWindows) -> Batches:
     waiting, count = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -175,10 +176,10 @@ def _windows(batches: Batches, method: CompactWindows) -> Batches:
                 waiting.append((doc_id, start, stretch))
                 count += len(stretch)
                 if count >= _SHINGLES_AT_ONCE:
-                    yield from windows_of(waiting)
+                    yield from _windows_of(waiting, method)
                     waiting, count = [], 0
     if waiting:
-        yield from windows_of(waiting)
+        yield from _windows_of(waiting, method)
 
 
 def _join_intervals(hits: DataFrame, method: CompactWindows) -> DataFrame:

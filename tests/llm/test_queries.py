@@ -9,7 +9,8 @@ import pytest
 
 from hirelake.definitions import sql_definitions
 from hirelake.llm import queries
-from tests.llm.support import by_key
+from hirelake.llm.__main__ import main
+from tests.llm.support import by_key, plain_shingles
 from tests.support import assert_same_rows, input_rows
 
 
@@ -33,3 +34,17 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 def test_the_encoder_and_the_library_count_alike(spark, tiny_dir):
     encoded, counted = queries.token_digests(spark, tiny_dir), queries.token_counts(spark, tiny_dir)
     assert_same_rows(encoded.select("doc_id", "n_tokens"), counted.select("doc_id", "n_tokens"))
+
+
+def test_no_passage_of_the_sample_is_left_in_two_documents(spark, sample_dir, output_dir):
+    main(["documents_without_repeats", sample_dir, output_dir])
+    cut = {row["doc_id"]: row for row in pq.read_table(output_dir).to_pylist()}
+
+    passages, shingles = set(), set()
+    for doc in sorted(input_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
+        row, own = cut[doc["doc_id"]], plain_shingles(doc["text"], 5)
+        assert passages.isdisjoint(plain_shingles(row["text"], 50))
+        assert row["text"] == doc["text"] or sum(shingle in shingles for shingle in own) >= 40
+        passages.update(words for words in plain_shingles(doc["text"], 50) if len(words) == 50)
+        shingles.update(own)
+    assert sum(row["removed_words"] > 0 for row in cut.values()) > 50
