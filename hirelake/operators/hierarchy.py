@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.skew import salted_join
-from hirelake.session import staged
+from hirelake.session import staged, staging
 
 
 def climb(nodes: DataFrame, inherit: str | None = None, total: str | None = None) -> DataFrame:
@@ -19,22 +19,19 @@ def climb(nodes: DataFrame, inherit: str | None = None, total: str | None = None
     passes, and there is never more than one row per node.
     """
     carried = [name for name in nodes.columns if name not in ("node", "parent")]
-    state = staged(
-        nodes.selectExpr("node", "parent AS next", "node AS root", "0 AS depth", *carried)
-    )
-    climbing, reach = _still_climbing(state), 1
-    while climbing:
-        state = staged(_double_reach(state, reach, inherit, total))
-        before, climbing, reach = climbing, _still_climbing(state), reach * 2
-        # Each pass brings some node of every unfinished tree to its root, so only cycles remain.
-        if climbing == before:
-            break
-    return state.selectExpr(
-        "node",
-        "IF(next IS NULL, root, NULL) AS root",
-        "IF(next IS NULL, depth, NULL) AS depth",
-        *carried,
-    )
+    with staging(nodes.sparkSession) as stage:
+        state = stage(
+            nodes.selectExpr("node", "parent AS next", "node AS root", "0 AS depth", *carried)
+        )
+        climbing, reach = _still_climbing(state), 1
+        while climbing:
+            state = stage(_double_reach(state, reach, inherit, total))
+            before, climbing, reach = climbing, _still_climbing(state), reach * 2
+            # Each pass brings a node of every unfinished tree to its root, so only cycles remain.
+            if climbing == before:
+                break
+        rooted = (f"IF(next IS NULL, {name}, NULL) AS {name}" for name in ("root", "depth"))
+        return staged(state.selectExpr("node", *rooted, *carried))
 
 
 def _still_climbing(state: DataFrame) -> int:
