@@ -54,7 +54,7 @@ def pages_to_market_mart(
     mart = Table(spark, f"{folder}/mart")
 
     def write_raw(pages: DataFrame) -> DataFrame:
-        cards = site_runs.with_details(site_runs.last_run_cards(pages), pages)
+        cards = site_runs.with_details(site_runs.last_run_cards(pages), pages, one_per_run=True)
         return raw.replace(site_runs.as_raw_rows(cards, read_input(spark, data_dir, "sites")))
 
     layers = {

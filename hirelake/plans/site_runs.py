@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import RUSSIAN, parse_date
-from hirelake.operators.latest import join_as_of, latest
+from hirelake.operators.latest import fill_as_of, join_as_of, latest
 from hirelake.operators.sizing import broadcast_if_small
 from hirelake.pages.extraction import detail_fields, readable_cards, rejects
 from hirelake.pages.layouts import CARD_FIELDS
@@ -41,8 +41,12 @@ def last_run_cards(pages: DataFrame) -> DataFrame:
     return latest(cards, VACANCY_RUN, PAGE_CARD_ORDER).drop(*PAGE_CARD_ORDER)
 
 
-def with_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add description, tags and name from the last good detail page up to each card's run."""
+def with_details(cards: DataFrame, pages: DataFrame, one_per_run: bool = False) -> DataFrame:
+    """Add description, tags and name from the last good detail page up to each card's run.
+
+    Cards of which a vacancy has only ``one_per_run`` need no join for it.
+    """
+    as_of = fill_as_of if one_per_run else join_as_of
     details = (
         detail_fields(pages)
         .where("description IS NOT NULL")
@@ -50,7 +54,7 @@ def with_details(cards: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("date_of_download", F.to_date("captured_at"))
     )
     history = latest(details, VACANCY_RUN, PAGE_ORDER).drop(*PAGE_ORDER)
-    return join_as_of(cards, history, VACANCY, "date_of_download").selectExpr(
+    return as_of(cards, history, VACANCY, "date_of_download").selectExpr(
         "* EXCEPT (name, detail_name)", "coalesce(detail_name, name) AS name"
     )
 
