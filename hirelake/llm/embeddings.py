@@ -12,6 +12,7 @@ takes linear time. All other bucket-mates are compared in tiles, which return co
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import arrow_function, batch_of, each_group, map_groups, offsets_of
+from hirelake.llm.batches import Batches, arrow_function, batch_of, each_group, map_groups
 from hirelake.llm.components import connected_components, smallest_reachable
 from hirelake.llm.groups import later_holders, one_per_id, with_group_values
 from hirelake.llm.shingles import odd_numbers
@@ -27,6 +28,7 @@ from hirelake.llm.tiles import BLOCK_LOAD, TILE, exhaustive_tiles, intersections
 from hirelake.operators.skew import salted_join
 from hirelake.session import Stage, staged, staging
 
+_ENTRIES = pa.schema([("key", pa.int64()), ("id", pa.int64())])
 _COUNTED = pa.schema([("id", pa.int64()), ("parent", pa.int64()), ("n_links", pa.int64())])
 _VECTORS_AT_ONCE = 256
 # Keeps rounding from admitting a pair just below the threshold to a clique.
@@ -40,12 +42,16 @@ class StableHash:
     More ``projections`` per table keep more strangers out of a bucket, at the price of more
     tables: add about three whenever the number of vectors grows tenfold. ``miss`` is the chance
     of losing a pair right at the threshold; it falls steeply for closer ones.
+
+    ``tables_at_once`` bounds the shuffle files and ``block_vectors`` the tiles. Neither changes
+    the result.
     """
 
     cosine: float = 0.95
     projections: int = 22
     width: float = 2.0
     miss: float = 1e-3
+    tables_at_once: int = 48
     block_vectors: int = 256
 
     @property
@@ -69,10 +75,8 @@ def near_duplicate_vectors(rows: DataFrame, method: StableHash = StableHash()) -
     """
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
     vectors = one_per_id(rows, "vec_id", "embedding").selectExpr("vec_id AS id", "embedding")
-    keys = arrow_function(lambda batches: _bucket_keys(batches, method), pa.list_(pa.int64()))
-    entries = vectors.select(F.explode(keys(F.col("embedding"))).alias("key"), "id")
     with staging(rows.sparkSession) as stage:
-        buckets = stage(later_holders(entries, ["id"]))
+        buckets = _shared_buckets(vectors, method, stage)
         items = stage(_with_cliques(vectors, buckets, method, stage))
         anchored = items.selectExpr("id", "label AS parent")
         in_cliques = with_group_values(anchored, "parent", "id", F.expr("count(*) - 1 AS n_links"))
@@ -117,27 +121,40 @@ def _matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[usable], matrix[usable]
 
 
-def _bucket_keys(batches: Iterator[pa.Array], method: StableHash) -> Iterator[pa.Array]:
+def _shared_buckets(vectors: DataFrame, method: StableHash, stage: Stage) -> DataFrame:
+    """The later members of all buckets, found in passes over a few tables each.
+
+    A vector's keys outweigh the vector, but few of them are shared. Each pass keeps only those
+    and frees its shuffle, so the disk needed does not grow with the number of tables.
+    """
+    passes = []
+    for first in range(0, method.tables, method.tables_at_once):
+        tables = slice(first, first + method.tables_at_once)
+        entries = partial(_bucket_entries, method=method, tables=tables)
+        passes.append(stage(later_holders(vectors, ["id"], entries, _ENTRIES)))
+    return reduce(DataFrame.union, passes)
+
+
+def _bucket_entries(batches: Batches, method: StableHash, tables: slice) -> Batches:
+    """The ``key`` of each vector's bucket in each of some tables, with the vector's ``id``."""
     shape, directions = (method.tables, method.projections), {}
-    shifts = np.random.RandomState(0).uniform(size=math.prod(shape))
-    factors = odd_numbers("cells", math.prod(shape)).view(np.int64)
-    tables = odd_numbers("tables", method.tables).view(np.int64)
+    shifts = np.random.RandomState(0).uniform(size=shape)[tables]
+    factors = odd_numbers("cells", math.prod(shape)).view(np.int64).reshape(shape)[tables]
+    marks = odd_numbers("tables", method.tables).view(np.int64)[tables]
     for batch in batches:
-        for start in range(0, len(batch), _VECTORS_AT_ONCE):
+        for start in range(0, batch.num_rows, _VECTORS_AT_ONCE):
             vectors = batch.slice(start, _VECTORS_AT_ONCE)
-            keys = np.zeros((len(vectors), len(tables)), np.int64)
-            has_keys = np.zeros(len(vectors), bool)
-            for rows, matrix in _matrices(vectors):
+            for rows, matrix in _matrices(vectors["embedding"]):
                 length, matrix = matrix.shape[1], _scaled(matrix)
                 if length not in directions:
-                    directions = {length: np.random.RandomState(1).randn(length, len(shifts))}
+                    drawn = np.random.RandomState(1).randn(length, *shape)
+                    directions = {length: drawn[:, tables].copy()}
                 units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-                projected = units / method.width @ directions[length]
+                projected = np.tensordot(units / method.width, directions[length], axes=1)
                 cells = np.floor(projected + shifts).astype(np.int64)
-                keys[rows] = (cells * factors).reshape(-1, *shape).sum(axis=2) + tables * length
-                has_keys[rows] = True
-            offsets = offsets_of(has_keys * len(tables))
-            yield pa.ListArray.from_arrays(offsets, keys[has_keys].ravel())
+                keys = (cells * factors).sum(axis=2) + marks * length
+                ids = vectors["id"].to_numpy()[rows].repeat(len(marks))
+                yield pa.record_batch([keys.ravel(), ids], _ENTRIES)
 
 
 def _with_cliques(

@@ -6,7 +6,7 @@ import numpy as np
 
 from hirelake.llm.embeddings import StableHash, near_duplicate_vectors
 from tests.llm.support import plain_components
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -34,6 +34,19 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     assert_same_rows(found, [result(n, linked[n].sum(), first) for n, first in components.items()])
 
 
+def test_passes_over_the_tables_find_what_one_pass_finds(spark):
+    chance = np.random.RandomState(6)
+    centres = chance.randn(150, 32)
+    vectors = np.vstack([centres, centres + 0.25 * chance.randn(150, 32)])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+
+    # With so few tables many pairs meet in only one, and the loss of any table would show.
+    methods = [StableHash(miss=0.8, tables_at_once=count) for count in (2, 5)]
+    in_passes, at_once = (tuples(near_duplicate_vectors(rows, method)) for method in methods)
+    assert methods[0].tables == 5 and in_passes == at_once
+    assert 50 < sum(n_links for _, n_links, *_ in at_once) < 250
+
+
 def test_odd_vectors_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
