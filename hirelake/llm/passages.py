@@ -6,7 +6,7 @@
    candidates, each aligned with a source by their common anchor.
 3. Candidates are verified on the shingles of both sides, which travel in small blocks.
 4. The earliest holder of a min-hash may lack the rest of a passage that later documents share.
-   So windows that all hashes report, and that equal no source, are also matched with each other.
+   So the candidates that equal no source are also verified against each other (see ``peers``).
 
 An exact repeat is therefore always found. A window that is just 80% like its source is a
 candidate with a chance of 97% by default, and every further window of a passage adds a chance.
@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from hirelake.functions.expressions import unused_name
 from hirelake.llm.batches import (
@@ -36,6 +35,7 @@ from hirelake.llm.batches import (
 )
 from hirelake.llm.groups import later_holders, one_per_id, quoted
 from hirelake.llm.intervals import coverage, merged, positions, segments
+from hirelake.llm.peers import ranges_among_peers
 from hirelake.llm.shingles import odd_numbers, shingle_hashes, text_bytes
 from hirelake.llm.windows import compact_windows, equal_windows, shared_ranges, similar_windows
 from hirelake.operators.skew import salt_of
@@ -56,17 +56,18 @@ _WINDOWS = pa.schema(
     [("key", pa.int64()), *_integers("doc_id", "stretch", "anchor"), ("places", pa.binary())]
 )
 _PLACE_BYTES = 12
+_COMPACT = [("key", pa.int64()), *_integers("anchor", "first", "last")]
 _CANDIDATES = pa.schema(
     [
         *_integers("doc_id", "stretch"),
         ("alignments", pa.list_(pa.struct(_integers("source_id", "shift", "start", "end")))),
-        ("unanimous", pa.list_(pa.struct(_integers("start", "end")))),
+        ("backed", pa.list_(pa.struct(_COMPACT))),
         ("needs", pa.list_(pa.struct(_integers("owner_id", "number")))),
     ]
 )
 _SPANS = pa.list_(pa.struct(_integers("start", "end", "source_id")))
-_DIGESTS = pa.list_(pa.struct([("key", pa.binary()), *_integers("start")]))
-_VERIFIED = pa.struct([("spans", _SPANS), ("unmatched", _DIGESTS)])
+_PEERS = pa.list_(pa.struct([*_COMPACT, ("shingles", pa.binary()), ("cut", pa.binary())]))
+_VERIFIED = pa.struct([("spans", _SPANS), ("peers", _PEERS)])
 _CUT = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("passages", _SPANS)])
 
 
@@ -130,17 +131,18 @@ def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> D
         _WINDOWS,
         # Others are aligned with its first place only, so its further ones are matched as theirs.
         earliest_if=f"length(places) > {_PLACE_BYTES}",
-    ).select("doc_id", "stretch", "first_doc_id", "first_anchor", "places")
+    ).select("key", "doc_id", "stretch", "first_doc_id", "first_anchor", "places")
     candidates = stage(_join_intervals(hits, method))
     verify = arrow_function(lambda batches: _verify_all(batches, method), _VERIFIED)
-    record = verify(F.struct("doc_id", "alignments", "unanimous", "blocks"))
+    record = verify(F.struct("doc_id", "alignments", "backed", "blocks"))
     verified = _with_blocks(candidates, texts, method).select("doc_id", record.alias("found"))
     verified = stage(verified.select("doc_id", "found.*"))
-    exact = later_holders(verified.select("doc_id", F.inline("unmatched")), ["doc_id", "start"])
-    window = f"struct(start, start + {method.passage_words} AS end, first_doc_id AS source_id)"
+    peers = verified.select("doc_id", F.inline("peers"))
+    further = ranges_among_peers(peers, method.width, method.percent, stage)
+    in_words = f"struct(start, end + {method.shingle_words - 1} AS end, source_id)"
     return (
         verified.select("doc_id", F.explode("spans").alias("span"))
-        .union(exact.selectExpr("doc_id", window))
+        .union(further.selectExpr("doc_id", in_words))
         .where("span.source_id != doc_id")
     )
 
@@ -183,7 +185,7 @@ def _windows(batches: Batches, method: CompactWindows) -> Batches:
 
 
 def _join_intervals(hits: DataFrame, method: CompactWindows) -> DataFrame:
-    """Per stretch, the runs of windows to verify against a source, and those of all hashes.
+    """Per stretch, the runs of windows to verify against a source, and their compact windows.
 
     The intervals of one hash never overlap, so those that cover a window are its votes.
     """
@@ -202,10 +204,10 @@ def _join_intervals(hits: DataFrame, method: CompactWindows) -> DataFrame:
         source_id = batch["first_doc_id"].to_numpy()[hit]
         shift = batch["first_anchor"].to_numpy()[hit] - anchor
         runs = merged(np.column_stack([row, source_id, shift, first, last + 1])[is_backed])
-        agreed = edges[runs_of(votes == method.hashes)]
-        unanimous = np.column_stack([agreed[:, 0] >> 32, agreed & 0xFFFFFFFF])
+        key = batch["key"].to_numpy()[hit]
+        backed = np.column_stack([row, key, anchor, first, last])[is_backed]
 
-        tables = runs, unanimous, _needs(runs, owners["doc_id"].to_numpy(), method)
+        tables = runs, backed, _needs(runs, owners["doc_id"].to_numpy(), method)
         lists = (_lists(*own, owners.num_rows) for own in zip(tables, _CANDIDATES.types[2:]))
         return pa.record_batch([*owners.columns, *lists], _CANDIDATES).take(np.unique(runs[:, 0]))
 
@@ -310,8 +312,8 @@ def _verify_all(batches: Iterator[pa.Array], method: CompactWindows) -> Iterator
         for part in slices_of(sizes, _SHINGLES_AT_ONCE):
             blocks = _Blocks(stretches[part].field("blocks"))
             spans, matched = _verify(stretches[part], blocks, method)
-            unmatched = _unmatched(stretches[part], blocks, matched, method)
-            yield pa.StructArray.from_arrays([spans, unmatched], _VERIFIED.names)
+            peers = _peers(stretches[part], blocks, spans, matched, method)
+            yield pa.StructArray.from_arrays([spans, peers], _VERIFIED.names)
 
 
 def _verify(
@@ -344,18 +346,36 @@ def _verify(
     return _lists(spans, _SPANS, len(stretches)), matched
 
 
-def _unmatched(
-    stretches: pa.StructArray, blocks: _Blocks, matched: np.ndarray, method: CompactWindows
+def _peers(
+    stretches: pa.StructArray,
+    blocks: _Blocks,
+    spans: pa.ListArray,
+    matched: np.ndarray,
+    method: CompactWindows,
 ) -> pa.ListArray:
-    """The digest and the start of each unanimous window that is not among the ``matched``."""
-    row, start, end = _columns(stretches.field("unanimous"), "start", "end")
-    begin, count = blocks.find(row, stretches.field("doc_id").to_numpy()[row], start, end - start)
-    windows = positions(begin, count)
-    is_left = coverage(*matched.T, len(blocks.shingles))[windows] == 0
-    shingles, width = blocks.shingles.data, method.width
-    digests = [xxh3_128_digest(shingles[at : at + width]) for at in windows[is_left].tolist()]
-    fields = [pa.array(digests, pa.binary()), positions(start, count)[is_left]]
-    return _nested(row.repeat(count)[is_left], fields, _DIGESTS, len(stretches))
+    """The backed compact windows that are not wholly among the ``matched``, as peers.
+
+    Those that are only like their source stay, since a later text may be like them alone.
+    """
+    width, size, doc_ids = method.width, len(blocks.shingles), stretches.field("doc_id").to_numpy()
+    cuts = merged(np.column_stack(_columns(spans, "source_id", "start", "end")))
+    is_long = cuts[:, 3] - cuts[:, 2] >= method.passage_words
+    row, _, start, end = cuts[is_long & (cuts[:, 1] != doc_ids[cuts[:, 0]])].T
+    begin, count = blocks.find(row, doc_ids[row], start, end - start - method.shingle_words + 1)
+    is_cut = coverage(begin, begin + count, size) > 0
+
+    backed = np.stack(_columns(stretches.field("backed"), "key", "anchor", "first", "last"))
+    row, _, anchor, first, last = backed
+    begin, count = blocks.find(row, doc_ids[row], first, last - first + 1)
+    unmatched = offsets_of(coverage(*matched.T, size) == 0)
+    is_left = unmatched[begin + count] > unmatched[begin]
+
+    steps = (anchor - first)[is_left, None] + np.arange(1 - width, width)
+    is_held = (steps >= 0) & (steps < count[is_left, None] + width - 1)
+    at = begin[is_left, None] + steps * is_held
+    matrices = blocks.shingles[at] * is_held, np.packbits(is_cut[at] & is_held, axis=1)
+    content = [pa.array([line.tobytes() for line in lines], pa.binary()) for lines in matrices]
+    return _nested(row[is_left], [*backed[1:, is_left], *content], _PEERS, len(stretches))
 
 
 def _passages(spans: list[dict], method: CompactWindows) -> Iterator[tuple[int, int, int]]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -85,6 +86,49 @@ def test_every_exact_repeat_is_found_even_if_earlier_texts_hold_its_parts(spark)
     assert repeats > 10
 
 
+def nearly_repeated(texts):
+    """For each text, the words of the windows that are like an earlier one and end as it does."""
+    earlier = []
+    for text in texts:
+        shingles = plain_shingles(" ".join(text), 5)
+        runs = [shingles[at : at + 46] for at in range(len(shingles) - 45)]
+        windows = [((run[0], run[-1]), set(run)) for run in runs]
+        yield {
+            word
+            for at, (ends, own) in enumerate(windows)
+            if any(ends == e and 5 * len(own & old) >= 4 * len(own | old) for e, old in earlier)
+            for word in text[at : at + 50]
+        }
+        earlier += windows
+
+
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_near_repeats_are_found_behind_texts_that_hold_their_parts(spark, monkeypatch, in_tiles):
+    if in_tiles:
+        monkeypatch.setattr("hirelake.llm.peers._PART_PEERS", 3)
+    chance, stock = random.Random(2), words(400, "stock")
+    texts = [stock[start : start + 30] + words(30, start) for start in range(0, 400, 3)]
+    source = len(texts)
+    texts += [stock[100:180], replaced(stock[100:180], 40)]
+    for number in range(30):
+        start = chance.randrange(320)
+        texts.append(replaced(stock[start : start + 80], chance.randrange(80), mark=f"x{number}-"))
+    found = by_key(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+
+    assert not any(found[number]["removed_words"] for number in range(source + 1))
+    assert found[source + 1]["removed_words"] == 80
+    assert [span["source_id"] for span in found[source + 1]["passages"]] == [source]
+    for number, repeated in enumerate(nearly_repeated(texts)):
+        assert not repeated & set(found[number]["text"].split())
+
+
+def test_a_near_repeat_of_a_near_repeat_is_found(spark):
+    first = words(70, "drift")
+    texts = [first, replaced(first, 30), replaced(first, 30, 36)]
+    found = by_key(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert [found[number]["removed_words"] for number in range(3)] == [0, 70, 70]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = " ".join(words(60, 1))
     schema = f"{DOCS}, spans string, passages string, record string, start string"
