@@ -9,11 +9,12 @@
    So the candidates that equal no source are also verified against each other (see ``peers``).
 
 An exact repeat is therefore always found. A window that is just 80% like its source is a
-candidate with a chance of 97% by default, and every further window of a passage adds a chance.
+candidate with a chance of 99.8% by default, and every further window of a passage adds a chance.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ from hirelake.session import Stage, staged, staging
 STRETCH = 2**15
 _BLOCK = 128
 _SHINGLES_AT_ONCE = 2**17
+# Candidates are verified in turns, so that only a share of their blocks is on disk at a time.
+_TURNS = 2
 
 
 def _integers(*names: str) -> list[tuple[str, pa.DataType]]:
@@ -78,7 +81,7 @@ class CompactWindows:
     passage_words: int = 50
     shingle_words: int = 5
     percent: int = 80
-    hashes: int = 4
+    hashes: int = 6
     votes: int = 2
 
     def __post_init__(self):
@@ -135,8 +138,13 @@ def _repeated_spans(texts: DataFrame, method: CompactWindows, stage: Stage) -> D
     candidates = stage(_join_intervals(hits, method))
     verify = arrow_function(lambda batches: _verify_all(batches, method), _VERIFIED)
     record = verify(F.struct("doc_id", "alignments", "backed", "blocks"))
-    verified = _with_blocks(candidates, texts, method).select("doc_id", record.alias("found"))
-    verified = stage(verified.select("doc_id", "found.*"))
+
+    def verified_in(turn: int) -> DataFrame:
+        own = candidates.where(F.pmod(F.xxhash64("doc_id", "stretch"), F.lit(_TURNS)) == turn)
+        found = _with_blocks(own, texts, method).select("doc_id", record.alias("found"))
+        return stage(found.select("doc_id", "found.*"))
+
+    verified = reduce(DataFrame.union, map(verified_in, range(_TURNS)))
     peers = verified.select("doc_id", F.inline("peers"))
     further = ranges_among_peers(peers, method.width, method.percent, stage)
     in_words = f"struct(start, end + {method.shingle_words - 1} AS end, source_id)"

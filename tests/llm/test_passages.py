@@ -129,6 +129,15 @@ def test_a_near_repeat_of_a_near_repeat_is_found(spark):
     assert [found[number]["removed_words"] for number in range(3)] == [0, 70, 70]
 
 
+def test_the_shortest_near_repeats_are_rarely_missed(spark):
+    texts = []
+    for number in range(1000):
+        passage = words(50, f"short{number}")
+        texts += [passage, replaced(passage, 5 + number % 40)]
+    found = remove_repeated_passages(documents(spark, map(" ".join, texts)))
+    assert found.where("doc_id % 2 = 1 AND removed_words = 50").count() >= 993
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = " ".join(words(60, 1))
     schema = f"{DOCS}, spans string, passages string, record string, start string"
