@@ -12,7 +12,7 @@ from hirelake.functions.expressions import unused_name
 from hirelake.llm import bpe
 from hirelake.llm.groups import quoted
 from hirelake.llm.inputs import read_corpus, vocabulary_path
-from hirelake.llm.language import keep_known_languages, learn_profiles
+from hirelake.llm.language import keep_known_languages, learn_min_scores, learn_profiles
 from hirelake.llm.minhash import drop_near_duplicates
 from hirelake.llm.mixing import mix_sources
 from hirelake.llm.passages import remove_repeated_passages
@@ -21,7 +21,7 @@ from hirelake.session import staged, staging
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that fit no language of the labelled documents, and fill missing labels."""
-    return keep_known_languages(docs, learn_profiles(docs))
+    return keep_known_languages(docs, learn_profiles(docs), learn_min_scores(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,12 +23,18 @@ UNDETERMINED = "und"
 LANGUAGE_GRAMS = 1000
 DOCUMENT_GRAMS = 300
 MAX_LANGUAGES = 1000
+MIN_SCORE = 0.5
 
 Profiles = Mapping[str, Sequence[str]]
 
 # An n-gram is one integer, with this many bits for each code point.
 _BITS = 21
 _CHARS_AT_ONCE = 2**16
+# Texts of another language in the same script reach less than half of a language's usual score.
+_SHARE_OF_MEDIAN = 0.55
+# Scores scatter more in texts of fewer letters, so the bar sinks evenly to a share of its height.
+_STEADY_LETTERS = 100
+_LEAST_SHARE = 0.4
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("count", pa.int64())])
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -67,18 +73,42 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(docs, _predictor(profiles)(valid_text("text")), _PREDICTION.names)
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.2) -> DataFrame:
-    """The rows that score ``min_score`` for some language, which fills their ``lang`` if null.
+def learn_min_scores(docs: DataFrame) -> dict[str, float]:
+    """The score that a text must reach in each ``lang``, from those of held-out labelled texts.
 
+    Profiles are learned from half of the texts and judge the other half; copies stay together.
+    A language of which no held-out text is recognised gets no entry.
+    """
+    labelled = docs.where("lang IS NOT NULL").select("lang", "text")
+    is_held_out = F.xxhash64("text") % 2 == 0
+    judged = identify_language(labelled.where(is_held_out), learn_profiles(labelled[~is_held_out]))
+    recognised = judged.where("lang_pred = lang AND score > 0").groupBy("lang")
+    medians = recognised.agg(F.median(F.round("score", 3))).collect()
+    return {lang: _SHARE_OF_MEDIAN * median for lang, median in medians}
+
+
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float | Mapping[str, float] = MIN_SCORE
+) -> DataFrame:
+    """The rows that score ``min_score`` for their nearest language, which fills a null ``lang``.
+
+    ``min_score`` is one number, or one per language with ``MIN_SCORE`` for those left out. Less is
+    asked of texts under 100 letters, which say too little to be told from a related language.
     Texts without letters always go. Without profiles nothing else can be judged, and so stays.
     """
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     found = F.col(name)
+    bars = min_score if isinstance(min_score, Mapping) else dict.fromkeys(profiles, min_score)
+    entries = (F.lit(item) for lang in profiles for item in (lang, bars.get(lang, MIN_SCORE)))
+    bar = F.try_element_at(F.create_map(*entries), found["lang_pred"])
+    letters = F.regexp_count(valid_text("text"), F.lit(r"\p{L}"))
+    share = _LEAST_SHARE + (1 - _LEAST_SHARE) * letters / _STEADY_LETTERS
+    fits = (found["score"] >= bar) | (found["score"] >= bar * share)
     return (
         docs.withColumn(name, computed_once(_predictor(profiles)(valid_text("text"))))
-        .where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+        .where((found["lang_pred"] != UNDETERMINED) & fits)
         .withColumn("lang", F.coalesce("lang", found["lang_pred"]))
         .drop(name)
     )

@@ -1,9 +1,12 @@
 """Rank-order profiles against plain Python."""
 
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
+from corpus_pipeline import filter_languages
 from hirelake.llm.language import (
     DOCUMENT_GRAMS,
     LANGUAGE_GRAMS,
@@ -65,6 +68,21 @@ def test_the_filter_keeps_known_languages_and_all_columns(spark):
     assert keep_known_languages(docs, {}).count() == 3
 
 
+def test_an_unlabelled_language_and_random_letters_are_rejected(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs = docs.selectExpr("text", "nullif(lang, 'fr') AS lang", "lang AS truth")
+    # This gibberish is made up for the test.
+    chance = random.Random(1)
+    noise = [("".join(chance.choices(ascii_lowercase + " " * 5, k=400)),) for _ in range(200)]
+    noise = frame(spark, noise, "text string")
+    kept = filter_languages(spark, docs.unionByName(noise, allowMissingColumns=True), "").collect()
+
+    before, after = (Counter(row.truth for row in rows) for rows in (docs.collect(), kept))
+    # A few texts go on in a labelled language, or have too few distinct words to be told apart.
+    assert after.pop("fr", 0) <= 0.03 * before.pop("fr")
+    assert after == before
+
+
 def test_no_documents_and_no_profiles(spark):
     nothing = frame(spark, [], "lang string, text string")
     assert learn_profiles(nothing) == {} and identify_language(nothing, PROFILES).collect() == []
