@@ -53,6 +53,37 @@ def log_changes(
     )
 
 
+def log_corrections(log: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows to append so that the vacancies of the log ``right`` read the same in ``log``.
+
+    A version that is missing or has other values is stated anew, and one that should not be live
+    is cancelled. Versions on which the two agree get no row.
+    """
+    columns = [name for name in log.columns if name not in (*_BOOKKEEPING, "version")]
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        packed = rows.select(*VERSION, "sign", "row_id", F.struct(*columns).alias(name))
+        return version_totals(packed).selectExpr(*VERSION, name, f"net_sign AS {name}_net")
+
+    signed = """
+        inline(array(
+            struct(coalesce(old, new) AS row, -1 AS sign, cancels AS times),
+            struct(new AS row, 1 AS sign, statements AS times),
+            struct(new AS row, -1 AS sign, had - cancels + statements - wanted AS times)
+        ))"""
+    return (
+        totals(log.join(right, VACANCY, "left_semi"), "old")
+        .join(totals(right, "new"), VERSION, "full")
+        .selectExpr("*", "zeroifnull(old_net) AS had", "zeroifnull(new_net) AS wanted")
+        .selectExpr("*", "int(new IS NOT NULL AND NOT old <=> new) AS restated")
+        .selectExpr("*", "IF(old <=> new, 0, greatest(had, 0)) AS cancels")
+        .selectExpr("*", "greatest(wanted - had + cancels, restated) AS statements")
+        .selectExpr(*VERSION, signed)
+        .where("row IS NOT NULL AND times > 0")
+        .selectExpr(*VERSION, "row.*", "explode(array_repeat(sign, int(times))) AS sign")
+    )
+
+
 def _hashes(tracked: Sequence[str]) -> list[str]:
     return [f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}_hash" for name in tracked]
 

@@ -56,21 +56,32 @@ def _store_pages(captures: DataFrame, folder: str) -> DataFrame:
 
 
 def _merge_pages(log: Table, sites: DataFrame, folder: str) -> DataFrame:
-    """Merge each site's days from its last merged one on, which may since have been completed."""
+    """Merge each site's days from its last merged one on, which may since have been completed.
+
+    If rows have been stored for the days before it, all days are merged again.
+    """
     if not log.exists():
         columns = f"{SCHEMAS['raw_vacancies']}, tags string, ym int"
         log.replace(no_rows(log.spark, StructType.fromDDL(columns)))
     cards = _parsed_table(log.spark, folder, "page_cards").read()
-    days = site_days(cards.where(from_site_days("day", merged_days(log))))
+    fetched = _parsed_table(log.spark, folder, "page_details")
+    stored, known = cards.select("source", "day"), merged_days(log)
+    stored = stored.union(fetched.read().select("source", "day"))
+    merged = (log.position() or {}).get("earlier_rows")
+    is_late = known and stored.where(~from_site_days("day", known)).count() != merged
+    days = site_days(cards if is_late else cards.where(from_site_days("day", known)))
+    reached = known | {source: own[-1] for source, own in days.items()}
+    earlier = stored.where(~from_site_days("day", reached)).count()
     cards = latest(cards.where(on_site_days("day", days)), _VACANCY_DAY, PAGE_CARD_ORDER)
     listed = broadcast_if_small(cards.select(*VACANCY).distinct())
-    details = _parsed_table(log.spark, folder, "page_details").read(matching=listed)
+    details = fetched.read(matching=listed)
     details = latest(details, _VACANCY_DAY, PAGE_ORDER).withColumnRenamed("name", "detail_name")
     described = fill_as_of(
         cards.drop(*PAGE_CARD_ORDER), details.drop(*PAGE_ORDER), VACANCY, "day"
     ).selectExpr("* EXCEPT (name, detail_name)", "coalesce(detail_name, name) AS name")
     sightings = with_default_company(described, sites).fillna("", TRACKED)
-    return merge_sightings(log, sightings, days, TRACKED)
+    origin = log.read().limit(0) if is_late else None
+    return merge_sightings(log, sightings, days, TRACKED, origin, earlier_rows=earlier)
 
 
 def pages_to_warehouse(
@@ -83,8 +94,8 @@ def pages_to_warehouse(
     stack, and ``standard_marts`` the core. Unreadable pages and cards go to ``quarantine``.
 
     Only new files are parsed, and the log is the same however the days are split into runs. Since
-    old rows never change, cards that arrive for a day before their site's last merged one add no
-    version.
+    old rows never change, pages that arrive for a day before their site's last merged one append
+    rows that cancel the wrong versions and state the right ones.
     """
     folder = f"{output_dir or work_folder(spark, 'page-warehouse')}/from_pages"
     captures, sites = (read_input(spark, data_dir, name) for name in ("captures", "sites"))

@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.cards.duplicates import daily_cards
 from hirelake.functions.dates import RUSSIAN, parse_date
-from hirelake.history.merging import log_changes
+from hirelake.history.merging import log_changes, log_corrections
 from hirelake.history.snapshots import SiteDays, newest_days, on_site_days
 from hirelake.pages.layouts import CARD_FIELDS
 from hirelake.plans.log_storage import append_to_log, stored_log
-from hirelake.session import work_folder
+from hirelake.session import checkpointed, work_folder
 from hirelake.sources.inputs import read_input
+from hirelake.sources.raw import RAW_FIELDS, TAGS, by_name
 from hirelake.sources.table import Table
 from hirelake.vacancy import VACANCY
 
@@ -23,19 +25,36 @@ def merged_days(log: Table) -> dict[str, date]:
 
 
 def merge_sightings(
-    log: Table, sightings: DataFrame, days: SiteDays, tracked: list[str]
+    log: Table,
+    sightings: DataFrame,
+    days: SiteDays,
+    tracked: list[str],
+    origin: DataFrame | None = None,
+    **progress: object,
 ) -> DataFrame:
-    """Append what the daily sightings change and, in the same step, note how far they reach."""
+    """Append what the daily sightings change and, in the same step, note how far they reach.
+
+    Given the ``origin``, the log as it was before these days, they are merged into that again, and
+    what is appended corrects the versions that now come out otherwise.
+    """
     posted = parse_date("date_text", "day", RUSSIAN)
     dated = sightings.withColumn("date_created", posted).drop("date_text")
     reached = merged_days(log) | {source: own[-1] for source, own in days.items()}
-    return append_to_log(log, log_changes(log.read(), dated, days, tracked), merged_days=reached)
+    rows = log_changes(log.read() if origin is None else origin, dated, days, tracked)
+    if origin is not None:
+        rows = by_name(rows, (*RAW_FIELDS, TAGS)).withColumn("row_id", F.lit(0))
+        right = origin.where(F.col("source").isin(list(days)))
+        right = checkpointed(right.unionByName(rows, allowMissingColumns=True))
+        rows = log_corrections(log.read(), right)
+    return append_to_log(log, rows, merged_days=reached, **progress)
 
 
-def merge_cards(log: Table, cards: DataFrame, days: SiteDays) -> DataFrame:
+def merge_cards(
+    log: Table, cards: DataFrame, days: SiteDays, origin: DataFrame | None = None
+) -> DataFrame:
     """Merge these snapshots; a change of name or location makes a new version."""
     sightings = daily_cards(cards.where(on_site_days("seen_at", days)), *CARD_FIELDS)
-    return merge_sightings(log, sightings, days, ["name", "location"])
+    return merge_sightings(log, sightings, days, ["name", "location"], origin)
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

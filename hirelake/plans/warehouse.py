@@ -1,5 +1,6 @@
 """The nightly refresh, in which each layer is built from the stored one before it."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,21 @@ def with_stated_salary(core: DataFrame) -> DataFrame:
     )
 
 
-def _merge_new_days(log: Table, cards: DataFrame) -> DataFrame:
-    """Merge each site's snapshots from the last day that the log knows, which may have grown."""
+def _last_downloads(log: DataFrame) -> dict[str, date]:
+    downloads = log.groupBy("source").agg(F.max("date_of_download").alias("day"))
+    return {source: day for source, (day,) in site_days(downloads).items()}
+
+
+def _merge_new_cards(log: Table, cards: DataFrame, new: DataFrame, origin: DataFrame) -> DataFrame:
+    """Merge each site's snapshots from the last day that the log knows, which may have grown.
+
+    If a ``new`` card is of an earlier day, all snapshots since the ``origin`` are merged again.
+    """
     known = merged_days(log)
-    if not known:
-        downloads = log.read().groupBy("source").agg(F.max("date_of_download").alias("day"))
-        known = {source: day for source, (day,) in site_days(downloads).items()}
-    cards = cards.where(from_site_days("seen_at", known))
-    return merge_cards(log, cards, site_days(linked_cards(cards)))
+    is_late = known and not linked_cards(new.where(~from_site_days("seen_at", known))).isEmpty()
+    first = _last_downloads(origin) if is_late else known or _last_downloads(log.read())
+    cards = cards.where(from_site_days("seen_at", first))
+    return merge_cards(log, cards, site_days(linked_cards(cards)), origin if is_late else None)
 
 
 def _publish_marts(core: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
@@ -85,6 +93,9 @@ def warehouse_refresh(
     skipped loses nothing. The vacancies with new versions or fetches are completed from the fetched
     texts and the sites, and replaced in ``core``; the marts are built from that table. Each layer
     is recorded in ``refresh_layers``, and a retry on the same input skips the finished ones.
+
+    Cards that arrive for an earlier day append the rows that correct the log, for which the input
+    must still hold the earlier cards.
     """
     output_dir = output_dir or work_folder(spark, "warehouse")
     core, lexicon = core_table(spark, output_dir), read_lexicon(spark, data_dir)
@@ -97,13 +108,18 @@ def warehouse_refresh(
         fetches = details if touched is None else details.join(touched, VACANCY, "left_semi")
         return with_stated_salary(core_rows(with_fetched_texts(named, fetches), lexicon))
 
+    def build_raw() -> DataFrame:
+        log = stored_log(spark, data_dir, output_dir)
+        with unread_rows(cards, f"{output_dir}/raw_card_files") as new:
+            return _merge_new_cards(log, cards, new, read_input(spark, data_dir, "raw_vacancies"))
+
     def build_core() -> DataFrame:
         log, rules = log_table(spark, output_dir), edition(lexicon.entries, sites)
         with unread_rows(details, f"{output_dir}/core_detail_files") as fetched:
             return refresh_core(core, log, classify, rules, also=fetched)
 
     layers = {
-        "raw": lambda: _merge_new_days(stored_log(spark, data_dir, output_dir), cards),
+        "raw": build_raw,
         "core": build_core,
         "mart": lambda: _publish_marts(core.read(), data_dir, output_dir),
     }

@@ -56,6 +56,16 @@ def test_three_days_with_a_change_a_closing_and_a_reopening(spark, tmp_path, out
     assert tuples(table("quarantine"), "page_id", "reason") == [(40, "no_container")]
 
 
+def test_late_pages_correct_the_log(spark, tmp_path, output_dir):
+    pages = [_listing(1, "ab"), _listing(2, "a"), _listing(3, "ab")]
+    data_dir = write_inputs(tmp_path, captures=pages, lexicon=[(1, "stack", "go", "Go", 1)])
+    pages_to_warehouse(spark, data_dir, output_dir)
+    add_file(data_dir, "captures", [_listing(2, "bc", 5), _detail(2, "a", "Go")])
+    core = pages_to_warehouse(spark, data_dir, output_dir)
+    found = [row[1:] for row in tuples(core, "link", "version", "date_closed", "stack")]
+    assert found == [(2, None, ["Go"]), (1, None, []), (2, date(2025, 1, 3), [])]
+
+
 def test_a_page_that_raises_is_quarantined(spark, tmp_path, output_dir, monkeypatch):
     def fragile(html):
         if "poison" in html:

@@ -102,3 +102,19 @@ def test_failed_nights_lose_no_snapshot(spark, tmp_path, output_dir):
     cancels = [("a", 1, 1), ("b", 1, 1), ("b", 2, 2), ("c", 1, 2)]
     assert tuples(log.where("sign = -1"), "link", "version", "day") == cancels
     assert tuples(core, "link", "version") == [("a", 2), ("b", 3), ("c", 2)]
+
+
+def test_late_cards_correct_the_log(spark, tmp_path, output_dir):
+    cards = [*_snapshot(1, a="A", b="B", d="D"), *_snapshot(2, a="A"), *_snapshot(3, a="A", b="B")]
+    data_dir = write_inputs(tmp_path, listing_cards=cards)
+    warehouse_refresh(spark, data_dir, output_dir)
+    before = set(log_table(spark, output_dir).read().collect())
+    add_file(data_dir, "listing_cards", _snapshot(2, b="B", c="C", d="D"))
+    core = warehouse_refresh(spark, data_dir, output_dir)
+
+    closed = date(2025, 1, 3)
+    expected = [("a", 1, None), ("b", 1, None), ("c", 2, closed), ("d", 2, closed)]
+    assert tuples(core, "link", "version", "date_closed") == expected
+    after = set(log_table(spark, output_dir).read().collect())
+    assert before < after and {row.link for row in after - before} == set("bcd")
+    assert sum(row.sign for row in after) == 4
