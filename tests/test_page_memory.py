@@ -64,9 +64,10 @@ def peak_bytes(spark, tmp_path, monkeypatch):
 
 def test_pages_of_any_size_keep_their_own_content(spark):
     sizes = dict.fromkeys(range(0, 2000, 3), 5000) | dict.fromkeys([0, 700, 701, 2999], 3_000_000)
-    rows = [_detail(n, sizes[n]) if n in sizes else _capture(n, "detail", None) for n in range(3000)]
+    numbers = range(3000)
+    rows = [_detail(n, sizes[n]) if n in sizes else _capture(n, "detail", None) for n in numbers]
     captures = frame(spark, rows, "captures").coalesce(1)
-    expected = [(n, f"Вакансия {n}" if n in sizes else None) for n in range(3000)]
+    expected = [(n, f"Вакансия {n}" if n in sizes else None) for n in numbers]
     pages = parse_pages(captures).select("page_id", "description")
     anchors = parse_anchors(captures).selectExpr("page_id", "anchors[0].anchor")
     assert sorted(pages.collect()) == sorted(anchors.collect()) == expected
