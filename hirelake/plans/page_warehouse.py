@@ -11,7 +11,7 @@ from hirelake.marts.core import core_rows
 from hirelake.operators.latest import fill_as_of, latest
 from hirelake.operators.sizing import broadcast_if_small, spread
 from hirelake.pages.extraction import detail_fields, readable_cards, rejects
-from hirelake.pages.parsing import parse_pages
+from hirelake.pages.parsing import parse_pages, small_page_transfers
 from hirelake.plans.core_layer import core_table, refresh_core
 from hirelake.plans.layers import build_layers
 from hirelake.plans.log_storage import log_table
@@ -43,7 +43,8 @@ def _store_pages(captures: DataFrame, folder: str) -> DataFrame:
         return _parsed_table(spark, folder, name).append(daily)
 
     with unread_rows(captures, f"{folder}/parsed_files") as new, staging(spark) as stage:
-        pages = stage(parse_pages(spread(new)))
+        with small_page_transfers(spark):
+            pages = stage(parse_pages(spread(new)))
         cards = readable_cards(pages).drop("term", "date_of_download")
         details, rejected = detail_fields(pages).where("description IS NOT NULL"), rejects(pages)
         quarantine = Table(spark, f"{folder}/quarantine")

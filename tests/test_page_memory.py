@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from hirelake.operators import sizing
-from hirelake.pages.parsing import parse_anchors, parse_pages
+from hirelake.pages.parsing import parse_anchors, parse_pages, small_page_transfers
 from hirelake.plans.page_warehouse import pages_to_warehouse
 from hirelake.plans.site_exports import four_site_file_export
 from hirelake.plans.site_loads import initial_raw_load
@@ -16,6 +16,7 @@ SITE = "https://jobs.example/"
 VACANCIES = 400
 SCRIPT_BYTES = 50_000
 HTML_BYTES = VACANCIES * SCRIPT_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DESCRIBED = sorted((f"{SITE}{n}", f"Вакансия {n}") for n in range(VACANCIES))
 
 
@@ -62,6 +63,25 @@ def peak_bytes(spark, tmp_path, monkeypatch):
     return lambda: max(map(int, peaks.read_text().split()))
 
 
+@pytest.fixture
+def largest_batch(spark, tmp_path, monkeypatch):
+    """The most bytes that Spark has sent a Python task at once, if one task gets all pages."""
+    frame_type, sizes = type(spark.range(0)), tmp_path / "sizes"
+    map_in_arrow = frame_type.mapInArrow
+
+    def weighed(batch):
+        with sizes.open("a") as file:
+            print(batch.nbytes, file=file)
+        return batch
+
+    def weighed_map(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 0)
+    monkeypatch.setattr(frame_type, "mapInArrow", weighed_map)
+    return lambda: max(map(int, sizes.read_text().split()))
+
+
 def test_pages_of_any_size_keep_their_own_content(spark):
     sizes = dict.fromkeys(range(0, 2000, 3), 5000) | dict.fromkeys([0, 700, 701, 2999], 3_000_000)
     numbers = range(3000)
@@ -86,3 +106,24 @@ def test_a_warehouse_build_holds_few_pages_at_a_time(spark, heavy_dir, peak_byte
 def test_a_first_load_holds_few_pages_at_a_time(spark, heavy_dir, peak_bytes):
     assert tuples(initial_raw_load(spark, heavy_dir), "link", "description") == DESCRIBED
     assert peak_bytes() < HTML_BYTES / 2
+
+
+def test_a_warehouse_build_is_sent_few_pages_at_a_time(spark, heavy_dir, largest_batch):
+    before = spark.conf.get(BATCH_SETTING)
+    assert tuples(pages_to_warehouse(spark, heavy_dir), "link", "description") == DESCRIBED
+    assert largest_batch() < HTML_BYTES / 10
+    assert spark.conf.get(BATCH_SETTING) == before
+
+
+def test_a_page_larger_than_a_transfer_arrives_whole(spark):
+    rows = [_detail(n, size) for n, size in enumerate([3_000_000, 10, 3_000_000])]
+    with small_page_transfers(spark):
+        pages = parse_pages(frame(spark, rows, "captures").coalesce(1)).collect()
+    assert sorted(page.description for page in pages) == [f"Вакансия {n}" for n in range(3)]
+
+
+def test_a_failed_pass_leaves_the_batch_size_as_it_was(spark):
+    before = spark.conf.get(BATCH_SETTING)
+    with pytest.raises(OSError), small_page_transfers(spark):
+        raise OSError
+    assert spark.conf.get(BATCH_SETTING) == before
