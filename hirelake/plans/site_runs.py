@@ -12,7 +12,7 @@ from hirelake.operators.latest import fill_as_of, join_as_of, latest
 from hirelake.operators.sizing import broadcast_if_small
 from hirelake.pages.extraction import detail_fields, readable_cards, rejects
 from hirelake.pages.layouts import CARD_FIELDS
-from hirelake.pages.parsing import parse_pages
+from hirelake.pages.parsing import parse_pages, small_page_transfers
 from hirelake.session import run_together, staged
 from hirelake.sources.journal import Journal
 from hirelake.sources.raw import RAW_COLUMNS, by_name, with_download_month
@@ -84,7 +84,9 @@ def read_pages(
     The table ``<load_dir>/quarantine`` gets these sites' rejects, and keeps those of the others.
     """
     spark = captures.sparkSession
-    pages = staged(parse_pages(captures.where(F.col("source").isin(*sources))), partition_by="kind")
+    wanted = captures.where(F.col("source").isin(*sources))
+    with small_page_transfers(spark):
+        pages = staged(parse_pages(wanted), partition_by="kind")
     quarantine = Table(spark, f"{load_dir}/quarantine", partition_by=["source"])
     set_aside = partial(quarantine.replace_partitions, rejects(pages), sources)
     return run_together(spark, partial(use, pages), set_aside)[0]

@@ -7,9 +7,11 @@ import pytest
 
 from hirelake.operators import sizing
 from hirelake.pages.parsing import parse_anchors, parse_pages, small_page_transfers
+from hirelake.pages.queries import extraction_rejects
 from hirelake.plans.page_warehouse import pages_to_warehouse
 from hirelake.plans.site_exports import four_site_file_export
 from hirelake.plans.site_loads import initial_raw_load
+from hirelake.streaming.loading import stream_page_load
 from tests.support import frame, tuples, write_inputs
 
 SITE = "https://jobs.example/"
@@ -127,3 +129,21 @@ def test_a_failed_pass_leaves_the_batch_size_as_it_was(spark):
     with pytest.raises(OSError), small_page_transfers(spark):
         raise OSError
     assert spark.conf.get(BATCH_SETTING) == before
+
+
+@pytest.mark.parametrize("load", [initial_raw_load, four_site_file_export])
+def test_a_site_load_is_sent_few_pages_at_a_time(spark, heavy_dir, largest_batch, load):
+    before = spark.conf.get(BATCH_SETTING)
+    assert tuples(load(spark, heavy_dir), "link", "description") == DESCRIBED
+    assert largest_batch() < HTML_BYTES / 10
+    assert spark.conf.get(BATCH_SETTING) == before
+
+
+@pytest.mark.parametrize("job", [extraction_rejects, stream_page_load])
+def test_large_listings_are_sent_few_at_a_time(spark, tmp_path, largest_batch, job):
+    # Made up for the test: each page has a script for its size, a whole card and a broken one.
+    script, fields = f"<script>{'x' * SCRIPT_BYTES}</script>", "<i class=gM3bvP>Инженер</i>" * 3
+    page = f"{script}<p class=eM3bvP><a href=%d></a>{fields}</p><p class=eM3bvP></p>"
+    captures = [_capture(n, "listing", page % n) for n in range(VACANCIES)]
+    assert job(spark, write_inputs(tmp_path, captures=captures)).count() == VACANCIES
+    assert largest_batch() < HTML_BYTES / 10
