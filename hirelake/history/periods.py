core_history: shuffle the log once, without its descriptions

Symptom: core_history shuffled about eight times the bytes of the log that it reads.
Evidence: of 155 MB on a 19 MB log, 96 MB were two shuffles that carried descriptions to the classifier; most of the rest moved the classified rows again for each running aggregate and its block carries.
Fix: classify rows where they are read and gather each vacancy in one shuffle, so that all steps share one sort; a count of the keys sets hot vacancies aside, which are still reduced by version and worked out in blocks. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 455 -> 308 s, shuffle 1.60 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 172 -> 107 MB; at 6 GB of input CPU 1348 -> 922 s, shuffle 9.67 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.36 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 520 -> 436 MB; with hot keys, at 1 GB of input CPU 431 -> 310 s, shuffle 1.54 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 172 -> 107 MB.

@@ -1,47 +1,76 @@
 """The periods during which a vacancy's classified values stayed the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.history.versions import version_totals
+from hirelake.history.versions import bare_cancels, gathered, version_totals
 from hirelake.marts.core import classified_vacancies
 from hirelake.operators.lexicon import Lexicon
 from hirelake.operators.running import with_earlier_max, with_earlier_sum
 from hirelake.operators.sizing import spread
+from hirelake.operators.skew import split_hot_keys
 from hirelake.session import checkpointed
 from hirelake.vacancy import VACANCY, VERSION
 
 PERIOD_VALUES = ["name", "location", "company", "level", "direction", "stack", "salary", "status"]
 
 
+def _classified_log(log: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The log with a ``state`` in place of its texts, so that descriptions travel no further."""
+    rows = spread(bare_cancels(log))
+    return classified_vacancies(rows, lexicon, "sign", "row_id", "date_of_download").select(
+        *VERSION,
+        "sign",
+        "row_id",
+        F.col("date_of_download").alias("valid_from"),
+        F.struct(*PERIOD_VALUES).alias("state"),
+    )
+
+
+def _up_to_current(versions: DataFrame, in_blocks: bool) -> DataFrame:
+    if in_blocks:
+        backwards = F.bitwise_not("version")
+        later = with_earlier_max(versions, "best_later", "net_sign", VACANCY, backwards)
+        return later.where("greatest(net_sign, best_later) > 0")
+    current = F.expr("max(IF(net_sign > 0, version, NULL))").over(Window.partitionBy(*VACANCY))
+    return versions.withColumn("current", current).where("version <= current")
+
+
+def _with_valid_to(starts: DataFrame, in_blocks: bool) -> DataFrame:
+    if in_blocks:
+        backwards = F.bitwise_not("version")
+        following = F.struct(backwards.alias("order"), "valid_from")
+        later = with_earlier_max(starts, "next", following, VACANCY, backwards)
+        return later.withColumn("valid_to", F.col("next.valid_from"))
+    in_order = Window.partitionBy(*VACANCY).orderBy("version")
+    return starts.withColumn("valid_to", F.lead("valid_from").over(in_order))
+
+
+def _periods(log: DataFrame, in_blocks: bool) -> DataFrame:
+    """The periods of a classified log. Without blocks, all steps share one sort by version."""
+
+    def rereadable(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*VERSION, "valid_from", "state")
+        return checkpointed(rows) if in_blocks else rows
+
+    states = rereadable(_up_to_current(version_totals(log), in_blocks).where("row_id IS NOT NULL"))
+    dated = F.struct("version", "state")
+    compared = with_earlier_max(states, "before", dated, VACANCY, "version", in_blocks)
+    starts = rereadable(compared.where("before.state IS DISTINCT FROM state"))
+    numbered = with_earlier_sum(starts, "earlier", F.lit(1), VACANCY, "version", in_blocks)
+    return _with_valid_to(numbered, in_blocks).selectExpr(
+        *VACANCY, "int(earlier + 1) AS period", "version", "valid_from", "valid_to", "state.*"
+    )
+
+
 def core_periods(log: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per vacancy and run of stated versions with equal ``PERIOD_VALUES``.
 
     Versions count up to the current one, also if they were cancelled. A period lasts from its
     first version's download until the next period begins; the last has no end.
+
+    Rows are classified first and then shuffled once. A vacancy with too many rows for one task
+    is reduced by version and worked out in blocks.
     """
-    backwards = F.bitwise_not("version")
-    versions = with_earlier_max(version_totals(log), "best_later", "net_sign", VACANCY, backwards)
-    stated = versions.where("row_id IS NOT NULL AND greatest(net_sign, best_later) > 0")
-    states = checkpointed(
-        classified_vacancies(spread(stated), lexicon, "date_of_download").select(
-            *VERSION,
-            F.col("date_of_download").alias("valid_from"),
-            F.struct(*PERIOD_VALUES).alias("state"),
-        )
-    )
-    starts = checkpointed(
-        with_earlier_max(states, "before", F.struct("version", "state"), VACANCY, "version")
-        .where("before.state IS DISTINCT FROM state")
-        .drop("before")
-    )
-    numbered = with_earlier_sum(starts, "earlier", F.lit(1), VACANCY, "version")
-    following = F.struct(backwards.alias("order"), "valid_from")
-    return with_earlier_max(numbered, "next", following, VACANCY, backwards).selectExpr(
-        *VACANCY,
-        "int(earlier + 1) AS period",
-        "version",
-        "valid_from",
-        "next.valid_from AS valid_to",
-        "state.*",
-    )
+    ordinary, hot = (_classified_log(rows, lexicon) for rows in split_hot_keys(log, VACANCY))
+    return _periods(gathered(ordinary), in_blocks=False).union(_periods(hot, in_blocks=True))

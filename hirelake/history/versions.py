@@ -35,6 +35,20 @@ def _taken_at_greatest(order: str, columns: list[str]) -> list[Column]:
     return [F.expr(f"max_by({name}, {order}) AS {name}") for name in columns]
 
 
+def bare_cancels(log: DataFrame) -> DataFrame:
+    """The log with values only in its +1 rows, since a cancel counts by its sign alone."""
+    is_statement = F.col("sign") == 1
+    return log.withColumns({name: F.when(is_statement, log[name]) for name in _value_columns(log)})
+
+
+def gathered(log: DataFrame) -> DataFrame:
+    """Each vacancy's rows in one task, after which steps by version or vacancy shuffle nothing.
+
+    Versions repeat most of their values, so side by side they compress well. Not for hot keys.
+    """
+    return log.sortWithinPartitions(*VERSION).repartition(*VACANCY)
+
+
 def version_totals(log: DataFrame, *keys: str) -> DataFrame:
     """Per version and further ``keys``: ``net_sign``, and the values of the last +1 row if any."""
     values = _taken_at_greatest("IF(sign = 1, row_id, NULL)", _value_columns(log, *keys))

@@ -2,7 +2,8 @@
 
 A plain window sorts a whole group in one task. Here each group is cut into blocks of its
 integer order column. One window runs inside each block, and another over the blocks' totals
-carries the result from block to block.
+carries the result from block to block. That reads and shuffles the rows twice, so a caller that
+has set the large groups aside passes ``in_blocks=False`` for the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,11 +31,15 @@ def _with_earlier(
     order: Column | str,
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    in_blocks: bool,
 ) -> DataFrame:
     block_keys = [*keys, "block"]
     # The join would push this filter into one side only, and so keep the two from sharing a scan.
     is_keyed = " AND ".join(f"{key} IS NOT NULL" for key in block_keys)
     blocks = rows.withColumn("block", block_of(order)).where(is_keyed)
+    if not in_blocks:
+        within_group = aggregate(value).over(_earlier_rows(keys, order))
+        return blocks.select(*rows.columns, combine(F.lit(None), within_group).alias(name))
     carried = (
         blocks.groupBy(*block_keys)
         .agg(aggregate(value).alias("total"))
@@ -48,21 +53,31 @@ def _with_earlier(
 
 
 def with_earlier_max(
-    rows: DataFrame, name: str, value: Column | str, keys: Sequence[str], order: Column | str
+    rows: DataFrame,
+    name: str,
+    value: Column | str,
+    keys: Sequence[str],
+    order: Column | str,
+    in_blocks: bool = True,
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows, null if there is none.
 
     ``keys`` must not be null, and ``order`` must be an integer that is unique within a group.
     """
-    return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
+    return _with_earlier(rows, name, value, keys, order, F.max, F.greatest, in_blocks)
 
 
 def with_earlier_sum(
-    rows: DataFrame, name: str, value: Column | str, keys: Sequence[str], order: Column | str
+    rows: DataFrame,
+    name: str,
+    value: Column | str,
+    keys: Sequence[str],
+    order: Column | str,
+    in_blocks: bool = True,
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows; see ``with_earlier_max``."""
 
     def add(left: Column, right: Column) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)
 
-    return _with_earlier(rows, name, value, keys, order, F.sum, add)
+    return _with_earlier(rows, name, value, keys, order, F.sum, add, in_blocks)

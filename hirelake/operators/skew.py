@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and groupings in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,8 @@ from hirelake.functions.expressions import unused_name
 from hirelake.operators.sizing import measured
 
 SALTS = 1024
+BUCKETS_PER_PARTITION = 16
+HOT_BUCKET_FACTOR = 4
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -42,3 +44,19 @@ def lookup_join(
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that a shuffle by ``keys`` deals out evenly, and the others; no key is in both.
+
+    The key columns are read once, now, and counted by hash bucket. A bucket far above the mean
+    holds a hot key. Only the numbers of such buckets are collected, a few per partition at most.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * partitions
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    mean = sizes.agg(F.sum("count") / buckets).scalar()
+    hot = sizes.where(F.col("count") > HOT_BUCKET_FACTOR * mean).collect()
+    is_hot = bucket.isin([row.bucket for row in hot])
+    return rows.where(~is_hot), rows.where(is_hot)

@@ -38,14 +38,15 @@ def test_an_as_of_join_never_looks_ahead(spark):
     ("operator", "plain"),
     [(with_earlier_sum, sum), (with_earlier_max, lambda values: max(values, default=None))],
 )
-def test_running_aggregates_carry_from_block_to_block(spark, operator, plain):
+@pytest.mark.parametrize("options", [{}, {"in_blocks": False}])
+def test_running_aggregates_carry_from_block_to_block(spark, operator, plain, options):
     draw = random.Random(1)
     rows = [
         (draw.choice("aab"), place, draw.choice([None, -5, 0, place]))
         for place in draw.sample(range(-100_000, 100_000), 200)
     ]
     values = frame(spark, rows, "key string, place int, value int")
-    result = operator(values, "so_far", "value", ["key"], "place")
+    result = operator(values, "so_far", "value", ["key"], "place", **options)
     assert {row.place: row.so_far for row in result.collect()} == {
         place: plain([v for k, other, v in rows if k == key and other < place and v is not None])
         for key, place, _ in rows
