@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.running import with_earlier_max
+from hirelake.operators.sizing import shuffle_partitions
+from hirelake.operators.skew import split_hot_keys
 from hirelake.session import checkpointed
 from hirelake.vacancy import VACANCY, VERSION
 
@@ -41,12 +43,13 @@ def bare_cancels(log: DataFrame) -> DataFrame:
     return log.withColumns({name: F.when(is_statement, log[name]) for name in _value_columns(log)})
 
 
-def gathered(log: DataFrame) -> DataFrame:
+def gathered(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each vacancy's rows in one task, after which steps by version or vacancy shuffle nothing.
 
     Versions repeat most of their values, so side by side they compress well. Not for hot keys.
     """
-    return log.sortWithinPartitions(*VERSION).repartition(*VACANCY)
+    rows = log.sortWithinPartitions(*VERSION)
+    return rows.repartition(partitions, *VACANCY) if partitions else rows.repartition(*VACANCY)
 
 
 def version_totals(log: DataFrame, *keys: str) -> DataFrame:
@@ -65,9 +68,18 @@ def _highest_version(versions: DataFrame, *keys: str) -> DataFrame:
     return versions.groupBy(*keys, *VACANCY).agg(F.expr("max(version) AS version"), *values)
 
 
-def current_rows(log: DataFrame) -> DataFrame:
-    """The highest live version of each vacancy, open or closed."""
-    return _highest_version(live_versions(log))
+def current_rows(log: DataFrame, gather: bool = False) -> DataFrame:
+    """The highest live version of each vacancy, open or closed.
+
+    Rows are shuffled by version and again by vacancy. With ``gather`` only those of hot vacancies
+    are, and the others once. That costs a count of the keys, and pays if descriptions are read.
+    """
+    if not gather:
+        return _highest_version(live_versions(log))
+    ordinary, hot = split_hot_keys(log, VACANCY)
+    # Left to itself, Spark would merge partitions by compressed size, which understates the texts.
+    partitions = max(shuffle_partitions(log), log.rdd.getNumPartitions())
+    return current_rows(gathered(bare_cancels(ordinary), partitions)).union(current_rows(hot))
 
 
 def open_rows(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.expressions import unused_name
-from hirelake.operators.sizing import measured
+from hirelake.operators.sizing import measured, shuffle_partitions
 
 SALTS = 1024
 BUCKETS_PER_PARTITION = 16
@@ -52,8 +52,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     The key columns are read once, now, and counted by hash bucket. A bucket far above the mean
     holds a hot key. Only the numbers of such buckets are collected, a few per partition at most.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = BUCKETS_PER_PARTITION * partitions
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     mean = sizes.agg(F.sum("count") / buckets).scalar()

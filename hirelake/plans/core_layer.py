@@ -22,7 +22,7 @@ _MEMBER = ["dimension", "member_id"]
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_rows(read_input(spark, data_dir, "raw_vacancies"))
+    current = current_rows(read_input(spark, data_dir, "raw_vacancies"), gather=True)
     return core_rows(current, read_lexicon(spark, data_dir))
 
 

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from hirelake.history.periods import core_periods
+from hirelake.history.versions import current_rows
 from hirelake.operators.lexicon import Lexicon
-from tests.support import frame, logged, tuples
+from tests.support import assert_same_rows, frame, logged, tuples
 
 LEXICON = [(1, "stack", "sql", "SQL", 1), (2, "level", "lead", "senior", 1)]
 FAR = 2**40
@@ -62,3 +63,19 @@ def test_periods_of_odd_rows(spark, odd_log):
 def test_an_empty_log_has_no_periods(spark):
     lexicon = Lexicon(frame(spark, LEXICON, "lexicon"))
     assert core_periods(frame(spark, [], "raw_vacancies"), lexicon).isEmpty()
+
+
+def test_gathering_keeps_the_current_rows(spark, odd_log):
+    log = frame(spark, odd_log, "raw_vacancies")
+    current = current_rows(log, gather=True)
+    assert tuples(current, "source", "link", "version", "name") == [
+        ("bank", "a", FAR, None),
+        ("bank", None, 1, "no link"),
+        (None, "a", 1, "no source"),
+    ]
+    assert current.schema == current_rows(log).schema
+    assert_same_rows(current, current_rows(log))
+
+
+def test_gathering_an_empty_log_gives_no_current_rows(spark):
+    assert current_rows(frame(spark, [], "raw_vacancies"), gather=True).isEmpty()
