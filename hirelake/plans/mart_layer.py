user_requested_marts: shuffle descriptions once before matching requests

Symptom: user_requested_marts shuffled about four times the bytes of the log that it reads.
Evidence: 74 of 82 MB on a 19 MB log were the two groupings that find the current rows, each carrying the descriptions from which the stack is read; writing the marts took 8 MB.
Fix: the job now lets current_rows gather each vacancy in one shuffle, with hot vacancies still reduced by version first. The standard marts read no descriptions and keep their plan. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 311 -> 361 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 172 -> 138 MB; at 6 GB of input CPU 906 -> 877 s, shuffle 5.30 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.58 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 520 -> 386 MB; with hot keys, at 1 GB of input CPU 381 -> 362 s, shuffle 0.81 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 172 -> 138 MB.

@@ -13,8 +13,8 @@ from hirelake.sources.inputs import read_input, read_lexicon
 from hirelake.sources.table import Table
 
 
-def _core(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_rows(read_input(spark, data_dir, "raw_vacancies"))
+def _core(spark: SparkSession, data_dir: str, gather: bool = False) -> DataFrame:
+    current = current_rows(read_input(spark, data_dir, "raw_vacancies"), gather)
     return classified_vacancies(current, read_lexicon(spark, data_dir))
 
 
@@ -47,7 +47,8 @@ def user_requested_marts(
 ) -> DataFrame:
     """Give each saved request, or just one, a mart of the vacancies and columns it asks for."""
     output_dir = output_dir or work_folder(spark, "user-marts")
-    core, requests = _core(spark, data_dir), read_input(spark, data_dir, "user_requests")
+    core = _core(spark, data_dir, gather=True)
+    requests = read_input(spark, data_dir, "user_requests")
     table = Table(spark, f"{output_dir}/user_marts", partition_by=["request_id"])
     if request_id is None:
         return table.replace(requested_rows(core, requests))

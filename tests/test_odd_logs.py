@@ -7,7 +7,8 @@ import pytest
 from hirelake.history.periods import core_periods
 from hirelake.history.versions import current_rows
 from hirelake.operators.lexicon import Lexicon
-from tests.support import assert_same_rows, frame, logged, tuples
+from hirelake.plans.mart_layer import user_requested_marts
+from tests.support import assert_same_rows, frame, logged, tuples, write_inputs
 
 LEXICON = [(1, "stack", "sql", "SQL", 1), (2, "level", "lead", "senior", 1)]
 FAR = 2**40
@@ -79,3 +80,18 @@ def test_gathering_keeps_the_current_rows(spark, odd_log):
 
 def test_gathering_an_empty_log_gives_no_current_rows(spark):
     assert current_rows(frame(spark, [], "raw_vacancies"), gather=True).isEmpty()
+
+
+def test_requested_marts_of_odd_rows(spark, odd_log, tmp_path):
+    by_stack = {"request_id": 2, "stack": [None, "SQL"], "wanted": []}
+    requests = [{"request_id": 1}, by_stack, by_stack]
+    data_dir = write_inputs(
+        tmp_path, raw_vacancies=odd_log, user_requests=requests, lexicon=LEXICON
+    )
+    marts = user_requested_marts(spark, data_dir)
+    assert tuples(marts, "request_id", "source", "link", "name") == [
+        (1, "bank", "a", None),
+        (1, "bank", None, "no link"),
+        (1, None, "a", "no source"),
+        *[(2, "bank", None, None)] * 2,
+    ]
